@@ -13,7 +13,7 @@ def has_text(name: str) -> Column:
     return F.col(name).isNotNull() & (F.col(name) != "")
 
 
-def without_marks(text: Column) -> Column:
+def without_marks(text: Column | str) -> Column:
     """The text after canonical Unicode decomposition, with its combining marks removed.
 
     Spark has no normalisation function, so this one runs in Arrow batches. It is declared

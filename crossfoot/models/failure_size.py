@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfoot.models.training import error_report, feature_vector, train_and_store
-from crossfoot.operators.history import CHECK_DAY, daily_bad_rows
+from crossfoot.operators.history import daily_bad_rows
+from crossfoot.operators.ledger import CHECK_DAY
 from crossfoot.plans.workspace import Workspace
 from crossfoot.sources.scratch import materialize
 

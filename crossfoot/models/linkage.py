@@ -1,8 +1,9 @@
 """Linking renumbered and damaged target rows to their source rows.
 
-The model is that of Fellegi and Sunter ("A Theory for Record Linkage", 1969). Rows that share a key
-show how often copying distorts each field in each way; unrelated rows show how often the same
-likeness arises by chance. The ratio of the two is the evidence that a field gives for a link.
+The model follows Fellegi and Sunter ("A Theory for Record Linkage", 1969). Rows that share a key
+show how often copying distorts each field in each way, and the source shows how common each value
+is. A field's evidence for a link is the ratio of two chances: that its target value is a copy of
+this source value, and that an unrelated row would have it.
 """
 
 from __future__ import annotations
@@ -13,13 +14,12 @@ from pyspark.sql import functions as F
 from crossfoot.functions.logic import any_of, first_label
 from crossfoot.functions.text import without_marks
 from crossfoot.operators.compare import both_sides, prefixed, values_differ
-from crossfoot.operators.joins import first_per_key, last_per_key, lookup
+from crossfoot.operators.joins import last_per_key, lookup, splittable_join
 from crossfoot.operators.repair import TargetSpec
 from crossfoot.plans.workspace import Workspace
 from crossfoot.sources.scratch import materialize
 
-# Likenesses that are as probable by chance as the target's value is common in the source.
-_SAME_VALUE = ("equal", "reformatted")
+_PAIR = ("target_id", "source_id", "look_alikes")
 
 
 def link_records(
@@ -36,25 +36,26 @@ def link_records(
     how. The learned rates are kept in the table `linkage_model`. The values must be text.
     """
     rows = materialize(_line_up(source, target, spec))
-    in_source, in_target = F.isnotnull("source_id"), F.isnotnull("target_id")
-    counts = rows.agg(*map(F.count_if, (in_source, in_target, in_source & in_target))).first()
-    source_rows, target_rows, shared_keys = (count + 1 for count in counts)
-    model = workspace.save("linkage_model", _learn_rates(rows, spec, source_rows))
+    same_key = F.col("source_id") == F.col("target_id")
+    model = workspace.save("linkage_model", _learn_copy_rates(rows.where(same_key), spec))
 
     # A row that did not keep its key is as likely to be renumbered as to have no source at all.
-    kept_key = shared_keys / (target_rows + 1)
+    source_rows, kept_key = rows.agg(
+        F.count("source_id") + 1, (F.count_if(same_key) + 1) / (F.count("target_id") + 2)
+    ).first()
     no_source = (1 - kept_key) / 2
-    same_key = F.col("source_id") == F.col("target_id")
     prior = F.when(same_key, kept_key).otherwise(no_source / source_rows)
 
     unsettled = _side(rows.where(~F.col("faithful")), "target")
-    scored = _weigh(_candidates(rows, unsettled, spec), rows, model, spec, source_rows)
+    fields = _candidates(rows, unsettled, spec).select(*_PAIR, _compared_fields(spec))
+    pairs = _weigh(fields, model, _value_shares(rows, spec, source_rows), 1 / source_rows)
     # A target row has one candidate per clue at most, so this window is small.
-    rivals = F.sum(F.col("odds") * F.col("look_alikes")).over(Window.partitionBy("target_id"))
-    chances = scored.withColumn("odds", prior * F.exp("evidence")).withColumn(
-        "probability", F.col("odds") / (rivals + no_source)
+    all_odds = F.sum(F.col("odds") * F.col("look_alikes")).over(Window.partitionBy("target_id"))
+    likely = (
+        pairs.withColumn("odds", prior * F.exp("evidence"))
+        .withColumn("probability", F.col("odds") / (all_odds + no_source))
+        .where(F.col("probability") > min_probability)
     )
-    likely = chances.where(F.col("probability") > min_probability)
     links = last_per_key(likely, ["target_id"], ["probability", "source_id"])
     kind = first_label({"damaged": same_key, "renumbered": ~same_key}, "unlinked")
     return unsettled.join(links, "target_id", "left").select(
@@ -66,14 +67,14 @@ def _line_up(source: DataFrame, target: DataFrame, spec: TargetSpec) -> DataFram
     """One row per key with both sides' values and their plain forms; a source key's latest row."""
 
     def prepared(rows: DataFrame, side: str) -> DataFrame:
-        plain = {f"plain_{name}": F.lower(F.trim(without_marks(F.col(name)))) for name in spec.values}
+        plain = {f"plain_{name}": F.lower(F.trim(without_marks(name))) for name in spec.values}
         rows = rows.withColumns(plain).withColumnRenamed(spec.key, "id")
         return rows.select(*prefixed(side, ["id", *spec.values, *plain, spec.stamp]))
 
     latest = last_per_key(source.dropna(subset=spec.key), [spec.key], [spec.stamp, *spec.values])
-    same_key = F.col("source_id").eqNullSafe(F.col("target_id"))
+    same_key = F.col("source_id") == F.col("target_id")
     paired = prepared(latest, "source").join(prepared(target, "target"), same_key, "full")
-    return paired.withColumn("faithful", same_key & ~values_differ(spec.values, null_safe=True))
+    return paired.withColumn("faithful", ~values_differ(["id", *spec.values], null_safe=True))
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
@@ -81,8 +82,8 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.isnotnull(f"{side}_id")).select(*columns)
 
 
-def _likenesses(spec: TargetSpec) -> Column:
-    """Generator: for each `field` of a pair, the `likeness` of its sides and the target `value`."""
+def _compared_fields(spec: TargetSpec) -> Column:
+    """Generator: each `field` of a pair, the `likeness` of its sides, and their values' hashes."""
     likenesses = {spec.stamp: {"equal": ~values_differ([spec.stamp], null_safe=True)}}
     for name in spec.values:
         source, target = both_sides(f"plain_{name}")
@@ -90,16 +91,18 @@ def _likenesses(spec: TargetSpec) -> Column:
         likenesses[name] = {
             "equal": ~values_differ([name], null_safe=True),
             "reformatted": source == target,
+            "emptied": target == "",
             "swapped": any_of(target == other for other in others),
             "mistyped": F.levenshtein(source, target) <= 2,
             "cut": source.startswith(target),
         }
-    values = _value_hashes("target", spec)
+    source_values, target_values = _value_hashes("source", spec), _value_hashes("target", spec)
     fields = [
         F.struct(
             F.lit(name).alias("field"),
             first_label(cases, "different").alias("likeness"),
-            values[name].alias("value"),
+            source_values[name].alias("source_value"),
+            target_values[name].alias("target_value"),
         )
         for name, cases in likenesses.items()
     ]
@@ -111,51 +114,25 @@ def _value_hashes(side: str, spec: TargetSpec) -> dict[str, Column]:
     return {name: F.xxhash64(F.lit(name), f"{side}_{column}") for name, column in columns.items()}
 
 
-def _learn_rates(rows: DataFrame, spec: TargetSpec, source_rows: int) -> DataFrame:
-    """Per field and likeness, its `copy_rate` under a shared key and its `chance_rate` otherwise."""
-
-    def shuffled(side: str) -> DataFrame:
-        seat = F.pmod(F.xxhash64(F.lit(side), f"{side}_id"), F.lit(source_rows))
-        return _side(rows, side).withColumn("seat", seat)
-
-    same_key = F.col("source_id") == F.col("target_id")
-    strangers = shuffled("source").join(shuffled("target"), "seat").where(~same_key)
-    pairs = rows.where(same_key).unionByName(strangers, allowMissingColumns=True)
-    # Every count starts at one, so that nothing seen on one side only becomes impossible.
-    seen = {"copy_rate": F.count_if("is_copy") + 1, "chance_rate": F.count_if(~F.col("is_copy")) + 1}
-    return (
-        pairs.select(same_key.alias("is_copy"), _likenesses(spec))
-        .groupBy("field", "likeness")
-        .agg(*[count.alias(name) for name, count in seen.items()])
-        .withColumns({n: F.col(n) / F.sum(n).over(Window.partitionBy("field")) for n in seen})
-    )
+def _learn_copy_rates(copies: DataFrame, spec: TargetSpec) -> DataFrame:
+    """Per field and likeness, its `copy_rate` among rows that share a key."""
+    counts = copies.select(_compared_fields(spec)).groupBy("field", "likeness").count()
+    rate = F.col("count") / F.sum("count").over(Window.partitionBy("field"))
+    return counts.select("field", "likeness", rate.alias("copy_rate"))
 
 
-def _clues(side: str, spec: TargetSpec, may_be_retyped: Column) -> Column:
-    """Generator: hashes of the parts of a row that each kind of distortion leaves intact."""
-    texts = [F.col(f"{side}_plain_{name}") for name in spec.values]
-    stamp, any_order = F.col(f"{side}_{spec.stamp}"), F.array_sort(F.array(*texts))
-    clues = F.array(
-        F.xxhash64(f"{side}_id"),
-        F.xxhash64(any_order),
-        F.xxhash64(any_order, stamp),
-        *[F.xxhash64(F.lit(name), text, stamp) for name, text in zip(spec.values, texts)],
-    )
-    joined = F.concat_ws("\t", *texts)
-    one_letter_less = F.transform(
-        F.sequence(F.lit(1), F.length(joined) + 1),
-        lambda place: F.xxhash64(F.overlay(joined, F.lit(""), place, 1)),
-    )
-    every_clue = F.when(may_be_retyped, F.concat(clues, one_letter_less)).otherwise(clues)
-    return F.explode(F.array_distinct(every_clue)).alias("clue")
+def _value_shares(rows: DataFrame, spec: TargetSpec, source_rows: int) -> DataFrame:
+    """Per hashed `value`, the `share` of source rows that have it."""
+    values = F.explode(F.array(*_value_hashes("source", spec).values())).alias("value")
+    share = (F.count("*") / source_rows).alias("share")
+    return _side(rows, "source").select(values).groupBy("value").agg(share)
 
 
 def _candidates(rows: DataFrame, unsettled: DataFrame, spec: TargetSpec) -> DataFrame:
     """Each unsettled target row beside the source rows that its clues point to.
 
-    A clue cannot tell apart the source rows that share it, and any of them that is more alike has
-    a finer clue of its own. So they are counted, not paired: the lowest key stands for them all,
-    and as `look_alikes` they share its probability.
+    A clue cannot tell apart the source rows that share it, so they are counted, not paired: the
+    lowest key stands for them all, and as `look_alikes` they share its probability.
     """
     wanted = unsettled.select("target_id", _clues("target", spec, F.lit(True)))
     offered = (
@@ -164,32 +141,67 @@ def _candidates(rows: DataFrame, unsettled: DataFrame, spec: TargetSpec) -> Data
         .groupBy("clue")
         .agg(F.min("source_id").alias("source_id"), F.count("*").alias("look_alikes"))
     )
-    hits = lookup(wanted, offered.hint("merge"), ["clue"], "inner").drop("clue")
-    pairs = first_per_key(hits, ["target_id", "source_id"], ["look_alikes"])
-    return lookup(pairs, _side(rows, "source"), ["source_id"]).join(unsettled, "target_id")
+    hits = splittable_join(wanted.hint("merge"), offered, ["clue"], "inner")
+    pairs = hits.groupBy("target_id", "source_id").agg(F.min("look_alikes").alias("look_alikes"))
+    with_source = lookup(materialize(pairs), _side(rows, "source"), ["source_id"])
+    return with_source.join(unsettled, "target_id")
 
 
-def _weigh(
-    pairs: DataFrame, rows: DataFrame, model: DataFrame, spec: TargetSpec, source_rows: int
-) -> DataFrame:
-    """Each pair's `evidence`, the sum of its fields' log likelihood ratios, and its `distortion`."""
-    shares = (
-        _side(rows, "source")
-        .select(F.explode(F.array(*_value_hashes("source", spec).values())).alias("value"))
-        .groupBy("value")
-        .agg((F.count("*") / source_rows).alias("share"))
+def _clues(side: str, spec: TargetSpec, may_be_damaged: Column) -> Column:
+    """Generator: hashes of the parts of a row that each kind of distortion leaves intact."""
+    texts = [F.col(f"{side}_plain_{name}") for name in spec.values]
+    stamp, any_order = F.col(f"{side}_{spec.stamp}"), F.sort_array(F.array(*texts))
+    clues = F.array(
+        F.xxhash64(F.col(f"{side}_id").cast("long")),
+        F.xxhash64(F.lit(spec.stamp), stamp),
+        F.xxhash64(any_order),
+        F.xxhash64(any_order, stamp),
+        *[F.xxhash64(F.lit(name), text, stamp) for name, text in zip(spec.values, texts)],
+    )
+    variants = [_with_a_letter_less(texts)]
+    if side == "source":
+        variants += [_with_one_cut(texts, index) for index in range(len(texts))]
+    finer = F.transform(F.concat(*variants), lambda variant: F.xxhash64(variant))
+    every_clue = F.when(may_be_damaged, F.array_union(clues, finer)).otherwise(clues)
+    return F.explode(every_clue).alias("clue")
+
+
+def _with_a_letter_less(texts: list[Column]) -> Column:
+    """The joined texts, whole and with each one of their letters left out."""
+    joined = F.concat_ws("\t", *texts)
+    places = F.sequence(F.lit(1), F.length(joined) + 1)
+    return F.transform(places, lambda place: F.overlay(joined, F.lit(""), place, 1))
+
+
+def _with_one_cut(texts: list[Column], index: int) -> Column:
+    """The joined texts, with one of them cut to each possible length."""
+    before, text, after = texts[:index], F.coalesce(texts[index], F.lit("")), texts[index + 1 :]
+    lengths = F.sequence(F.lit(0), F.length(text))
+    return F.transform(lengths, lambda size: F.concat_ws("\t", *before, F.left(text, size), *after))
+
+
+def _weigh(fields: DataFrame, model: DataFrame, shares: DataFrame, unseen_rate: float) -> DataFrame:
+    """Each pair's `evidence`, the sum of its fields' log ratios, and its `distortion`."""
+    for side in ("source", "target"):
+        side_shares = shares.select(*prefixed(side, shares.columns))
+        fields = lookup(materialize(fields), side_shares, [f"{side}_value"])
+
+    likeness, copy_rate = F.col("likeness"), F.coalesce("copy_rate", F.lit(unseen_rate))
+    target_share = F.coalesce("target_share", F.lit(0))
+    # An unrelated row has a distorted value either as its own, or through the same distortion.
+    by_chance = (
+        F.when(likeness.isin("equal", "reformatted"), target_share)
+        .when(likeness == "emptied", copy_rate)
+        .when(likeness == "different", 1)
+        .otherwise(target_share + copy_rate * F.col("source_share"))
     )
-    likeness = F.col("likeness")
-    by_chance = F.coalesce(F.when(likeness.isin(*_SAME_VALUE), F.col("share")), "chance_rate")
     distortion = F.when(likeness != "equal", F.concat_ws(" ", "field", likeness))
-    pair = ["target_id", "source_id", "look_alikes"]
     return (
-        lookup(pairs.select(*pair, _likenesses(spec)), shares, ["value"])
         # The model has a handful of rows per field.
-        .join(F.broadcast(model), ["field", "likeness"], "left")
-        .groupBy(*pair)
+        fields.join(F.broadcast(model), ["field", "likeness"], "left")
+        .groupBy(*_PAIR)
         .agg(
-            F.sum(F.log(F.col("copy_rate") / by_chance)).alias("evidence"),
+            F.sum(F.log(copy_rate / by_chance)).alias("evidence"),
             F.array_join(F.array_sort(F.collect_list(distortion)), ", ").alias("distortion"),
         )
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.logic import holds
 from crossfoot.models.training import error_report, feature_vector, train_and_store
-from crossfoot.operators.history import CHECK_DAY, dated_checks
-from crossfoot.operators.ledger import reported_count
+from crossfoot.operators.history import dated_checks
+from crossfoot.operators.ledger import CHECK_DAY, reported_count
 from crossfoot.plans.workspace import Workspace
 from crossfoot.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def recurrence_examples(ledger: DataFrame) -> DataFrame:
     days = (
         dated_checks(ledger)
         .groupBy(*CHECK_DAY)
-        .agg(F.count("*").alias("reports"), F.sum(reported_count().cast("double")).alias("bad_rows"))
+        .agg(F.count("*").alias("reports"), F.sum(reported_count()).alias("bad_rows"))
     )
     day = F.unix_date("cycle_date")
     so_far = Window.partitionBy("failure_message").orderBy(day)

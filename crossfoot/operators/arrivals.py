@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from crossfoot.functions.logic import first_label
 from crossfoot.functions.numbers import floor_div
 from crossfoot.functions.times import seconds_between
-from crossfoot.operators.joins import lookup
+from crossfoot.operators.joins import splittable_join
+from crossfoot.sources.scratch import materialize
 
 _MICROSECOND = dt.timedelta(microseconds=1)
 
@@ -37,49 +38,42 @@ class ArrivalSpec:
         return rows.withColumn("values", F.struct(*self.values)).select(*self.identity, *others)
 
 
-def arrival_outcomes(source: DataFrame, target: DataFrame, spec: ArrivalSpec) -> DataFrame:
-    """For each distinct packed source row: matched, differs or unmatched, and `delay_seconds`.
+def arrival_outcomes(rows: DataFrame, spec: ArrivalSpec) -> DataFrame:
+    """For each distinct source row: matched, differs or unmatched, and `delay_seconds`.
 
-    Keys and times are non-null. The delay is that of the earliest partner, equal or not.
+    `rows` holds both sides, packed and told apart by `in_source`, without null keys or times. The
+    delay is that of the earliest partner, equal or not.
     """
-    rows = _with_first_partner(source.distinct(), target, spec.keys, spec, "partner_at")
-    rows = _with_first_partner(rows, target, [*spec.keys, "values"], spec, "equal_at")
+    by_content = materialize(rows.select(*spec.identity, "in_source").distinct())
+    by_key = by_content.drop("values").distinct()
+    equal_partners = _first_partners(by_content, [*spec.keys, "values"], spec, "equal_at")
+    any_partners = _first_partners(by_key, spec.keys, spec, "partner_at")
     outcomes = {"unmatched": F.isnull("partner_at"), "differs": F.isnull("equal_at")}
-    return rows.select(
+    return splittable_join(equal_partners, any_partners, [*spec.keys, spec.time]).select(
         *spec.identity,
         first_label(outcomes, "matched").alias("outcome"),
         seconds_between(spec.time, "partner_at").alias("delay_seconds"),
     )
 
 
-def _with_first_partner(
-    source: DataFrame, target: DataFrame, on: Sequence[str], spec: ArrivalSpec, name: str
-) -> DataFrame:
-    """An as-of join that adds the time of each row's earliest partner without pairing rows.
+def _first_partners(rows: DataFrame, on: Sequence[str], spec: ArrivalSpec, name: str) -> DataFrame:
+    """The source rows with the time of their earliest partner: an as-of join that pairs no rows.
 
-    Both sides' distinct times are merged into one timeline per key, cut into slots as long as the
-    allowed span so that a busy key is shared out. A row's partners lie in its slot or the next, so
-    target times are also entered in the slot before their own.
+    Both sides form one timeline per key, cut into slots as long as the allowed span, so a window
+    holds only the distinct times of two slots however busy the key. A row's partners lie in its
+    slot or the next, which is why target rows are also entered in the slot before their own.
     """
     span = (spec.early + spec.late) // _MICROSECOND
-    moment, slot = F.col("moment"), floor_div(F.col("moment"), span + 1)
-    asked = (
-        source.select(*on, spec.time)
-        .distinct()
-        .withColumn("moment", F.unix_micros(spec.time) - spec.early // _MICROSECOND)
-        .withColumn("slot", slot)
+    in_source, time = F.col("in_source"), F.unix_micros(spec.time)
+    moment = F.when(in_source, time - spec.early // _MICROSECOND).otherwise(time)
+    slot = floor_div(moment, span + 1)
+    slots = F.when(in_source, F.array(slot)).otherwise(F.array(slot, slot - 1))
+    from_here_on = Window.partitionBy(*on, "slot").orderBy(moment.desc())
+    arrival = F.col("arrival")
+    in_time = F.when(arrival - moment <= span, F.timestamp_micros(arrival))
+    return (
+        rows.withColumn("slot", F.explode(slots))
+        .withColumn("arrival", F.min(F.when(~in_source, time)).over(from_here_on))
+        .where(in_source)
+        .select(*on, spec.time, in_time.alias(name))
     )
-    arrived = (
-        target.select(*on, F.unix_micros(spec.time).alias("moment"))
-        .distinct()
-        .withColumn("arrival", moment)
-        .withColumn("slot", F.explode(F.array(slot, slot - 1)))
-    )
-    next_arrival = F.min("arrival").over(Window.partitionBy(*on, "slot").orderBy(moment.desc()))
-    partners = (
-        asked.unionByName(arrived, allowMissingColumns=True)
-        .withColumn("arrival", next_arrival)
-        .where(F.col(spec.time).isNotNull() & (F.col("arrival") - moment <= span))
-        .select(*on, spec.time, F.timestamp_micros("arrival").alias(name))
-    )
-    return lookup(source, partners, [*on, spec.time])

@@ -68,7 +68,7 @@ def with_bare_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `source_bare_<name>` and `target_bare_<name>`: both sides' text without accents."""
     return rows.withColumns(
         {
-            f"{side}_bare_{name}": without_marks(F.col(f"{side}_{name}"))
+            f"{side}_bare_{name}": without_marks(f"{side}_{name}")
             for side in ("source", "target")
             for name in columns
         }

@@ -23,7 +23,7 @@ from crossfoot.operators.compare import (
 from crossfoot.operators.constraints import breaks_any, refused_rows
 from crossfoot.operators.joins import found_in, last_per_key, lookup
 from crossfoot.operators.repair import DELETE, INSERT, UPDATE, TargetSpec, as_actions
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, write_out
 
 LAG_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -71,8 +71,9 @@ def merge_actions(
         INSERT: is_new,
         UPDATE: values_differ(fields, null_safe=True),
     }
+    pair = TablePair(latest, target, [spec.key], fields, unique_source=True)
     paired = (
-        side_by_side(TablePair(latest, target, [spec.key], fields), carry=["op"])
+        side_by_side(pair, carry=["op"])
         .where(~(is_delete() & is_new))
         .withColumn(f"source_{spec.stamp}", stamp)
         .withColumn("action", first_label(actions))
@@ -89,7 +90,8 @@ def change_verdicts(changes: DataFrame, target: DataFrame, spec: TargetSpec) ->
         "missing": ~is_delete() & F.col("is_missing"),
         "differs": values_differ(spec.values),
     }
-    return side_by_side(spec.pair(latest, target), carry=["change_id", "op"]).select(
+    pair = TablePair(latest, target, [spec.key], spec.values, unique_source=True)
+    return side_by_side(pair, carry=["change_id", "op"]).select(
         spec.key, "change_id", first_label(verdicts, "in_sync").alias("verdict")
     )
 
@@ -100,7 +102,7 @@ def diagnose_bad_rows(pair: TablePair, changes: DataFrame) -> DataFrame:
     `target_change_id` is the latest change whose values the target shows, if any.
     """
     keys = list(pair.keys)
-    bad = materialize(mismatched_rows(pair).where(none_null(keys)))
+    bad = write_out(mismatched_rows(pair).where(none_null(keys)))
     log = changes.select(*pair.content, "change_id", "op", "applied_at")
     log = materialize(found_in(log, bad, keys))
     shown = (
@@ -108,15 +110,18 @@ def diagnose_bad_rows(pair: TablePair, changes: DataFrame) -> DataFrame:
         .groupBy(*keys, *prefixed("target", pair.columns))
         .agg(F.max("change_id").alias("target_change_id"))
     )
-    traced = lookup(bad, last_per_key(log, keys, ["change_id"]), keys)
-    traced = lookup(traced, shown, keys + [f"target_{name}" for name in pair.columns])
+    target_row = keys + [f"target_{name}" for name in pair.columns]
+    in_target = shown.join(bad.select(*target_row).distinct(), target_row, "semi")
+    traces = last_per_key(log, keys, ["change_id"]).join(
+        in_target.select(*keys, "target_change_id"), keys, "left"
+    )
     logged = all_of(F.col(name).eqNullSafe(F.col(f"source_{name}")) for name in pair.columns)
     causes = {
         "no_changes": F.isnull("change_id"),
         "not_captured": is_delete() | ~logged,
         "not_applied": F.isnull("applied_at"),
     }
-    return traced.select(
+    return lookup(bad, traces, keys).select(
         *keys,
         first_label(causes, "altered_in_target").alias("cause"),
         F.col("change_id").alias("latest_change_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions.numbers import checksum, floor_div
 from crossfoot.operators.compare import TablePair, prefixed, values_differ
 from crossfoot.operators.joins import lookup
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, write_out
 
 
 def fingerprints(rows: DataFrame, group: Column | str, columns: Sequence[str]) -> DataFrame:
@@ -66,9 +66,11 @@ def bisect_differences(pair: TablePair, fanout: int = 256, levels: int = 7) -> D
         )
     )
 
+    disagreeing = write_out(narrow.where(~F.col("agrees")).select("range_start"))
+
     def inside_disagreeing(rows: DataFrame) -> DataFrame:
         placed = rows.withColumn("range_start", key - F.pmod(key, F.lit(fanout)))
-        return lookup(placed, narrow.where(~F.col("agrees")), ["range_start"], "semi")
+        return lookup(placed, disagreeing, ["range_start"], "semi")
 
     keys = _compare_ranges(pair.on_both(inside_disagreeing), 1)
     return ranges.unionByName(keys).where(~F.col("agrees")).drop("agrees")

@@ -12,21 +12,22 @@ from pyspark.sql import functions as F
 from crossfoot.functions.logic import any_of, first_label, holds, none_null
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.numbering import number_rows
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import write_out
 
 
 @dataclass(frozen=True)
 class TablePair:
     """Two tables, the columns that identify a row in both, and the columns to compare.
 
-    Source keys may be null or repeated. The target has one row per key, except where an operator
-    says that it takes repeats.
+    Source keys may be null or repeated; `unique_source` says that they are not, which saves looking
+    for hot ones. The target has one row per key, except where an operator says it takes repeats.
     """
 
     source: DataFrame
     target: DataFrame
     keys: Sequence[str]
     columns: Sequence[str] = ()
+    unique_source: bool = False
 
     @property
     def key(self) -> str:
@@ -87,7 +88,9 @@ def side_by_side(pair: TablePair, carry: Sequence[str] = ()) -> DataFrame:
     target = pair.target.select(
         *pair.keys, *prefixed("target", pair.columns), F.lit(False).alias("is_missing")
     )
-    return lookup(source, target, pair.keys).withColumn("is_missing", F.isnull("is_missing"))
+    keys = list(pair.keys)
+    rows = source.join(target, keys, "left") if pair.unique_source else lookup(source, target, keys)
+    return rows.withColumn("is_missing", F.isnull("is_missing"))
 
 
 def missing_rows(pair: TablePair) -> DataFrame:
@@ -95,6 +98,11 @@ def missing_rows(pair: TablePair) -> DataFrame:
     return lookup(pair.source, pair.target.select(*pair.keys), pair.keys, "anti")
 
 
+def orphan_rows(pair: TablePair) -> DataFrame:
+    """The target rows whose key the source lacks."""
+    return pair.target.join(pair.source.select(*pair.keys).distinct(), list(pair.keys), "anti")
+
+
 def mismatched_rows(
     pair: TablePair,
     include_missing: bool = True,
@@ -107,9 +115,19 @@ def mismatched_rows(
 
 
 def key_verdicts(pair: TablePair) -> DataFrame:
-    """One `verdict` per non-null source key: missing, differs (in any of its rows) or equal."""
-    cases = {"missing": F.bool_or("is_missing"), "differs": F.bool_or(values_differ(pair.columns))}
-    rows = side_by_side(pair).where(none_null(pair.keys))
+    """One `verdict` per non-null key: target_only, missing, differs (in any row) or equal."""
+    in_source = F.col("in_source")
+
+    def some_row_differs(name: str) -> Column:
+        source, target = F.when(in_source, F.col(name)), F.min(F.when(~in_source, F.col(name)))
+        return (F.min(source) != target) | (F.max(source) != target)
+
+    cases = {
+        "target_only": ~F.bool_or(in_source),
+        "missing": F.bool_and(in_source),
+        "differs": any_of(map(some_row_differs, pair.columns)),
+    }
+    rows = pair.stacked(pair.content).where(none_null(pair.keys))
     return rows.groupBy(*pair.keys).agg(first_label(cases, "equal").alias("verdict"))
 
 
@@ -120,16 +138,14 @@ def touched_key_verdicts(pair: TablePair, stamp: str, since: dt.datetime) -> Dat
     """
     recent = F.col(stamp).isNull() | (F.col(stamp) > F.lit(since))
     sides = {"source": F.bool_and("in_source"), "target": ~F.bool_or("in_source")}
-    due = materialize(
+    due = write_out(
         pair.stacked([*pair.keys, stamp])
         .where(none_null(pair.keys) & recent)
         .groupBy(*pair.keys)
         .agg(first_label(sides, "both").alias("touched"))
     )
     verdicts = key_verdicts(pair.on_both(lambda rows: lookup(rows, due, pair.keys, "semi")))
-    return due.join(verdicts, list(pair.keys), "left").select(
-        *pair.keys, F.coalesce("verdict", F.lit("target_only")).alias("verdict"), "touched"
-    )
+    return verdicts.join(due, list(pair.keys))
 
 
 def missing_key_runs(pair: TablePair) -> DataFrame:

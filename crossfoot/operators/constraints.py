@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.logic import any_of, holds
-from crossfoot.operators.joins import flag_found, lookup
-from crossfoot.sources.scratch import materialize
+from crossfoot.operators.joins import lookup
+from crossfoot.sources.scratch import materialize, write_out
 
 KEY_REPEATED = "key_repeated"
 
@@ -56,26 +56,23 @@ def accepted_rows(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFra
 def refused_rows(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """The other rows, with the names of the constraints that they break in `reasons`."""
     names = [F.when(F.expr(constraint.breach), constraint.name) for constraint in constraints]
-    return rows.where(breaks_any(constraints)).withColumn("reasons", F.array_compact(F.array(*names)))
+    reasons = F.array_compact(F.array(*names))
+    return rows.where(breaks_any(constraints)).withColumn("reasons", reasons)
 
 
 def offending_rows(rows: DataFrame, key: str, constraints: Sequence[Constraint]) -> DataFrame:
     """`refused_rows`, with every row beyond the first of a non-null key as `key_repeated`."""
-    repeated_keys = rows.groupBy(key).count().where(F.col("count") > 1)
+    repeated_keys = write_out(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
     # Exact copies can be told apart only by a row id, which the checkpoint pins down.
-    suspects = materialize(
-        flag_found(rows, repeated_keys, [key], "_repeated")
-        .where(F.col("_repeated") | breaks_any(constraints))
-        .withColumn("_row_id", F.monotonically_increasing_id())
-    )
-    firsts = (
-        suspects.where("_repeated")
-        .groupBy(key)
-        .agg(F.min_by("_row_id", F.struct(*rows.columns, "_row_id")).alias("_first_id"))
-    )
+    rivals = lookup(rows, repeated_keys, [key], "semi")
+    rivals = materialize(rivals.withColumn("_row_id", F.monotonically_increasing_id()))
+    first_id = F.min_by("_row_id", F.struct(*rows.columns, "_row_id")).alias("_first_id")
+    rivals = lookup(rivals, rivals.groupBy(key).agg(first_id), [key])
+
     repeat = Constraint(KEY_REPEATED, "_row_id <> _first_id")
-    offenders = refused_rows(lookup(suspects, firsts, [key]), [repeat, *constraints])
-    return offenders.select(*rows.columns, "reasons")
+    among_rivals = refused_rows(rivals, [repeat, *constraints]).drop("_row_id", "_first_id")
+    among_others = refused_rows(lookup(rows, repeated_keys, [key], "anti"), constraints)
+    return among_rivals.unionByName(among_others)
 
 
 def count_breaches(offenders: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:

@@ -38,11 +38,12 @@ def two_way_diff(pair: TablePair) -> DataFrame:
         "changed": values_differ(pair.columns, null_safe=True),
     }
     changed = [F.when(values_differ([name], null_safe=True), name) for name in pair.columns]
+    changed_columns = F.concat_ws(",", *changed)
     return (
         line_up_keys(pair)
         .withColumn("kind", first_label(kinds))
         .where(F.col("kind").isNotNull())
-        .withColumn("changed_columns", F.when(F.col("kind") == "changed", F.concat_ws(",", *changed)))
+        .withColumn("changed_columns", F.when(F.col("kind") == "changed", changed_columns))
         .select(*pair.keys, "kind", "source_rows", "changed_columns")
     )
 
@@ -116,7 +117,9 @@ def column_profiles(pair: TablePair) -> DataFrame:
     )
     by_side = {side: _profile_figures(columns, F.col(f"{side}_rows")) for side in _sides()}
     figures = {
-        f"{side}_{figure}": by_side[side][figure] for figure in by_side["source"] for side in by_side
+        f"{side}_{figure}": by_side[side][figure]
+        for figure in by_side["source"]
+        for side in by_side
     }
     profiles = values.groupBy("column_name").agg(*[v.alias(name) for name, v in figures.items()])
     # Empty tables have no values, but each column still gets its row.

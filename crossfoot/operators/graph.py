@@ -2,7 +2,7 @@
 
 The method is from Kiveris and others, "Connected Components in MapReduce and Beyond", 2014. The
 number of passes grows with the logarithm of a chain's length, and the edges never multiply. Each
-step is an aggregate and a lookup, so no node's neighbours are gathered in one place.
+step is an aggregate and a join, so no node's neighbours are gathered in one place.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.operators.joins import lookup
+from crossfoot.operators.joins import splittable_join
 from crossfoot.sources.scratch import materialize
 
 
@@ -30,14 +30,15 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least one."""
-    handed = lookup(edges, _least_neighbours(edges).withColumnRenamed("high", "low"), ["low"])
+    least_of_low = _least_neighbours(edges).withColumnRenamed("high", "low")
+    handed = splittable_join(edges, least_of_low, ["low"])
     return handed.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    handed = lookup(edges, _least_neighbours(edges), ["high"])
+    handed = splittable_join(edges, _least_neighbours(edges), ["high"])
     return handed.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 

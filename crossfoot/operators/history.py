@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.logic import first_label, holds, none_null
 from crossfoot.functions.text import has_text
-from crossfoot.operators.joins import lookup
+from crossfoot.operators.joins import lookup, splittable_join
 from crossfoot.operators.ledger import (
+    CHECK_DAY,
     RESOLVED,
     SAME_FAILURE,
     is_open,
@@ -23,7 +24,6 @@ from crossfoot.operators.ledger import (
     text_after_count,
 )
 
-CHECK_DAY = ("failure_message", "cycle_date")
 EPISODE = ("failure_message", "first_date")
 
 
@@ -80,7 +80,7 @@ def failure_episodes(ledger: DataFrame) -> DataFrame:
     days = by_ticket.select(*CHECK_DAY).distinct()
     episodes = with_episodes(days, ["failure_message"], cycle_calendar(ledger))
     return (
-        lookup(by_ticket, episodes, CHECK_DAY)
+        splittable_join(by_ticket, episodes, CHECK_DAY)
         .groupBy(*EPISODE)
         .agg(
             F.max("cycle_date").alias("last_date"),
@@ -116,11 +116,13 @@ def stale_failures(ledger: DataFrame) -> DataFrame:
     failure_day = [*SAME_FAILURE, "cycle_date"]
     days = ledger.where(none_null(failure_day)).select(*failure_day).distinct()
     runs = with_episodes(days, SAME_FAILURE, calendar)
-    rows = ledger.where(is_open()).select("id", *failure_day).join(calendar, "cycle_date")
+    rows = ledger.where(is_open()).select("id", *failure_day)
     # Null equals nothing, so a row with a null text cannot recur.
-    cleared_on = F.when(none_null(SAME_FAILURE), F.col("recovered_on")).otherwise(F.col("next_cycle"))
+    can_recur = none_null(SAME_FAILURE)
+    cleared_on = F.when(can_recur, F.col("recovered_on")).otherwise(F.col("next_cycle"))
     return (
         lookup(rows, runs, failure_day)
+        .join(calendar, "cycle_date")
         .select("id", "cycle_date", cleared_on.alias("cleared_on"))
         .dropna(subset="cleared_on")
         .withColumn("days_open", F.datediff("cleared_on", "cycle_date"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.operators.graph import connected_components
 from crossfoot.operators.history import dated_checks
-from crossfoot.operators.joins import lookup
+from crossfoot.operators.joins import lookup, splittable_join
 from crossfoot.operators.numbering import number_rows
 from crossfoot.operators.similar_sets import similar_pairs
 from crossfoot.sources.scratch import materialize
@@ -35,7 +35,7 @@ def incident_groups(
 
     both_ways = pairs.union(pairs.select("other_id", "set_id"))
     weights = patterns.select(F.col("set_id").alias("other_id"), "checks")
-    neighbours = lookup(both_ways, weights, ["other_id"]).groupBy("set_id").agg(
+    neighbours = splittable_join(both_ways, weights, ["other_id"]).groupBy("set_id").agg(
         F.sum("checks").alias("similar_checks")
     )
     components = connected_components(pairs, "set_id", "other_id").toDF("set_id", "component")
@@ -48,7 +48,7 @@ def incident_groups(
     groups = placed.groupBy("component").agg(
         F.min("first_check").alias("group_name"), F.sum("checks").alias("group_size")
     )
-    return lookup(checks, lookup(placed, groups, ["component"]), ["members"]).select(
+    return lookup(checks, splittable_join(placed, groups, ["component"]), ["members"]).select(
         "failure_message",
         F.coalesce("group_name", "failure_message").alias("group_name"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

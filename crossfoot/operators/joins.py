@@ -7,40 +7,60 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from crossfoot.session import shuffle_partitions
 
+# A key is hot from this many rows on, as estimated from a sample of the keys.
+HOT_KEY_ROWS = 10_000
+SAMPLE_FRACTION = 0.001
+# Any further key holds under half a percent of the rows, and is left to adaptive execution.
+MAX_SALTED_KEYS = 256
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join `rows`, where a key may be hot, to a `table` that has few rows per key.
+_KEY_BIT, _SALT = "_key_bit", "_salt"
+
+
+def splittable_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """An equi-join whose large partitions adaptive execution is always free to split.
 
-    Adaptive execution splits a hot partition over many tasks only if both inputs come straight
-    from a shuffle and nothing downstream relies on the join's partitioning. Neither holds when
-    `table` was just aggregated by the key, or when the result is. Joining on the key's hash as
-    well gives the join a partitioning of its own, so the split is always possible. It also lets
-    the sort compare numbers instead of texts that begin alike.
+    It splits only if both inputs come straight from a shuffle and nothing downstream relies on the
+    join's partitioning. Neither holds when `table` was just aggregated by the key, or when the
+    result is. Adding one bit of the key's hash to the key gives the join a partitioning of its own.
 
     Null equals nothing. The columns of `rows` come first, in their order.
     """
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *on], how
-    )
+    key_bit = (_key_hash(rows, table, on) < 0).alias(_KEY_BIT)
+    joined = rows.select("*", key_bit).join(table.select("*", key_bit), [*on, _KEY_BIT], how)
     added = [] if how in ("semi", "anti") else [name for name in table.columns if name not in on]
     return joined.select(*rows.columns, *added)
 
 
-def found_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`, where it may repeat."""
-    return lookup(rows, others.select(*on).distinct(), on, "semi")
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A left, inner, semi or anti `splittable_join` that also salts the hot keys of `rows`.
+
+    Adaptive execution goes by compressed bytes, so it overlooks a mass of equal rows. Here a hot
+    key's rows are dealt out by their input partition, which is the same when a task is retried, and
+    its row of `table` is repeated for each share. The sample only steers this; no row is lost.
+
+    Finding the hot keys reads the key columns once more, so `rows` should be a scan or checkpoint.
+    """
+    key_hash = _key_hash(rows, table, on)
+    hot_hashes = _hot_hashes(rows.select(*on), key_hash)
+    if not hot_hashes:
+        return splittable_join(rows, table, on, how)
+    shares = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn(_SALT, F.spark_partition_id() % shares)
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return splittable_join(dealt, repeated, [*on, _SALT], how).drop(_SALT)
 
 
-def absent_from(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key holds a null or does not occur in `others`, where it may repeat."""
-    return lookup(rows, others.select(*on).distinct(), on, "anti")
+def found_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`lookup` of the rows whose key occurs in `others`, where it may repeat."""
+    return lookup(rows, others.select(*on).distinct(), on, "semi")
 
 
 def flag_found(rows: DataFrame, others: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    """The rows with a boolean column that tells whether their key occurs in `others`."""
+    """`lookup` of a boolean column that tells whether each row's key occurs in `others`."""
     present = others.select(*on).distinct().withColumn(name, F.lit(True))
     return lookup(rows, present, on).withColumn(name, F.col(name).isNotNull())
 
@@ -50,8 +70,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, F.xxhash64(*columns))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*columns))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -64,6 +83,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, keys, order_by, F.max_by)
 
 
+def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key for either side, in their common types: an int hashes unlike a bigint."""
+    common = rows.select(*on).union(table.select(*on)).schema
+    return F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
+
+
+def _hot_hashes(keys: DataFrame, key_hash: Column) -> list[int]:
+    counts = keys.sample(SAMPLE_FRACTION, seed=0).groupBy(key_hash).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    return [row[0] for row in hot.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

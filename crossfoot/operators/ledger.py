@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.text import has_text
 from crossfoot.operators.constraints import Constraint, key_at_most, max_length
-from crossfoot.operators.joins import flag_found, lookup
+from crossfoot.operators.joins import flag_found
 
 UNRESOLVED = "Unresolved"
 RESOLVED = "Resolved"
@@ -19,6 +19,8 @@ RESOLVED = "Resolved"
 # new failure; match on the message alone to follow a check instead.
 SAME_FAILURE = ("failure_message", "failure_details")
 
+CHECK_DAY = ("failure_message", "cycle_date")
+
 # Column limits of the ledger as a database table.
 LEDGER_CONSTRAINTS = (
     Constraint("key_null", "id IS NULL"),
@@ -83,10 +85,9 @@ def new_entries(failures: DataFrame, after_id: int, run_time: dt.datetime) -> Da
         "created_at": F.lit(run_time),
         "ticket": no_text,
     }
-    return failures.select(
-        (F.col("position").cast("long") + after_id).alias("id"),
-        *[name if name in failures.columns else value.alias(name) for name, value in defaults.items()],
-    )
+    columns = {"id": F.col("position").cast("long") + after_id, **defaults}
+    given = {name: F.col(name) for name in defaults if name in failures.columns}
+    return failures.select(*[value.alias(name) for name, value in (columns | given).items()])
 
 
 def flag_recurring(rows: DataFrame, later: DataFrame, on: Sequence[str], name: str) -> DataFrame:
@@ -113,5 +114,5 @@ def resolve_cleared(
 
 def with_values(ledger: DataFrame, changes: DataFrame, column: str) -> DataFrame:
     """The ledger with `column` replaced wherever `changes` has a non-null value for the `id`."""
-    changed = lookup(ledger, changes.select("id", F.col(column).alias("_value")), ["id"])
+    changed = ledger.join(changes.select("id", F.col(column).alias("_value")), "id", "left")
     return changed.withColumn(column, F.coalesce("_value", column)).drop("_value")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.operators.joins import lookup
+from crossfoot.session import shuffle_partitions
 from crossfoot.sources.scratch import materialize
 from crossfoot.sources.tables import small_table
 
@@ -23,7 +24,7 @@ def number_rows(
     """
     placed = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order_by, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})

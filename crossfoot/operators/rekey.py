@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.logic import none_null
-from crossfoot.operators.compare import TablePair, missing_rows
+from crossfoot.operators.compare import TablePair, missing_rows, orphan_rows
 from crossfoot.operators.edit_distance import nearest_within_two_edits
-from crossfoot.operators.joins import absent_from, flag_found, found_in, lookup
+from crossfoot.operators.joins import found_in, lookup
 from crossfoot.operators.numbering import rank_within
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, write_out
 
 
 def surplus_copies(pair: TablePair) -> DataFrame:
@@ -20,22 +20,21 @@ def surplus_copies(pair: TablePair) -> DataFrame:
     knows use up that allowance first and are never surplus; then the lowest keys stay.
     """
     key, content = pair.key, list(pair.columns)
-    target = materialize(flag_found(pair.target.select(*pair.content), pair.source, [key], "known"))
-    unknown = rank_within(target.where(~F.col("known")), content, [key])
-
-    in_source = pair.source.select(*content, F.lit(True).alias("in_source"))
-    holders = target.unionByName(in_source, allowMissingColumns=True)
-    first_known = F.min(F.when(F.col("known"), F.col(key)))
+    unknown = write_out(orphan_rows(pair))
+    alike = pair.on_both(lambda rows: found_in(rows, unknown, content))
+    in_source = alike.source.select(*content, F.lit(True).alias("in_source"))
+    known = alike.target.join(unknown, key, "anti").select(*content, F.col(key).alias("known_id"))
     allowances = (
-        found_in(holders, unknown, content)
+        unknown.unionByName(in_source, allowMissingColumns=True)
+        .unionByName(known, allowMissingColumns=True)
         .groupBy(*content)
         .agg(
-            (F.greatest(F.count("in_source"), F.lit(1)) - F.count_if("known")).alias("places_left"),
-            F.coalesce(first_known, F.min(key)).alias("kept_id"),
+            (F.greatest(F.count("in_source"), F.lit(1)) - F.count("known_id")).alias("places_left"),
+            F.coalesce(F.min("known_id"), F.min(key)).alias("kept_id"),
         )
     )
-    surplus = lookup(unknown, allowances, content).where(F.col("rank") > F.col("places_left"))
-    return surplus.select(key, "kept_id")
+    ranked = lookup(rank_within(unknown, content, [key]), allowances, content)
+    return ranked.where(F.col("rank") > F.col("places_left")).select(key, "kept_id")
 
 
 def key_crosswalk(pair: TablePair) -> DataFrame:
@@ -45,15 +44,18 @@ def key_crosswalk(pair: TablePair) -> DataFrame:
     such pairs are `ambiguous`.
     """
     key, in_source = F.col(pair.key), F.col("in_source")
+    rows = pair.stacked(pair.content).where(none_null(pair.content))
+    # Only content that is on both sides and under several keys can give a pair.
+    can_pair = (F.min(in_source) != F.max(in_source)) & (F.min(key) != F.max(key))
+    moved = write_out(rows.groupBy(*pair.columns).agg(can_pair.alias("can_pair")).where("can_pair"))
     one_sided = (
-        pair.stacked(pair.content)
-        .where(none_null(pair.content))
+        lookup(rows, moved, pair.columns, "semi")
         .groupBy(*pair.content)
         .agg(F.bool_or(in_source).alias("in_source"), F.bool_or(~in_source).alias("in_target"))
         .where(in_source != F.col("in_target"))
     )
     return (
-        rank_within(materialize(one_sided), [*pair.columns, "in_source"], pair.keys)
+        rank_within(one_sided, [*pair.columns, "in_source"], pair.keys)
         .groupBy(*pair.columns, "rank")
         .agg(
             F.min(F.when(~in_source, key)).alias("target_id"),
@@ -68,8 +70,6 @@ def key_crosswalk(pair: TablePair) -> DataFrame:
 def retyped_rows(pair: TablePair) -> DataFrame:
     """For each missing source row, the nearest target-only row within two edits of its texts."""
     lost = materialize(missing_rows(pair).select(*pair.content).dropna().distinct())
-    orphans = absent_from(pair.target.select(*pair.content), pair.source, pair.keys)
-    nearest = nearest_within_two_edits(
-        lost, orphans.withColumnRenamed(pair.key, "target_id"), pair.columns, "target_id"
-    )
+    orphans = orphan_rows(pair).withColumnRenamed(pair.key, "target_id")
+    nearest = nearest_within_two_edits(lost, orphans, pair.columns, "target_id")
     return lookup(lost, nearest, pair.columns, "inner").withColumnRenamed(pair.key, "source_id")

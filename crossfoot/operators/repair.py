@@ -77,14 +77,16 @@ def sync_actions(
         .agg(F.max(candidate).alias("chosen"))
         .select(spec.key, F.col("chosen").isNotNull().alias("loadable"), "chosen.*")
     )
-    wanted = stamped(wanted, spec, run_time).select(spec.key, "loadable", *prefixed("source", fields))
+    wanted = stamped(wanted, spec, run_time)
+    wanted = wanted.select(spec.key, "loadable", *prefixed("source", fields))
     actions = {
         DELETE: F.isnull("loadable"),
         INSERT: F.col("loadable") & F.isnull("stored"),
         UPDATE: F.col("loadable") & values_differ(spec.values, null_safe=True),
     }
     stored = target.select(spec.key, F.lit(True).alias("stored"), *prefixed("target", fields))
-    return as_actions(wanted.join(stored, spec.key, "full").withColumn("action", first_label(actions)), spec)
+    paired = wanted.join(stored, spec.key, "full")
+    return as_actions(paired.withColumn("action", first_label(actions)), spec)
 
 
 def as_actions(paired: DataFrame, spec: TargetSpec) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.logic import holds
 from crossfoot.functions.text import has_text
-from crossfoot.operators.history import CHECK_DAY, cycle_calendar, dated_checks, with_episodes
-from crossfoot.operators.ledger import RESOLVED, is_open
+from crossfoot.operators.history import cycle_calendar, dated_checks, with_episodes
+from crossfoot.operators.ledger import CHECK_DAY, RESOLVED, is_open
 from crossfoot.sources.scratch import materialize
 
 
@@ -78,7 +78,8 @@ def daily_summary(ledger: DataFrame) -> DataFrame:
             F.count_if(F.col("status") == RESOLVED).alias("resolved"),
         )
     )
-    last_failed = F.lag("cycle_date").over(Window.partitionBy("failure_message").orderBy("cycle_date"))
+    of_check = Window.partitionBy("failure_message").orderBy("cycle_date")
+    last_failed = F.lag("cycle_date").over(of_check)
     is_check = F.col("failure_message").isNotNull()
     by_day = (
         by_check.withColumn("is_new", ~holds(F.datediff("cycle_date", last_failed) == 1))

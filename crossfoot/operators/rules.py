@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions.logic import any_of, holds
 from crossfoot.operators.compare import TablePair, side_by_side, values_differ
 from crossfoot.operators.joins import lookup
-from crossfoot.sources.schemas import SCHEMAS
+from crossfoot.sources.schemas import PRIMARY_KEYS, SCHEMAS
 from crossfoot.sources.tables import empty_table, small_table
 
 # Every rule becomes part of a query plan, so a larger configuration is refused.
@@ -169,6 +169,7 @@ def read_rules(
                 columns=tuple(row.compare_columns),
                 include_missing=row.include_missing,
                 null_safe=row.null_safe,
+                unique_target=PRIMARY_KEYS.get(row.target_table) in row.key_columns,
             )
         )
     return rules, problems
@@ -236,7 +237,8 @@ def _differs_from_a_partner(columns: Sequence[str], null_safe: bool) -> Column:
         value, least, greatest = F.col(name), F.col(f"_min_{name}"), F.col(f"_max_{name}")
         tests.append(holds((value != least) | (value != greatest)))
         if null_safe:
-            tests.append(F.when(value.isNull(), least.isNotNull()).otherwise(F.col(f"_null_{name}")))
+            some_null = F.col(f"_null_{name}")
+            tests.append(F.when(value.isNull(), least.isNotNull()).otherwise(some_null))
     return any_of(tests)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.numbers import floor_div, whole_div
-from crossfoot.operators.joins import lookup, spread
+from crossfoot.operators.joins import splittable_join, spread
 
 PILES = 6
 PILES_LEFT_OUT = 2
@@ -33,7 +33,8 @@ def similar_pairs(sets: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -
     """
     shared_part, whole = min_jaccard.as_integer_ratio()
     size, other_size = F.col("size"), F.col("other_size")
-    sets = sets.select("set_id", "members", F.size("members").alias("size")).where(size >= min_shared)
+    sets = sets.select("set_id", "members", F.size("members").alias("size"))
+    sets = sets.where(size >= min_shared)
 
     def hands_for(smaller_size: Column) -> Column:
         differences = whole_div(smaller_size * (whole - shared_part), shared_part)
@@ -42,7 +43,8 @@ def similar_pairs(sets: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -
     # The smaller set of a pair decides the deal, so the larger tries each that its partners use.
     smallest_partner = -floor_div(-size * shared_part, whole)
     as_larger = _signatures(sets, F.sequence(hands_for(smallest_partner), hands_for(size)))
-    as_smaller = _signatures(sets, F.array(hands_for(size))).toDF("other_id", "other_size", "signature")
+    as_smaller = _signatures(sets, F.array(hands_for(size)))
+    as_smaller = as_smaller.toDF("other_id", "other_size", "signature")
     candidates = (
         # Size estimates ignore how `explode` multiplies rows, so rule out a broadcast.
         as_larger.join(as_smaller.hint("merge"), "signature")
@@ -56,7 +58,7 @@ def similar_pairs(sets: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -
     # shared / (size + other_size - shared) >= min_jaccard, solved for shared and rounded up.
     needed = -floor_div(-(size + other_size) * shared_part, whole + shared_part)
     return (
-        lookup(lookup(candidates, sets, ["set_id"]), others, ["other_id"])
+        splittable_join(splittable_join(candidates, sets, ["set_id"]), others, ["other_id"])
         .where(shared >= F.greatest(needed, F.lit(min_shared)))
         .select("set_id", "other_id")
     )
@@ -67,10 +69,12 @@ def _signatures(sets: DataFrame, deals: Column) -> DataFrame:
     hands = F.col("hands")
     cell = F.floor(F.pmod(F.col("member") * _GOLDEN_STEP, F.lit(1.0)) * hands * PILES)
     # The null member is dealt to every hand, so that an empty hand has signatures as well.
-    hand = F.when(F.isnull("member"), F.sequence(F.lit(0), hands - 1)).otherwise(F.array(cell % hands))
+    every_hand = F.sequence(F.lit(0), hands - 1)
+    hand = F.when(F.isnull("member"), every_hand).otherwise(F.array(cell % hands))
+    pile = whole_div(cell, hands) % PILES
     piles = [f"pile_{number}" for number in range(PILES)]
     pile_hashes = [
-        F.bit_xor(F.when(whole_div(cell, hands) % PILES == number, F.xxhash64("member"))).alias(name)
+        F.bit_xor(F.when(pile == number, F.xxhash64("member"))).alias(name)
         for number, name in enumerate(piles)
     ]
     kept = combinations(piles, PILES - PILES_LEFT_OUT)

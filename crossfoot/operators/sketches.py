@@ -35,10 +35,9 @@ def key_sketch(rows: DataFrame, key: str) -> DataFrame:
 
 def estimate_overlap(source_sketch: DataFrame, target_sketch: DataFrame) -> DataFrame:
     """Estimates of each side's distinct keys and of those that only it has."""
-    sketches = (
-        source_sketch.select(F.col("sketch").alias("source"))
-        .unionByName(target_sketch.select(F.col("sketch").alias("target")), allowMissingColumns=True)
-        .agg(F.max("source").alias("source"), F.max("target").alias("target"))
+    source, target = source_sketch.toDF("source"), target_sketch.toDF("target")
+    sketches = source.unionByName(target, allowMissingColumns=True).agg(
+        F.max("source").alias("source"), F.max("target").alias("target")
     )
     measures = {
         "source_keys": F.col("source"),
@@ -66,7 +65,9 @@ def keys_outside_filter(rows: DataFrame, key: str, bloom: DataFrame) -> DataFram
     any_block = bloom.select("blocks").first()
     blocks = F.lit(any_block.blocks if any_block else 1)
     keys = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("source_rows"))
-    all_bits_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _filter_bits(key).items())
+    all_bits_set = all_of(
+        F.col(word).bitwiseAND(bit) != 0 for word, bit in _filter_bits(key).items()
+    )
     return (
         keys.select("*", _filter_block(key, blocks))
         .join(bloom, "block", "left")
@@ -83,9 +84,9 @@ def sample_keys(pair: TablePair, fraction: float, seed: int = 0) -> TablePair:
 
 def bad_key_rate(verdicts: DataFrame) -> DataFrame:
     """One row: how many keys have a verdict, how many are not equal, and their share."""
-    return verdicts.agg(
-        F.count("*").alias("sampled_keys"), F.count_if(F.col("verdict") != "equal").alias("bad_keys")
-    ).withColumn("bad_rate", F.try_divide("bad_keys", "sampled_keys"))
+    bad_keys = F.count_if(F.col("verdict") != "equal").alias("bad_keys")
+    counts = verdicts.agg(F.count("*").alias("sampled_keys"), bad_keys)
+    return counts.withColumn("bad_rate", F.try_divide("bad_keys", "sampled_keys"))
 
 
 def _filter_block(key: str, blocks: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.text import has_text
-from crossfoot.operators.joins import lookup, spread
+from crossfoot.operators.joins import splittable_join, spread
 from crossfoot.sources.scratch import materialize
 
 BLOCK_WIDTHS = (12, 4, 1)
@@ -34,10 +34,11 @@ def containing_texts(phrases: DataFrame, texts: DataFrame) -> DataFrame:
         .select("phrase", "start", (F.col("start") % width).alias("alignment"), block)
     )
     probes = (
-        lookup(windows, frequencies, ["block"])
+        splittable_join(windows, frequencies, ["block"])
         .groupBy("phrase", "alignment")
         .agg(F.min_by("start", F.coalesce("frequency", F.lit(0))).alias("start"))
         .select("phrase", block)
     )
-    candidates = lookup(lookup(probes, index, ["block"], "inner"), texts, ["text_id"], "inner")
+    holders = splittable_join(probes, index, ["block"], "inner")
+    candidates = splittable_join(holders, texts, ["text_id"], "inner")
     return candidates.where(F.contains("text", "phrase")).select("phrase", "text_id").distinct()

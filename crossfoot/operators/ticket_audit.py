@@ -9,7 +9,7 @@ from crossfoot.functions.documents import SUMMARY_SEPARATOR, ticket_summary
 from crossfoot.functions.logic import first_label, holds
 from crossfoot.functions.text import has_text
 from crossfoot.operators import tracker
-from crossfoot.operators.joins import flag_found, found_in, lookup
+from crossfoot.operators.joins import flag_found, lookup, splittable_join
 from crossfoot.operators.ledger import RESOLVED, is_open
 from crossfoot.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def duplicate_tickets(ledger: DataFrame, issues: DataFrame) -> DataFrame:
     links = ledger.groupBy(
         ticket_summary().alias("summary"), F.col("ticket").alias("issue_key")
     ).agg(F.count("*").alias("linked_failures"))
-    own = found_in(surplus, links, ["summary"])
+    own = splittable_join(surplus, links.select("summary").distinct(), ["summary"], "semi")
     return own.join(links, ["summary", "issue_key"], "left").fillna({"linked_failures": 0})
 
 
@@ -69,14 +69,15 @@ def link_findings(ledger: DataFrame, issues: DataFrame) -> DataFrame:
 def tickets_to_close(ledger: DataFrame, issues: DataFrame) -> DataFrame:
     """The job's open tickets whose failures are all resolved or no longer in the ledger."""
     still_open = ~F.col("issue_status").eqNullSafe(tracker.DONE)
-    tickets = tracker.current_issues(issues).where(still_open & F.col("summary").rlike(_OWN_SUMMARY))
+    is_own = F.col("summary").rlike(_OWN_SUMMARY)
+    tickets = tracker.current_issues(issues).where(still_open & is_own)
     failures = ledger.groupBy(ticket_summary().alias("summary")).agg(
         F.count("*").alias("failures"),
         F.bool_and(F.col("status").eqNullSafe(RESOLVED)).alias("all_resolved"),
     )
     reasons = {"no_failure": F.isnull("failures"), "all_resolved": F.col("all_resolved")}
     return (
-        lookup(tickets, failures, ["summary"])
+        splittable_join(tickets, failures, ["summary"])
         .select("issue_key", "summary", first_label(reasons).alias("reason"), "failures")
         .dropna(subset="reason")
         .fillna({"failures": 0})

@@ -1,10 +1,14 @@
-"""From open failures to linked tickets, create requests and comments."""
+"""From open failures to linked tickets, create requests and comments.
+
+All failures of one message and day share a summary, and so a rule and a ticket. Each decision is
+therefore made once per summary and only then handed to the rows.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.documents import (
@@ -17,9 +21,17 @@ from crossfoot.functions.documents import (
 from crossfoot.functions.logic import first_label, holds
 from crossfoot.functions.text import has_text
 from crossfoot.operators import tracker
-from crossfoot.operators.joins import absent_from, first_per_key, flag_found, lookup
-from crossfoot.operators.ledger import is_actionable, is_open, open_failures
+from crossfoot.operators.joins import first_per_key, lookup, splittable_join
+from crossfoot.operators.ledger import CHECK_DAY, is_actionable, is_open, open_failures
 from crossfoot.operators.substring import containing_texts
+from crossfoot.sources.scratch import materialize
+
+SKIP_EMPTY, SKIP_NO_RULE, LINK, CREATE = "skip_empty", "skip_no_rule", "link", "create"
+
+
+def takes_route(*routes: str) -> Column:
+    """True for routed failures that take one of the routes."""
+    return F.col("route").isin(*routes)
 
 
 def rules_by_message(failures: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -33,15 +45,10 @@ def rules_by_message(failures: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def with_rule_ordinal(failures: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the `rule_ordinal` of the first rule that contains each row's message, or null."""
-    rules = rules_by_message(failures, catalog).drop("matching_rules")
-    return lookup(failures, rules, ["failure_message"])
-
-
 def with_rule_text(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the `rule_text` for each `rule_ordinal`. Texts are long, so this is done last."""
-    return lookup(rows, catalog.withColumnRenamed("ordinal", "rule_ordinal"), ["rule_ordinal"])
+    texts = catalog.withColumnRenamed("ordinal", "rule_ordinal")
+    return splittable_join(rows, texts, ["rule_ordinal"])
 
 
 def rule_coverage(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -61,29 +68,32 @@ def rule_coverage(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def with_listed_key(failures: DataFrame, issues: DataFrame) -> DataFrame:
-    """Add each row's `summary` and the `issue_key` first listed with it, or null."""
-    summarized = failures.withColumn("summary", ticket_summary())
-    return lookup(summarized, tracker.first_listed_keys(issues), ["summary"])
-
-
-def route_failures(failures: DataFrame, catalog: DataFrame, issues: DataFrame) -> DataFrame:
-    """Add `summary`, `route`, `rule_ordinal` and, where the route is link, the `issue_key`.
+def route_failures(failures: DataFrame, catalog: DataFrame, listed_keys: DataFrame) -> DataFrame:
+    """Add `summary`, `route`, `rule_ordinal`, the `issue_key` to link, and `leads`.
 
     The route is the first that applies: skip_empty, skip_no_rule, link, create. So a failure
-    without a rule is skipped even if a ticket for it exists.
+    without a rule is skipped even if a ticket for it exists. Of a summary's rows that are not
+    skipped, the lowest id `leads`: it words the request. `listed_keys` has one key per summary.
     """
+    actionable = failures.where(is_actionable())
+    summaries = actionable.groupBy(*CHECK_DAY).agg(F.min("id").alias("first_id"))
+    decisions = (
+        summaries.join(rules_by_message(actionable, catalog), "failure_message")
+        .select(ticket_summary().alias("summary"), "first_id", "rule_ordinal")
+        .join(listed_keys, "summary", "left")
+    )
     routes = {
-        "skip_empty": ~is_actionable(),
-        "skip_no_rule": F.isnull("rule_ordinal"),
-        "link": F.col("issue_key").isNotNull(),
+        SKIP_EMPTY: ~is_actionable(),
+        SKIP_NO_RULE: F.isnull("rule_ordinal"),
+        LINK: F.isnotnull("issue_key"),
     }
-    route = F.col("route")
-    return (
-        with_listed_key(with_rule_ordinal(failures, catalog), issues)
-        .withColumn("route", first_label(routes, "create"))
-        .withColumn("rule_ordinal", F.when(route.isin("link", "create"), F.col("rule_ordinal")))
-        .withColumn("issue_key", F.when(route == "link", F.col("issue_key")))
+    summarized = failures.withColumn("summary", ticket_summary())
+    return lookup(summarized, decisions, ["summary"]).select(
+        *summarized.columns,
+        first_label(routes, CREATE).alias("route"),
+        F.when(is_actionable(), F.col("rule_ordinal")).alias("rule_ordinal"),
+        F.when(is_actionable(), F.col("issue_key")).alias("issue_key"),
+        holds(F.col("id") == F.col("first_id")).alias("leads"),
     )
 
 
@@ -92,20 +102,20 @@ def route_cycle(
 ) -> DataFrame:
     """`route_failures` for the open failures of one cycle, against stored search pages."""
     issues = tracker.about_cycle(tracker.listed_issues(pages), cycle_date)
-    return route_failures(open_failures(ledger, cycle_date), catalog, issues)
+    listed_keys = tracker.first_listed_keys(issues)
+    return route_failures(open_failures(ledger, cycle_date), catalog, listed_keys)
 
 
-def flag_first_of_summary(rows: DataFrame, among: DataFrame, name: str) -> DataFrame:
-    """Flag the row that has the lowest id of its summary in `among`; it speaks for the others."""
-    firsts = among.groupBy("summary").agg(F.min("id").alias("id"), F.lit(True).alias(name))
-    return lookup(rows, firsts.drop("summary"), ["id"]).withColumn(name, holds(F.col(name)))
+def sends_request() -> Column:
+    """True for the one routed failure that asks for its summary's ticket."""
+    return F.col("leads") & takes_route(CREATE)
 
 
 def create_requests(
     failures: DataFrame, catalog: DataFrame, template: TicketTemplate = DEFAULT_TEMPLATE
 ) -> DataFrame:
-    """One create request per summary of routed failures, worded from the lowest id."""
-    return with_rule_text(first_per_key(failures, ["summary"], ["id"]), catalog).select(
+    """The create request for each routed failure, with the rule to quote once it is answered."""
+    return with_rule_text(failures, catalog).select(
         "summary",
         "cycle_date",
         F.col("id").alias("failure_id"),
@@ -126,11 +136,13 @@ def outstanding_comments(
 ) -> DataFrame:
     """Comments for the tickets that were created for a ledger row and never commented on."""
     created = first_per_key(tracker.created_tickets(create_receipts), ["issue_key"], ["receipt_id"])
-    bare = absent_from(created, comment_receipts.where(tracker.was_accepted()), ["issue_key"])
-    summaries = ledger.select(ticket_summary().alias("summary"), "failure_message").distinct()
-    tickets = lookup(bare, summaries, ["summary"], "inner")
-    ruled = lookup(tickets, rules_by_message(ledger, catalog), ["failure_message"], "inner")
-    return comment_requests(with_rule_text(ruled, catalog))
+    check_days = materialize(ledger.select(*CHECK_DAY).distinct())
+    summaries = check_days.join(rules_by_message(check_days, catalog), "failure_message").select(
+        ticket_summary().alias("summary"), "rule_ordinal"
+    )
+    bare_tickets = _uncommented(created, comment_receipts)
+    tickets = splittable_join(bare_tickets, summaries, ["summary"], "inner")
+    return comment_requests(with_rule_text(tickets, catalog))
 
 
 def ticket_changes(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -152,23 +164,31 @@ def unfinished_work(
 
     A request that the tracker accepted is never sent again, even if its answer gave no key.
     """
-    accepted = create_receipts.where(tracker.was_accepted())
-    failures = routed.where(F.col("route").isin("link", "create"))
-    own_receipts = lookup(accepted, failures.select("summary").distinct(), ["summary"], "semi")
-    keyed_receipt = F.when(F.col("issue_key").isNotNull(), F.col("receipt_id"))
-    answers = (
-        tracker.read_receipts(own_receipts)
-        .groupBy("summary")
-        .agg(F.min_by("issue_key", keyed_receipt).alias("_created_key"), F.lit(True).alias("_sent"))
+    failures = materialize(routed.where(takes_route(LINK, CREATE)))
+    accepted = tracker.read_receipts(create_receipts.where(tracker.was_accepted()))
+    accepted = materialize(accepted.select("receipt_id", "summary", "issue_key"))
+    key, leads = F.col("issue_key"), F.col("leads")
+
+    answers = accepted.groupBy("summary").agg(
+        F.min_by(key, F.when(key.isNotNull(), F.col("receipt_id"))).alias("created_key"),
+        F.lit(True).alias("was_accepted"),
+    )
+    bare_tickets = _uncommented(accepted.select(key).distinct(), comment_receipts)
+    states = (
+        failures.where(leads)
+        .join(answers, "summary", "left")
+        .select("summary", F.coalesce(key, "created_key").alias("issue_key"), "was_accepted")
     )
-    key = F.col("issue_key")
-    rows = lookup(flag_first_of_summary(failures, failures, "_speaks"), answers, ["summary"])
-    rows = rows.withColumn("issue_key", F.coalesce(key, "_created_key"))
-    rows = flag_found(rows, tracker.created_tickets(accepted), ["issue_key"], "_ours")
-    rows = flag_found(rows, comment_receipts.where(tracker.was_accepted()), ["issue_key"], "_noted")
-    return rows.select(
+    states = splittable_join(states, bare_tickets.withColumn("is_bare", F.lit(True)), ["issue_key"])
+    return lookup(failures.drop("issue_key"), states, ["summary"]).select(
         *failures.columns,
         (key.isNotNull() & ~key.eqNullSafe(F.col("ticket"))).alias("store_key"),
-        (F.col("_speaks") & key.isNull() & F.isnull("_sent")).alias("send_create"),
-        (F.col("_speaks") & F.col("_ours") & ~F.col("_noted")).alias("send_comment"),
+        (leads & key.isNull() & F.isnull("was_accepted")).alias("send_create"),
+        (leads & F.isnotnull("is_bare")).alias("send_comment"),
     )
+
+
+def _uncommented(tickets: DataFrame, comment_receipts: DataFrame) -> DataFrame:
+    """Of rows that are unique by `issue_key`, those for which the tracker accepted no comment."""
+    commented = comment_receipts.where(tracker.was_accepted()).select("issue_key").distinct()
+    return tickets.join(commented, "issue_key", "anti")

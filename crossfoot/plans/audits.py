@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crossfoot.cycle import Cycle
 from crossfoot.operators import checksums, diff, sketches
@@ -28,7 +27,9 @@ def compare_cells(
 
 def compare_key_ranges(workspace: Workspace, pair: TablePair, width: int = 100) -> DataFrame:
     """Store each side's range checksums, made from that side alone, and compare the two tables."""
-    sides = pair.on_both(lambda rows: checksums.range_fingerprints(rows, pair.key, pair.columns, width))
+    sides = pair.on_both(
+        lambda rows: checksums.range_fingerprints(rows, pair.key, pair.columns, width)
+    )
     source = workspace.save("source_checksums", sides.source)
     target = workspace.save("target_checksums", sides.target)
     return checksums.compare_fingerprints(source, target, "range_no")
@@ -49,7 +50,7 @@ def screen_missing_keys(workspace: Workspace, pair: TablePair) -> DataFrame:
 
 def audit_sample(workspace: Workspace, pair: TablePair, fraction: float = 0.1) -> DataFrame:
     """Store the verdicts of a repeatable sample of keys, and return their share of bad ones."""
-    verdicts = key_verdicts(sketches.sample_keys(pair, fraction))
+    verdicts = key_verdicts(sketches.sample_keys(pair, fraction)).where("verdict <> 'target_only'")
     return sketches.bad_key_rate(workspace.save("sampled_keys", verdicts))
 
 
@@ -57,8 +58,8 @@ class IncrementalCheck:
     """Rechecks only the keys that were touched since its previous run."""
 
     def __init__(self, workspace: Workspace) -> None:
-        self.verdicts = workspace.table("incremental_verdicts", date_column="cycle_date")
-        self._progress = workspace.table("incremental_progress")
+        self._workspace = workspace
+        self._progress = workspace.table("incremental/progress")
 
     def previous_run(self) -> dt.datetime:
         """The time up to which keys have been checked."""
@@ -69,17 +70,16 @@ class IncrementalCheck:
         self._progress.create(self._as_progress(run_time))
 
     def run(self, pair: TablePair, stamp: str, cycle: Cycle) -> DataFrame:
-        """Store and return the run's verdicts. Only then does the recorded time advance."""
-        of_this_run = F.col("run_time") == F.lit(cycle.run_time)
-        if (since := self.previous_run()) < cycle.run_time:
-            rows = touched_key_verdicts(pair, stamp, since).withColumns(
-                {"run_time": F.lit(cycle.run_time), "cycle_date": F.lit(cycle.date)}
-            )
-            if self.verdicts.exists():
-                rows = rows.unionByName(self.verdicts.read([cycle.date]).where(~of_this_run))
-            self.verdicts.replace_dates(rows, [cycle.date])
-            self._progress.overwrite(self._as_progress(cycle.run_time))
-        return self.verdicts.read([cycle.date]).where(of_this_run).drop("run_time", "cycle_date")
+        """Store and return the run's verdicts. Only then does the recorded time advance.
+
+        Each run has its own table, and a run that was completed before is only read.
+        """
+        run_time = cycle.run_time.astimezone(dt.timezone.utc)
+        verdicts = self._workspace.table(f"incremental/verdicts_{run_time:%Y%m%dT%H%M%S}")
+        if (since := self.previous_run()) < run_time:
+            verdicts.overwrite(touched_key_verdicts(pair, stamp, since))
+            self._progress.overwrite(self._as_progress(run_time))
+        return verdicts.read()
 
     def _as_progress(self, run_time: dt.datetime) -> DataFrame:
         return small_table(self._progress.spark, "run_time string", run_time=[run_time.isoformat()])

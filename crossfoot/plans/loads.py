@@ -20,9 +20,8 @@ from crossfoot.operators.constraints import Constraint, count_breaches, offendin
 from crossfoot.operators.ledger import highest_id
 from crossfoot.operators.rekey import surplus_copies
 from crossfoot.plans.workspace import Workspace
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, write_out
 from crossfoot.sources.stored import StoredTable, dates_in, is_among
-from crossfoot.sources.tables import empty_table
 
 
 class Target:
@@ -33,9 +32,9 @@ class Target:
         self.table = workspace.table(name)
         self.quarantine = workspace.table(f"{name}_quarantine")
 
-    def create_empty(self) -> bool:
-        """Create the table without rows, unless it exists. Tells whether it did."""
-        return self.table.create(empty_table(self.table.spark, self.spec.schema))
+    def create_empty(self) -> None:
+        """Create the table without rows, unless it exists."""
+        self.table.create_empty(self.spec.schema)
 
     def append_all(self, source: DataFrame, run_time: dt.datetime) -> int:
         """Append every source row under a new key, and return the key that they count on from.
@@ -49,7 +48,7 @@ class Target:
 
     def restore_missing(self, source: DataFrame, run_time: dt.datetime) -> DataFrame:
         """Insert the keys that the target lacks, as they are, and return the new rows."""
-        missing = materialize(missing_rows(self.spec.pair(source, self.table.read())))
+        missing = write_out(missing_rows(self.spec.pair(source, self.table.read())))
         self.quarantine.overwrite(refused_rows(missing, self.spec.keyed_constraints))
         restored = repair.chosen_rows(missing, self.spec, run_time)
         self.table.append(restored)
@@ -70,13 +69,13 @@ class Target:
         """Delete the copies that repeated `append_all` loads left, and return their keys."""
         rows, key = self.table.read(), self.spec.key
         pair = TablePair(source, rows, [key], [*self.spec.values, self.spec.stamp])
-        surplus = materialize(surplus_copies(pair))
+        surplus = write_out(surplus_copies(pair))
         if not surplus.isEmpty():
             self.table.overwrite(rows.join(surplus, key, "anti"))
         return surplus
 
     def _apply(self, actions: DataFrame) -> DataFrame:
-        actions = materialize(actions)
+        actions = write_out(actions)
         if not actions.isEmpty():
             self.table.overwrite(repair.apply_actions(self.table.read(), actions, self.spec))
         return actions
@@ -109,7 +108,9 @@ def vet_load(
     return LoadVerdict(stored.first().verdict == "accept", breaches)
 
 
-def reload_differing_dates(target: StoredTable, source: DataFrame, compared: Sequence[str]) -> DataFrame:
+def reload_differing_dates(
+    target: StoredTable, source: DataFrame, compared: Sequence[str]
+) -> DataFrame:
     """Replace the dates on which a dated copy differs from its source, and report every date."""
     date = target.date_column
     actions = materialize(repair.date_actions(TablePair(source, target.read(), [], compared), date))

@@ -43,7 +43,7 @@ _DROP = r"DROP TEMPORARY TABLE (?:IF EXISTS )?(?P<name>\w+)"
 def run_script(
     ledger: Ledger, statements: Iterable[str], tables: Mapping[str, DataFrame], cycle: Cycle
 ) -> None:
-    """Run the statements in order, each seeing the effects of those before it, and store the result.
+    """Run the statements in order, each seeing the effects of the earlier, and store the result.
 
     A statement may insert into, update or delete from `reconciliation_failures`, or create or drop
     a temporary table. CURRENT_DATE and NOW() are the cycle's. If one fails, nothing is stored.
@@ -144,7 +144,7 @@ class _Draft:
         return run_query(self.stored.sparkSession, query, tables)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.stored.schema])
+        return rows.select(*[F.col(name).cast(kind) for name, kind in self.stored.dtypes])
 
     def _settable(self, column: str) -> str:
         name = column.rpartition(".")[2].strip().strip("`").lower()

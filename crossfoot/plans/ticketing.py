@@ -14,9 +14,9 @@ from crossfoot.functions.documents import DEFAULT_TEMPLATE, TicketTemplate, tick
 from crossfoot.functions.text import has_text
 from crossfoot.operators import ticket_audit, tracker, triage
 from crossfoot.operators.joins import lookup
-from crossfoot.operators.ledger import is_actionable, is_open, open_failures
+from crossfoot.operators.ledger import is_actionable, is_open
 from crossfoot.plans.workspace import Workspace
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, write_out
 from crossfoot.sources.stored import dates_in
 
 
@@ -39,16 +39,15 @@ def triage_cycle(
     """
     failures = workspace.ledger.read([cycle_date])
     routed = materialize(triage.route_cycle(failures, catalog, pages, cycle_date))
-    route = F.col("route")
-    to_create = routed.where(route == "create")
+    routed = routed.withColumn("sends_request", triage.sends_request())
 
-    _store_keys(workspace, routed.where(route == "link"))
-    workspace.ticket_outbox.add(triage.create_requests(to_create, catalog, template))
-    skipped = routed.where(route.startswith("skip_"))
-    workspace.save("skipped_failures", skipped.select(*failures.columns, route.alias("reason")))
-
-    flagged = triage.flag_first_of_summary(routed, to_create, "sends_request")
-    return flagged.withColumn("ticket", F.coalesce("issue_key", "ticket")).drop("issue_key")
+    _store_keys(workspace, routed.where(triage.takes_route(triage.LINK)))
+    requests = triage.create_requests(routed.where("sends_request"), catalog, template)
+    workspace.ticket_outbox.add(requests)
+    skipped = routed.where(triage.takes_route(triage.SKIP_EMPTY, triage.SKIP_NO_RULE))
+    reason = F.col("route").alias("reason")
+    workspace.save("skipped_failures", skipped.select(*failures.columns, reason))
+    return routed.withColumn("ticket", F.coalesce("issue_key", "ticket")).drop("issue_key", "leads")
 
 
 def settle_requests(workspace: Workspace, receipts: DataFrame, cycle_date: dt.date) -> None:
@@ -84,10 +83,10 @@ def resume_triage(
 ) -> DataFrame:
     """Finish a cycle's triage from the tracker's answers, and return what was outstanding."""
     routed = triage.route_cycle(workspace.ledger.read([cycle_date]), catalog, pages, cycle_date)
-    work = triage.unfinished_work(materialize(routed), create_receipts, comment_receipts)
-    work = materialize(work)
+    work = materialize(triage.unfinished_work(routed, create_receipts, comment_receipts))
     _store_keys(workspace, work.where("store_key"))
-    workspace.ticket_outbox.add(triage.create_requests(work.where("send_create"), catalog, template))
+    requests = triage.create_requests(work.where("send_create"), catalog, template)
+    workspace.ticket_outbox.add(requests)
     to_comment = triage.with_rule_text(work.where("send_comment"), catalog)
     workspace.comment_outbox.add(triage.comment_requests(to_comment))
     return work
@@ -99,7 +98,7 @@ def apply_receipts(workspace: Workspace, receipts: DataFrame) -> DataFrame:
     Receipts that give no key are listed in `keyless_receipts`.
     """
     workspace.save("keyless_receipts", tracker.keyless_receipts(receipts))
-    changes = materialize(triage.ticket_changes(workspace.ledger.read(), receipts))
+    changes = write_out(triage.ticket_changes(workspace.ledger.read(), receipts))
     workspace.ledger.update(changes, "ticket")
     return changes
 
@@ -113,8 +112,8 @@ def request_tickets(
     template: TicketTemplate = DEFAULT_TEMPLATE,
 ) -> None:
     """Queue a create request for each of a cycle's summaries that the tracker does not list."""
-    to_create = triage.route_cycle(ledger, catalog, pages, cycle_date).where("route = 'create'")
-    workspace.ticket_outbox.add(triage.create_requests(to_create, catalog, template))
+    senders = triage.route_cycle(ledger, catalog, pages, cycle_date).where(triage.sends_request())
+    workspace.ticket_outbox.add(triage.create_requests(senders, catalog, template))
 
 
 def request_comments(

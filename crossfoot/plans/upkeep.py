@@ -12,7 +12,7 @@ from crossfoot.functions.logic import holds
 from crossfoot.operators import history, ticket_audit, tracker
 from crossfoot.operators.ledger import RESOLVED, flag_recurring, resolve_cleared
 from crossfoot.plans.workspace import Ledger
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, write_out
 from crossfoot.sources.stored import StoredTable, dates_in
 
 ARCHIVE_MONTH = "month_start"
@@ -75,6 +75,6 @@ def archive_balance(ledger: Ledger, archive: StoredTable) -> DataFrame:
 
 
 def _resolve(ledger: Ledger, failures: DataFrame) -> DataFrame:
-    failures = materialize(failures)
+    failures = write_out(failures)
     ledger.update(failures.withColumn("status", F.lit(RESOLVED)), "status")
     return failures

@@ -11,7 +11,6 @@ from crossfoot.operators.numbering import number_rows
 from crossfoot.sources import schemas
 from crossfoot.sources.scratch import scratch_folder
 from crossfoot.sources.stored import StoredTable, dates_in
-from crossfoot.sources.tables import empty_table
 
 
 class Ledger(StoredTable):
@@ -20,9 +19,9 @@ class Ledger(StoredTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, date_column="cycle_date")
 
-    def create_empty(self) -> bool:
-        """Create the ledger without rows, unless it exists. Tells whether it did."""
-        return self.create(empty_table(self.spark, schemas.LEDGER))
+    def create_empty(self, schema: str = schemas.LEDGER) -> None:
+        """Declare the ledger's seven columns, unless it exists."""
+        super().create_empty(schema)
 
     def last_id(self) -> int:
         """The id that new rows count on from."""
@@ -34,7 +33,7 @@ class Ledger(StoredTable):
         self.append(new_entries(numbered, self.last_id(), run_time))
 
     def update(self, changes: DataFrame, column: str) -> None:
-        """Set one column from rows of `id`, `cycle_date` and the value; only those days are rewritten.
+        """Set one column from rows of `id`, `cycle_date` and the value, rewriting only those days.
 
         `changes` is read twice, so pass a stored or materialized table.
         """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.functions.logic import first_label
-from crossfoot.operators.ledger import reported_count
+from crossfoot.operators.ledger import SAME_FAILURE, reported_count
 from crossfoot.operators.rules import SqlRule, collect_rules, read_rules
 from crossfoot.plans import checks, script
 from crossfoot.plans.daily import run_daily_job
@@ -54,15 +54,17 @@ def daily_reconcile_and_triage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole daily job with the two shipped checks: today's failures, routes and tickets."""
     inputs = Inputs(spark, sf_dir)
     root = inputs.workspace_with_ledger().root
-    return run_daily_job(spark, inputs.tables.locations, root, DAILY_CHECKS, CYCLE).drop("created_at")
+    failures = run_daily_job(spark, inputs.tables.locations, root, DAILY_CHECKS, CYCLE)
+    return failures.select("id", *SAME_FAILURE, "cycle_date", "status", "route", "ticket")
 
 
 def reconcile_and_triage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A new ledger's first daily job, with the comparisons that a user has configured."""
     inputs = Inputs(spark, sf_dir)
     rules, _ = read_rules(inputs["check_rules"], Tables.in_folder(spark, sf_dir, COMPARED_TABLES))
-    needed = Tables.in_folder(spark, sf_dir, [*COMPARED_TABLES, "search_responses", "create_receipts"])
-    return run_daily_job(spark, needed.locations, workspace_with_empty_ledger(spark).root, rules, CYCLE)
+    needed = [*COMPARED_TABLES, "search_responses", "create_receipts"]
+    locations = Tables.in_folder(spark, sf_dir, needed).locations
+    return run_daily_job(spark, locations, workspace_with_empty_ledger(spark).root, rules, CYCLE)
 
 
 def reconcile_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,14 +99,15 @@ def fail_repair_resolve(spark: SparkSession, sf_dir: str) -> DataFrame:
             target.restore_missing(source, cycle.run_time)
         tables = {"actor": source, "sub_actor": target.table.read()}
         checks.run_cycle(workspace.ledger, DAILY_CHECKS, tables, cycle)
-    return workspace.ledger.read().select("cycle_date", "failure_message", "failure_details", "status")
+    return workspace.ledger.read().select("cycle_date", *SAME_FAILURE, "status")
 
 
 def rule_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each configured comparison passed, failed or does not fit the tables."""
     configuration = Inputs(spark, sf_dir)["check_rules"]
     tables = Tables.in_folder(spark, sf_dir, COMPARED_TABLES)
-    return checks.run_configured_rules(workspace_with_empty_ledger(spark), configuration, tables, CYCLE)
+    workspace = workspace_with_empty_ledger(spark)
+    return checks.run_configured_rules(workspace, configuration, tables, CYCLE)
 
 
 def sql_rule_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,7 +117,8 @@ def sql_rule_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
         for number, (name, query) in enumerate(WAREHOUSE_CHECKS.items(), start=1)
     ]
     tables = Tables.in_folder(spark, sf_dir, WAREHOUSE_TABLES)
-    outcomes = checks.run_rules(workspace_with_empty_ledger(spark), "warehouse", rules, tables, CYCLE)
+    workspace = workspace_with_empty_ledger(spark)
+    outcomes = checks.run_rules(workspace, "warehouse", rules, tables, CYCLE)
     return outcomes.select(
         F.col("failure_message").alias("rule_name"),
         "bad_rows",

@@ -20,8 +20,8 @@ routes AS (
                 WHEN first_listed.issue_key IS NOT NULL THEN 'link' ELSE 'create' END AS route
     FROM today LEFT JOIN first_listed USING (summary) LEFT JOIN first_receipts USING (summary)
 )
-SELECT id, failure_message, failure_details, cycle_date, status,
-       CASE route WHEN 'link' THEN listed_key WHEN 'create' THEN created_key END AS ticket, route
+SELECT id, failure_message, failure_details, cycle_date, status, route,
+       CASE route WHEN 'link' THEN listed_key WHEN 'create' THEN created_key END AS ticket
 FROM routes"""
 
 RECONCILE_CYCLE = f"""
@@ -95,6 +95,7 @@ counts AS (
 )
 SELECT *, CASE WHEN cycle_date = {TODAY} OR EXISTS (
                    FROM counts later WHERE later.cycle_date = counts.cycle_date + 1
-                       AND later.check_name = counts.check_name AND later.bad_rows = counts.bad_rows)
+                       AND later.check_name = counts.check_name
+                       AND later.bad_rows = counts.bad_rows)
                THEN 'Unresolved' ELSE 'Resolved' END AS status
 FROM counts WHERE bad_rows > 1"""

@@ -18,7 +18,7 @@ def missing_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mismatched_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The actors that are missing or named otherwise in the copy: the rows behind the value check."""
+    """The actors that are missing or misnamed in the copy: the rows behind the value check."""
     return compare.mismatched_rows(Inputs(spark, sf_dir).actors())
 
 
@@ -72,7 +72,8 @@ def keyless_row_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def control_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether fee counts and sums balance for each work day and currency."""
-    return diff.control_totals(Inputs(spark, sf_dir).fee_lines(), ["work_date", "currency"], "amount")
+    pair = Inputs(spark, sf_dir).fee_lines()
+    return diff.control_totals(pair, ["work_date", "currency"], "amount")
 
 
 def column_profile_compare(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ cycles AS (
     SELECT cycle_date, row_number() OVER (ORDER BY cycle_date) AS cycle_no
     FROM (SELECT DISTINCT cycle_date FROM reconciliation_failures WHERE cycle_date IS NOT NULL)
 ), episodes AS (
-    SELECT *, cycle_no - dense_rank() OVER (PARTITION BY failure_message ORDER BY cycle_no) AS episode
+    SELECT *,
+           cycle_no - dense_rank() OVER (PARTITION BY failure_message ORDER BY cycle_no) AS episode
     FROM reconciliation_failures JOIN cycles USING (cycle_date) WHERE failure_message IS NOT NULL
 )"""
 
@@ -141,7 +142,7 @@ WITH RECURSIVE {_CHECK_DAYS},
 sized AS (SELECT *, count(*) OVER (PARTITION BY failure_message) AS size FROM check_days),
 linked AS (
     SELECT a.failure_message AS one, b.failure_message AS other
-    FROM sized a JOIN sized b ON a.cycle_date = b.cycle_date AND a.failure_message <> b.failure_message
+    FROM sized a JOIN sized b USING (cycle_date) WHERE a.failure_message <> b.failure_message
     GROUP BY 1, 2, a.size, b.size
     HAVING count(*) >= 10 AND 5 * count(*) >= 4 * (a.size + b.size - count(*))
 ), reached(failure_message, other) AS (

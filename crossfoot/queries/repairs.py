@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.logic import first_label
 from crossfoot.operators import rekey
-from crossfoot.operators.joins import flag_found
 from crossfoot.operators.repair import INSERT, UPDATE
 from crossfoot.plans import loads
 from crossfoot.plans.workspace import Workspace
@@ -43,7 +42,8 @@ def repair_missing_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     target = inputs.target_copy()
     restored = target.restore_missing(inputs["actor"], CYCLE.run_time)
-    return flag_found(target.table.read(), restored, [ACTORS.key], "inserted")
+    marks = restored.select(ACTORS.key, F.lit(True).alias("inserted"))
+    return target.table.read().join(marks, ACTORS.key, "left").fillna({"inserted": False})
 
 
 def sync_target_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

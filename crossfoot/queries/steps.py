@@ -11,6 +11,7 @@ from crossfoot.functions import documents
 from crossfoot.operators import ledger, tracker, triage
 from crossfoot.operators.changes import merge_actions
 from crossfoot.operators.constraints import count_breaches, offending_rows
+from crossfoot.operators.joins import lookup
 from crossfoot.operators.numbering import number_rows
 from crossfoot.operators.repair import DELETE, renumbered_rows
 from crossfoot.operators.rules import Rule, evaluate_rules, failure_records
@@ -137,23 +138,26 @@ def ticket_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def existing_ticket(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every ledger row, the first ticket that the search lists under its title, if any."""
     inputs = Inputs(spark, sf_dir)
-    return triage.with_listed_key(inputs.ledger(), inputs.issues()).select("id", "issue_key")
+    listed_keys = tracker.first_listed_keys(inputs.issues())
+    return lookup(ticket_summary(spark, sf_dir), listed_keys, ["summary"]).drop("summary")
 
 
 def ticket_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The route that triage would give each unresolved failure, of any cycle."""
     inputs = Inputs(spark, sf_dir)
     backlog = inputs.ledger().where(ledger.is_open() & F.isnotnull("cycle_date"))
-    routed = triage.route_failures(backlog, inputs["rule_catalog"], inputs.issues())
+    listed_keys = tracker.first_listed_keys(inputs.issues())
+    routed = triage.route_failures(backlog, inputs["rule_catalog"], listed_keys)
     return routed.select("id", "route", "rule_ordinal", "issue_key")
 
 
 def ticket_writeback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger with the listed tickets' keys stored on today's open failures."""
     inputs = Inputs(spark, sf_dir)
-    rows = inputs.ledger()
-    routed = triage.route_cycle(rows, inputs["rule_catalog"], inputs["search_responses"], CYCLE.date)
-    return ledger.with_values(rows, routed.select("id", F.col("issue_key").alias("ticket")), "ticket")
+    rows, catalog, pages = inputs.ledger(), inputs["rule_catalog"], inputs["search_responses"]
+    routed = triage.route_cycle(rows, catalog, pages, CYCLE.date)
+    keys = routed.select("id", F.col("issue_key").alias("ticket"))
+    return ledger.with_values(rows, keys, "ticket")
 
 
 def ticket_payload(spark: SparkSession, sf_dir: str) -> DataFrame:

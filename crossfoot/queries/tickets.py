@@ -26,9 +26,8 @@ def issue_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 def triage_open_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Today's open failures, each skipped, linked to a ticket, or waiting for a requested one."""
     inputs = Inputs(spark, sf_dir)
-    routed = ticketing.triage_cycle(
-        inputs.workspace_with_ledger(), inputs["rule_catalog"], inputs["search_responses"], CYCLE.date
-    )
+    catalog, pages = inputs["rule_catalog"], inputs["search_responses"]
+    routed = ticketing.triage_cycle(inputs.workspace_with_ledger(), catalog, pages, CYCLE.date)
     return routed.select("id", "summary", "route", "rule_ordinal", "ticket", "sends_request")
 
 

@@ -26,6 +26,11 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("crossfoot").config(map=settings).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a `with` block and put the earlier values back afterwards."""

@@ -15,6 +15,10 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def is_file(self) -> bool:
+        """Whether the location is a single file after all."""
+        return self._files.isFile(self._path)
+
     def names(self) -> list[str]:
         """The names of the folder's entries, in order."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
@@ -43,12 +47,12 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another job")
 
-    def _child(self, name: str):
-        return self._path.suffix(f"/{name}")
-
     def new_session_folder(self) -> str:
         """Make a uniquely named subfolder that goes away when the Spark application exits."""
         child = self._child(f"crossfoot-{uuid.uuid4().hex}")
         self._files.mkdirs(child)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    def _child(self, name: str):
+        return self._path.suffix(f"/{name}")

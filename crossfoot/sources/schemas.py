@@ -37,6 +37,9 @@ SCHEMAS = {
     ),
 }
 
+# Columns in which no value is null or occurs twice.
+PRIMARY_KEYS = {"sub_actor": "actor_id", LEDGER_TABLE: "id"}
+
 # The parts of the tracker's JSON answers that are read.
 SEARCH_BODY = (
     "struct<issues: array<struct<"

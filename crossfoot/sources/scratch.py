@@ -35,3 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and cut their lineage with a reliable checkpoint."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which costs a little more and has a known size.
+
+    Use it for rows that are usually few, such as bad keys, and are then joined to a whole table.
+    Spark broadcasts them if they do turn out to be few, and shuffles both sides only otherwise.
+    """
+    location = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

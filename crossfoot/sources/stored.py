@@ -39,7 +39,7 @@ class Version:
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
-    batch_id: int = -1
+    batch_id: int | None = None
 
 
 class StoredTable:
@@ -77,24 +77,27 @@ class StoredTable:
             rows = reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
         return rows.select(*schema.names)
 
-    def create(self, rows: DataFrame) -> bool:
-        """Write the first rows, unless the table exists. Tells whether it wrote."""
-        base = self.version()
-        if base.number == 0:
-            self._publish(base, rows, self._write(rows))
-        return base.number == 0
+    def create(self, rows: DataFrame) -> None:
+        """Write the first rows, unless the table exists."""
+        if not self.exists():
+            self._publish(Version(), rows.schema, self._write(rows))
+
+    def create_empty(self, schema: str) -> None:
+        """Declare the columns, unless the table exists."""
+        if not self.exists():
+            self._publish(Version(), StructType.fromDDL(schema), [])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. `rows` may be derived from this table."""
-        self._publish(self.version(), rows, self._write(rows))
+        self._publish(self.version(), rows.schema, self._write(rows))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Add rows, unless they are a stream batch that the table has. Tells whether it wrote."""
         base = self.version()
-        if batch_id is not None and batch_id <= base.batch_id:
+        if None not in (batch_id, base.batch_id) and batch_id <= base.batch_id:
             return False
         rows = _conformed(rows, base)
-        self._publish(base, rows, base.folders + self._write(rows), batch_id)
+        self._publish(base, rows.schema, base.folders + self._write(rows), batch_id)
         return True
 
     def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
@@ -106,11 +109,12 @@ class StoredTable:
         if self._of_dates(written, dates) != written:
             raise ValueError("some rows lie outside the dates that they are to replace")
         kept = [folder for folder in base.folders if folder not in replaced]
-        self._publish(base, rows, kept + written)
+        self._publish(base, rows.schema, kept + written)
 
-    def compact(self, max_folders: int, tidy: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def compact(
+        self, max_folders: int, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
         """Rewrite each date, or an undated table, that appends have spread over many folders."""
-        tidy = tidy or (lambda rows: rows)
         folders = self.version().folders
         if self.date_column is None:
             if len(folders) > max_folders:
@@ -155,11 +159,11 @@ class StoredTable:
         return [folder for folder in folders if _date_of(folder) in wanted]
 
     def _publish(
-        self, base: Version, rows: DataFrame, folders: list[str], batch_id: int | None = None
+        self, base: Version, schema: StructType, folders: list[str], batch_id: int | None = None
     ) -> None:
         version = Version(
             number=base.number + 1,
-            schema=rows.schema.toNullable().jsonValue(),
+            schema=schema.toNullable().jsonValue(),
             folders=folders,
             batch_id=base.batch_id if batch_id is None else batch_id,
         )

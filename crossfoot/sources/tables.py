@@ -7,7 +7,9 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from crossfoot.sources.files import Folder
 from crossfoot.sources.schemas import SCHEMAS
 
 
@@ -46,13 +48,15 @@ class Tables(Mapping[str, DataFrame]):
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """A table as a stream of its files, those present now and those that arrive later."""
-        # The file source refuses the plain path of a single file, but takes a pattern matching it.
-        pattern = re.sub(r"([^/]+)/*$", r"{\1}", self.locations[name])
+        location = self.locations[name]
+        if Folder(self.spark, location).is_file():
+            # The file source refuses the path of a single file, but takes a pattern matching it.
+            location = re.sub(r"[^/]+$", r"{\g<0>}", location)
         reader = self.spark.readStream.schema(self.schemas[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
 
 
-def empty_table(spark: SparkSession, schema) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, in a form that Catalyst knows to be empty and plans away."""
     return spark.createDataFrame([], schema).limit(0)
 

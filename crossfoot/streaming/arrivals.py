@@ -7,7 +7,6 @@ import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crossfoot.functions.times import utc_date
 from crossfoot.operators.arrivals import ArrivalSpec, arrival_outcomes
@@ -35,7 +34,6 @@ def match_arrivals(
     outcomes = LatestRows(workspace.table("arrival_outcomes"), spec.identity)
     quarantine = workspace.table("unmatchable_rows")
     required = [not_null(name) for name in (*spec.keys, spec.time)]
-    in_source = F.col("in_source")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch(quarantine, refused_rows(batch, required), batch_id)
@@ -45,12 +43,11 @@ def match_arrivals(
 
         affected_days = _days_within_reach(dates_in(fresh, "day"), spec)
         nearby = found_in(arrivals.read(_days_within_reach(affected_days, spec)), fresh, spec.keys)
-        affected = nearby.where(in_source & F.col("day").isin(affected_days))
-        decided = arrival_outcomes(affected.select(*spec.identity), nearby.where(~in_source), spec)
+        decided = arrival_outcomes(nearby, spec).where(utc_date(spec.time).isin(affected_days))
         outcomes.upsert(decided, batch_id)
 
     def result() -> DataFrame:
-        rows = arrivals.read().where(in_source).select(*spec.identity)
+        rows = arrivals.read().where("in_source").select(*spec.identity)
         return lookup(rows, outcomes.read(), spec.identity, "inner").drop("values")
 
     both = TablePair(source, target, spec.keys).stacked(source.columns)

@@ -28,11 +28,11 @@ def request_tickets(
     The outbox itself remembers the summaries, so requests of the daily job are not repeated either.
     """
     outbox = workspace.ticket_outbox
-    issues = materialize(tracker.listed_issues(pages).drop("issue_status"))
+    listed_keys = materialize(tracker.first_listed_keys(tracker.listed_issues(pages)))
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        to_create = triage.route_failures(batch, catalog, issues).where("route = 'create'")
-        outbox.add(triage.create_requests(to_create, catalog, template))
+        senders = triage.route_failures(batch, catalog, listed_keys).where(triage.sends_request())
+        outbox.add(triage.create_requests(senders, catalog, template))
         outbox.compact(MAX_FOLDERS)
 
     dated = failures.where(is_open() & F.col("cycle_date").isNotNull())
@@ -90,11 +90,12 @@ def register_failures(workspace: Workspace, failures: DataFrame) -> StreamJob:
         latest_cycle = rows.agg(F.max("last_seen")).scalar()
         return rows.withColumn("still_failing", F.col("last_seen") == latest_cycle)
 
-    return StreamJob(updates, register.upsert, workspace.path("checkpoints/failure_register"), result)
+    checkpoint = workspace.path("checkpoints/failure_register")
+    return StreamJob(updates, register.upsert, checkpoint, result)
 
 
 def index_issues(workspace: Workspace, pages: DataFrame) -> StreamJob:
-    """Keep each ticket's last listing in `issues`. Pages that cannot be read go to `failed_pages`."""
+    """Keep each ticket's last listing in `issues`. Unreadable pages go to `failed_pages`."""
     issues = LatestRows(workspace.table("issues"), ["issue_key"], version=tracker.LISTING_ORDER)
     quarantine = workspace.table("failed_pages")
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crossfoot.operators.joins import last_per_key
 from crossfoot.session import scoped_settings
 from crossfoot.sources.stored import StoredTable
+from crossfoot.sources.tables import empty_table
 
 # State grows with the number of keys, so it is kept on disk instead of the executors' heap.
 STATE_SETTINGS = {
@@ -28,6 +29,7 @@ STATE_SETTINGS = {
 MAX_FOLDERS = 32
 
 _BATCH = "batch_id"
+_BEFORE_FIRST = -1
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,11 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        query = self.start(availableNow=True)
+        query.awaitTermination()
+        if not any(progress.numInputRows for progress in query.recentProgress):
+            # If nothing has ever arrived, an empty batch creates the tables; else it is a repeat.
+            self.on_batch(empty_table(self.stream.sparkSession, self.stream.schema), _BEFORE_FIRST)
         return self.result()
 
 
@@ -81,7 +87,7 @@ class LatestRows:
 
     def create(self, rows: DataFrame) -> None:
         """Store the rows to start from, one per key, unless the table exists."""
-        self.table.create(rows.withColumn(_BATCH, F.lit(-1).cast("long")))
+        self.table.create(rows.withColumn(_BATCH, F.lit(_BEFORE_FIRST).cast("long")))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch that has one row per key."""

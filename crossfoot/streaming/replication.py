@@ -50,7 +50,7 @@ def check_changes(
 
 
 def watch_lag(workspace: Workspace, changes: DataFrame) -> StreamJob:
-    """Keep each hour's replication lag and alert in `lag_hours`; late changes correct their hour."""
+    """Keep each hour's lag and alert in `lag_hours`; a late change corrects its hour."""
     hours = LatestRows(workspace.table("lag_hours"), ["hour_start"])
     checkpoint = workspace.path("checkpoints/lag_hours")
     return StreamJob(change_log.hourly_lag(changes), hours.upsert, checkpoint, hours.read)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,10 @@ RUN_TIME = dt.datetime(2024, 1, 9, 6, tzinfo=dt.timezone.utc)
 TODAY = Cycle(RUN_TIME)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def data_folder(name: str) -> str:
     """A folder of sample tables under `TEST_DATA_DIR`."""
     return str(Path(os.environ["TEST_DATA_DIR"], name))
@@ -56,6 +62,43 @@ def ledger_of(*failures) -> DataFrame:
     return frame(LEDGER, failures)
 
 
+def search_page(page_no: int, *issues: tuple[str, str, str]) -> tuple:
+    """A good `search_responses` row that lists issues given as (key, summary, status)."""
+    entries = [
+        {"key": key, "fields": {"summary": summary, "status": {"name": status}}}
+        for key, summary, status in issues
+    ]
+    return page_no, 200, json.dumps({"issues": entries}), RUN_TIME
+
+
+def receipt(receipt_id: int, summary: str, key: str) -> tuple:
+    """A good `create_receipts` row."""
+    return receipt_id, summary, 201, json.dumps({"key": key}), RUN_TIME
+
+
+def write_tables(folder: Path, tables: dict[str, pa.Table]) -> str:
+    """Store tables as `<name>.parquet` and return the folder."""
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def records(folder: str, name: str) -> list[dict]:
+    """An input table as dictionaries, for brute-force versions of a query."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def edit_distance(one: str, other: str) -> int:
+    """Levenshtein distance in code points."""
+    costs = list(range(len(other) + 1))
+    for done, letter in enumerate(one, start=1):
+        previous, costs = costs, [done]
+        for place, other_letter in enumerate(other):
+            replacing = previous[place] + (letter != other_letter)
+            costs.append(min(replacing, previous[place + 1] + 1, costs[place] + 1))
+    return costs[-1]
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with times in UTC."""
     if isinstance(table, DataFrame):
@@ -74,15 +117,17 @@ def duckdb_result(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(path.stem)
+            files = f"{path}/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
 def assert_matches_sql(actual: pa.Table, sql: str, folder: str) -> None:
     """Require the same columns, types and rows, each as often, as DuckDB's answer."""
     expected = duckdb_result(sql, folder)
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    names, types = expected.column_names, expected.schema.types
+    assert actual.column_names == names, (actual.column_names, names)
+    assert actual.schema.types == types, (actual.schema.types, types)
     ours, theirs = Counter(rows_of(actual)), Counter(rows_of(expected))
     extra, lacking = list(ours - theirs), list(theirs - ours)
-    assert not (extra or lacking), f"{len(extra)} extra: {extra[:3]}; {len(lacking)} lacking: {lacking[:3]}"
+    assert ours == theirs, f"{len(extra)} extra: {extra[:3]}; {len(lacking)} lacking: {lacking[:3]}"
