@@ -47,7 +47,7 @@ def recurrence_examples(ledger: DataFrame) -> DataFrame:
         "reports": F.log("reports"),
         "bad_rows": F.log1p(F.coalesce("bad_rows", F.lit(0))),
     }
-    last_date = dated_checks(ledger).agg(F.max("cycle_date")).scalar()
+    last_date = ledger.agg(F.max("cycle_date")).scalar()
     failed_next_day = holds(F.lead(day).over(so_far) == day + 1)
     since_last = F.coalesce(day - F.lag(day).over(so_far), F.lit(NEVER_FAILED_DAYS))
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from crossfoot.functions.logic import all_of, any_of, first_label, none_null
 from crossfoot.functions.numbers import money_total
 from crossfoot.functions.text import without_marks
-from crossfoot.operators.compare import TablePair, both_sides, mismatched_rows
+from crossfoot.operators.compare import TablePair, both_sides, mismatched_rows, values_differ
+from crossfoot.operators.diff import line_up_keys
 from crossfoot.operators.joins import flag_found
 
 
@@ -43,6 +45,36 @@ def mismatch_causes(pair: TablePair) -> DataFrame:
     return rows.select(*differing.columns, first_label(causes, "other").alias("cause"))
 
 
+def amount_error_causes(pair: TablePair, amount: str, currency: str) -> DataFrame:
+    """Per source currency and `cause`, the lines whose amount the copy changed, and by how much.
+
+    Only keys that occur once on each side are compared. Errors can cancel out, which is why the
+    `net_error` that control totals see stands beside the `gross_error`.
+    """
+    source, target = both_sides(amount)
+    error = target - source
+    causes = {
+        "null_value": error.isNull(),
+        "sign_flipped": target == -source,
+        "factor_of_100": (target == source * 100) | (target == F.round(source / 100, 2)),
+        "whole_units": (target % 1 == 0) & (F.abs(error) < 1),
+        "off_by_cents": F.abs(error) < 1,
+    }
+    is_single = (F.col("source_rows") == 1) & (F.col("target_rows") == 1)
+    return (
+        line_up_keys(replace(pair, columns=[amount, currency]))
+        .where(none_null(pair.keys) & is_single & values_differ([amount], null_safe=True))
+        .withColumn("cause", first_label(causes, "other"))
+        .withColumn("error", F.zeroifnull(target) - F.zeroifnull(source))
+        .groupBy(F.col(f"source_{currency}").alias(currency), "cause")
+        .agg(
+            F.count("*").alias("lines"),
+            money_total(F.col("error")).alias("net_error"),
+            money_total(F.abs("error")).alias("gross_error"),
+        )
+    )
+
+
 def bad_key_impact(
     pair: TablePair, dependents: DataFrame, group_by: Sequence[str], amount: str
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from crossfoot.operators.numbering import number_rows
 from crossfoot.sources.scratch import write_out
 
 
-@dataclass(frozen=True)
+@dataclass
 class TablePair:
     """Two tables, the columns that identify a row in both, and the columns to compare.
 
@@ -29,6 +29,16 @@ class TablePair:
     columns: Sequence[str] = ()
     unique_source: bool = False
 
+    def __post_init__(self) -> None:
+        """Widen columns whose types differ, such as int and bigint, so that they hash alike."""
+        source_types, target_types = dict(self.source.dtypes), dict(self.target.dtypes)
+        unlike = [name for name in self.content if source_types.get(name) != target_types.get(name)]
+        if unlike:
+            common = self.source.select(*unlike).union(self.target.select(*unlike)).dtypes
+            widened = {name: F.col(name).cast(kind) for name, kind in common}
+            self.source = self.source.withColumns(widened)
+            self.target = self.target.withColumns(widened)
+
     @property
     def key(self) -> str:
         """The key column, for operators that need a single one."""
@@ -45,6 +55,14 @@ class TablePair:
         """The pair after the same change to each side."""
         return replace(self, source=change(self.source), target=change(self.target))
 
+    def collated(self, collation: str | None) -> TablePair:
+        """The pair with its compared text under a collation such as UNICODE_CI_AI, if any."""
+        if collation is None:
+            return self
+        texts = [name for name in self.columns if (name, "string") in self.source.dtypes]
+        changes = {name: F.collate(name, collation) for name in texts}
+        return self.on_both(lambda rows: rows.withColumns(changes))
+
     def stacked(self, columns: Sequence[str]) -> DataFrame:
         """The rows of both sides in one table, told apart by `in_source`."""
         source = self.source.select(*columns, F.lit(True).alias("in_source"))
@@ -67,16 +85,9 @@ def side_counts() -> list[Column]:
     return [F.count_if(in_source).alias("source_rows"), F.count_if(~in_source).alias("target_rows")]
 
 
-def values_differ(
-    columns: Sequence[str], null_safe: bool = False, collation: str | None = None
-) -> Column:
-    """True if the two sides differ in any column. Null against a value counts if `null_safe`.
-
-    A `collation` such as UNICODE_CI_AI compares text columns the way a database would.
-    """
-    pairs = [both_sides(name) for name in columns]
-    if collation:
-        pairs = [(F.collate(left, collation), F.collate(right, collation)) for left, right in pairs]
+def values_differ(columns: Sequence[str], null_safe: bool = False) -> Column:
+    """True if the two sides differ in any column. Null against a value counts if `null_safe`."""
+    pairs = map(both_sides, columns)
     return any_of(
         ~left.eqNullSafe(right) if null_safe else holds(left != right) for left, right in pairs
     )
@@ -110,8 +121,8 @@ def mismatched_rows(
     collation: str | None = None,
 ) -> DataFrame:
     """The source rows that differ in the target or are missing there, with both sides' values."""
-    differs = values_differ(pair.columns, null_safe, collation)
-    return side_by_side(pair).where(F.when(F.col("is_missing"), include_missing).otherwise(differs))
+    rows, differs = side_by_side(pair.collated(collation)), values_differ(pair.columns, null_safe)
+    return rows.where(F.when(F.col("is_missing"), include_missing).otherwise(differs))
 
 
 def key_verdicts(pair: TablePair) -> DataFrame:

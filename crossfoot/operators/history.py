@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.logic import first_label, holds, none_null
 from crossfoot.functions.text import has_text
-from crossfoot.operators.joins import lookup, splittable_join
+from crossfoot.operators.joins import lookup
 from crossfoot.operators.ledger import (
     CHECK_DAY,
     RESOLVED,
@@ -23,6 +23,7 @@ from crossfoot.operators.ledger import (
     reported_count,
     text_after_count,
 )
+from crossfoot.sources.scratch import materialize
 
 EPISODE = ("failure_message", "first_date")
 
@@ -75,20 +76,24 @@ def with_episodes(days: DataFrame, subject: Sequence[str], calendar: DataFrame)
 
 def failure_episodes(ledger: DataFrame) -> DataFrame:
     """One row per run of consecutive cycles in which a check failed."""
-    ticket = F.when(has_text("ticket"), F.col("ticket")).alias("ticket")
-    by_ticket = dated_checks(ledger).groupBy(*CHECK_DAY, ticket).agg(F.count("*").alias("rows"))
-    days = by_ticket.select(*CHECK_DAY).distinct()
-    episodes = with_episodes(days, ["failure_message"], cycle_calendar(ledger))
-    return (
-        splittable_join(by_ticket, episodes, CHECK_DAY)
+    days = dated_checks(ledger).groupBy(*CHECK_DAY).count()
+    days = materialize(with_episodes(days, ["failure_message"], cycle_calendar(ledger)))
+    episodes = days.groupBy(*EPISODE).agg(
+        F.max("cycle_date").alias("last_date"),
+        F.count("*").alias("cycles"),
+        F.sum("count").alias("ledger_rows"),
+        F.max("recovered_on").alias("recovered_on"),
+    )
+    ticketed = ledger.where(has_text("ticket")).select(*CHECK_DAY, "ticket")
+    tickets = (
+        lookup(ticketed, days, CHECK_DAY, "inner")
         .groupBy(*EPISODE)
-        .agg(
-            F.max("cycle_date").alias("last_date"),
-            F.count_distinct("cycle_date").alias("cycles"),
-            F.sum("rows").alias("ledger_rows"),
-            F.count_distinct("ticket").alias("tickets"),
-            F.max("recovered_on").alias("recovered_on"),
-        )
+        .agg(F.count_distinct("ticket").alias("tickets"))
+    )
+    return (
+        episodes.join(tickets, list(EPISODE), "left")
+        .select(*EPISODE, "last_date", "cycles", "ledger_rows", "tickets", "recovered_on")
+        .fillna({"tickets": 0})
     )
 
 

@@ -31,8 +31,7 @@ def splittable_join(
     """
     key_bit = (_key_hash(rows, table, on) < 0).alias(_KEY_BIT)
     joined = rows.select("*", key_bit).join(table.select("*", key_bit), [*on, _KEY_BIT], how)
-    added = [] if how in ("semi", "anti") else [name for name in table.columns if name not in on]
-    return joined.select(*rows.columns, *added)
+    return joined.select(*_joined_columns(rows, table, on, how))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,6 +43,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     Finding the hot keys reads the key columns once more, so `rows` should be a scan or checkpoint.
     """
+    if _will_be_broadcast(table):
+        return rows.join(table, list(on), how).select(*_joined_columns(rows, table, on, how))
     key_hash = _key_hash(rows, table, on)
     hot_hashes = _hot_hashes(rows.select(*on), key_hash)
     if not hot_hashes:
@@ -83,6 +84,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, keys, order_by, F.max_by)
 
 
+def _joined_columns(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> list[str]:
+    added = [] if how in ("semi", "anti") else [name for name in table.columns if name not in on]
+    return rows.columns + added
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes Spark's own size check, in which case a join shuffles nothing."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return int(size) <= settings.autoBroadcastJoinThreshold()
+
+
 def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
     """A hash of the key for either side, in their common types: an int hashes unlike a bigint."""
     common = rows.select(*on).union(table.select(*on)).schema

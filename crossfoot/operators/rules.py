@@ -41,7 +41,8 @@ class Rule:
 class ComparisonRule(Rule):
     """Counts the source rows that differ from a target row of their key, or that have none.
 
-    Set `unique_target` if the keys are the target's primary key; that saves an aggregation.
+    Text compares exactly unless a `collation` is named. Set `unique_target` if the keys are the
+    target's primary key; that saves an aggregation.
     """
 
     source: str
@@ -50,6 +51,7 @@ class ComparisonRule(Rule):
     columns: tuple[str, ...] = ()
     include_missing: bool = True
     null_safe: bool = False
+    collation: str | None = None
     unique_target: bool = False
 
     @property
@@ -60,7 +62,8 @@ class ComparisonRule(Rule):
         unequal = "IS DISTINCT FROM" if self.null_safe else "<>"
         tests = [f"NOT EXISTS ({partners})"] if self.include_missing else []
         tests += [f"EXISTS ({partners} AND t.{name} {unequal} s.{name})" for name in self.columns]
-        return f"SELECT * FROM {self.source} s\nWHERE " + ("\n   OR ".join(tests) or "FALSE")
+        note = f"-- text compared under {self.collation}\n" if self.collation else ""
+        return f"{note}SELECT * FROM {self.source} s\nWHERE " + ("\n   OR ".join(tests) or "FALSE")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -85,7 +88,7 @@ def evaluate_rules(
     by_join = defaultdict(list)
     for rule in rules:
         if isinstance(rule, ComparisonRule):
-            by_join[rule.source, rule.target, frozenset(rule.keys)].append(rule)
+            by_join[rule.source, rule.target, frozenset(rule.keys), rule.collation].append(rule)
         else:
             outcomes.append(_count_offenders(rule, run_query(spark, rule.text, tables)))
     outcomes += [_compare_together(group, tables) for group in by_join.values()]
@@ -199,6 +202,7 @@ def _compare_together(rules: list[ComparisonRule], tables: Mapping[str, DataFram
     keys = sorted(set(rules[0].keys))
     columns = sorted({name for rule in rules for name in rule.columns} - set(keys))
     pair = TablePair(tables[rules[0].source], tables[rules[0].target], keys, columns)
+    pair = pair.collated(rules[0].collation)
     if all(rule.unique_target for rule in rules):
         rows, differs = side_by_side(pair), values_differ
     else:

@@ -55,7 +55,7 @@ def similar_pairs(sets: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -
     )
     others = sets.toDF("other_id", "other_members", "other_size")
     shared = F.size(F.array_intersect("members", "other_members"))
-    # shared / (size + other_size - shared) >= min_jaccard, solved for shared and rounded up.
+    # shared / (size + other_size - shared) >= min_jaccard, solved for the least whole number.
     needed = -floor_div(-(size + other_size) * shared_part, whole + shared_part)
     return (
         splittable_join(splittable_join(candidates, sets, ["set_id"]), others, ["other_id"])

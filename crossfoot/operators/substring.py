@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.text import has_text
-from crossfoot.operators.joins import splittable_join, spread
-from crossfoot.sources.scratch import materialize
+from crossfoot.operators.joins import splittable_join
 
 BLOCK_WIDTHS = (12, 4, 1)
 
@@ -19,11 +18,18 @@ def containing_texts(phrases: DataFrame, texts: DataFrame) -> DataFrame:
     characters occurs, it covers a whole block, and there are w ways in which it can lie across
     the block edges. For each of them only the rarest block that the phrase would cover is looked
     up, and the few texts that hold it are tested in full. Shorter phrases use narrower blocks.
+
+    There may be any number of phrases. The texts are a catalog, whose ids fit in one row.
     """
     cuts = [F.regexp_extract_all("text", F.lit(f"(?s).{{{width}}}"), 0) for width in BLOCK_WIDTHS]
     blocks = F.explode(F.array_distinct(F.concat(*cuts))).alias("block")
-    index = materialize(spread(texts, "text_id").select("text_id", blocks))
-    frequencies = index.groupBy("block").agg(F.count("*").alias("frequency"))
+    index = (
+        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text_id")
+        .select("text_id", blocks)
+        .groupBy("block")
+        .agg(F.collect_list("text_id").alias("text_ids"))
+    )
+    frequencies = index.select("block", F.size("text_ids").alias("frequency"))
 
     length = F.length("phrase")
     width = F.coalesce(*[F.when(length >= 2 * size - 1, size) for size in BLOCK_WIDTHS])
@@ -40,5 +46,6 @@ def containing_texts(phrases: DataFrame, texts: DataFrame) -> DataFrame:
         .select("phrase", block)
     )
     holders = splittable_join(probes, index, ["block"], "inner")
+    holders = holders.select("phrase", F.explode_outer("text_ids").alias("text_id"))
     candidates = splittable_join(holders, texts, ["text_id"], "inner")
     return candidates.where(F.contains("text", "phrase")).select("phrase", "text_id").distinct()

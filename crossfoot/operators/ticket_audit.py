@@ -9,6 +9,7 @@ from crossfoot.functions.documents import SUMMARY_SEPARATOR, ticket_summary
 from crossfoot.functions.logic import first_label, holds
 from crossfoot.functions.text import has_text
 from crossfoot.operators import tracker
+from crossfoot.operators.history import dated_checks
 from crossfoot.operators.joins import flag_found, lookup, splittable_join
 from crossfoot.operators.ledger import RESOLVED, is_open
 from crossfoot.sources.scratch import materialize
@@ -84,6 +85,30 @@ def tickets_to_close(ledger: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
+def delivery_funnel(
+    ledger: DataFrame, create_receipts: DataFrame, comment_receipts: DataFrame
+) -> DataFrame:
+    """Per cycle, how many summaries there were, were requested, got a ticket and got its comment.
+
+    The step at which the numbers drop shows where filing broke down on that day.
+    """
+    summaries = dated_checks(ledger).groupBy(ticket_summary().alias("summary")).agg(
+        F.min("cycle_date").alias("cycle_date")
+    )
+    answers = tracker.first_answers(tracker.read_receipts(create_receipts))
+    commented = tracker.commented_keys(comment_receipts).withColumn("commented", F.lit(True))
+    return (
+        splittable_join(summaries.join(answers, "summary", "left"), commented, ["issue_key"])
+        .groupBy("cycle_date")
+        .agg(
+            F.count("*").alias("summaries"),
+            F.count("answered").alias("requested"),
+            F.count("issue_key").alias("created"),
+            F.count("commented").alias("commented"),
+        )
+    )
+
+
 def failed_requests(receipts: DataFrame, subject: str) -> DataFrame:
     """Each `subject` whose requests were never accepted, and whether trying again may help.
 

@@ -104,6 +104,18 @@ def first_created_tickets(receipts: DataFrame) -> DataFrame:
     return first_per_key(created_tickets(receipts), ["summary"], ["receipt_id"])
 
 
+def first_answers(receipts: DataFrame) -> DataFrame:
+    """From `read_receipts`: each summary as `answered`, with the first `issue_key` that it got."""
+    first_key = F.min_by("issue_key", F.when(F.isnotnull("issue_key"), F.col("receipt_id")))
+    answered = F.lit(True).alias("answered")
+    return receipts.groupBy("summary").agg(first_key.alias("issue_key"), answered)
+
+
+def commented_keys(comment_receipts: DataFrame) -> DataFrame:
+    """Each `issue_key` for which the tracker accepted a comment."""
+    return comment_receipts.where(was_accepted()).select("issue_key").distinct()
+
+
 def keyless_receipts(receipts: DataFrame) -> DataFrame:
     """The create receipts that give no key, once each, with the `reason`."""
     keyless = read_receipts(receipts).where(F.col("reason").isNotNull())

@@ -169,26 +169,22 @@ def unfinished_work(
     accepted = materialize(accepted.select("receipt_id", "summary", "issue_key"))
     key, leads = F.col("issue_key"), F.col("leads")
 
-    answers = accepted.groupBy("summary").agg(
-        F.min_by(key, F.when(key.isNotNull(), F.col("receipt_id"))).alias("created_key"),
-        F.lit(True).alias("was_accepted"),
-    )
+    answers = tracker.first_answers(accepted).withColumnRenamed("issue_key", "created_key")
     bare_tickets = _uncommented(accepted.select(key).distinct(), comment_receipts)
     states = (
         failures.where(leads)
         .join(answers, "summary", "left")
-        .select("summary", F.coalesce(key, "created_key").alias("issue_key"), "was_accepted")
+        .select("summary", F.coalesce(key, "created_key").alias("issue_key"), "answered")
     )
     states = splittable_join(states, bare_tickets.withColumn("is_bare", F.lit(True)), ["issue_key"])
     return lookup(failures.drop("issue_key"), states, ["summary"]).select(
         *failures.columns,
         (key.isNotNull() & ~key.eqNullSafe(F.col("ticket"))).alias("store_key"),
-        (leads & key.isNull() & F.isnull("was_accepted")).alias("send_create"),
+        (leads & key.isNull() & F.isnull("answered")).alias("send_create"),
         (leads & F.isnotnull("is_bare")).alias("send_comment"),
     )
 
 
 def _uncommented(tickets: DataFrame, comment_receipts: DataFrame) -> DataFrame:
     """Of rows that are unique by `issue_key`, those for which the tracker accepted no comment."""
-    commented = comment_receipts.where(tracker.was_accepted()).select("issue_key").distinct()
-    return tickets.join(commented, "issue_key", "anti")
+    return tickets.join(tracker.commented_keys(comment_receipts), "issue_key", "anti")

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.operators.ledger import highest_id, new_entries, with_values
 from crossfoot.operators.numbering import number_rows
+from crossfoot.session import scoped_settings
 from crossfoot.sources import schemas
 from crossfoot.sources.scratch import scratch_folder
 from crossfoot.sources.stored import StoredTable, dates_in
 
+# With these, Spark answers a plain MIN, MAX or COUNT from Parquet's own statistics.
+_FROM_FILE_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class Ledger(StoredTable):
     """The stored failure ledger, with one folder per cycle."""
@@ -20,12 +27,16 @@ class Ledger(StoredTable):
         super().__init__(spark, path, date_column="cycle_date")
 
     def create_empty(self, schema: str = schemas.LEDGER) -> None:
-        """Declare the ledger's seven columns, unless it exists."""
+        """Declare the ledger's seven columns, unless it exists.
+
+        New rows get the next id, and by default the status Unresolved and the time of their insert.
+        """
         super().create_empty(schema)
 
     def last_id(self) -> int:
-        """The id that new rows count on from."""
-        return highest_id(self.read())
+        """The id that new rows count on from, found without reading a row."""
+        with scoped_settings(self.spark, _FROM_FILE_FOOTERS):
+            return highest_id(self.read())
 
     def insert(self, failures: DataFrame, run_time: dt.datetime) -> None:
         """Append rows under new ids, in the order of their columns. Absent ones take defaults."""
@@ -59,6 +70,11 @@ class Outbox(StoredTable):
     def add(self, requests: DataFrame) -> None:
         """Append those of the requests, one per key, that are new."""
         self.append(self.unseen(requests))
+        self.compact()
+
+    def unanswered(self, receipts: DataFrame) -> DataFrame:
+        """The requests that have no receipt yet: what a sender has to deliver."""
+        return self.read().join(receipts.select(self.key).distinct(), self.key, "anti")
 
 
 class Workspace:

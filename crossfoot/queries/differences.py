@@ -76,6 +76,11 @@ def control_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diff.control_totals(pair, ["work_date", "currency"], "amount")
 
 
+def amount_error_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much money the copy got wrong by flipped signs, shifted decimals and lost cents."""
+    return causes.amount_error_causes(Inputs(spark, sf_dir).fee_lines(), "amount", "currency")
+
+
 def column_profile_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, distinct values and ranges of each fee column, to see which ones the copy damaged."""
     return diff.column_profiles(Inputs(spark, sf_dir).fee_lines())

@@ -10,6 +10,10 @@ _FEE_SIDES = """(SELECT *, true AS is_source FROM fee_line
     UNION ALL SELECT *, false FROM sub_fee_line)"""
 _SIDE_COUNTS = """count(*) FILTER (is_source) AS source_rows,
     count(*) FILTER (NOT is_source) AS target_rows"""
+_WITH_SINGLE_LINES = """
+WITH s AS (FROM fee_line QUALIFY count(*) OVER (PARTITION BY production_id, line_no) = 1),
+     t AS (FROM sub_fee_line QUALIFY count(*) OVER (PARTITION BY production_id, line_no) = 1)
+"""
 
 MISSING_ROWS = "SELECT * FROM actor ANTI JOIN sub_actor USING (actor_id)"
 
@@ -101,10 +105,7 @@ FROM placed GROUP BY 1, 2 HAVING bool_or(placed.source_rows <> placed.target_row
 _CELL_TESTS = {name: f"s.{name} IS DISTINCT FROM t.{name}" for name in FEE_VALUES} | {
     "amount": "(s.amount IS NULL) <> (t.amount IS NULL) OR abs(s.amount - t.amount) > 0.01"
 }
-COMPOSITE_KEY_CELL_DIFF = """
-WITH s AS (FROM fee_line QUALIFY count(*) OVER (PARTITION BY production_id, line_no) = 1),
-     t AS (FROM sub_fee_line QUALIFY count(*) OVER (PARTITION BY production_id, line_no) = 1)
-""" + " UNION ALL ".join(
+COMPOSITE_KEY_CELL_DIFF = _WITH_SINGLE_LINES + " UNION ALL ".join(
     f"""SELECT production_id, line_no, '{name}' AS column_name,
                s.{name}::VARCHAR AS source_value, t.{name}::VARCHAR AS target_value
         FROM s JOIN t USING (production_id, line_no) WHERE {differs}"""
@@ -125,6 +126,19 @@ FROM (
     FROM {_FEE_SIDES} GROUP BY ALL
 )"""
 
+AMOUNT_ERROR_CAUSES = f"""{_WITH_SINGLE_LINES}
+SELECT s.currency,
+       CASE WHEN s.amount IS NULL OR t.amount IS NULL THEN 'null_value'
+            WHEN s.amount + t.amount = 0 THEN 'sign_flipped'
+            WHEN t.amount IN (s.amount * 100, round(s.amount * 0.01, 2)) THEN 'factor_of_100'
+            WHEN t.amount IN (floor(s.amount), ceil(s.amount)) THEN 'whole_units'
+            WHEN abs(t.amount - s.amount) < 1 THEN 'off_by_cents' ELSE 'other' END AS cause,
+       count(*) AS lines,
+       sum(coalesce(t.amount, 0) - coalesce(s.amount, 0))::DECIMAL(28, 2) AS net_error,
+       sum(abs(coalesce(t.amount, 0) - coalesce(s.amount, 0)))::DECIMAL(28, 2) AS gross_error
+FROM s JOIN t USING (production_id, line_no)
+WHERE s.amount IS DISTINCT FROM t.amount GROUP BY 1, 2"""
+
 COLUMN_PROFILE_COMPARE = f"""
 SELECT *, source_nulls = target_nulls AND source_distinct = target_distinct
           AND source_min IS NOT DISTINCT FROM target_min

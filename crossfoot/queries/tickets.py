@@ -110,3 +110,10 @@ def create_retry_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
 def comment_retry_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tickets whose comment never went through, and whether to send each again."""
     return ticket_audit.failed_requests(Inputs(spark, sf_dir)["comment_receipts"], "issue_key")
+
+
+def ticket_delivery_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each cycle, how far its failures got: requested, created, commented on."""
+    inputs = Inputs(spark, sf_dir)
+    receipts = inputs["create_receipts"], inputs["comment_receipts"]
+    return ticket_audit.delivery_funnel(inputs.ledger(), *receipts)

@@ -120,3 +120,14 @@ GROUP BY summary HAVING count(*) FILTER (status_code = 201) = 0"""
 COMMENT_RETRY_QUEUE = f"""
 SELECT issue_key, {_LAST_ATTEMPT}
 FROM comment_receipts GROUP BY issue_key HAVING count(*) FILTER (status_code = 201) = 0"""
+
+TICKET_DELIVERY_FUNNEL = f"""
+WITH {LEDGER}, {RECEIPTS}
+SELECT cycle_date, count(*) AS summaries,
+       count(*) FILTER (summary IN (SELECT summary FROM create_receipts)) AS requested,
+       count(issue_key) AS created,
+       count(*) FILTER (
+           issue_key IN (SELECT issue_key FROM comment_receipts WHERE status_code = 201)
+       ) AS commented
+FROM (SELECT DISTINCT cycle_date, summary FROM ledger WHERE summary IS NOT NULL)
+LEFT JOIN first_receipts USING (summary) GROUP BY cycle_date"""

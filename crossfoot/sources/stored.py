@@ -29,6 +29,9 @@ from crossfoot.sources.tables import empty_table
 
 Dates = Collection[dt.date | None]
 
+# Appends are merged once a table, or a date of it, has more folders than this.
+MAX_FOLDERS = 32
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -111,17 +114,15 @@ class StoredTable:
         kept = [folder for folder in base.folders if folder not in replaced]
         self._publish(base, rows.schema, kept + written)
 
-    def compact(
-        self, max_folders: int, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
+    def compact(self, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite each date, or an undated table, that appends have spread over many folders."""
         folders = self.version().folders
         if self.date_column is None:
-            if len(folders) > max_folders:
+            if len(folders) > MAX_FOLDERS:
                 self.overwrite(tidy(self.read()))
             return
         spread = Counter(map(_date_of, folders))
-        crowded = [date for date, count in spread.items() if count > max_folders]
+        crowded = [date for date, count in spread.items() if count > MAX_FOLDERS]
         if crowded:
             self.replace_dates(tidy(self.read(crowded)), crowded)
 

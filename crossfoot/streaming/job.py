@@ -18,16 +18,13 @@ from crossfoot.sources.stored import StoredTable
 from crossfoot.sources.tables import empty_table
 
 # State grows with the number of keys, so it is kept on disk instead of the executors' heap.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Appends are merged once a table, or a date of it, has this many folders.
-MAX_FOLDERS = 32
-
 _BATCH = "batch_id"
 _BEFORE_FIRST = -1
 
@@ -52,7 +49,9 @@ class StreamJob:
             .option("checkpointLocation", self.checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
         )
-        with scoped_settings(self.stream.sparkSession, STATE_SETTINGS):
+        spark = self.stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        with scoped_settings(spark, settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -68,7 +67,7 @@ class StreamJob:
 def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch exactly once, and keep the table from breaking up into small folders."""
     if table.append(rows, batch_id):
-        table.compact(MAX_FOLDERS)
+        table.compact()
 
 
 class LatestRows:
@@ -92,7 +91,7 @@ class LatestRows:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch that has one row per key."""
         if self.table.append(rows.withColumn(_BATCH, F.lit(batch_id).cast("long")), batch_id):
-            self.table.compact(MAX_FOLDERS, self._latest)
+            self.table.compact(self._latest)
         else:
             # A repeated batch is stored already, but must still run for Spark to save its state.
             rows.write.format("noop").mode("append").save()

@@ -11,7 +11,7 @@ from crossfoot.operators import causes, compare
 from crossfoot.operators.compare import TablePair
 from crossfoot.operators.rules import ComparisonRule, SqlRule, evaluate_rules, run_query
 from crossfoot.plans import audits
-from crossfoot.presets import ACTORS
+from crossfoot.presets import ACTORS, VALUE_CHECK
 from tests.support import TODAY, Stopped, at, column_of, frame, rows_of
 
 
@@ -36,8 +36,12 @@ def pair():
         ({"collation": "UNICODE_CI_AI_RTRIM"}, [None, 2, 4]),
     ],
 )
-def test_mismatch_options(pair, options, keys):
+def test_mismatch_options_hold_for_rows_and_for_rules(spark, pair, options, keys):
     assert column_of(compare.mismatched_rows(pair, **options), "actor_id") == keys
+    tables = {"actor": pair.source, "sub_actor": pair.target}
+    for unique_target in (True, False):
+        rule = replace(VALUE_CHECK, unique_target=unique_target, **options)
+        assert evaluate_rules(spark, [rule], tables).first().bad_rows == len(keys)
 
 
 def test_only_case_marks_form_and_trailing_spaces_are_overlooked():
@@ -83,6 +87,14 @@ def test_checksums_notice_subtle_damage_and_ignore_row_order(workspace):
     assert workspace.table("source_checksums").read().count() == 6
 
 
+def test_sides_may_use_different_integer_types(workspace):
+    rows = [(key, key) for key in range(300)]
+    pair = TablePair(frame("k bigint, n int", rows), frame("k short, n bigint", rows), ["k"], ["n"])
+    assert column_of(audits.compare_key_ranges(workspace, pair), "agrees") == [True] * 3
+    assert audits.screen_missing_keys(workspace, pair).isEmpty()
+    assert audits.audit_sample(workspace, pair).first().bad_rate == 0
+
+
 def test_cell_diff_reports_unpaired_keys_separately(workspace):
     schema, one, tolerance = "k int, amount decimal(5,2)", Decimal("1.00"), Decimal("0.01")
     source = frame(schema, [(1, one), (2, one), (3, one), (3, one), (4, one), (None, one)])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.session import scoped_settings
+from crossfoot.sources import stored
 from crossfoot.sources.files import Folder
 from crossfoot.sources.scratch import checkpoint_folder, scratch_folder
 from tests.support import Stopped, column_of, day, frame, rows_of
@@ -76,10 +77,11 @@ def test_replaced_and_abandoned_folders_are_listed_but_never_deleted(table, stop
     assert column_of(earlier, "n") == [1, 2, 3]
 
 
-def test_a_stream_batch_is_taken_once_even_after_compaction(table):
+def test_a_stream_batch_is_taken_once_even_after_compaction(table, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 1)
     batch = frame(SCHEMA, [(4, day(0))])
     assert table.append(batch, batch_id=0)
-    table.compact(max_folders=1)
+    table.compact()
     assert not table.append(batch, batch_id=0)
     assert column_of(table.read(), "n") == [1, 2, 3, 4]
     assert len(table.version().folders) == 3

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from crossfoot.operators import changes, tracker
 from crossfoot.presets import ACTORS, FEE_ARRIVALS
 from crossfoot.queries import streams_sql
+from crossfoot.sources import stored
 from crossfoot.sources.schemas import LEDGER_TABLE
 from crossfoot.sources.tables import Tables
 from crossfoot.streaming import arrivals, failures, job, replication
@@ -44,7 +45,7 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, awkward_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(job, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
     return Feed(spark, awkward_folder, tmp_path / "inbox")
 
 
@@ -123,7 +124,7 @@ def test_indexing_issues(workspace, feed, awkward_folder):
 
 
 def test_the_latest_batch_wins_before_and_after_compaction(workspace, monkeypatch):
-    monkeypatch.setattr(job, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
     latest = job.LatestRows(workspace.table("latest"), ["k"])
     latest.create(frame("k int, n int", [(1, -1), (2, -1)]))
     for batch_id, folders in enumerate([2, 1, 2]):

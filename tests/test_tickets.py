@@ -168,6 +168,12 @@ def test_a_rerun_adds_nothing_to_any_outbox(workspace, inputs):
     assert all(first) and fill() == first
 
 
+def test_a_sender_sees_only_requests_without_a_receipt(workspace):
+    workspace.ticket_outbox.add(frame("summary string", [("sent",), ("refused",), ("new",)]))
+    receipts = frame("create_receipts", [receipt(1, "sent", "K-1"), (2, "refused", 400)])
+    assert column_of(workspace.ticket_outbox.unanswered(receipts), "summary") == ["new"]
+
+
 def test_pages_that_may_hide_tickets_are_reported_not_read(workspace):
     good = '{"issues":[7,{"key":"K-\\u00e9","fields":"?"}]}'
     # These bodies are made up, and broken on purpose.
