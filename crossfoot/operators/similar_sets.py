@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions.numbers import floor_div, whole_div
-from crossfoot.operators.joins import splittable_join, spread
+from crossfoot.operators.joins import lookup, splittable_join, spread
+from crossfoot.sources.scratch import materialize
 
 PILES = 6
 PILES_LEFT_OUT = 2
@@ -47,7 +48,7 @@ def similar_pairs(sets: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -
     as_smaller = as_smaller.toDF("other_id", "other_size", "signature")
     candidates = (
         # Size estimates ignore how `explode` multiplies rows, so rule out a broadcast.
-        as_larger.join(as_smaller.hint("merge"), "signature")
+        lookup(materialize(as_larger), as_smaller.hint("merge"), ["signature"], "inner")
         .where(other_size >= smallest_partner)
         .where((other_size < size) | ((other_size == size) & (F.col("other_id") < F.col("set_id"))))
         .select("set_id", "other_id")
