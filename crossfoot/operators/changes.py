@@ -90,7 +90,9 @@ def change_verdicts(changes: DataFrame, target: DataFrame, spec: TargetSpec) ->
         "missing": ~is_delete() & F.col("is_missing"),
         "differs": values_differ(spec.values),
     }
-    pair = TablePair(latest, target, [spec.key], spec.values, unique_source=True)
+    # A small batch can be broadcast for this semi-join, which spares shuffling the whole target.
+    changed = target.join(latest, spec.key, "semi")
+    pair = TablePair(latest, changed, [spec.key], spec.values, unique_source=True)
     return side_by_side(pair, carry=["change_id", "op"]).select(
         spec.key, "change_id", first_label(verdicts, "in_sync").alias("verdict")
     )

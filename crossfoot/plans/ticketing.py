@@ -1,6 +1,6 @@
 """Jobs that link failures to tickets and fill the outboxes.
 
-Every step is a set-to or an add-if-new, so a stopped job is finished by running it again.
+Every step either sets a value or adds what is new, so running a stopped job again finishes it.
 """
 
 from __future__ import annotations

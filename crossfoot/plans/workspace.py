@@ -46,7 +46,7 @@ class Ledger(StoredTable):
     def update(self, changes: DataFrame, column: str) -> None:
         """Set one column from rows of `id`, `cycle_date` and the value, rewriting only those days.
 
-        `changes` is read twice, so pass a stored or materialized table.
+        `changes` is read twice, so it should be cheap to compute or materialized.
         """
         if dates := dates_in(changes, "cycle_date"):
             self.replace_dates(with_values(self.read(dates), changes, column), dates)

@@ -98,6 +98,9 @@ class StoredTable:
         """Add rows, unless they are a stream batch that the table has. Tells whether it wrote."""
         base = self.version()
         if None not in (batch_id, base.batch_id) and batch_id <= base.batch_id:
+            # Spark repeats only the last batch, so an earlier one means that it counts anew.
+            if 0 <= batch_id < base.batch_id:
+                raise ValueError(f"{self.path} is ahead of its stream; was the checkpoint lost?")
             return False
         rows = _conformed(rows, base)
         self._publish(base, rows.schema, base.folders + self._write(rows), batch_id)

@@ -87,6 +87,13 @@ def test_a_stream_batch_is_taken_once_even_after_compaction(table, monkeypatch):
     assert len(table.version().folders) == 3
 
 
+def test_a_stream_that_lost_its_checkpoint_is_refused_not_skipped(table):
+    batch = frame(SCHEMA, [(4, day(0))])
+    table.append(batch, batch_id=5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.append(batch, batch_id=0)
+
+
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     versions = Folder(spark, str(tmp_path))
     versions.publish_text("1.json", "first")
