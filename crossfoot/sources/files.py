@@ -36,14 +36,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a small text file appear whole. Raises `FileExistsError` if the name is taken."""
-        draft, final = self._child(f"{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._files.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small new file."""
+        stream = self._files.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a small text file appear whole. Raises `FileExistsError` if the name is taken."""
+        draft_name = f"{uuid.uuid4().hex}.draft"
+        self.write_bytes(draft_name, text.encode())
+        draft, final = self._child(draft_name), self._child(name)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another job")
 

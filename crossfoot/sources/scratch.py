@@ -7,10 +7,13 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.session import scoped_settings
 from crossfoot.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The application's own folder under `spark.checkpoint.dir`.
@@ -46,3 +49,9 @@ def write_out(rows: DataFrame) -> DataFrame:
     location = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def write_stage(rows: DataFrame) -> DataFrame:
+    """`write_out` for a step with large shuffles, whose disk space Spark then frees at once."""
+    with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return write_out(rows)
