@@ -8,19 +8,31 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from crossfoot.cycle import Cycle
 from crossfoot.functions.documents import DEFAULT_TEMPLATE, TicketTemplate
-from crossfoot.operators.rules import read_rules
-from crossfoot.plans.daily import run_daily_job
-from crossfoot.plans.script import run_script, split_script
+from crossfoot.operators.rules import Rule, read_rules, read_sql_rules
+from crossfoot.operators.tracker import listed_issues
+from crossfoot.plans.daily import run_daily_job, run_script_job
+from crossfoot.plans.loads import Target
+from crossfoot.plans.script import run_script
+from crossfoot.plans.ticketing import resend_failed_creates
 from crossfoot.plans.workspace import Workspace
-from crossfoot.presets import DAILY_CHECKS
+from crossfoot.presets import ACTORS, DAILY_CHECKS
 from crossfoot.queries.registry import QUERIES
 from crossfoot.session import build_session
 from crossfoot.sources.schemas import LEDGER_TABLE
 from crossfoot.sources.tables import Tables
 
-SHOWN_ROWS = 50
+PREVIEW_ROWS = 50
+
+_TARGET_STEPS = {
+    "append-all": Target.append_all,
+    "restore-missing": Target.restore_missing,
+    "sync": Target.sync,
+    "rebuild": Target.rebuild,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _init(options: argparse.Namespace) -> None:
     """Create the workspace's ledger, empty or from an export, unless it exists."""
-    workspace = Workspace(build_session(), options.workspace)
+    workspace = _workspace(options)
     if options.ledger:
         export = Tables(workspace.spark, {LEDGER_TABLE: options.ledger})
         workspace.ledger.create(export[LEDGER_TABLE])
@@ -42,40 +54,69 @@ def _init(options: argparse.Namespace) -> None:
 
 
 def _daily(options: argparse.Namespace) -> None:
-    """Run the checks, update the ledger and queue tickets."""
-    tables, rules = Tables(build_session(), dict(options.table)), DAILY_CHECKS
-    if "check_rules" in tables:
-        rules, problems = read_rules(tables["check_rules"], tables)
-        if problems:
-            raise SystemExit(f"these rules cannot run: {problems}")
-    template = TicketTemplate(options.project_key, options.issue_type)
-    failures = run_daily_job(
-        tables.spark, tables.locations, options.workspace, rules, options.cycle, template
+    """Run the checks or a script, update the ledger and queue tickets."""
+    tables = _tables(options)
+    if options.script:
+        job, checks = run_script_job, options.script.read_text(encoding="utf-8")
+    else:
+        job, checks = run_daily_job, _rules(tables, dict(options.primary_key))
+    failures = job(
+        tables.spark, tables.locations, options.workspace, checks, options.cycle, _template(options)
     )
-    failures.orderBy("id").show(SHOWN_ROWS, truncate=False)
+    _deliver(failures.orderBy("id"), options)
 
 
 def _script(options: argparse.Namespace) -> None:
-    """Run a file of SQL statements against the ledger, as one unit."""
-    workspace = Workspace(build_session(), options.workspace)
-    statements = split_script(options.file.read_text(encoding="utf-8"))
-    tables = Tables(workspace.spark, dict(options.table))
-    run_script(workspace.ledger, statements, tables, options.cycle)
+    """Run a file of SQL statements against the ledger, as one unit, without queueing tickets."""
+    script = options.file.read_text(encoding="utf-8")
+    run_script(_workspace(options), script, _tables(options), options.cycle)
+
+
+def _target(options: argparse.Namespace) -> None:
+    """Create the workspace's own `sub_actor`, or load or repair it from the table `actor`."""
+    target = Target(_workspace(options), "sub_actor", ACTORS)
+    tables = _tables(options)
+    if options.step != "create":
+        _TARGET_STEPS[options.step](target, tables["actor"], options.cycle.run_time)
+    elif "sub_actor" in tables:
+        target.table.create(tables["sub_actor"])
+    else:
+        target.create_empty()
 
 
 def _report(options: argparse.Namespace) -> None:
-    """Show what the ledger holds for a cycle."""
-    rows = Workspace(build_session(), options.workspace).ledger.read([options.cycle.date])
-    rows.orderBy("id").show(SHOWN_ROWS, truncate=False)
+    """Give what the ledger holds for a cycle."""
+    _deliver(_workspace(options).ledger.read([options.cycle.date]).orderBy("id"), options)
+
+
+def _outbox(options: argparse.Namespace) -> None:
+    """Give the create or comment requests that a sender has to deliver now."""
+    workspace, tables = _workspace(options), _tables(options)
+    if options.kind == "tickets":
+        listed = listed_issues(tables["search_responses"])
+        due = workspace.ticket_outbox.unanswered(tables["create_receipts"], done=listed)
+    else:
+        due = workspace.comment_outbox.unanswered(tables["comment_receipts"])
+    _deliver(due, options)
+
+
+def _resend(options: argparse.Namespace) -> None:
+    """Offer again the create requests of open failures that met a timeout or an outage."""
+    workspace, tables = _workspace(options), _tables(options)
+    inputs = [tables[name] for name in ("rule_catalog", "search_responses", "create_receipts")]
+    offered = resend_failed_creates(workspace, workspace.ledger.read(), *inputs, _template(options))
+    _deliver(offered, options)
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders and files that no table of the workspace uses any more."""
+    for path in _workspace(options).unused_folders():
+        print(path)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = QUERIES[options.name](build_session(), options.folder)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(SHOWN_ROWS)
+    _deliver(QUERIES[options.name](build_session(), options.folder), options)
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -84,6 +125,40 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
+def _workspace(options: argparse.Namespace) -> Workspace:
+    return Workspace(build_session(), options.workspace)
+
+
+def _tables(options: argparse.Namespace) -> Tables:
+    return Tables(build_session(), dict(options.table))
+
+
+def _template(options: argparse.Namespace) -> TicketTemplate:
+    return TicketTemplate(options.project_key, options.issue_type)
+
+
+def _rules(tables: Tables, primary_keys: dict[str, str]) -> Sequence[Rule]:
+    """The rules in `check_rules` and `sql_rules`, or without either table the shipped ones."""
+    if "check_rules" not in tables and "sql_rules" not in tables:
+        return DAILY_CHECKS
+    rules: list[Rule] = read_sql_rules(tables["sql_rules"]) if "sql_rules" in tables else []
+    if "check_rules" in tables:
+        comparisons, problems = read_rules(tables["check_rules"], tables, primary_keys)
+        if problems:
+            raise SystemExit(f"these rules cannot run: {problems}")
+        rules += comparisons
+    if len({rule.rule_id for rule in rules}) < len(rules):
+        raise SystemExit("every rule needs an id of its own")
+    return rules
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(PREVIEW_ROWS, truncate=100)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crossfoot")
     commands = parser.add_subparsers(required=True)
@@ -93,11 +168,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    init, daily, script, report, query = map(add, (_init, _daily, _script, _report, _query))
-    add(_list)
-    for command in (init, daily, script, report):
+    init, daily, script, target, report = map(add, (_init, _daily, _script, _target, _report))
+    outbox, resend, unused, query, _ = map(add, (_outbox, _resend, _unused, _query, _list))
+    pairs = {"type": _named, "action": "append", "default": []}
+    for command in (init, daily, script, target, report, outbox, resend, unused):
         command.add_argument("workspace", help="folder for the ledger, outboxes and reports")
-    for command in (daily, script, report):
+    for command in (daily, script, target, report):
         command.add_argument(
             "--run-time",
             dest="cycle",
@@ -105,17 +181,23 @@ def _parser() -> argparse.ArgumentParser:
             default=Cycle.now(),
             help="ISO time of the run, in UTC unless it names a zone (default: now)",
         )
-    for command in (daily, script):
+    for command in (daily, script, target, outbox, resend):
+        command.add_argument("--table", metavar="NAME=LOCATION", **pairs)
+    for command in (daily, report, outbox, resend, query):
         command.add_argument(
-            "--table", type=_named_location, action="append", default=[], metavar="NAME=LOCATION"
+            "--output", help="new Parquet folder for the whole result (default: show a preview)"
         )
+    for command in (daily, resend):
+        command.add_argument("--project-key", default=DEFAULT_TEMPLATE.project_key)
+        command.add_argument("--issue-type", default=DEFAULT_TEMPLATE.issue_type)
     init.add_argument("--ledger", help="Parquet export of an existing ledger to start from")
-    daily.add_argument("--project-key", default=DEFAULT_TEMPLATE.project_key)
-    daily.add_argument("--issue-type", default=DEFAULT_TEMPLATE.issue_type)
+    daily.add_argument("--script", type=Path, help="SQL statements to run instead of rules")
+    daily.add_argument("--primary-key", metavar="TABLE=COLUMN", **pairs)
     script.add_argument("file", type=Path)
+    target.add_argument("step", choices=["create", *_TARGET_STEPS])
+    outbox.add_argument("kind", choices=["tickets", "comments"])
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("folder", help="folder of <table>.parquet inputs")
-    query.add_argument("--output", help="new Parquet folder for the whole result")
     return parser
 
 
@@ -124,6 +206,6 @@ def _cycle(text: str) -> Cycle:
     return Cycle(run_time.replace(tzinfo=run_time.tzinfo or dt.timezone.utc))
 
 
-def _named_location(text: str) -> tuple[str, str]:
-    name, location = text.split("=", 1)
-    return name, location
+def _named(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value

@@ -14,6 +14,8 @@ MESSAGE_LABEL = "Failure Message: "
 COMMENT_HEADING = "SQL Query check:"
 CODE_FENCE = "```"
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 @dataclass(frozen=True)
 class TicketTemplate:
@@ -29,13 +31,26 @@ DEFAULT_TEMPLATE = TicketTemplate()
 def parse_document(body: Column | str, schema: str) -> Column:
     """A JSON text as a value of `schema`; null unless the whole text is one valid document.
 
-    Spark's JSON readers stop after the first value and ignore what follows it. Reading the body as
-    the first element of a two-element array makes trailing text an error. A part of the wrong type
-    becomes null without spoiling its neighbours.
+    Spark's JSON readers stop after the first value and ignore what follows it. So the body is read
+    as the first element of an array, whose second must turn out to be the body's own hash. A part
+    of the wrong type becomes null without spoiling its neighbours. Of members with the same name
+    the last counts; the variant parser refuses those, so only what it refuses is read again.
     """
-    elements = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    parsed = F.array(elements.try_cast(f"array<{schema}>"))
-    return F.transform(parsed, lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]"))
+    is_valid = F.get(F.from_json(sealed, "array<string>", _STANDARD_JSON), 1) == seal
+
+    def document(pair: Column) -> Column:
+        is_sealed = F.try_variant_get(pair, "$[1]", "string") == seal
+        parsed = F.when(is_sealed, F.try_variant_get(pair, "$[0]", schema))
+        return parsed.when(pair.isNull() & is_valid, F.from_json(body, schema))
+
+    return F.transform(F.array(F.try_parse_json(sealed)), document)[0]
+
+
+def json_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other kind of value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def ticket_summary() -> Column:
@@ -57,6 +72,11 @@ def ticket_payload(template: TicketTemplate = DEFAULT_TEMPLATE) -> Column:
     return F.to_json(_object(fields=fields))
 
 
+def payload_description(payload: Column | str) -> Column:
+    """The description text in a `ticket_payload`."""
+    return F.get_json_object(payload, "$.fields.description.content[0].content[0].text")
+
+
 def comment_payload(rule_text: Column) -> Column:
     """The request that quotes a rule on a ticket."""
     return F.to_json(_object(body=_rich_text(COMMENT_HEADING, CODE_FENCE, rule_text, CODE_FENCE)))

@@ -8,6 +8,8 @@ this source value, and that an unrelated row would have it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,12 @@ from crossfoot.operators.compare import both_sides, prefixed, values_differ
 from crossfoot.operators.joins import last_per_key, lookup, splittable_join
 from crossfoot.operators.repair import TargetSpec
 from crossfoot.plans.workspace import Workspace
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import materialize, write_out
+
+# A clue that more source rows share cannot single one of them out.
+CROWD = 8
 
-_PAIR = ("target_id", "source_id", "look_alikes")
+_PAIR = ("target_id", "source_row", "look_alikes")
 
 
 def link_records(
@@ -29,57 +34,69 @@ def link_records(
     spec: TargetSpec,
     min_probability: float = 0.5,
 ) -> DataFrame:
-    """For each target row that is no faithful copy under its key, the likeliest `source_id`.
+    """For each target row that is no faithful copy under its key, the likeliest source row.
 
-    `kind` is damaged if that is the row's own key, renumbered if it is another, and unlinked if no
-    source row is likelier than `min_probability`. `distortion` lists the fields that differ, and
-    how. The learned rates are kept in the table `linkage_model`. The values must be text.
+    Every distinct source row takes part, also one with a null or repeated key, so the result gives
+    its values beside its `source_id`. `kind` is damaged if that is the target row's own key, and
+    renumbered if not. Where no source row is likelier than `min_probability`, it is ambiguous if
+    several together are, and else unlinked. `distortion` lists the fields that differ, and how.
+    The learned rates are kept in the table `linkage_model`. The values must be text.
     """
-    rows = materialize(_line_up(source, target, spec))
-    same_key = F.col("source_id") == F.col("target_id")
-    model = workspace.save("linkage_model", _learn_copy_rates(rows.where(same_key), spec))
+    sources = _prepared(source.select(*spec.columns).distinct(), "source", spec)
+    sources = materialize(sources.withColumn("source_row", F.xxhash64(F.to_json(F.struct("*")))))
+    targets = materialize(_prepared(target, "target", spec))
+    copies = materialize(_under_own_key(sources, targets, spec))
+    model = workspace.save("linkage_model", _learn_copy_rates(copies, spec))
 
     # A row that did not keep its key is as likely to be renumbered as to have no source at all.
-    source_rows, kept_key = rows.agg(
-        F.count("source_id") + 1, (F.count_if(same_key) + 1) / (F.count("target_id") + 2)
-    ).first()
+    source_rows, kept_key = sources.count() + 1, (copies.count() + 1) / (targets.count() + 2)
     no_source = (1 - kept_key) / 2
+    same_key = F.col("source_id").eqNullSafe(F.col("target_id"))
     prior = F.when(same_key, kept_key).otherwise(no_source / source_rows)
 
-    unsettled = _side(rows.where(~F.col("faithful")), "target")
-    fields = _candidates(rows, unsettled, spec).select(*_PAIR, _compared_fields(spec))
-    pairs = _weigh(fields, model, _value_shares(rows, spec, source_rows), 1 / source_rows)
-    # A target row has one candidate per clue at most, so this window is small.
+    unsettled = write_out(targets.join(copies.where("faithful"), "target_id", "anti"))
+    shown = [f"source_{name}" for name in ("id", *spec.values, spec.stamp)]
+    fields = _candidates(sources, unsettled, spec).select(*_PAIR, *shown, _compared_fields(spec))
+    shares = _value_shares(sources, spec, source_rows)
+    pairs = _weigh(fields, [*_PAIR, *shown], model, shares, 1 / source_rows)
+    # A target row has a few candidates per clue at most, so this window is small.
     all_odds = F.sum(F.col("odds") * F.col("look_alikes")).over(Window.partitionBy("target_id"))
-    likely = (
-        pairs.withColumn("odds", prior * F.exp("evidence"))
-        .withColumn("probability", F.col("odds") / (all_odds + no_source))
-        .where(F.col("probability") > min_probability)
+    scored = pairs.withColumn("odds", prior * F.exp("evidence")).withColumns(
+        {
+            "probability": F.col("odds") / (all_odds + no_source),
+            "has_source": all_odds / (all_odds + no_source) > min_probability,
+        }
     )
-    links = last_per_key(likely, ["target_id"], ["probability", "source_id"])
-    kind = first_label({"damaged": same_key, "renumbered": ~same_key}, "unlinked")
-    return unsettled.join(links, "target_id", "left").select(
-        "target_id", "source_id", kind.alias("kind"), "probability", "distortion"
+    best = last_per_key(scored, ["target_id"], ["probability", "source_row"])
+    linked = F.col("probability") > min_probability
+    kinds = {"damaged": linked & same_key, "renumbered": linked, "ambiguous": F.col("has_source")}
+    source_id, *details = (
+        F.when(linked, F.col(name)).alias(name)
+        for name in (shown[0], "probability", "distortion", *shown[1:])
     )
+    kind = first_label(kinds, "unlinked").alias("kind")
+    return unsettled.join(best, "target_id", "left").select("target_id", source_id, kind, *details)
 
 
-def _line_up(source: DataFrame, target: DataFrame, spec: TargetSpec) -> DataFrame:
-    """One row per key with both sides' values and their plain forms; a source key's latest row."""
+def _prepared(rows: DataFrame, side: str, spec: TargetSpec) -> DataFrame:
+    """A side's values and their plain forms. Rows of ASCII have no marks, and stay in the JVM."""
+    is_ascii = F.concat_ws("", *spec.values).rlike(r"\A\p{ASCII}*\z")
 
-    def prepared(rows: DataFrame, side: str) -> DataFrame:
-        plain = {f"plain_{name}": F.lower(F.trim(without_marks(name))) for name in spec.values}
-        rows = rows.withColumns(plain).withColumnRenamed(spec.key, "id")
-        return rows.select(*prefixed(side, ["id", *spec.values, *plain, spec.stamp]))
+    def with_plain(some: DataFrame, strip: Callable[[str], Column]) -> DataFrame:
+        plain = {f"plain_{name}": F.lower(F.trim(strip(name))) for name in spec.values}
+        some = some.withColumns(plain).withColumnRenamed(spec.key, "id")
+        return some.select(*prefixed(side, ["id", *spec.values, *plain, spec.stamp]))
 
-    latest = last_per_key(source.dropna(subset=spec.key), [spec.key], [spec.stamp, *spec.values])
-    same_key = F.col("source_id") == F.col("target_id")
-    paired = prepared(latest, "source").join(prepared(target, "target"), same_key, "full")
-    return paired.withColumn("faithful", ~values_differ(["id", *spec.values], null_safe=True))
+    accented = with_plain(rows.where(~is_ascii), without_marks)
+    return with_plain(rows.where(is_ascii), F.col).union(accented)
 
 
-def _side(rows: DataFrame, side: str) -> DataFrame:
-    columns = [name for name in rows.columns if name.startswith(f"{side}_")]
-    return rows.where(F.isnotnull(f"{side}_id")).select(*columns)
+def _under_own_key(sources: DataFrame, targets: DataFrame, spec: TargetSpec) -> DataFrame:
+    """Each target row beside a source row of its key: one that it equals, or else the latest."""
+    keyed = sources.withColumn("target_id", F.col("source_id"))
+    paired = lookup(keyed, targets, ["target_id"], "inner")
+    paired = paired.withColumn("faithful", ~values_differ(spec.values, null_safe=True))
+    return last_per_key(paired, ["target_id"], ["faithful", f"source_{spec.stamp}", "source_row"])
 
 
 def _compared_fields(spec: TargetSpec) -> Column:
@@ -121,33 +138,39 @@ def _learn_copy_rates(copies: DataFrame, spec: TargetSpec) -> DataFrame:
     return counts.select("field", "likeness", rate.alias("copy_rate"))
 
 
-def _value_shares(rows: DataFrame, spec: TargetSpec, source_rows: int) -> DataFrame:
+def _value_shares(sources: DataFrame, spec: TargetSpec, source_rows: int) -> DataFrame:
     """Per hashed `value`, the `share` of source rows that have it."""
     values = F.explode(F.array(*_value_hashes("source", spec).values())).alias("value")
     share = (F.count("*") / source_rows).alias("share")
-    return _side(rows, "source").select(values).groupBy("value").agg(share)
+    return sources.select(values).groupBy("value").agg(share)
 
 
-def _candidates(rows: DataFrame, unsettled: DataFrame, spec: TargetSpec) -> DataFrame:
+def _candidates(sources: DataFrame, unsettled: DataFrame, spec: TargetSpec) -> DataFrame:
     """Each unsettled target row beside the source rows that its clues point to.
 
-    A clue cannot tell apart the source rows that share it, so they are counted, not paired: the
-    lowest key stands for them all, and as `look_alikes` they share its probability.
+    Every clue also comes refined by the time. Rows that crowd even a refined clue cannot be told
+    apart by it, so they are counted, not paired: one is scored, and as `look_alikes` they all
+    share its probability. That makes a target row ambiguous, never linked to the wrong one.
     """
-    wanted = unsettled.select("target_id", _clues("target", spec, F.lit(True)))
-    offered = (
-        rows.where(F.isnotnull("source_id"))
-        .select("source_id", _clues("source", spec, ~F.col("faithful")))
-        .groupBy("clue")
-        .agg(F.min("source_id").alias("source_id"), F.count("*").alias("look_alikes"))
+    wanted = write_out(unsettled.select("target_id", _clues("target", spec)))
+    offered = sources.select("source_row", _clues("source", spec))
+    asked_for = wanted.select("clue").distinct()
+    offered = materialize(splittable_join(offered, asked_for, ["clue"], "semi"))
+    sharers = F.col("sharers")
+    crowds = offered.groupBy("clue").agg(
+        F.min("source_row").alias("stand_in"), F.count("*").alias("sharers")
     )
-    hits = splittable_join(wanted.hint("merge"), offered, ["clue"], "inner")
-    pairs = hits.groupBy("target_id", "source_id").agg(F.min("look_alikes").alias("look_alikes"))
-    with_source = lookup(materialize(pairs), _side(rows, "source"), ["source_id"])
-    return with_source.join(unsettled, "target_id")
+    holders = (
+        lookup(offered, crowds, ["clue"])
+        .where((sharers <= CROWD) | (F.col("source_row") == F.col("stand_in")))
+        .withColumn("look_alikes", F.when(sharers > CROWD, sharers).otherwise(1))
+    )
+    hits = splittable_join(wanted, holders, ["clue"], "inner")
+    pairs = hits.groupBy("target_id", "source_row").agg(F.min("look_alikes").alias("look_alikes"))
+    return lookup(materialize(pairs), sources, ["source_row"]).join(unsettled, "target_id")
 
 
-def _clues(side: str, spec: TargetSpec, may_be_damaged: Column) -> Column:
+def _clues(side: str, spec: TargetSpec) -> Column:
     """Generator: hashes of the parts of a row that each kind of distortion leaves intact."""
     texts = [F.col(f"{side}_plain_{name}") for name in spec.values]
     stamp, any_order = F.col(f"{side}_{spec.stamp}"), F.sort_array(F.array(*texts))
@@ -162,8 +185,8 @@ def _clues(side: str, spec: TargetSpec, may_be_damaged: Column) -> Column:
     if side == "source":
         variants += [_with_one_cut(texts, index) for index in range(len(texts))]
     finer = F.transform(F.concat(*variants), lambda variant: F.xxhash64(variant))
-    every_clue = F.when(may_be_damaged, F.array_union(clues, finer)).otherwise(clues)
-    return F.explode(every_clue).alias("clue")
+    finest = F.transform(F.concat(*variants), lambda variant: F.xxhash64(variant, stamp))
+    return F.explode(F.array_distinct(F.concat(clues, finer, finest))).alias("clue")
 
 
 def _with_a_letter_less(texts: list[Column]) -> Column:
@@ -180,7 +203,9 @@ def _with_one_cut(texts: list[Column], index: int) -> Column:
     return F.transform(lengths, lambda size: F.concat_ws("\t", *before, F.left(text, size), *after))
 
 
-def _weigh(fields: DataFrame, model: DataFrame, shares: DataFrame, unseen_rate: float) -> DataFrame:
+def _weigh(
+    fields: DataFrame, pair: list[str], model: DataFrame, shares: DataFrame, unseen_rate: float
+) -> DataFrame:
     """Each pair's `evidence`, the sum of its fields' log ratios, and its `distortion`."""
     for side in ("source", "target"):
         side_shares = shares.select(*prefixed(side, shares.columns))
@@ -199,7 +224,7 @@ def _weigh(fields: DataFrame, model: DataFrame, shares: DataFrame, unseen_rate:
     return (
         # The model has a handful of rows per field.
         fields.join(F.broadcast(model), ["field", "likeness"], "left")
-        .groupBy(*_PAIR)
+        .groupBy(*pair)
         .agg(
             F.sum(F.log(copy_rate / by_chance)).alias("evidence"),
             F.array_join(F.array_sort(F.collect_list(distortion)), ", ").alias("distortion"),

@@ -35,20 +35,19 @@ def splittable_join(
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A left, inner, semi or anti `splittable_join` that also salts the hot keys of `rows`.
+    """A left, inner, semi or anti join that salts the hot keys of `rows`.
 
     Adaptive execution goes by compressed bytes, so it overlooks a mass of equal rows. Here a hot
     key's rows are dealt out by their input partition, which is the same when a task is retried, and
     its row of `table` is repeated for each share. The sample only steers this; no row is lost.
+    Without a hot key it is a plain join, so tables that are bucketed by the key need no shuffle.
 
     Finding the hot keys reads the key columns once more, so `rows` should be a scan or checkpoint.
     """
-    if _will_be_broadcast(table):
-        return rows.join(table, list(on), how).select(*_joined_columns(rows, table, on, how))
     key_hash = _key_hash(rows, table, on)
-    hot_hashes = _hot_hashes(rows.select(*on), key_hash)
+    hot_hashes = [] if _will_be_broadcast(table) else _hot_hashes(rows.select(*on), key_hash)
     if not hot_hashes:
-        return splittable_join(rows, table, on, how)
+        return rows.join(table, list(on), how).select(*_joined_columns(rows, table, on, how))
     shares = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn(_SALT, F.spark_partition_id() % shares)
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crossfoot.operators.joins import lookup
 from crossfoot.session import shuffle_partitions
 from crossfoot.sources.scratch import materialize
-from crossfoot.sources.tables import small_table
+from crossfoot.sources.frames import small_table
 
 
 def number_rows(

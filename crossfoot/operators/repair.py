@@ -99,12 +99,6 @@ def as_actions(paired: DataFrame, spec: TargetSpec) -> DataFrame:
     return paired.where(F.col("action").isNotNull()).select(spec.key, "action", *values)
 
 
-def apply_actions(target: DataFrame, actions: DataFrame, spec: TargetSpec) -> DataFrame:
-    """The target after at most one action per key."""
-    written = actions.where(F.col("action") != DELETE).select(*spec.columns)
-    return target.join(actions, spec.key, "anti").unionByName(written)
-
-
 def date_actions(pair: TablePair, date_column: str) -> DataFrame:
     """Per date of either side: kept, dropped or reloaded, and the target's `rows_before`.
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from crossfoot.functions.logic import any_of, holds
 from crossfoot.operators.compare import TablePair, side_by_side, values_differ
 from crossfoot.operators.joins import lookup
-from crossfoot.sources.schemas import PRIMARY_KEYS, SCHEMAS
-from crossfoot.sources.tables import empty_table, small_table
+from crossfoot.sources.schemas import SCHEMAS
+from crossfoot.sources.scratch import materialize
+from crossfoot.sources.frames import empty_table, small_table
 
-# Every rule becomes part of a query plan, so a larger configuration is refused.
-MAX_RULES = 10_000
+# Every rule becomes part of a query plan, so a large suite is evaluated in groups of this size.
+RULES_PER_PLAN = 200
 
 _OUTCOMES = (
     "rule_id bigint, failure_message string, outcome string, bad_rows bigint, "
@@ -70,11 +71,12 @@ class ComparisonRule(Rule):
 class SqlRule(Rule):
     """Counts the offending rows that a Spark SQL query returns.
 
-    A query that groups them, as a search for repeats does, says in a column `bad_rows` how many
-    each of its rows stands for.
+    If the query groups them, as a search for repeats does, `weight_column` names its column that
+    says how many each row stands for.
     """
 
     text: str
+    weight_column: str | None = None
 
 
 def evaluate_rules(
@@ -84,11 +86,16 @@ def evaluate_rules(
 
     Comparisons of the same tables by the same keys share one scan and one join.
     """
+    if len(rules) > RULES_PER_PLAN:
+        ordered = sorted(rules, key=_shared_join)
+        groups = [ordered[n : n + RULES_PER_PLAN] for n in range(0, len(rules), RULES_PER_PLAN)]
+        evaluated = [materialize(evaluate_rules(spark, group, tables)) for group in groups]
+        return reduce(DataFrame.union, evaluated)
     outcomes = [empty_table(spark, _OUTCOMES)]
     by_join = defaultdict(list)
     for rule in rules:
         if isinstance(rule, ComparisonRule):
-            by_join[rule.source, rule.target, frozenset(rule.keys), rule.collation].append(rule)
+            by_join[_shared_join(rule)].append(rule)
         else:
             outcomes.append(_count_offenders(rule, run_query(spark, rule.text, tables)))
     outcomes += [_compare_together(group, tables) for group in by_join.values()]
@@ -142,21 +149,32 @@ def run_query(spark: SparkSession, query: str, tables: Mapping[str, DataFrame])
     return spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", **frames)
 
 
-def collect_rules(rows: DataFrame, order_by: str) -> list[Row]:
-    """The rows of a table of rules, in order. Raises if there are more than `MAX_RULES`."""
-    rules = rows.orderBy(order_by).take(MAX_RULES + 1)
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; split them over several runs")
+def read_sql_rules(configuration: DataFrame) -> list[SqlRule]:
+    """The rules of a `sql_rules` table. A null suffix or threshold takes the default."""
+    rules = []
+    for row in configuration.orderBy("rule_id").collect():
+        if None in (row.rule_id, row.failure_message, row.rule_text):
+            raise ValueError(f"a SQL rule needs an id, a message and a text: {row}")
+        optional = ("details_suffix", "threshold", "weight_column")
+        given = {name: row[name] for name in optional if row[name] is not None}
+        rules.append(
+            SqlRule(rule_id=row.rule_id, message=row.failure_message, text=row.rule_text, **given)
+        )
     return rules
 
 
 def read_rules(
-    configuration: DataFrame, tables: Mapping[str, DataFrame]
+    configuration: DataFrame,
+    tables: Mapping[str, DataFrame],
+    primary_keys: Mapping[str, str] | None = None,
 ) -> tuple[list[ComparisonRule], dict[int, str]]:
-    """The usable rules of a `check_rules` table, and what is wrong with each of the others."""
+    """The usable rules of a `check_rules` table, and what is wrong with each of the others.
+
+    `primary_keys` may name, by table, a column in which no value repeats; that saves work.
+    """
     columns = {name: set(tables[name].columns) for name in tables}
     rules, problems = [], {}
-    for row in collect_rules(configuration, "rule_id"):
+    for row in sorted(configuration.collect(), key=lambda row: row.rule_id):
         if problem := _problem_with(row, columns):
             problems[row.rule_id] = problem
             continue
@@ -172,7 +190,7 @@ def read_rules(
                 columns=tuple(row.compare_columns),
                 include_missing=row.include_missing,
                 null_safe=row.null_safe,
-                unique_target=PRIMARY_KEYS.get(row.target_table) in row.key_columns,
+                unique_target=(primary_keys or {}).get(row.target_table) in row.key_columns,
             )
         )
     return rules, problems
@@ -193,8 +211,14 @@ def _problem_with(row: Row, columns: Mapping[str, set[str]]) -> str | None:
     return None
 
 
-def _count_offenders(rule: Rule, offenders: DataFrame) -> DataFrame:
-    weight = F.col("bad_rows") if "bad_rows" in offenders.columns else F.lit(1)
+def _shared_join(rule: Rule) -> tuple[str, ...]:
+    if not isinstance(rule, ComparisonRule):
+        return ()
+    return rule.source, rule.target, rule.collation or "", *sorted(set(rule.keys))
+
+
+def _count_offenders(rule: SqlRule, offenders: DataFrame) -> DataFrame:
+    weight = F.lit(1) if rule.weight_column is None else F.col(rule.weight_column)
     return _judge(offenders, {rule: F.coalesce(F.sum(weight.cast("long")), F.lit(0))})
 
 

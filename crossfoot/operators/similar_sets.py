@@ -2,9 +2,14 @@
 
 With only a few hundred days to choose from, every day is shared by a large part of all sets, so
 joining on shared days would compare nearly all pairs. Similar sets, however, differ in few days.
-The calendar is dealt into enough hands that in one of them two similar sets differ in at most two
-days. Each hand is split into six piles, and leaving out the right two piles makes the sets equal
-on that hand. Only sets that are equal in this way are compared (Arasu, Ganti and Kaushik,
+
+Two small sets that are similar have their first eight common days, in a fixed shuffled order, among
+the first few days of each. So each choice of eight out of those is a signature, and unrelated sets
+practically never share one.
+
+A large set would have too many such choices. For those, the calendar is dealt into enough hands
+that in one of them two similar sets differ in at most two days. Each hand is split into six piles,
+and leaving out the right two piles makes the sets equal on that hand (Arasu, Ganti and Kaushik,
 "Efficient Exact Set-Similarity Joins", 2006).
 """
 
@@ -12,6 +17,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +26,10 @@ from crossfoot.functions.numbers import floor_div, whole_div
 from crossfoot.operators.joins import lookup, splittable_join, spread
 from crossfoot.sources.scratch import materialize
 
+CHOSEN_MEMBERS = 8
+# A set is small if a similar one can lack at most this many of its members.
+MAX_LACKING = 5
+
 PILES = 6
 PILES_LEFT_OUT = 2
 
@@ -36,20 +46,9 @@ def similar_pairs(sets: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -
     size, other_size = F.col("size"), F.col("other_size")
     sets = sets.select("set_id", "members", F.size("members").alias("size"))
     sets = sets.where(size >= min_shared)
-
-    def hands_for(smaller_size: Column) -> Column:
-        differences = whole_div(smaller_size * (whole - shared_part), shared_part)
-        return whole_div(differences, PILES_LEFT_OUT + 1) + 1
-
-    # The smaller set of a pair decides the deal, so the larger tries each that its partners use.
-    smallest_partner = -floor_div(-size * shared_part, whole)
-    as_larger = _signatures(sets, F.sequence(hands_for(smallest_partner), hands_for(size)))
-    as_smaller = _signatures(sets, F.array(hands_for(size)))
-    as_smaller = as_smaller.toDF("other_id", "other_size", "signature")
     candidates = (
-        # Size estimates ignore how `explode` multiplies rows, so rule out a broadcast.
-        lookup(materialize(as_larger), as_smaller.hint("merge"), ["signature"], "inner")
-        .where(other_size >= smallest_partner)
+        signature_matches(sets, min_jaccard, min_shared)
+        .where(other_size * whole >= size * shared_part)
         .where((other_size < size) | ((other_size == size) & (F.col("other_id") < F.col("set_id"))))
         .select("set_id", "other_id")
         .distinct()
@@ -65,7 +64,57 @@ def similar_pairs(sets: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -
     )
 
 
-def _signatures(sets: DataFrame, deals: Column) -> DataFrame:
+def signature_matches(sets: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
+    """A row for each signature that a set, of a given `size`, shares with a possibly smaller one."""
+    shared_part, whole = min_jaccard.as_integer_ratio()
+    size = F.col("size")
+
+    def hands_for(smaller_size: Column) -> Column:
+        differences = whole_div(smaller_size * (whole - shared_part), shared_part)
+        return whole_div(differences, PILES_LEFT_OUT + 1) + 1
+
+    def is_small(set_size: Column) -> Column:
+        return whole_div(set_size * (whole - shared_part), whole) <= MAX_LACKING
+
+    # The larger set of a pair decides the kind of signature. The smaller decides the deal, so the
+    # larger tries each that its partners use.
+    smallest_partner = -floor_div(-size * shared_part, whole)
+    largest_partner = whole_div(size * whole, shared_part)
+    shared_with_larger = -floor_div(-2 * size * shared_part, whole + shared_part)
+    small, chosen = sets.where(is_small(size)), min(CHOSEN_MEMBERS, max(min_shared, 1))
+    deals = F.sequence(hands_for(smallest_partner), hands_for(size))
+    as_larger = _choices(small, chosen, size - F.greatest(smallest_partner, F.lit(min_shared)))
+    as_larger = as_larger.union(_hands(sets.where(~is_small(size)), deals))
+    as_smaller = _choices(small, chosen, size - F.greatest(shared_with_larger, F.lit(min_shared)))
+    as_smaller = as_smaller.union(
+        _hands(sets.where(~is_small(largest_partner)), F.array(hands_for(size)))
+    )
+    # Size estimates ignore how `explode` multiplies rows, so rule out a broadcast.
+    as_smaller = as_smaller.toDF("other_id", "other_size", "signature").hint("merge")
+    return lookup(materialize(as_larger), as_smaller, ["signature"], "inner")
+
+
+def _choices(sets: DataFrame, chosen: int, lacking: Column) -> DataFrame:
+    """A hash of each way to choose `chosen` of a set's first `chosen + lacking` members."""
+    places = range(chosen + MAX_LACKING)
+    # In rising order, the masks over fewer places come first.
+    masks = sorted(sum(1 << place for place in choice) for choice in combinations(places, chosen))
+    counts = F.lit([comb(chosen + spare, chosen) for spare in range(MAX_LACKING + 1)])
+    usable = F.slice(F.expr(f"array{tuple(masks)}"), 1, counts[lacking.cast("int")])
+    shuffled = F.sort_array(F.transform("members", lambda member: F.xxhash64(member)))
+    # A hash skips its null inputs.
+    picks = [
+        F.when(F.bit_get("mask", F.lit(place)) == 1, F.get("shuffled", place)) for place in places
+    ]
+    return (
+        spread(sets, "set_id")
+        .select("set_id", "size", shuffled.alias("shuffled"))
+        .withColumn("mask", F.explode(usable))
+        .select("set_id", "size", F.xxhash64(*picks).alias("signature"))
+    )
+
+
+def _hands(sets: DataFrame, deals: Column) -> DataFrame:
     """For each number of hands in `deals`, a hash of every hand with some piles left out."""
     hands = F.col("hands")
     cell = F.floor(F.pmod(F.col("member") * _GOLDEN_STEP, F.lit(1.0)) * hands * PILES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.logic import all_of, holds
 from crossfoot.operators.compare import TablePair
+from crossfoot.operators.joins import lookup
 
 # A theta sketch of 2 ** 16 entries takes about half a megabyte and is off by about 0.4%.
 SKETCH_LOG_SIZE = 16
@@ -61,19 +62,18 @@ def key_filter(rows: DataFrame, key: str) -> DataFrame:
 
 
 def keys_outside_filter(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
-    """The non-null keys that are certainly not in a `key_filter`, with their `source_rows`."""
+    """The non-null keys that are certainly not in a `key_filter`, with their `source_rows`.
+
+    The filter is probed first, so only the few keys that fail it are shuffled to be counted.
+    """
     any_block = bloom.select("blocks").first()
     blocks = F.lit(any_block.blocks if any_block else 1)
-    keys = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("source_rows"))
+    keys = rows.where(F.col(key).isNotNull()).select(key, _filter_block(key, blocks))
     all_bits_set = all_of(
         F.col(word).bitwiseAND(bit) != 0 for word, bit in _filter_bits(key).items()
     )
-    return (
-        keys.select("*", _filter_block(key, blocks))
-        .join(bloom, "block", "left")
-        .where(~holds(all_bits_set))
-        .select(key, "source_rows")
-    )
+    absent = lookup(keys, bloom, ["block"]).where(~holds(all_bits_set))
+    return absent.groupBy(key).agg(F.count("*").alias("source_rows"))
 
 
 def sample_keys(pair: TablePair, fraction: float, seed: int = 0) -> TablePair:

@@ -7,11 +7,28 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.text import has_text
 from crossfoot.operators.joins import splittable_join
+from crossfoot.sources.scratch import write_out
 
 BLOCK_WIDTHS = (12, 4, 1)
+# So many phrases are cheaper to try on every text than to look up in an index.
+FEW_PHRASES = 64
 
 
-def containing_texts(phrases: DataFrame, texts: DataFrame) -> DataFrame:
+def block_index(texts: DataFrame) -> DataFrame:
+    """For each `block` that the texts are cut into, the `text_ids` that hold it."""
+    cuts = [F.regexp_extract_all("text", F.lit(f"(?s).{{{width}}}"), 0) for width in BLOCK_WIDTHS]
+    blocks = F.explode(F.array_distinct(F.concat(*cuts))).alias("block")
+    return (
+        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text_id")
+        .select("text_id", blocks)
+        .groupBy("block")
+        .agg(F.collect_list("text_id").alias("text_ids"))
+    )
+
+
+def containing_texts(
+    phrases: DataFrame, texts: DataFrame, index: DataFrame | None = None
+) -> DataFrame:
     """Every (`phrase`, `text_id`) for which `text` contains the non-empty phrase literally.
 
     Each text is cut into blocks of a fixed width w. Wherever a phrase of at least 2w - 1
@@ -20,23 +37,21 @@ def containing_texts(phrases: DataFrame, texts: DataFrame) -> DataFrame:
     up, and the few texts that hold it are tested in full. Shorter phrases use narrower blocks.
 
     There may be any number of phrases. The texts are a catalog, whose ids fit in one row.
+    Callers that search it again and again pass its stored `block_index`.
     """
-    cuts = [F.regexp_extract_all("text", F.lit(f"(?s).{{{width}}}"), 0) for width in BLOCK_WIDTHS]
-    blocks = F.explode(F.array_distinct(F.concat(*cuts))).alias("block")
-    index = (
-        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text_id")
-        .select("text_id", blocks)
-        .groupBy("block")
-        .agg(F.collect_list("text_id").alias("text_ids"))
-    )
+    phrases = write_out(phrases.where(has_text("phrase")).select("phrase").distinct())
+    if len(few := phrases.take(FEW_PHRASES + 1)) <= FEW_PHRASES:
+        known = F.lit([phrase for (phrase,) in few]).cast("array<string>")
+        contained = F.filter(known, lambda phrase: F.contains("text", phrase))
+        return texts.select(F.explode(contained).alias("phrase"), "text_id")
+    index = block_index(texts) if index is None else index
     frequencies = index.select("block", F.size("text_ids").alias("frequency"))
 
     length = F.length("phrase")
     width = F.coalesce(*[F.when(length >= 2 * size - 1, size) for size in BLOCK_WIDTHS])
     block = F.col("phrase").substr(F.col("start"), width).alias("block")
     windows = (
-        phrases.where(has_text("phrase"))
-        .select("phrase", F.explode(F.sequence(F.lit(1), length - width + 1)).alias("start"))
+        phrases.select("phrase", F.explode(F.sequence(F.lit(1), length - width + 1)).alias("start"))
         .select("phrase", "start", (F.col("start") % width).alias("alignment"), block)
     )
     probes = (

@@ -110,29 +110,8 @@ def delivery_funnel(
 
 
 def failed_requests(receipts: DataFrame, subject: str) -> DataFrame:
-    """Each `subject` whose requests were never accepted, and whether trying again may help.
-
-    Timeouts, throttling and server errors pass, so they get a retry; a refusal needs a person.
-    """
-    attempts = receipts.select(subject, "receipt_id", "status_code", "received_at").distinct()
-    status = F.col("last_status_code")
-    passing = (
-        status.isNull()
-        | (status == tracker.HTTP_TOO_MANY_REQUESTS)
-        | (status >= tracker.HTTP_SERVER_ERROR)
-    )
-    return (
-        attempts.groupBy(subject)
-        .agg(
-            F.count_if(tracker.was_accepted()).alias("accepted"),
-            F.count("*").alias("attempts"),
-            F.max_by("status_code", "receipt_id").alias("last_status_code"),
-            F.max_by("received_at", "receipt_id").alias("last_attempt_at"),
-        )
-        .where(F.col("accepted") == 0)
-        .drop("accepted")
-        .withColumn("action", first_label({"retry": passing}, "needs_attention"))
-    )
+    """Each `subject` whose requests were never accepted, and whether trying again may help."""
+    return tracker.delivery_states(receipts, subject).dropna(subset="action")
 
 
 def create_retry_queue(receipts: DataFrame, issues: DataFrame) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.functions.documents import SUMMARY_SEPARATOR, parse_document
+from crossfoot.functions.documents import SUMMARY_SEPARATOR, json_string, parse_document
 from crossfoot.functions.logic import first_label
 from crossfoot.functions.text import has_text
 from crossfoot.operators.joins import first_per_key, last_per_key
 from crossfoot.sources.schemas import RECEIPT_BODY, SEARCH_BODY
+from crossfoot.sources.scratch import write_out
 
 HTTP_OK = 200
 HTTP_CREATED = 201
@@ -19,6 +21,7 @@ HTTP_TOO_MANY_REQUESTS = 429
 HTTP_SERVER_ERROR = 500
 
 DONE = "Done"
+RETRY, NEEDS_ATTENTION = "retry", "needs_attention"
 LISTING_ORDER = ("page_no", "list_position")
 
 
@@ -27,38 +30,35 @@ def was_accepted() -> Column:
     return F.col("status_code") == HTTP_CREATED
 
 
-def about_cycle(rows: DataFrame, cycle_date: dt.date) -> DataFrame:
-    """The issues or receipts whose summary can belong to one cycle, to spare shuffling the rest."""
-    return rows.where(F.col("summary").startswith(f"{cycle_date}{SUMMARY_SEPARATOR}"))
+def about_cycles(rows: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
+    """The issues or receipts whose summary can belong to the cycles, to spare joining the rest."""
+    days, summary = sorted(map(str, dates)), F.col("summary")
+    if not days:
+        return rows.limit(0)
+    # The range reaches the files, where it skips what sorts elsewhere.
+    in_range = summary.between(days[0], f"{days[-1]}~")
+    return rows.where(in_range & F.substring_index(summary, SUMMARY_SEPARATOR, 1).isin(days))
 
 
 def issue_snapshot(pages: DataFrame) -> DataFrame:
     """One row per entry of every readable search page, as often as it is listed."""
-    entries = F.posexplode(parse_document("body", SEARCH_BODY)["issues"])
-    return (
-        pages.where(F.col("status_code") == HTTP_OK)
-        .select("page_no", entries.alias("list_position", "issue"))
-        .select(
-            "page_no",
-            "list_position",
-            F.col("issue.key").alias("issue_key"),
-            F.col("issue.fields.summary").alias("summary"),
-            F.col("issue.fields.status.name").alias("issue_status"),
-        )
-    )
+    answered = pages.where(F.col("status_code") == HTTP_OK)
+    return _entries(answered, parse_document("body", SEARCH_BODY)["issues"])
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The search pages that may hide tickets, with the `reason`. An empty list hides none."""
-    document = F.col("_document")
-    reasons = {
-        "no_answer": F.isnull("status_code"),
-        "error_status": F.col("status_code") != HTTP_OK,
-        "unreadable_body": document.isNull(),
-        "no_issue_list": document["issues"].isNull(),
-    }
-    judged = _with_document(pages, SEARCH_BODY).withColumn("reason", first_label(reasons))
-    return judged.where(F.col("reason").isNotNull()).drop("_document")
+    return _judged(pages).where(F.col("reason").isNotNull()).drop("issues")
+
+
+def pages_for_cycle(pages: DataFrame, cycle_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """One cycle's `listed_issues`, and the `unreadable_pages`, from a single pass over the pages."""
+    is_unreadable = F.col("reason").isNotNull()
+    lists_cycle = F.exists("issues", lambda issue: _is_about(issue.fields.summary, cycle_date))
+    relevant = _judged(pages).where(is_unreadable | lists_cycle)
+    relevant = write_out(relevant.withColumn("body", F.when(is_unreadable, F.col("body"))))
+    issues = _entries(relevant.where(~is_unreadable), F.col("issues")).where(has_text("issue_key"))
+    return about_cycles(issues, [cycle_date]), relevant.where(is_unreadable).drop("issues")
 
 
 def listed_issues(pages: DataFrame) -> DataFrame:
@@ -79,16 +79,17 @@ def current_issues(issues: DataFrame) -> DataFrame:
 def read_receipts(receipts: DataFrame) -> DataFrame:
     """Create receipts with the `issue_key` that each gives, or else the `reason` it gives none."""
     document = F.col("_document")
+    key = json_string(document["key"])
     reasons = {
         "no_answer": F.isnull("status_code"),
         "refused": ~was_accepted(),
         "unreadable_body": document.isNull(),
-        "no_key": ~has_text("_document.key"),
+        "no_key": F.coalesce(key, F.lit("")) == "",
     }
     return (
         _with_document(receipts, RECEIPT_BODY)
         .withColumn("reason", first_label(reasons))
-        .withColumn("issue_key", F.when(F.isnull("reason"), document["key"]))
+        .withColumn("issue_key", F.when(F.isnull("reason"), key))
         .drop("_document")
     )
 
@@ -122,6 +123,56 @@ def keyless_receipts(receipts: DataFrame) -> DataFrame:
     return keyless.drop("issue_key").distinct()
 
 
+def delivery_states(receipts: DataFrame, subject: str) -> DataFrame:
+    """Per `subject`, its `attempts`, how the last one ended, and the `action` that is left.
+
+    There is none once any attempt was accepted. Timeouts, throttling and server errors pass, so
+    they get a retry; a refusal needs a person.
+    """
+    attempts = receipts.select(subject, "receipt_id", "status_code", "received_at").distinct()
+    status = F.col("last_status_code")
+    passing = status.isNull() | (status == HTTP_TOO_MANY_REQUESTS) | (status >= HTTP_SERVER_ERROR)
+    action = F.when(F.col("accepted") == 0, first_label({RETRY: passing}, NEEDS_ATTENTION))
+    return (
+        attempts.groupBy(subject)
+        .agg(
+            F.count_if(was_accepted()).alias("accepted"),
+            F.count("*").alias("attempts"),
+            F.max_by("status_code", "receipt_id").alias("last_status_code"),
+            F.max_by("received_at", "receipt_id").alias("last_attempt_at"),
+        )
+        .withColumn("action", action)
+        .drop("accepted")
+    )
+
+
+def _is_about(summary: Column, cycle_date: dt.date) -> Column:
+    return summary.startswith(f"{cycle_date}{SUMMARY_SEPARATOR}")
+
+
+def _judged(pages: DataFrame) -> DataFrame:
+    """Add each page's `issues`, and the `reason` if it is unreadable."""
+    document = F.col("_document")
+    reasons = {
+        "no_answer": F.isnull("status_code"),
+        "error_status": F.col("status_code") != HTTP_OK,
+        "unreadable_body": document.isNull(),
+        "no_issue_list": document["issues"].isNull(),
+    }
+    findings = {"reason": first_label(reasons), "issues": document["issues"]}
+    return _with_document(pages, SEARCH_BODY).withColumns(findings).drop("_document")
+
+
+def _entries(pages: DataFrame, issues: Column) -> DataFrame:
+    return pages.select("page_no", F.posexplode(issues).alias("list_position", "issue")).select(
+        "page_no",
+        "list_position",
+        F.col("issue.key").alias("issue_key"),
+        F.col("issue.fields.summary").alias("summary"),
+        F.col("issue.fields.status.name").alias("issue_status"),
+    )
+
+
 def _with_document(answers: DataFrame, schema: str) -> DataFrame:
     """Add the parsed body. A generator yields it, or each filter on it would parse it again."""
     return answers.withColumn("_document", F.explode(F.array(parse_document("body", schema))))

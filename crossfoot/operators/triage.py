@@ -23,7 +23,7 @@ from crossfoot.functions.text import has_text
 from crossfoot.operators import tracker
 from crossfoot.operators.joins import first_per_key, lookup, splittable_join
 from crossfoot.operators.ledger import CHECK_DAY, is_actionable, is_open, open_failures
-from crossfoot.operators.substring import containing_texts
+from crossfoot.operators.substring import block_index, containing_texts
 from crossfoot.sources.scratch import materialize
 
 SKIP_EMPTY, SKIP_NO_RULE, LINK, CREATE = "skip_empty", "skip_no_rule", "link", "create"
@@ -34,12 +34,18 @@ def takes_route(*routes: str) -> Column:
     return F.col("route").isin(*routes)
 
 
-def rules_by_message(failures: DataFrame, catalog: DataFrame) -> DataFrame:
+def catalog_index(catalog: DataFrame) -> DataFrame:
+    """What `rules_by_message` would otherwise work out from the catalog on every call."""
+    return block_index(_as_texts(catalog))
+
+
+def rules_by_message(
+    failures: DataFrame, catalog: DataFrame, index: DataFrame | None = None
+) -> DataFrame:
     """Per message that some rule's text contains: the first `rule_ordinal` and `matching_rules`."""
-    phrases = failures.select(F.col("failure_message").alias("phrase")).distinct()
-    texts = catalog.select(F.col("ordinal").alias("text_id"), F.col("rule_text").alias("text"))
+    phrases = failures.select(F.col("failure_message").alias("phrase"))
     return (
-        containing_texts(phrases, texts)
+        containing_texts(phrases, _as_texts(catalog), index)
         .groupBy(F.col("phrase").alias("failure_message"))
         .agg(F.min("text_id").alias("rule_ordinal"), F.count("*").alias("matching_rules"))
     )
@@ -68,7 +74,9 @@ def rule_coverage(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def route_failures(failures: DataFrame, catalog: DataFrame, listed_keys: DataFrame) -> DataFrame:
+def route_failures(
+    failures: DataFrame, catalog: DataFrame, listed_keys: DataFrame, index: DataFrame | None = None
+) -> DataFrame:
     """Add `summary`, `route`, `rule_ordinal`, the `issue_key` to link, and `leads`.
 
     The route is the first that applies: skip_empty, skip_no_rule, link, create. So a failure
@@ -78,7 +86,7 @@ def route_failures(failures: DataFrame, catalog: DataFrame, listed_keys: DataFra
     actionable = failures.where(is_actionable())
     summaries = actionable.groupBy(*CHECK_DAY).agg(F.min("id").alias("first_id"))
     decisions = (
-        summaries.join(rules_by_message(actionable, catalog), "failure_message")
+        summaries.join(rules_by_message(actionable, catalog, index), "failure_message")
         .select(ticket_summary().alias("summary"), "first_id", "rule_ordinal")
         .join(listed_keys, "summary", "left")
     )
@@ -101,7 +109,7 @@ def route_cycle(
     ledger: DataFrame, catalog: DataFrame, pages: DataFrame, cycle_date: dt.date
 ) -> DataFrame:
     """`route_failures` for the open failures of one cycle, against stored search pages."""
-    issues = tracker.about_cycle(tracker.listed_issues(pages), cycle_date)
+    issues = tracker.about_cycles(tracker.listed_issues(pages), [cycle_date])
     listed_keys = tracker.first_listed_keys(issues)
     return route_failures(open_failures(ledger, cycle_date), catalog, listed_keys)
 
@@ -128,7 +136,8 @@ def create_requests(
 def comment_requests(tickets: DataFrame) -> DataFrame:
     """One comment per `issue_key`, quoting the `rule_text` with the lowest `rule_ordinal`."""
     quoted = comment_payload(F.min_by("rule_text", "rule_ordinal"))
-    return tickets.groupBy("issue_key").agg(quoted.alias("payload"))
+    cycle_date = F.min("cycle_date").alias("cycle_date")
+    return tickets.groupBy("issue_key").agg(quoted.alias("payload"), cycle_date)
 
 
 def outstanding_comments(
@@ -138,7 +147,7 @@ def outstanding_comments(
     created = first_per_key(tracker.created_tickets(create_receipts), ["issue_key"], ["receipt_id"])
     check_days = materialize(ledger.select(*CHECK_DAY).distinct())
     summaries = check_days.join(rules_by_message(check_days, catalog), "failure_message").select(
-        ticket_summary().alias("summary"), "rule_ordinal"
+        ticket_summary().alias("summary"), "cycle_date", "rule_ordinal"
     )
     bare_tickets = _uncommented(created, comment_receipts)
     tickets = splittable_join(bare_tickets, summaries, ["summary"], "inner")
@@ -185,6 +194,10 @@ def unfinished_work(
     )
 
 
+def _as_texts(catalog: DataFrame) -> DataFrame:
+    return catalog.select(F.col("ordinal").alias("text_id"), F.col("rule_text").alias("text"))
+
+
 def _uncommented(tickets: DataFrame, comment_receipts: DataFrame) -> DataFrame:
     """Of rows that are unique by `issue_key`, those for which the tracker accepted no comment."""
     return tickets.join(tracker.commented_keys(comment_receipts), "issue_key", "anti")

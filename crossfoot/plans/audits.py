@@ -13,7 +13,7 @@ from crossfoot.operators import checksums, diff, sketches
 from crossfoot.operators.compare import TablePair, key_verdicts, touched_key_verdicts
 from crossfoot.plans.workspace import Workspace
 from crossfoot.sources.scratch import materialize
-from crossfoot.sources.tables import small_table
+from crossfoot.sources.frames import small_table
 
 
 def compare_cells(

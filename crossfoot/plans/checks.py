@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.cycle import Cycle
-from crossfoot.functions.logic import holds
 from crossfoot.operators.ledger import SAME_FAILURE, new_entries, resolve_cleared
 from crossfoot.operators.numbering import number_rows
 from crossfoot.operators.repair import TargetSpec
@@ -22,8 +21,8 @@ from crossfoot.operators.rules import (
     read_rules,
 )
 from crossfoot.plans.workspace import Ledger, Workspace
-from crossfoot.sources.scratch import materialize
-from crossfoot.sources.tables import small_table
+from crossfoot.sources.scratch import write_out
+from crossfoot.sources.frames import small_table
 
 
 def run_cycle(
@@ -32,13 +31,19 @@ def run_cycle(
     tables: Mapping[str, DataFrame],
     cycle: Cycle,
     match_on: Sequence[str] = SAME_FAILURE,
+) -> None:
+    """Run the checks and `record_cycle` their outcomes."""
+    record_cycle(ledger, write_out(evaluate_rules(ledger.spark, rules, tables)), cycle, match_on)
+
+
+def record_cycle(
+    ledger: Ledger, outcomes: DataFrame, cycle: Cycle, match_on: Sequence[str] = SAME_FAILURE
 ) -> None:
     """Replace the cycle's rows by its failed checks, and resolve yesterday's that did not recur.
 
     Both days change in one write, so a stopped run leaves the ledger as it was.
     """
-    failures = failure_records(evaluate_rules(ledger.spark, rules, tables), cycle.date)
-    today = materialize(new_entries(failures, ledger.last_id(), cycle.run_time))
+    today = new_entries(failure_records(outcomes, cycle.date), ledger.last_id(), cycle.run_time)
     day_before = cycle.shifted(-1).date
     yesterday = resolve_cleared(ledger.read([day_before]), today, match_on).drop("cleared")
     ledger.replace_dates(yesterday.unionByName(today), [day_before, cycle.date])
@@ -53,26 +58,36 @@ def run_rules(
 ) -> DataFrame:
     """Add a suite's failures to the cycle, beside those of other checks, and return its outcomes.
 
-    A rerun replaces what these rules recorded earlier in the cycle. The rules' texts are kept in
-    the table `<suite>_catalog`, for triage to quote.
+    A rerun replaces the rows that this suite wrote earlier in the cycle, and no others: each is
+    noted in `<suite>_entries` before it enters the ledger. The rules' texts are kept in the table
+    `<suite>_catalog`, for triage to quote.
     """
     workspace.save(f"{suite}_catalog", catalog_of(workspace.spark, rules))
     outcomes = workspace.save(f"{suite}_outcomes", evaluate_rules(workspace.spark, rules, tables))
-    ledger = workspace.ledger
+    ledger, noted = workspace.ledger, workspace.table(f"{suite}_entries", "cycle_date")
     entries = new_entries(failure_records(outcomes, cycle.date), ledger.last_id(), cycle.run_time)
-    own = holds(F.col("failure_message").isin([rule.message for rule in rules]))
-    ledger.replace_dates(ledger.read([cycle.date]).where(~own).unionByName(entries), [cycle.date])
+    # The id alone would not do: another writer may get it if this run stops before its write.
+    identity = ["id", *SAME_FAILURE, "cycle_date", "created_at"]
+    others = ledger.read([cycle.date])
+    if noted.exists():
+        others = others.join(noted.read([cycle.date]), identity, "anti")
+    noted.append(entries.select(*identity))
+    ledger.replace_dates(others.unionByName(entries), [cycle.date])
     return outcomes
 
 
 def run_configured_rules(
-    workspace: Workspace, configuration: DataFrame, tables: Mapping[str, DataFrame], cycle: Cycle
+    workspace: Workspace,
+    configuration: DataFrame,
+    tables: Mapping[str, DataFrame],
+    cycle: Cycle,
+    primary_keys: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """`run_rules` for a `check_rules` table. A rule that does not fit the tables stops no other.
 
     Its outcome is invalid, and the table `invalid_rules` says what is wrong with it.
     """
-    rules, problems = read_rules(configuration, tables)
+    rules, problems = read_rules(configuration, tables, primary_keys)
     problem_table = small_table(
         workspace.spark,
         "rule_id bigint, problem string",

@@ -1,16 +1,24 @@
-"""The daily job: check the tables, update the ledger, and give each open failure one ticket."""
+"""The daily job: check the tables, update the ledger, and give each open failure one ticket.
+
+The checks are rules or a user's own script. Either way `locations` names the inputs, as Parquet or
+as stored tables: those that the checks read, `search_responses` and `create_receipts`. The
+workspace must hold a ledger. A step that fails raises and stops the job; running the job again
+doubles no request or comment.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crossfoot.cycle import Cycle
 from crossfoot.functions.documents import DEFAULT_TEMPLATE, TicketTemplate
-from crossfoot.operators.rules import Rule, catalog_of
-from crossfoot.plans.checks import run_cycle
+from crossfoot.operators.rules import Rule, catalog_of, evaluate_rules
+from crossfoot.plans.checks import record_cycle
+from crossfoot.plans.script import run_script
 from crossfoot.plans.ticketing import settle_requests, triage_cycle
 from crossfoot.plans.workspace import Workspace
 from crossfoot.sources.tables import Tables
@@ -28,21 +36,62 @@ def run_daily_job(
 ) -> DataFrame:
     """Run one cycle, by default today's, and return its ledger rows with their `route`.
 
-    `locations` names the Parquet inputs: the tables that the rules compare, `search_responses`,
-    `create_receipts` and, optionally, a `rule_catalog` to quote instead of the rules' own texts.
-    The workspace must hold a ledger. A step that fails raises and stops the job; running the job
-    again doubles no failure, request or comment.
+    The failed rules replace the cycle's rows, and every rule's count is kept in `check_outcomes`.
+    Tickets quote a `rule_catalog` if `locations` has one, and else the rules' own texts.
     """
-    cycle = cycle or Cycle.now()
+
+    def check(workspace: Workspace, tables: Tables, cycle: Cycle) -> DataFrame:
+        catalog = tables["rule_catalog"] if "rule_catalog" in tables else catalog_of(spark, rules)
+        outcomes = evaluate_rules(spark, rules, tables).withColumn("cycle_date", F.lit(cycle.date))
+        workspace.check_outcomes.replace_dates(outcomes, [cycle.date])
+        record_cycle(workspace.ledger, workspace.check_outcomes.read([cycle.date]), cycle)
+        return catalog
+
     tables, workspace = Tables(spark, locations), Workspace(spark, workspace_root)
+    return _check_and_triage(workspace, tables, check, cycle, template).drop("rule_ordinal")
+
+
+def run_script_job(
+    spark: SparkSession,
+    locations: Mapping[str, str],
+    workspace_root: str,
+    script: str,
+    cycle: Cycle | None = None,
+    template: TicketTemplate = DEFAULT_TEMPLATE,
+) -> DataFrame:
+    """Run a SQL script on the ledger as one unit, then ticket the cycle's open failures.
+
+    Returns those with their `route` and `rule_ordinal`: the number of the first statement that
+    contains their message, which is quoted on a new ticket. For a rerun to double no failure, the
+    script should begin by deleting the cycle's rows.
+    """
+
+    def check(workspace: Workspace, tables: Tables, cycle: Cycle) -> DataFrame:
+        return run_script(workspace, script, tables, cycle).select("ordinal", "rule_text")
+
+    tables, workspace = Tables(spark, locations), Workspace(spark, workspace_root)
+    return _check_and_triage(workspace, tables, check, cycle, template)
+
+
+def _check_and_triage(
+    workspace: Workspace,
+    tables: Tables,
+    check: Callable[[Workspace, Tables, Cycle], DataFrame],
+    cycle: Cycle | None,
+    template: TicketTemplate,
+) -> DataFrame:
+    """`check` updates the ledger and returns the catalog of what it ran."""
+    cycle = cycle or Cycle.now()
     # Opened first, so that a wrong location stops the job before it changes anything.
     pages, receipts = tables["search_responses"], tables["create_receipts"]
-    catalog = tables["rule_catalog"] if "rule_catalog" in tables else catalog_of(spark, rules)
+    if not workspace.ledger.exists():
+        raise FileNotFoundError(f"no ledger in {workspace.root}")
 
-    log.info("%s: running %d checks", cycle.date, len(rules))
-    run_cycle(workspace.ledger, rules, tables, cycle)
+    log.info("%s: running the checks", cycle.date)
+    catalog = check(workspace, tables, cycle)
     log.info("%s: routing open failures", cycle.date)
     routed = triage_cycle(workspace, catalog, pages, cycle.date, template)
     log.info("%s: storing the keys of created tickets", cycle.date)
     settle_requests(workspace, receipts, cycle.date)
-    return workspace.ledger.read([cycle.date]).join(routed.select("id", "route"), "id")
+    routes = routed.select("id", "route", "rule_ordinal")
+    return workspace.ledger.read([cycle.date]).join(routes, "id")

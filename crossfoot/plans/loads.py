@@ -1,7 +1,8 @@
 """Jobs that load and repair a stored target.
 
-Each changes the target in a single write, so a stopped job leaves it as it was. Rows that the
-target cannot take are never dropped silently: they go to a quarantine table with their reasons.
+Each changes the target in a single write, so a stopped job leaves it as it was. Updates and deletes
+rewrite only the files that hold their keys. Rows that the target cannot take are never dropped
+silently: they go to a quarantine table with their reasons.
 """
 
 from __future__ import annotations
@@ -59,6 +60,14 @@ class Target:
         self.quarantine.overwrite(refused_rows(source, self.spec.keyed_constraints))
         return self._apply(repair.sync_actions(source, self.table.read(), self.spec, run_time))
 
+    def rebuild(self, source: DataFrame, run_time: dt.datetime) -> None:
+        """Replace the whole target by each source key's latest acceptable row.
+
+        This is the repair for a target whose keys mean nothing, as after `append_all`.
+        """
+        self.quarantine.overwrite(refused_rows(source, self.spec.keyed_constraints))
+        self.table.overwrite(repair.chosen_rows(source, self.spec, run_time).sort(self.spec.key))
+
     def merge_changes(self, changes: DataFrame, run_time: dt.datetime) -> DataFrame:
         """Apply a batch from the change log, and return the actions that this took."""
         self.quarantine.overwrite(change_log.invalid_changes(changes, self.spec))
@@ -71,15 +80,20 @@ class Target:
         pair = TablePair(source, rows, [key], [*self.spec.values, self.spec.stamp])
         surplus = write_out(surplus_copies(pair))
         if not surplus.isEmpty():
-            self.table.overwrite(rows.join(surplus, key, "anti"))
+            self._replace(surplus, rows.limit(0))
         return surplus
 
     def _apply(self, actions: DataFrame) -> DataFrame:
-        actions = write_out(actions)
+        actions, action = write_out(actions), F.col("action")
         if not actions.isEmpty():
-            self.table.overwrite(repair.apply_actions(self.table.read(), actions, self.spec))
+            written = actions.where(action != repair.DELETE).select(*self.spec.columns)
+            self._replace(actions.where(action != repair.INSERT), written.sort(self.spec.key))
         return actions
 
+    def _replace(self, removed: DataFrame, added: DataFrame) -> None:
+        self.table.replace_keys(removed.select(self.spec.key), added)
+        self.table.compact()
+
 
 @dataclass(frozen=True)
 class LoadVerdict:

@@ -8,7 +8,7 @@ nothing here reads an expression.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,44 +18,67 @@ from crossfoot.operators.joins import first_per_key
 from crossfoot.operators.ledger import new_entries
 from crossfoot.operators.numbering import number_rows
 from crossfoot.operators.rules import run_query
-from crossfoot.plans.workspace import Ledger
+from crossfoot.plans.workspace import Ledger, Workspace
 from crossfoot.sources.schemas import LEDGER_TABLE
 from crossfoot.sources.scratch import materialize
 from crossfoot.sources.stored import dates_in, is_among
-from crossfoot.sources.tables import empty_table
+from crossfoot.sources.frames import empty_table, small_table
 
 _LITERAL = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\""""
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_COMMENT = r"(?:--|#)[^\n]*|/\*.*?\*/"
 _TODAY = r"\bCURRENT_DATE\b(?:\(\))?|\bCURDATE\(\)"
 _NOW = r"\bCURRENT_TIMESTAMP\b(?:\(\))?|\bNOW\(\)"
 
 # Statement forms, matched against `_outline`. A space stands for any white space.
-_INSERT = rf"INSERT INTO {LEDGER_TABLE}\s*\[(?P<columns>#+)\](?P<query>.+)"
-_DELETE = rf"DELETE FROM (?P<rows>{LEDGER_TABLE}\b.*)"
+_LEDGER = rf"`?{LEDGER_TABLE}\b`?"
+_INSERT = rf"INSERT INTO {_LEDGER}\s*\[(?P<columns>#+)\](?P<query>.+)"
+_DELETE = rf"DELETE FROM (?P<rows>{_LEDGER}.*)"
 _UPDATE = (
-    rf"UPDATE (?P<tables>{LEDGER_TABLE}\b(?: (?:AS )?(?!(?:SET|JOIN|INNER|LEFT)\b)(?P<alias>\w+))?"
+    rf"UPDATE (?P<tables>{_LEDGER}(?: (?:AS )?(?!(?:SET|JOIN|INNER|LEFT)\b)(?P<alias>[\w`]+))?"
     r".*?) SET (?P<assignments>.+?)(?P<where> WHERE\b.+)?"
 )
-_CREATE = r"CREATE TEMPORARY TABLE (?P<name>\w+) AS\b(?P<query>.+)"
-_DROP = r"DROP TEMPORARY TABLE (?:IF EXISTS )?(?P<name>\w+)"
+_CREATE = (
+    r"CREATE TEMPORARY TABLE (?P<if_absent>IF NOT EXISTS )?`?(?P<name>\w+)`? (?:AS\b)?(?P<query>.+)"
+)
+_DROP = r"DROP (?P<temporary>TEMPORARY )?TABLE (?P<if_present>IF EXISTS )?`?(?P<name>\w+)`?"
 
 
 def run_script(
-    ledger: Ledger, statements: Iterable[str], tables: Mapping[str, DataFrame], cycle: Cycle
-) -> None:
-    """Run the statements in order, each seeing the effects of the earlier, and store the result.
+    workspace: Workspace, script: str, tables: Mapping[str, DataFrame], cycle: Cycle
+) -> DataFrame:
+    """Run every statement in order, each seeing the effects of the earlier, and store the result.
 
     A statement may insert into, update or delete from `reconciliation_failures`, or create or drop
-    a temporary table. CURRENT_DATE and NOW() are the cycle's. If one fails, nothing is stored.
+    a temporary table. CURRENT_DATE and NOW() are the cycle's. None is ever skipped: if one fails,
+    the ledger stays as it was and the error is raised.
+
+    Either way `script_outcomes` has each statement's `ordinal`, `rule_text`, `outcome` and `error`.
+    That table is returned, and can serve triage as its catalog.
     """
-    draft = _Draft(ledger, tables, cycle)
-    for number, statement in enumerate(statements, start=1):
+    statements = split_script(script)
+
+    def record(outcomes: list[str], error: str | None = None) -> DataFrame:
+        outcomes = outcomes + ["not_run"] * (len(statements) - len(outcomes))
+        table = small_table(
+            workspace.spark,
+            "ordinal bigint, rule_text string, outcome string, error string",
+            ordinal=range(1, len(statements) + 1),
+            rule_text=statements,
+            outcome=outcomes,
+            error=[error if outcome == "failed" else None for outcome in outcomes],
+        )
+        return workspace.save("script_outcomes", table)
+
+    draft = _Draft(workspace.ledger, tables, cycle)
+    for done, statement in enumerate(statements):
         try:
             draft.execute(statement)
         except Exception as error:
-            error.add_note(f"in statement {number} of the script:\n{statement}")
+            record(["rolled_back"] * done + ["failed"], str(error))
+            error.add_note(f"in statement {done + 1} of the script:\n{statement}")
             raise
-    ledger.replace_dates(draft.rows, draft.dates)
+    workspace.ledger.replace_dates(draft.rows, draft.dates)
+    return record(["committed"] * len(statements))
 
 
 def split_script(script: str) -> list[str]:
@@ -63,13 +86,6 @@ def split_script(script: str) -> list[str]:
     return [part.strip() for part in _split(script, ";") if _outline(part).strip()]
 
 
-def statements_over(catalog: DataFrame, tables: Iterable[str]) -> DataFrame:
-    """The rows of a rule catalog whose statements read from no other than the named tables."""
-    code = F.regexp_replace(F.lower("rule_text"), f"(?s)'[^']*'|{_COMMENT}", " ")
-    read = F.regexp_extract_all(code, F.lit(r"\b(?:from|join)\s+(\w+)"), 1)
-    return catalog.where(F.size(F.array_except(read, F.lit([LEDGER_TABLE, *tables]))) == 0)
-
-
 class _Draft:
     """The ledger as a script has left it so far: new `rows` for the `dates` that it touched."""
 
@@ -123,11 +139,17 @@ class _Draft:
         removed = updated.select("id", F.col("old_date").alias("cycle_date"))
         self._change(removed, added=self._typed(updated))
 
-    def _create(self, name: str, query: str) -> None:
-        self.temporary[name.lower()] = materialize(self._select(query))
-
-    def _drop(self, name: str) -> None:
-        self.temporary.pop(name.lower(), None)
+    def _create(self, if_absent: str, name: str, query: str) -> None:
+        if name.lower() not in self.temporary:
+            self.temporary[name.lower()] = materialize(self._select(query))
+        elif not if_absent:
+            raise ValueError(f"the temporary table {name} exists")
+
+    def _drop(self, temporary: str, if_present: str, name: str) -> None:
+        is_lasting = name.lower() in map(str.lower, [*self.tables, LEDGER_TABLE])
+        may_be_absent = if_present and (temporary or not is_lasting)
+        if self.temporary.pop(name.lower(), None) is None and not may_be_absent:
+            raise ValueError(f"there is no temporary table {name}")
 
     def _change(self, removed: DataFrame, added: DataFrame) -> None:
         before = self._ledger()

@@ -6,6 +6,7 @@ Every step either sets a value or adds what is new, so running a stopped job aga
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 from crossfoot.functions.documents import DEFAULT_TEMPLATE, TicketTemplate, ticket_summary
 from crossfoot.functions.text import has_text
 from crossfoot.operators import ticket_audit, tracker, triage
-from crossfoot.operators.joins import lookup
-from crossfoot.operators.ledger import is_actionable, is_open
+from crossfoot.operators.joins import first_per_key, lookup
+from crossfoot.operators.ledger import is_actionable, is_open, open_failures
 from crossfoot.plans.workspace import Workspace
+from crossfoot.sources.frames import empty_table
+from crossfoot.sources.schemas import COMMENT_REQUESTS
 from crossfoot.sources.scratch import materialize, write_out
-from crossfoot.sources.stored import dates_in
+from crossfoot.sources.stored import Dates, dates_in
+
+log = logging.getLogger(__name__)
 
 
 def snapshot_issues(workspace: Workspace, pages: DataFrame) -> DataFrame:
@@ -35,41 +40,86 @@ def triage_cycle(
 ) -> DataFrame:
     """Link, request or skip a ticket for each open failure of a cycle, and return the routes.
 
-    Skipped failures are listed in `skipped_failures`, with their route as the reason.
+    Skipped failures are listed in `skipped_failures`, with their route as the reason. Search pages
+    that may hide a ticket, and so cause a second one, are listed in `unreadable_pages`. Both are
+    also logged as warnings.
     """
-    failures = workspace.ledger.read([cycle_date])
-    routed = materialize(triage.route_cycle(failures, catalog, pages, cycle_date))
+    failures = open_failures(workspace.ledger.read([cycle_date]), cycle_date)
+    routed = write_out(_route_cycle(workspace, failures, catalog, pages, cycle_date))
     routed = routed.withColumn("sends_request", triage.sends_request())
+    routes = dict(routed.groupBy("route").count().collect())
 
-    _store_keys(workspace, routed.where(triage.takes_route(triage.LINK)))
+    if triage.LINK in routes:
+        _store_keys(workspace, routed.where(triage.takes_route(triage.LINK)), [cycle_date])
     requests = triage.create_requests(routed.where("sends_request"), catalog, template)
-    workspace.ticket_outbox.add(requests)
-    skipped = routed.where(triage.takes_route(triage.SKIP_EMPTY, triage.SKIP_NO_RULE))
-    reason = F.col("route").alias("reason")
-    workspace.save("skipped_failures", skipped.select(*failures.columns, reason))
+    workspace.ticket_outbox.add(requests, [cycle_date] if triage.CREATE in routes else [])
+    skips = (triage.SKIP_EMPTY, triage.SKIP_NO_RULE)
+    skipped = routed.where(triage.takes_route(*skips))
+    skipped = skipped.select(*failures.columns, F.col("route").alias("reason"))
+    _report(workspace, "skipped_failures", skipped, sum(routes.get(skip, 0) for skip in skips))
     return routed.withColumn("ticket", F.coalesce("issue_key", "ticket")).drop("issue_key", "leads")
 
 
 def settle_requests(workspace: Workspace, receipts: DataFrame, cycle_date: dt.date) -> None:
     """Store the keys that the tracker gave the outbox's requests, and queue their comments.
 
-    A queued comment marks a request as settled, so answers that come days late are still picked
-    up. The given cycle's requests are always looked at, because a rerun drops its stored keys.
+    Requests without a key wait in `unsettled_requests`, so answers that come days late are picked
+    up while settled days are never read again. That table notes how far it has followed the
+    outbox. The given cycle's requests are always looked at, because a rerun drops its stored keys.
+    """
+    outbox, unsettled = workspace.ticket_outbox, workspace.table("unsettled_requests")
+    now, followed = outbox.version(), outbox.version(unsettled.version().batch_id or 0)
+    added = outbox.read_folders(now, sorted(set(now.folders) - set(followed.folders)))
+    requests = added.union(outbox.read([cycle_date])).drop("payload")
+    if unsettled.exists():
+        requests = requests.unionByName(unsettled.read())
+    requests = write_out(first_per_key(requests, ["summary"], ["failure_id"]))
+
+    dates = []
+    if not requests.isEmpty():
+        answers = tracker.first_created_tickets(lookup(receipts, requests, ["summary"], "semi"))
+        created = write_out(requests.join(answers, "summary"))
+        dates = dates_in(created, "cycle_date")
+    if dates:
+        waiting = (
+            workspace.ledger.read(dates)
+            .where(is_open() & is_actionable() & ~has_text("ticket"))
+            .select("id", ticket_summary().alias("summary"))
+        )
+        _store_keys(workspace, lookup(waiting, created, ["summary"], "inner"), dates)
+        workspace.comment_outbox.add(triage.comment_requests(created), dates)
+        requests = requests.join(created, "summary", "anti")
+    workspace.comment_outbox.create_empty(COMMENT_REQUESTS)
+    unsettled.overwrite(requests, batch_id=now.number)
+
+
+def resend_failed_creates(
+    workspace: Workspace,
+    ledger: DataFrame,
+    catalog: DataFrame,
+    pages: DataFrame,
+    receipts: DataFrame,
+    template: TicketTemplate = DEFAULT_TEMPLATE,
+) -> DataFrame:
+    """Offer again the create requests of open failures that met a timeout or an outage.
+
+    Requests that the ticket outbox lacks, such as those of an imported ledger, are put into it.
+    Returns them as its sender gets them, each with its `attempt`, which only a new receipt
+    advances. Requests that the tracker refused outright are listed in `refused_requests`.
     """
-    requests = workspace.ticket_outbox.read()
-    answers = tracker.first_created_tickets(lookup(receipts, requests, ["summary"], "semi"))
-    created = requests.drop("payload").join(answers, "summary")
-    is_current = F.col("cycle_date") == cycle_date
-    late = workspace.comment_outbox.unseen(created.where(~is_current))
-    unsettled = materialize(created.where(is_current).unionByName(late))
-
-    waiting = (
-        workspace.ledger.read(dates_in(unsettled, "cycle_date"))
-        .where(is_open() & is_actionable() & ~has_text("ticket"))
-        .select("id", ticket_summary().alias("summary"))
-    )
-    _store_keys(workspace, lookup(waiting, unsettled, ["summary"], "inner"))
-    workspace.comment_outbox.add(triage.comment_requests(unsettled))
+    queue = write_out(ticket_audit.create_retry_queue(receipts, tracker.listed_issues(pages)))
+    refused = queue.where(F.col("action") == tracker.NEEDS_ATTENTION)
+    _report(workspace, "refused_requests", refused, refused.count())
+
+    retries = queue.where(F.col("action") == tracker.RETRY).select("summary")
+    failures = ledger.where(is_open()).withColumn("summary", ticket_summary())
+    failures = write_out(lookup(failures, retries, ["summary"], "semi"))
+    none_listed = empty_table(workspace.spark, "summary string, issue_key string")
+    senders = triage.route_failures(failures, catalog, none_listed).where(triage.sends_request())
+    requests = write_out(triage.create_requests(senders, catalog, template))
+    workspace.ticket_outbox.add(requests, dates_in(requests, "cycle_date"))
+    own_receipts = lookup(receipts, requests.select("summary"), ["summary"], "semi")
+    return workspace.ticket_outbox.unanswered(own_receipts).join(requests, "summary", "semi")
 
 
 def resume_triage(
@@ -82,13 +132,14 @@ def resume_triage(
     template: TicketTemplate = DEFAULT_TEMPLATE,
 ) -> DataFrame:
     """Finish a cycle's triage from the tracker's answers, and return what was outstanding."""
-    routed = triage.route_cycle(workspace.ledger.read([cycle_date]), catalog, pages, cycle_date)
+    failures = open_failures(workspace.ledger.read([cycle_date]), cycle_date)
+    routed = _route_cycle(workspace, failures, catalog, pages, cycle_date)
     work = materialize(triage.unfinished_work(routed, create_receipts, comment_receipts))
     _store_keys(workspace, work.where("store_key"))
     requests = triage.create_requests(work.where("send_create"), catalog, template)
-    workspace.ticket_outbox.add(requests)
+    workspace.ticket_outbox.add(requests, [cycle_date])
     to_comment = triage.with_rule_text(work.where("send_comment"), catalog)
-    workspace.comment_outbox.add(triage.comment_requests(to_comment))
+    workspace.comment_outbox.add(triage.comment_requests(to_comment), [cycle_date])
     return work
 
 
@@ -113,7 +164,7 @@ def request_tickets(
 ) -> None:
     """Queue a create request for each of a cycle's summaries that the tracker does not list."""
     senders = triage.route_cycle(ledger, catalog, pages, cycle_date).where(triage.sends_request())
-    workspace.ticket_outbox.add(triage.create_requests(senders, catalog, template))
+    workspace.ticket_outbox.add(triage.create_requests(senders, catalog, template), [cycle_date])
 
 
 def request_comments(
@@ -133,6 +184,28 @@ def request_closures(workspace: Workspace, ledger: DataFrame, pages: DataFrame)
     workspace.close_outbox.add(ticket_audit.tickets_to_close(ledger, tracker.listed_issues(pages)))
 
 
-def _store_keys(workspace: Workspace, failures: DataFrame) -> None:
+def _route_cycle(
+    workspace: Workspace,
+    failures: DataFrame,
+    catalog: DataFrame,
+    pages: DataFrame,
+    cycle_date: dt.date,
+) -> DataFrame:
+    issues, unreadable = tracker.pages_for_cycle(pages, cycle_date)
+    _report(workspace, "unreadable_pages", unreadable, unreadable.count())
+    return triage.route_failures(failures, catalog, tracker.first_listed_keys(issues))
+
+
+def _report(workspace: Workspace, name: str, rows: DataFrame, count: int) -> None:
+    """Replace a table of findings, and warn if it has any."""
+    table = workspace.table(name)
+    if count:
+        table.overwrite(rows)
+        log.warning("%d %s; see %s", count, name.replace("_", " "), table.path)
+    else:
+        table.clear(rows.schema)
+
+
+def _store_keys(workspace: Workspace, failures: DataFrame, dates: Dates | None = None) -> None:
     keys = failures.select("id", "cycle_date", F.col("issue_key").alias("ticket"))
-    workspace.ledger.update(keys, "ticket")
+    workspace.ledger.update(keys, "ticket", dates)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crossfoot.operators import tracker
 from crossfoot.operators.ledger import highest_id, new_entries, with_values
 from crossfoot.operators.numbering import number_rows
 from crossfoot.session import scoped_settings
 from crossfoot.sources import schemas
-from crossfoot.sources.scratch import scratch_folder
-from crossfoot.sources.stored import StoredTable, dates_in
+from crossfoot.sources.files import Folder
+from crossfoot.sources.scratch import scratch_folder, write_out
+from crossfoot.sources.stored import Dates, StoredTable, dates_in
 
 # With these, Spark answers a plain MIN, MAX or COUNT from Parquet's own statistics.
 _FROM_FILE_FOOTERS = {
@@ -43,12 +46,12 @@ class Ledger(StoredTable):
         numbered = number_rows(failures, failures.columns, "position")
         self.append(new_entries(numbered, self.last_id(), run_time))
 
-    def update(self, changes: DataFrame, column: str) -> None:
+    def update(self, changes: DataFrame, column: str, dates: Dates | None = None) -> None:
         """Set one column from rows of `id`, `cycle_date` and the value, rewriting only those days.
 
-        `changes` is read twice, so it should be cheap to compute or materialized.
+        Unless the caller knows their `dates`, `changes` is read twice, so it should be cheap.
         """
-        if dates := dates_in(changes, "cycle_date"):
+        if dates := dates_in(changes, "cycle_date") if dates is None else dates:
             self.replace_dates(with_values(self.read(dates), changes, column), dates)
 
 
@@ -57,24 +60,40 @@ class Outbox(StoredTable):
 
     Jobs do not call the tracker themselves: Spark retries tasks, and a retried call would file a
     second ticket. A sender delivers the outbox and stores the answers as receipts.
+
+    Where a key belongs to one date, the outbox is stored by it, and adding reads no other day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, date_column: str | None = None
+    ) -> None:
+        super().__init__(spark, path, date_column)
         self.key = key
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows, one per key, whose key is not in the outbox."""
-        return rows.join(self.read(), self.key, "anti") if self.exists() else rows
-
-    def add(self, requests: DataFrame) -> None:
-        """Append those of the requests, one per key, that are new."""
-        self.append(self.unseen(requests))
-        self.compact()
-
-    def unanswered(self, receipts: DataFrame) -> DataFrame:
-        """The requests that have no receipt yet: what a sender has to deliver."""
-        return self.read().join(receipts.select(self.key).distinct(), self.key, "anti")
+    def add(self, requests: DataFrame, dates: Dates | None = None) -> None:
+        """Append those of the requests, one per key, that are new. Name their `dates` if known."""
+        self.create_empty(requests.schema)
+        if self.date_column is not None and dates is None:
+            requests = write_out(requests)
+            dates = dates_in(requests, self.date_column)
+        if dates is None or dates:
+            self.append(requests.join(self.read(dates), self.key, "anti"))
+            self.compact()
+
+    def unanswered(self, receipts: DataFrame, done: DataFrame | None = None) -> DataFrame:
+        """What a sender has to deliver, with the number of the `attempt`.
+
+        That is each request that was never accepted, and either has no receipt or last met a
+        timeout, throttling or a server error. A request may have gone through although its answer
+        was lost, so `done` can name keys that are known to need nothing more.
+        """
+        requests = self.read()
+        if done is not None:
+            requests = requests.join(done.select(self.key).distinct(), self.key, "anti")
+        states = requests.join(tracker.delivery_states(receipts, self.key), self.key, "left")
+        due = states.where(F.isnull("attempts") | (F.col("action") == tracker.RETRY))
+        attempt = F.coalesce("attempts", F.lit(0)) + 1
+        return due.select(*requests.columns, attempt.alias("attempt"))
 
 
 class Workspace:
@@ -84,8 +103,9 @@ class Workspace:
         self.spark = spark
         self.root = root
         self.ledger = Ledger(spark, self.path("ledger"))
-        self.ticket_outbox = Outbox(spark, self.path("ticket_outbox"), "summary")
-        self.comment_outbox = Outbox(spark, self.path("comment_outbox"), "issue_key")
+        self.check_outcomes = self.table("check_outcomes", "cycle_date")
+        self.ticket_outbox = Outbox(spark, self.path("ticket_outbox"), "summary", "cycle_date")
+        self.comment_outbox = Outbox(spark, self.path("comment_outbox"), "issue_key", "cycle_date")
         self.close_outbox = Outbox(spark, self.path("close_outbox"), "issue_key")
 
     @classmethod
@@ -110,3 +130,8 @@ class Workspace:
         table = self.table(name)
         table.overwrite(rows)
         return table.read()
+
+    def unused_folders(self) -> list[str]:
+        """What no table of this workspace uses any more, for a retention job to remove."""
+        tables = map(self.table, Folder(self.spark, self.root).names())
+        return [path for table in tables if table.exists() for path in table.unused_folders()]

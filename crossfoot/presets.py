@@ -27,6 +27,9 @@ ACTORS = TargetSpec(
     ),
 )
 
+# Columns in which no value is null or occurs twice.
+PRIMARY_KEYS = {"sub_actor": ACTORS.key}
+
 # What a load must meet to go unchanged into a target with a 16-bit key.
 STRICT_ACTOR_CONSTRAINTS = (
     *ACTORS.keyed_constraints,

@@ -61,6 +61,7 @@ good_receipts AS (
     SELECT receipt_id, summary,
            (CASE WHEN json_valid(body) THEN body END ->> '$.key') AS issue_key
     FROM create_receipts WHERE status_code = 201 AND issue_key <> ''
+      AND json_type(CASE WHEN json_valid(body) THEN body END, '$.key') = 'VARCHAR'
 ), first_receipts AS (
     SELECT * FROM good_receipts
     QUALIFY row_number() OVER (PARTITION BY summary ORDER BY receipt_id) = 1

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.functions.documents import ticket_summary
 from crossfoot.functions.logic import first_label
-from crossfoot.operators.ledger import SAME_FAILURE, reported_count
-from crossfoot.operators.rules import SqlRule, collect_rules, read_rules
-from crossfoot.plans import checks, script
-from crossfoot.plans.daily import run_daily_job
-from crossfoot.presets import ACTORS, COMPLETENESS_CHECK, DAILY_CHECKS
+from crossfoot.operators.ledger import CHECK_DAY, SAME_FAILURE, reported_count
+from crossfoot.operators.rules import SqlRule, read_rules
+from crossfoot.plans import checks
+from crossfoot.plans.daily import run_daily_job, run_script_job
+from crossfoot.plans.loads import Target
+from crossfoot.plans.script import run_script
+from crossfoot.presets import ACTORS, COMPLETENESS_CHECK, DAILY_CHECKS, PRIMARY_KEYS
+from crossfoot.queries import scripts
 from crossfoot.queries.context import CYCLE, Inputs, workspace_with_empty_ledger
+from crossfoot.sources.frames import small_table
+from crossfoot.sources.schemas import SCHEMAS
 from crossfoot.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 COMPARED_TABLES = ("actor", "sub_actor", "fee_line", "sub_fee_line")
+TRACKER_TABLES = ("search_responses", "create_receipts")
 REPLAYED_CYCLES = 30
 
 WAREHOUSE_TABLES = ("orders", "lineitem", "customer", "part", "supplier")
@@ -32,22 +44,13 @@ WAREHOUSE_CHECKS = {
         LEFT JOIN supplier ON s_suppkey = l_suppkey
         WHERE p_partkey IS NULL OR s_suppkey IS NULL""",
     "repeated_line_keys": """
-        SELECT l_orderkey, l_linenumber, count(*) - 1 AS bad_rows FROM lineitem
+        SELECT l_orderkey, l_linenumber, count(*) - 1 AS surplus FROM lineitem
         GROUP BY l_orderkey, l_linenumber HAVING count(*) > 1""",
     "shipped_before_ordered": """
         SELECT lineitem.* FROM lineitem JOIN orders ON o_orderkey = l_orderkey
         WHERE l_shipdate < o_orderdate""",
 }
-
-# The catalog's closing statement reads this table, and leaves its making to whoever runs it.
-CLEARED_YESTERDAY = """
-    CREATE TEMPORARY TABLE cleared_yesterday AS
-    SELECT id FROM reconciliation_failures
-    ANTI JOIN (
-        SELECT DISTINCT failure_message, failure_details FROM reconciliation_failures
-        WHERE cycle_date = CURRENT_DATE
-    ) USING (failure_message, failure_details)
-    WHERE cycle_date = CURRENT_DATE - 1"""
+WAREHOUSE_WEIGHTS = {"repeated_line_keys": "surplus"}
 
 
 def daily_reconcile_and_triage(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,10 +63,9 @@ def daily_reconcile_and_triage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reconcile_and_triage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A new ledger's first daily job, with the comparisons that a user has configured."""
-    inputs = Inputs(spark, sf_dir)
-    rules, _ = read_rules(inputs["check_rules"], Tables.in_folder(spark, sf_dir, COMPARED_TABLES))
-    needed = [*COMPARED_TABLES, "search_responses", "create_receipts"]
-    locations = Tables.in_folder(spark, sf_dir, needed).locations
+    compared = Tables.in_folder(spark, sf_dir, COMPARED_TABLES)
+    rules, _ = read_rules(Inputs(spark, sf_dir)["check_rules"], compared, PRIMARY_KEYS)
+    locations = Tables.in_folder(spark, sf_dir, [*COMPARED_TABLES, *TRACKER_TABLES]).locations
     return run_daily_job(spark, locations, workspace_with_empty_ledger(spark).root, rules, CYCLE)
 
 
@@ -102,18 +104,57 @@ def fail_repair_resolve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return workspace.ledger.read().select("cycle_date", *SAME_FAILURE, "status")
 
 
+def recheck_repaired_target(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the daily job finds in a new stored target: empty, loaded in full, then rebuilt."""
+    workspace = workspace_with_empty_ledger(spark)
+    source = Tables.in_folder(spark, sf_dir, ["actor"])
+    target = Target(workspace, "sub_actor", ACTORS)
+    for name in TRACKER_TABLES:
+        workspace.table(name).create_empty(SCHEMAS[name])
+    stored = {name: workspace.path(name) for name in ("sub_actor", *TRACKER_TABLES)}
+
+    target.create_empty()
+    sizes = {}
+    for days, repair in enumerate([None, target.append_all, target.rebuild]):
+        cycle = CYCLE.shifted(days)
+        if repair:
+            repair(source["actor"], cycle.run_time)
+        run_daily_job(spark, source.locations | stored, workspace.root, DAILY_CHECKS, cycle)
+        sizes[cycle.date] = target.table.read().count()
+
+    target_rows = small_table(
+        spark, "cycle_date date, target_rows bigint", day=[*sizes], rows=[*sizes.values()]
+    )
+    requests = workspace.ticket_outbox.read().groupBy("summary").count()
+    return (
+        workspace.check_outcomes.read()
+        .withColumn("summary", ticket_summary())
+        .join(target_rows, "cycle_date")
+        .join(requests, "summary", "left")
+        .join(workspace.ledger.read(), list(CHECK_DAY), "left")
+        .select(
+            "cycle_date",
+            _check_name(),
+            "target_rows",
+            "bad_rows",
+            F.coalesce("count", F.lit(0)).alias("ticket_requests"),
+            "status",
+        )
+    )
+
+
 def rule_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each configured comparison passed, failed or does not fit the tables."""
     configuration = Inputs(spark, sf_dir)["check_rules"]
     tables = Tables.in_folder(spark, sf_dir, COMPARED_TABLES)
     workspace = workspace_with_empty_ledger(spark)
-    return checks.run_configured_rules(workspace, configuration, tables, CYCLE)
+    return checks.run_configured_rules(workspace, configuration, tables, CYCLE, PRIMARY_KEYS)
 
 
 def sql_rule_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outcomes of six integrity checks on an order warehouse, each written as SQL."""
     rules = [
-        SqlRule(rule_id=number, message=name, text=query)
+        SqlRule(rule_id=number, message=name, text=query, weight_column=WAREHOUSE_WEIGHTS.get(name))
         for number, (name, query) in enumerate(WAREHOUSE_CHECKS.items(), start=1)
     ]
     tables = Tables.in_folder(spark, sf_dir, WAREHOUSE_TABLES)
@@ -128,20 +169,29 @@ def sql_rule_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_user_script(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ledger after the catalog's own statements have run against it as one unit.
+    """The ledger after two SQL scripts: a whole cycle, and a restore that fails and is undone.
 
-    Most of the catalog watches tables of other systems; those statements cannot run here.
+    `old_id` is null for the rows that the first script inserted.
     """
-    inputs = Inputs(spark, sf_dir)
-    runnable = script.statements_over(inputs["rule_catalog"], [*inputs.tables, "cleared_yesterday"])
-    statements = []
-    for rule in collect_rules(runnable, "ordinal"):
-        if "cleared_yesterday" in rule.rule_text:
-            statements.append(CLEARED_YESTERDAY)
-        statements.append(rule.rule_text)
-    ledger = inputs.workspace_with_ledger().ledger
-    script.run_script(ledger, statements, inputs.tables, CYCLE)
-    return ledger.read()
+    workspace = Inputs(spark, sf_dir).workspace_with_ledger()
+    tables = Tables.in_folder(spark, sf_dir, COMPARED_TABLES)
+    old_id = F.when(F.col("id") <= workspace.ledger.last_id(), F.col("id")).alias("old_id")
+    run_script(workspace, scripts.CHECK_AND_RESOLVE, tables, CYCLE)
+    try:
+        run_script(workspace, scripts.RESTORE_FROM_BACKUP, tables, CYCLE)
+    except AnalysisException as error:
+        log.warning("nothing was restored: %s %s", error.getCondition(), *error.__notes__)
+    ledger = workspace.ledger.read()
+    return ledger.select("id", old_id, *ledger.columns[1:])
+
+
+def script_to_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole daily job from a SQL script: its failures, the statements quoted, and tickets."""
+    root = Inputs(spark, sf_dir).workspace_with_ledger().root
+    locations = Tables.in_folder(spark, sf_dir, [*COMPARED_TABLES, *TRACKER_TABLES]).locations
+    failures = run_script_job(spark, locations, root, scripts.CHECK_FOR_TICKETS, CYCLE)
+    quoted = F.col("rule_ordinal").cast("int").alias("quoted_statement")
+    return failures.select(*SAME_FAILURE, quoted, "route", "ticket")
 
 
 def replay_past_cycles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -149,10 +199,10 @@ def replay_past_cycles(spark: SparkSession, sf_dir: str) -> DataFrame:
     ledger = workspace_with_empty_ledger(spark).ledger
     changes, first = Inputs(spark, sf_dir)["actor_changes"], CYCLE.shifted(1 - REPLAYED_CYCLES)
     checks.replay_cycles(ledger, changes, ACTORS, DAILY_CHECKS, first, REPLAYED_CYCLES)
+    bad_rows = reported_count().alias("bad_rows")
+    return ledger.read().select("cycle_date", _check_name(), bad_rows, "status")
+
+
+def _check_name() -> Column:
     is_missing = F.col("failure_message") == COMPLETENESS_CHECK.message
-    return ledger.read().select(
-        "cycle_date",
-        first_label({"missing": is_missing}, "mismatch").alias("check_name"),
-        reported_count().alias("bad_rows"),
-        "status",
-    )
+    return first_label({"missing": is_missing}, "mismatch").alias("check_name")

@@ -5,8 +5,10 @@ from crossfoot.queries.context_sql import (
     DAILY_COUNTS,
     ISSUES,
     NEW_ENTRIES,
+    NUMBERED_SOURCE,
     RECEIPTS,
     REPLAYED_KEYS,
+    RUN_TIME,
     TODAY,
 )
 
@@ -35,8 +37,73 @@ FROM reconciliation_failures stored WHERE cycle_date IS DISTINCT FROM {TODAY}
 UNION ALL
 SELECT * FROM today"""
 
-# The statements of the catalog that can run here spell out the same cycle.
-RUN_USER_SCRIPT = RECONCILE_CYCLE
+# Needs DAILY_COUNTS. `check_no` is 1 and 2 for the actors, 3 for productions and 4 for currencies.
+_SCRIPT_COUNTS = """
+lost_fees AS (
+    FROM fee_line s WHERE NOT EXISTS (
+        FROM sub_fee_line t WHERE t.production_id = s.production_id AND t.line_no = s.line_no)
+), script_counts AS (
+    SELECT check_no, failure_message, bad_rows || ' row(s)' AS failure_details
+    FROM (SELECT rule_id AS check_no, failure_message, bad_rows FROM daily_counts
+          UNION ALL
+          SELECT 3, 'Fee lines missing', count(production_id) FROM lost_fees GROUP BY production_id
+          UNION ALL
+          SELECT 4, 'Unposted ' || currency || ' fees', count(currency) FROM lost_fees
+          GROUP BY currency)
+    WHERE bad_rows > 1
+)"""
+
+RUN_USER_SCRIPT = f"""
+WITH {DAILY_COUNTS}, {_SCRIPT_COUNTS},
+checked AS (
+    SELECT id, id AS old_id, * EXCLUDE (id) FROM reconciliation_failures
+    WHERE cycle_date IS DISTINCT FROM {TODAY} OR ticket IS NOT NULL
+    UNION ALL
+    SELECT (SELECT coalesce(max(id), 0) FROM reconciliation_failures)
+               + row_number() OVER (ORDER BY check_no, failure_details),
+           NULL, ['Actors missing', 'Actors differ', failure_message][check_no], failure_details,
+           {TODAY}, 'Unresolved', {RUN_TIME}, NULL
+    FROM script_counts WHERE check_no < 4
+)
+SELECT * REPLACE (
+    CASE WHEN cycle_date = {TODAY} - 1 AND NOT EXISTS (
+             FROM checked today WHERE today.cycle_date = {TODAY}
+                 AND today.failure_message = checked.failure_message
+                 AND today.failure_details = checked.failure_details)
+         THEN 'Resolved' ELSE status END AS status)
+FROM checked"""
+
+SCRIPT_TO_TICKETS = f"""
+WITH {DAILY_COUNTS}, {_SCRIPT_COUNTS}, {ISSUES}, {RECEIPTS}
+SELECT failure_message, failure_details,
+       CASE WHEN check_no < 4 THEN check_no + 1 END::INTEGER AS quoted_statement,
+       CASE WHEN check_no = 4 THEN 'skip_no_rule'
+            WHEN first_listed.issue_key IS NOT NULL THEN 'link' ELSE 'create' END AS route,
+       CASE WHEN check_no < 4 THEN coalesce(first_listed.issue_key, first_receipts.issue_key) END
+           AS ticket
+FROM (SELECT *, '2024-01-09 - ' || failure_message AS summary FROM script_counts)
+LEFT JOIN first_listed USING (summary) LEFT JOIN first_receipts USING (summary)"""
+
+RECHECK_REPAIRED_TARGET = f"""
+WITH {CHOSEN}, {NUMBERED_SOURCE},
+loaded AS (SELECT n AS actor_id, first_name, last_name FROM numbered),
+counts AS (
+    SELECT {TODAY} AS cycle_date, 0::BIGINT AS target_rows, *
+    FROM (WITH sub_actor AS (FROM chosen LIMIT 0), {DAILY_COUNTS} FROM daily_counts)
+    UNION ALL
+    SELECT {TODAY} + 1, (SELECT count(*) FROM loaded), *
+    FROM (WITH sub_actor AS (FROM loaded), {DAILY_COUNTS} FROM daily_counts)
+    UNION ALL
+    SELECT {TODAY} + 2, (SELECT count(*) FROM chosen), *
+    FROM (WITH sub_actor AS (FROM chosen), {DAILY_COUNTS} FROM daily_counts)
+)
+SELECT cycle_date, ['missing', 'mismatch'][rule_id] AS check_name, target_rows, bad_rows,
+       (bad_rows > 1)::BIGINT AS ticket_requests,
+       CASE WHEN bad_rows < 2 THEN NULL
+            WHEN bad_rows <> lead(bad_rows) OVER (PARTITION BY rule_id ORDER BY cycle_date)
+                THEN 'Resolved'
+            ELSE 'Unresolved' END AS status
+FROM counts"""
 
 CLEAN_SAME_DAY_RERUN = f"""
 SELECT * REPLACE (CASE WHEN cycle_date = {TODAY} - 1 THEN 'Resolved' ELSE status END AS status)

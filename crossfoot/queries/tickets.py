@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.functions.documents import payload_description
 from crossfoot.operators import ticket_audit, triage
 from crossfoot.plans import ticketing, upkeep
 from crossfoot.plans.workspace import Workspace
@@ -50,7 +51,7 @@ def comment_outbox(spark: SparkSession, sf_dir: str) -> DataFrame:
         inputs["create_receipts"],
         inputs["comment_receipts"],
     )
-    return workspace.comment_outbox.read()
+    return workspace.comment_outbox.read().drop("cycle_date")
 
 
 def apply_ticket_receipts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,6 +108,20 @@ def create_retry_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ticket_audit.create_retry_queue(inputs["create_receipts"], inputs.issues())
 
 
+def resend_failed_creates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The create requests that an outage of the tracker cost, offered again with their payloads."""
+    inputs = Inputs(spark, sf_dir)
+    offered = ticketing.resend_failed_creates(
+        Workspace.scratch(spark),
+        inputs.ledger(),
+        inputs["rule_catalog"],
+        inputs["search_responses"],
+        inputs["create_receipts"],
+    )
+    description = payload_description("payload").alias("description")
+    return offered.select("summary", "failure_id", "attempt", description, "payload")
+
+
 def comment_retry_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tickets whose comment never went through, and whether to send each again."""
     return ticket_audit.failed_requests(Inputs(spark, sf_dir)["comment_receipts"], "issue_key")

@@ -131,3 +131,16 @@ SELECT cycle_date, count(*) AS summaries,
        ) AS commented
 FROM (SELECT DISTINCT cycle_date, summary FROM ledger WHERE summary IS NOT NULL)
 LEFT JOIN first_receipts USING (summary) GROUP BY cycle_date"""
+
+RESEND_FAILED_CREATES = f"""
+WITH {ROUTED},
+retries AS (
+    SELECT summary, {_LAST_ATTEMPT} FROM create_receipts
+    GROUP BY summary HAVING count(*) FILTER (status_code = 201) = 0
+)
+SELECT summary, id AS failure_id, attempts + 1 AS attempt,
+       'Failure Details: ' || failure_details || chr(10) || chr(10) || 'Failure Message: '
+           || failure_message AS description,
+       {TICKET_JSON} AS payload
+FROM routed JOIN retries USING (summary) WHERE route = 'create' AND action = 'retry'
+QUALIFY id = min(id) OVER (PARTITION BY summary)"""

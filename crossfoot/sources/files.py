@@ -23,10 +23,9 @@ class Folder:
         """The names of the folder's entries, in order."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest entry name that matches a glob pattern."""
-        entries = self._files.globStatus(self._child(pattern))
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -28,6 +28,10 @@ SCHEMAS = {
         "target_table string, key_columns array<string>, compare_columns array<string>, "
         "include_missing boolean, null_safe boolean, threshold bigint"
     ),
+    "sql_rules": (
+        "rule_id bigint, failure_message string, rule_text string, details_suffix string, "
+        "threshold bigint, weight_column string"
+    ),
     "search_responses": "page_no bigint, status_code int, body string, fetched_at timestamp",
     "create_receipts": (
         "receipt_id bigint, summary string, status_code int, body string, received_at timestamp"
@@ -37,12 +41,11 @@ SCHEMAS = {
     ),
 }
 
-# Columns in which no value is null or occurs twice.
-PRIMARY_KEYS = {"sub_actor": "actor_id", LEDGER_TABLE: "id"}
+COMMENT_REQUESTS = "issue_key string, payload string, cycle_date date"
 
 # The parts of the tracker's JSON answers that are read.
 SEARCH_BODY = (
     "struct<issues: array<struct<"
     "key: string, fields: struct<summary: string, status: struct<name: string>>>>>"
 )
-RECEIPT_BODY = "struct<key: string>"
+RECEIPT_BODY = "struct<key: variant>"

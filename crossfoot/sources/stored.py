@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place deletes the old files first, so a stop in mid-write loses rows and a
 job cannot read the table that it replaces. Here every write goes to a new folder, and a small
-version file then names the folders that make up the table:
+version file then names the folders, or single files in them, that make up the table:
 
     <path>/data/write_id=<id>/[<column>=<date>/]part-*.parquet
     <path>/versions/<number>.json
@@ -16,7 +16,7 @@ import datetime as dt
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from crossfoot.session import scoped_settings
 from crossfoot.sources.files import Folder
-from crossfoot.sources.tables import empty_table
+from crossfoot.sources.frames import empty_table
 
 Dates = Collection[dt.date | None]
 
@@ -53,23 +53,28 @@ class StoredTable:
         self.path = path
         self.date_column = date_column
         self._versions = Folder(spark, f"{path}/versions")
+        self._last_seen = 0
 
-    def version(self) -> Version:
-        """The latest version; number 0 if the table was never written."""
-        name = self._versions.last_name("*.json")
-        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
+    def version(self, number: int | None = None) -> Version:
+        """A version, by default the latest. Number 0 is the table before its first write."""
+        number = self._latest_number() if number is None else number
+        return Version(**json.loads(self._versions.read_text(_file(number)))) if number else Version()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.version().number > 0
+        return self._versions.has(_file(1))
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows as of now, of all dates or the given ones. Later writes do not affect them."""
         version = self.version()
+        folders = version.folders if dates is None else self._of_dates(version.folders, dates)
+        return self.read_folders(version, folders)
+
+    def read_folders(self, version: Version, folders: Sequence[str], *more: Column) -> DataFrame:
+        """The rows in some of a version's folders, with `more` columns about where they lie."""
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         schema = StructType.fromJson(version.schema)
-        folders = version.folders if dates is None else self._of_dates(version.folders, dates)
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
@@ -78,21 +83,25 @@ class StoredTable:
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with scoped_settings(self.spark, listing):
             rows = reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
-        return rows.select(*schema.names)
+        return rows.select(*schema.names, *more)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows, unless the table exists."""
         if not self.exists():
             self._publish(Version(), rows.schema, self._write(rows))
 
-    def create_empty(self, schema: str) -> None:
+    def create_empty(self, schema: StructType | str) -> None:
         """Declare the columns, unless the table exists."""
         if not self.exists():
-            self._publish(Version(), StructType.fromDDL(schema), [])
+            self.clear(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def clear(self, schema: StructType) -> None:
+        """Leave the table with these columns and no rows."""
+        self._publish(self.version(), schema, [])
+
+    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace all rows. `rows` may be derived from this table."""
-        self._publish(self.version(), rows.schema, self._write(rows))
+        self._publish(self.version(), rows.schema, self._write(rows), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Add rows, unless they are a stream batch that the table has. Tells whether it wrote."""
@@ -117,24 +126,70 @@ class StoredTable:
         kept = [folder for folder in base.folders if folder not in replaced]
         self._publish(base, rows.schema, kept + written)
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """In an undated table, remove the rows that match `keys` and add `rows`, in one write.
+
+        Only the key columns are read in full. Only the files that hold a key are written anew.
+        """
+        if self.date_column is not None:
+            raise ValueError(f"{self.path} is stored by date; use replace_dates")
+        base, touched = self.version(), set()
+        if base.folders:
+            file = F.concat_ws("/", _write_name(), "_metadata.file_name").alias("_file")
+            holders = self.read_folders(base, base.folders, file).join(keys, keys.columns, "semi")
+            touched = {name for (name,) in holders.select("_file").distinct().collect()}
+        survivors = self.read_folders(base, sorted(touched)).join(keys, keys.columns, "anti")
+        rows = _conformed(survivors.unionByName(rows), base)
+        opened = set(map(_write_of, touched))
+        kept = [
+            entry
+            for folder in base.folders
+            for entry in (self._files_in(folder) if folder in opened else [folder])
+            if entry not in touched
+        ]
+        self._publish(base, rows.schema, kept + self._write(rows))
+
     def compact(self, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite each date, or an undated table, that appends have spread over many folders."""
-        folders = self.version().folders
-        if self.date_column is None:
-            if len(folders) > MAX_FOLDERS:
-                self.overwrite(tidy(self.read()))
-            return
-        spread = Counter(map(_date_of, folders))
-        crowded = [date for date, count in spread.items() if count > MAX_FOLDERS]
-        if crowded:
-            self.replace_dates(tidy(self.read(crowded)), crowded)
+        """Merge what appends have spread over many folders: a date's, or an undated table's.
+
+        There, a write is left alone while it has more rows than all smaller ones together. So a
+        row is rewritten only when the rows around it have doubled, however many batches arrive.
+        """
+        base = self.version()
+        if self.date_column is not None:
+            spread = Counter(map(_date_of, base.folders))
+            if crowded := [date for date, count in spread.items() if count > MAX_FOLDERS]:
+                self.replace_dates(tidy(self.read(crowded)), crowded)
+        elif len(set(map(_write_of, base.folders))) > MAX_FOLDERS:
+            by_write = self.read_folders(base, base.folders, _write_name().alias("_write"))
+            large = _outweighing(dict(by_write.groupBy("_write").count().collect()))
+            kept = [folder for write in large for folder in base.folders if _write_of(folder) == write]
+            small = [folder for folder in base.folders if _write_of(folder) not in large]
+            merged = tidy(self.read_folders(base, small))
+            self._publish(base, merged.schema, kept + self._write(merged))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, which can go once no job is using the table."""
+        """Folders and files of replaced or abandoned writes, which can go once no job reads them."""
+        if not Folder(self.spark, self.path).has("data"):
+            return []
         live = set(self.version().folders)
-        writes = Folder(self.spark, f"{self.path}/data").names()
-        folders = [folder for write in writes for folder in self._folders_in(write)]
-        return [f"{self.path}/data/{folder}" for folder in folders if folder not in live]
+        partly_live, unused = set(map(_write_of, live)) - live, []
+        for write in Folder(self.spark, f"{self.path}/data").names():
+            if self.date_column is None and write not in partly_live:
+                unused.append(write)
+            else:
+                unused += self._files_in(write)
+        return [f"{self.path}/data/{entry}" for entry in unused if entry not in live]
+
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last without a listing."""
+        step = 1
+        while step:
+            if self._versions.has(_file(self._last_seen + step)):
+                self._last_seen, step = self._last_seen + step, step * 2
+            else:
+                step //= 2
+        return self._last_seen
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
@@ -148,13 +203,12 @@ class StoredTable:
             with scoped_settings(rows.sparkSession, spread):
                 balanced = rows.hint("rebalance", self.date_column)
                 balanced.write.partitionBy(self.date_column).parquet(location)
-        return self._folders_in(write)
+        return [write] if self.date_column is None else self._files_in(write)
 
-    def _folders_in(self, write: str) -> list[str]:
-        if self.date_column is None:
-            return [write]
+    def _files_in(self, write: str) -> list[str]:
+        """A write's data files, or its date folders."""
         names = Folder(self.spark, f"{self.path}/data/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.date_column}=")]
+        return [f"{write}/{name}" for name in names if not name.startswith(("_", "."))]
 
     def _of_dates(self, folders: list[str], dates: Dates) -> list[str]:
         if self.date_column is None:
@@ -171,7 +225,7 @@ class StoredTable:
             folders=folders,
             batch_id=base.batch_id if batch_id is None else batch_id,
         )
-        self._versions.publish_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(_file(version.number), json.dumps(asdict(version)))
 
 
 def dates_in(rows: DataFrame, column: str) -> list[dt.date | None]:
@@ -185,6 +239,29 @@ def is_among(column: str, dates: Dates) -> Column:
     return F.isnull(column) | known if None in dates else F.isnotnull(column) & known
 
 
+def _file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _write_name() -> Column:
+    return F.concat(F.lit("write_id="), "write_id")
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _outweighing(sizes: dict[str, int]) -> list[str]:
+    """The writes, largest first, that each have more rows than all smaller ones together."""
+    large, rest = [], sum(sizes.values())
+    for write in sorted(sizes, key=sizes.get, reverse=True)[: MAX_FOLDERS - 1]:
+        rest -= sizes[write]
+        if sizes[write] <= rest:
+            break
+        large.append(write)
+    return large
+
+
 def _date_of(folder: str) -> dt.date | None:
     text = folder.rpartition("=")[2]
     return None if text == _NULL_PARTITION else dt.date.fromisoformat(text)

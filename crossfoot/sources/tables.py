@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from crossfoot.sources.files import Folder
 from crossfoot.sources.schemas import SCHEMAS
+from crossfoot.sources.stored import StoredTable
 
 
 class Tables(Mapping[str, DataFrame]):
-    """Input tables by name. A table with a declared schema is read with it, others as they are."""
+    """Input tables by name. A table with a declared schema is read with it, others as they are.
+
+    A location may also be that of a `StoredTable`, such as a repaired target; its current rows
+    are read.
+    """
 
     def __init__(
         self,
@@ -32,6 +35,8 @@ class Tables(Mapping[str, DataFrame]):
         return cls(spark, {name: f"{folder}/{name}.parquet" for name in names})
 
     def __getitem__(self, name: str) -> DataFrame:
+        if (stored := StoredTable(self.spark, self.locations[name])).exists():
+            return stored.read()
         reader = self.spark.read
         if name in self.schemas:
             reader = reader.schema(self.schemas[name])
@@ -54,15 +59,3 @@ class Tables(Mapping[str, DataFrame]):
             location = re.sub(r"[^/]+$", r"{\g<0>}", location)
         reader = self.spark.readStream.schema(self.schemas[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
-
-
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows, in a form that Catalyst knows to be empty and plans away."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def small_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
-    """A few settings or counts as a table that needs no Python worker to be read."""
-    if not any(columns.values()):
-        return empty_table(spark, schema)
-    return spark.createDataFrame(pa.table(columns), schema)

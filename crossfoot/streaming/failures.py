@@ -12,7 +12,8 @@ from crossfoot.functions.logic import first_label, none_null
 from crossfoot.operators import tracker, triage
 from crossfoot.operators.ledger import SAME_FAILURE, is_open
 from crossfoot.plans.workspace import Workspace
-from crossfoot.sources.scratch import materialize
+from crossfoot.sources.scratch import write_out
+from crossfoot.sources.stored import dates_in
 from crossfoot.streaming.job import LatestRows, StreamJob, append_batch
 
 
@@ -26,13 +27,16 @@ def request_tickets(
     """Queue a create request as soon as an open failure has a rule and no listed ticket.
 
     The outbox itself remembers the summaries, so requests of the daily job are not repeated either.
+    The catalog is indexed and the pages are read once; a batch looks only at its own dates.
     """
-    outbox = workspace.ticket_outbox
-    listed_keys = materialize(tracker.first_listed_keys(tracker.listed_issues(pages)))
+    outbox, index = workspace.ticket_outbox, write_out(triage.catalog_index(catalog))
+    listed = write_out(tracker.first_listed_keys(tracker.listed_issues(pages)).sort("summary"))
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        senders = triage.route_failures(batch, catalog, listed_keys).where(triage.sends_request())
-        outbox.add(triage.create_requests(senders, catalog, template))
+        dates = dates_in(batch, "cycle_date")
+        routed = triage.route_failures(batch, catalog, tracker.about_cycles(listed, dates), index)
+        senders = routed.where(triage.sends_request())
+        outbox.add(triage.create_requests(senders, catalog, template), dates)
 
     dated = failures.where(is_open() & F.col("cycle_date").isNotNull())
     return StreamJob(dated, on_batch, workspace.path("checkpoints/ticket_requests"), outbox.read)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crossfoot.operators.joins import last_per_key
 from crossfoot.session import scoped_settings
 from crossfoot.sources.stored import StoredTable
-from crossfoot.sources.tables import empty_table
+from crossfoot.sources.frames import empty_table
 
 # State grows with the number of keys, so it is kept on disk instead of the executors' heap.
 STATE_DEFAULTS = {
@@ -73,8 +73,9 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
 class LatestRows:
     """A stored table with one current row per key.
 
-    A batch appends only the keys that it touched, so its cost does not depend on the size of the
-    table. Readers take each key's row with the greatest `version`, by default the latest batch's.
+    A batch appends only the keys that it touched. Small batches are merged with each other, and
+    into the bulk of the table only once they have as many rows. Readers take each key's row with
+    the greatest `version`, by default the latest batch's.
     """
 
     def __init__(
@@ -97,11 +98,16 @@ class LatestRows:
             rows.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        before = self.table.version()
-        rows = self.table.read()
-        is_one_write = len(before.folders) == 1 and self.table.version() == before
-        return (rows if is_one_write else self._latest(rows)).drop(_BATCH)
+        """The current rows. Only keys that were written again after the bulk are aggregated."""
+        version = self.table.version()
+        rows = self.table.read_folders(version, version.folders[:1])
+        if version.folders[1:]:
+            recent = self.table.read_folders(version, version.folders[1:])
+            changed = recent.select(*[F.col(key).alias(f"_{key}") for key in self.keys])
+            same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+            rivals = rows.join(changed, same_key, "semi").union(recent)
+            rows = rows.join(changed, same_key, "anti").union(self._latest(rivals))
+        return rows.drop(_BATCH)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, self.version)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crossfoot.operators import changes as change_log
 from crossfoot.operators.repair import TargetSpec
 from crossfoot.plans.workspace import Workspace
+from crossfoot.sources.sorted_copy import SortedCopy
 from crossfoot.streaming.job import LatestRows, StreamJob, append_batch
 
 
@@ -39,11 +40,15 @@ def apply_changes(
 def check_changes(
     workspace: Workspace, changes: DataFrame, target: DataFrame, spec: TargetSpec
 ) -> StreamJob:
-    """Keep in `change_verdicts` whether the target shows each changed key's latest change."""
+    """Keep in `change_verdicts` whether the target shows each changed key's latest change.
+
+    The target is sorted by key once, as it is now. A batch reads only the ranges of its own keys.
+    """
     verdicts = LatestRows(workspace.table("change_verdicts"), [spec.key], version=["change_id"])
+    by_key = SortedCopy(target.select(spec.key, *spec.values), spec.key)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        verdicts.upsert(change_log.change_verdicts(batch, target, spec), batch_id)
+        verdicts.upsert(change_log.change_verdicts(batch, by_key.around(batch), spec), batch_id)
 
     checkpoint = workspace.path("checkpoints/change_verdicts")
     return StreamJob(changes, on_batch, checkpoint, verdicts.read)

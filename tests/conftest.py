@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crossfoot.plans.workspace import Workspace
-from crossfoot.session import build_session
+from crossfoot.session import build_session, scoped_settings
 from crossfoot.sources.files import Folder
 from tests.awkward import awkward_tables
 from tests.support import Stopped, data_folder, write_tables
@@ -46,10 +46,12 @@ def sample_folder():
     return data_folder("sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
-def folder(request):
-    """Each folder of input tables in turn."""
-    return request.getfixturevalue(f"{request.param}_folder")
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def folder(spark, request):
+    """Each folder of input tables in turn. The awkward ones are joined as large tables would be."""
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, no_broadcasts if request.param == "awkward" else {}):
+        yield request.getfixturevalue(f"{request.param}_folder")
 
 
 @pytest.fixture

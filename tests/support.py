@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import json
 import os
 from collections import Counter
@@ -28,6 +30,8 @@ class Stopped(Exception):
 
 def data_folder(name: str) -> str:
     """A folder of sample tables under `TEST_DATA_DIR`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -112,6 +116,13 @@ def column_of(table: DataFrame, name: str) -> list:
     return [value for (value,) in rows_of(table, name)]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def duckdb_result(sql: str, folder: str) -> pa.Table:
     """Run SQL over a folder's tables."""
     with duckdb.connect() as connection:

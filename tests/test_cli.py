@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from crossfoot.cli import main
 from crossfoot.queries.registry import QUERIES
-from tests.support import RUN_TIME, column_of, day, rows_of
+from tests.support import (
+    RUN_TIME,
+    arrow_table,
+    column_of,
+    day,
+    failure,
+    ledger_of,
+    receipt,
+    rows_of,
+    write_tables,
+)
 
 DAILY_TABLES = ["actor", "sub_actor", "search_responses", "create_receipts"]
 AT_RUN_TIME = "--run-time=2024-01-09T06:00"
@@ -16,6 +27,65 @@ def table_options(folder: str, names: list[str]) -> list[str]:
     return [f"--table={name}={folder}/{name}.parquet" for name in names]
 
 
+def options_for(folder, **tables) -> list[str]:
+    tables = {"search_responses": [], "create_receipts": []} | tables
+    write_tables(folder, {name: arrow_table(name, rows) for name, rows in tables.items()})
+    return table_options(str(folder), [*tables])
+
+
+def test_a_stored_target_fails_is_repaired_and_is_resolved(workspace, tmp_path, capsys):
+    tables = options_for(tmp_path, actor=[(key, "Ada", f"Moss {key}") for key in (7, 8, 9)])
+    tables.append(f"--table=sub_actor={workspace.path('sub_actor')}")
+    main(["init", workspace.root])
+    main(["target", workspace.root, "create"])
+    main(["target", workspace.root, "append-all", *tables])
+    main(["daily", workspace.root, AT_RUN_TIME, *tables])
+    assert column_of(workspace.ledger.read(), "status") == ["Unresolved"] * 2
+
+    superseded = workspace.table("sub_actor").read().inputFiles()
+    main(["target", workspace.root, "sync", *tables])
+    main(["daily", workspace.root, "--run-time=2024-01-10T06:00", *tables])
+    assert rows_of(workspace.ledger.read(), "cycle_date", "status") == [(day(0), "Resolved")] * 2
+
+    capsys.readouterr()
+    main(["unused", workspace.root])
+    unused = capsys.readouterr().out.splitlines()
+    live = workspace.table("sub_actor").read().inputFiles() + workspace.ledger.read().inputFiles()
+    assert {file for file in superseded + live if any(u in file for u in unused)} == {*superseded}
+
+
+def test_one_command_takes_a_script_to_its_tickets(workspace, tmp_path):
+    insert = "INSERT INTO reconciliation_failures (failure_message, failure_details, cycle_date) "
+    statements = [f"{insert}SELECT '{name}', 'bad', CURRENT_DATE" for name in ("Lost", "Late")]
+    script = tmp_path / "checks.sql"
+    script.write_text(";".join(["DELETE FROM reconciliation_failures", *statements]))
+    receipts = [receipt(1, f"{day(0)} - Lost", "K-1"), (2, f"{day(0)} - Late", 503)]
+    tables = options_for(tmp_path, create_receipts=receipts)
+    main(["init", workspace.root])
+    for _ in range(2):
+        main(["daily", workspace.root, AT_RUN_TIME, f"--script={script}", *tables])
+
+    stored = rows_of(workspace.ledger.read(), "failure_message", "ticket")
+    assert stored == [("Late", None), ("Lost", "K-1")]
+    (comment,) = column_of(workspace.comment_outbox.read(), "payload")
+    assert statements[0] in comment
+    main(["outbox", workspace.root, "tickets", f"--output={tmp_path}/due", *tables])
+    assert rows_of(pq.read_table(tmp_path / "due"), "rule_text", "attempt") == [(statements[1], 2)]
+
+
+def test_the_daily_job_takes_sql_rules(workspace, tmp_path):
+    rules = [(1, "Nameless", "SELECT * FROM actor WHERE first_name IS NULL", None, 0)]
+    main(["init", workspace.root])
+    main(["daily", workspace.root, *options_for(tmp_path, actor=[(1,)], sql_rules=rules)])
+    assert column_of(workspace.ledger.read(), "failure_details") == ["1 row(s)"]
+
+
+def test_a_report_can_be_written_whole(workspace, tmp_path):
+    workspace.ledger.create(ledger_of(*map(failure, range(120))))
+    main(["report", workspace.root, AT_RUN_TIME, f"--output={tmp_path}/report"])
+    assert len(pq.read_table(tmp_path / "report")) == 120
+
+
 def test_a_first_day(workspace, awkward_folder, tmp_path, capsys):
     script = tmp_path / "ignore.sql"
     script.write_text("UPDATE reconciliation_failures SET status = 'Ignored' WHERE id = 2;")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from crossfoot.cycle import Cycle
-from crossfoot.operators.rules import SqlRule
+from crossfoot.operators.rules import SqlRule, evaluate_rules, read_rules
 from crossfoot.operators.triage import rule_coverage
 from crossfoot.plans import checks, upkeep
 from crossfoot.presets import ACTORS, DAILY_CHECKS
@@ -96,6 +96,39 @@ def test_a_suite_appends_in_rule_order_once_and_keeps_its_texts(spark, workspace
     assert column_of(coverage, "ordinal") == [None, 3, 7]
 
 
+@pytest.mark.parametrize("write", [3, 4])
+def test_a_suite_never_removes_what_others_wrote(spark, workspace, ledger, stop_at_write, write):
+    def run_suite(bad_rows: int) -> None:
+        checks.run_rules(workspace, "mine", [RULE], {"bad": spark.range(bad_rows)}, TODAY)
+
+    theirs = [failure(1, details="3 row(s)", ticket="K-1"), failure(2, ticket="K-2")]
+    ledger.append(ledger_of(theirs[0]))
+    stop_at_write(write)
+    with pytest.raises(Stopped):
+        run_suite(3)
+    ledger.append(ledger_of(theirs[1]))
+    run_suite(3)
+    assert rows_of(ledger.read()) == [*theirs, failure(3, details="3 row(s)")]
+    run_suite(0)
+    assert rows_of(ledger.read()) == theirs
+
+
+def test_a_column_weighs_offenders_only_if_the_rule_says_so(spark):
+    weighted = SqlRule(rule_id=2, message="Sum", text=RULE.text, weight_column="bad_rows")
+    outcomes = evaluate_rules(spark, [RULE, weighted], {"bad": frame("bad_rows int", [(0,)] * 3)})
+    assert rows_of(outcomes, "rule_id", "bad_rows") == [(1, 3), (2, 0)]
+
+
+def test_a_large_suite_is_one_cycle_and_assumes_no_primary_key(ledger, monkeypatch):
+    monkeypatch.setattr("crossfoot.operators.rules.RULES_PER_PLAN", 4)
+    comparison = ("", "actor", "sub_actor", ["actor_id"], ["first_name"], True, False, 0)
+    configuration = frame("check_rules", [(n, f"Rule {n}", *comparison) for n in range(9)])
+    tables = {"actor": frame("actor", [(1, "a")]), "sub_actor": frame("actor", [(1, "b")] * 3)}
+    checks.run_cycle(ledger, read_rules(configuration, tables)[0], tables, TODAY)
+    stored = rows_of(ledger.read(), "id", "failure_message", "failure_details")
+    assert stored == [(n + 1, f"Rule {n}", "1") for n in range(9)]
+
+
 def test_an_invalid_rule_is_explained_and_stops_no_other(workspace, ledger):
     configuration = [
         (1, "Lost", " lost", "actor", "sub_actor", ["actor_id"], [], True, False, 0),

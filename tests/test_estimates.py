@@ -21,7 +21,7 @@ from crossfoot.queries.context import Inputs
 from crossfoot.queries.context_sql import REPORTED_COUNT
 from crossfoot.queries.differences_sql import MISMATCHED_ROWS
 from crossfoot.queries.estimates import TRAINING_CUTOFF
-from tests.support import assert_matches_sql, day, duckdb_result, records, rows_of
+from tests.support import assert_matches_sql, at, day, duckdb_result, frame, records, rows_of
 
 
 def key_counts(folder: str, table: str) -> Counter:
@@ -155,8 +155,30 @@ def test_linkage_judges_each_unfaithful_row_once(spark, folder):
     judged = [link.target_id for link in links]
     assert len(judged) == len(set(judged)) and set(judged) >= set(target_keys) - set(source_keys)
     for link in links:
-        if link.kind != "unlinked":
-            assert link.source_id in source_keys and 0.5 < link.probability <= 1
+        if link.kind in ("damaged", "renumbered"):
+            assert link.source_id in {*source_keys, None} and 0.5 < link.probability <= 1
+        else:
+            assert link.kind in ("ambiguous", "unlinked") and link.source_id is None
+
+
+def test_every_distinct_source_row_can_be_linked(workspace):
+    crowd = [(n, f"Given{n}x{n}", f"Family{n}y{n}", at(minutes=n)) for n in range(200)]
+    twins = [(n, "Jo", "Same", at(days=-5)) for n in range(300, 320)]
+    rival, keyless = (7, "Earlier", "Rival", at(days=-1)), (None, "Without", "Key", at(days=-2))
+    doubled = (400, "Bartholomew", "Same", at(days=-5))
+    # Made-up damage: typos under their own keys to learn from, and copies under new keys.
+    target = [(n, first + "z" * (n % 9 == 0), *rest) for n, first, *rest in crowd]
+    copies = [rival[1:], keyless[1:], ("Bartholomev", *doubled[2:]), twins[0][1:]]
+    target += [*twins, doubled, *[(n, *copy) for n, copy in enumerate(copies, 1000)]]
+    source = frame("actor", [*crowd, *twins, rival, keyless, doubled])
+    links = link_records(workspace, source, frame("actor", target), ACTORS)
+    found = rows_of(links, "target_id", "kind", "source_id", "source_first_name")
+    assert found[-4:] == [
+        (1000, "renumbered", 7, "Earlier"),
+        (1001, "renumbered", None, "Without"),
+        (1002, "renumbered", 400, "Bartholomew"),
+        (1003, "ambiguous", None, None),
+    ]
 
 
 def test_linkage_finds_rows_whose_keys_were_hidden(spark, workspace, sample_folder):

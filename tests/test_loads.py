@@ -87,7 +87,7 @@ def test_merging_a_batch_again_restamps_nothing(target):
     assert refusals(target) == [(10, ["first_name_null"])]
 
 
-@pytest.mark.parametrize("load", ["append_all", "restore_missing", "sync"])
+@pytest.mark.parametrize("load", ["append_all", "restore_missing", "sync", "rebuild"])
 def test_a_stopped_load_leaves_the_target_as_it_was(source, target, stop_at_write, load):
     before = rows_of(target.table.read())
     stop_at_write(2)
@@ -96,6 +96,29 @@ def test_a_stopped_load_leaves_the_target_as_it_was(source, target, stop_at_writ
     assert rows_of(target.table.read()) == before
 
 
+def test_one_change_rewrites_only_the_file_that_holds_its_key(spark, workspace):
+    columns = ["id AS actor_id", "'Ada' first_name", "'Moss' last_name", "now() last_update"]
+    target = loads.Target(workspace, "copy", ACTORS)
+    target.table.create(spark.range(600, numPartitions=6).selectExpr(*columns))
+    original = set(target.table.read().inputFiles())
+    log = [(1, "update", 5, "Eve", "Roy"), (2, "delete", 250), (3, "insert", 900, "Fay", "Roy")]
+    for change, untouched in zip(log, [5, 4, 4]):
+        target.merge_changes(frame("actor_changes", [change]), RUN_TIME)
+        assert len(original & set(target.table.read().inputFiles())) == untouched
+
+    rows = target.table.read()
+    assert column_of(rows, "actor_id") == [*range(250), *range(251, 600), 900]
+    assert column_of(rows.where("last_name = 'Roy'"), "actor_id") == [5, 900]
+    unused = {f"file://{path}" for path in target.table.unused_folders()}
+    assert unused == original - set(rows.inputFiles())
+
+
+def test_rebuilding_keeps_only_acceptable_source_rows(source, target):
+    target.rebuild(source, RUN_TIME)
+    assert column_of(target.table.read(), "actor_id") == [10, 20, 30]
+    assert [key for key, _ in refusals(target)] == [-1, 40]
+
+
 def test_a_load_is_accepted_or_refused_as_a_whole(workspace):
     def vet(rows):
         load = frame("actor", rows)

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.operators.compare import TablePair, mismatched_rows
 from crossfoot.operators.joins import lookup, splittable_join
 from crossfoot.operators.ledger import of_cycle
 from crossfoot.operators.numbering import number_rows, rank_within
 from crossfoot.queries.context import Inputs
 from crossfoot.queries.registry import QUERIES
 from crossfoot.session import scoped_settings
-from tests.support import column_of, day, frame, rows_of
+from tests.support import column_of, day, frame, plan_of, rows_of
 
 ROWS = 240_000
 
@@ -45,12 +44,6 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
-
-
 @pytest.mark.usefixtures("large_table_plans")
 class TestHotKeys:
     @pytest.mark.parametrize("hot_key", [4, None])
@@ -87,6 +80,20 @@ class TestHotKeys:
         assert largest_task_share(numbered) < 0.12
 
 
+def test_tables_bucketed_by_key_are_compared_without_a_shuffle(spark, large_table_plans, tmp_path):
+    sides = []
+    for name in ("bucketed_source", "bucketed_target"):
+        writer = spark.range(100, numPartitions=1).selectExpr("id", "id AS value").write
+        writer.bucketBy(4, "id").saveAsTable(name, path=str(tmp_path / name))
+        sides.append(spark.table(name))
+    assert "Exchange" not in plan_of(mismatched_rows(TablePair(*sides, ["id"], ["value"])))
+
+
+def test_source_keys_meet_the_filter_before_they_are_counted(spark, large_table_plans, sample_folder):
+    above, _, below = plan_of(QUERIES["approx_missing_keys"](spark, sample_folder)).partition("Join")
+    assert below.count("Exchange") == 2 and "Aggregate" not in below and "Filter" in above
+
+
 def test_ranks_restart_in_each_group():
     rows = frame("g string, k int", [("b", 5), ("a", 9), ("b", -1), ("b", 7)])
     ranked = [("a", 9, 1, 1), ("b", -1, 1, 3), ("b", 5, 2, 3), ("b", 7, 3, 3)]

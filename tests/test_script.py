@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
-from crossfoot.plans.script import run_script, split_script
+from crossfoot.plans.script import run_script
+from crossfoot.plans.workspace import Workspace
 from tests.support import RUN_TIME, TODAY, day, failure, frame, ledger_of, rows_of
 
 
@@ -17,7 +18,8 @@ def ledger(workspace):
 
 
 def run(ledger, script: str) -> None:
-    run_script(ledger, split_script(script), {"bad": frame("n int", [(1,), (2,)])}, TODAY)
+    workspace = Workspace(ledger.spark, ledger.path.rpartition("/")[0])
+    run_script(workspace, script, {"bad": frame("n int", [(1,), (2,)])}, TODAY)
 
 
 def test_statements_see_each_other_and_the_cycle_clock(ledger):
@@ -48,6 +50,26 @@ def test_statements_see_each_other_and_the_cycle_clock(ledger):
     assert untouched < set(ledger.read().inputFiles())
 
 
+def test_any_query_and_the_usual_spellings_run(ledger, workspace):
+    run(
+        ledger,
+        """
+        # it's a comment; too
+        CREATE TEMPORARY TABLE IF NOT EXISTS `picked` AS
+        WITH dated AS (SELECT * FROM reconciliation_failures WHERE EXTRACT(DAY FROM cycle_date) = 8)
+        SELECT id FROM dated WHERE failure_message IS DISTINCT FROM 'Gone';
+        CREATE TEMPORARY TABLE IF NOT EXISTS picked SELECT 1 AS id;
+        UPDATE `reconciliation_failures` `f` JOIN picked USING (id) SET `f`.`ticket` = '#1';
+        DELETE FROM `reconciliation_failures` WHERE ticket IS NULL;
+        DROP TABLE picked;
+        DROP TEMPORARY TABLE IF EXISTS picked;
+        """,
+    )
+    assert rows_of(ledger.read(), "id", "ticket") == [(3, "#1")]
+    outcomes = rows_of(workspace.table("script_outcomes").read(), "ordinal", "outcome")
+    assert outcomes == [(number, "committed") for number in range(1, 7)]
+
+
 def test_text_inside_literals_is_left_alone(ledger):
     text = "a; -- b) WHERE NOW() {c}, d = e"
     run(
@@ -76,8 +98,11 @@ def test_an_update_can_move_rows_between_days(ledger):
         ("UPDATE reconciliation_failures SET id = 1", ValueError),
     ],
 )
-def test_a_failing_statement_undoes_the_whole_script(ledger, statement, error):
+def test_a_failing_statement_undoes_the_whole_script(ledger, workspace, statement, error):
     before = rows_of(ledger.read())
     with pytest.raises(error, match="statement 2"):
-        run(ledger, f"DELETE FROM reconciliation_failures; {statement}")
+        run(ledger, f"DELETE FROM reconciliation_failures; {statement}; DROP TABLE IF EXISTS t")
     assert rows_of(ledger.read()) == before
+    first, second, third = rows_of(workspace.table("script_outcomes").read())
+    assert (first[2:], third[2:]) == (("rolled_back", None), ("not_run", None))
+    assert second[1:3] == (statement, "failed") and second[3]

@@ -11,7 +11,7 @@ import pytest
 from crossfoot.operators.edit_distance import nearest_within_two_edits
 from crossfoot.operators.graph import connected_components
 from crossfoot.operators.incidents import incident_groups
-from crossfoot.operators.similar_sets import similar_pairs
+from crossfoot.operators.similar_sets import signature_matches, similar_pairs
 from crossfoot.operators.substring import containing_texts
 from tests.support import edit_distance, failure, frame, ledger_of, rows_of
 
@@ -25,7 +25,9 @@ def random_text(rng, letters: str, max_length: int) -> str:
     return "".join(rng.choices(letters, k=rng.randint(0, max_length)))
 
 
-def test_phrases_of_every_length_are_found_at_every_offset(rng):
+@pytest.mark.parametrize("few", [0, 1000])
+def test_phrases_of_every_length_are_found_at_every_offset(rng, monkeypatch, few):
+    monkeypatch.setattr("crossfoot.operators.substring.FEW_PHRASES", few)
     texts = [random_text(rng, "ab%_\\\n𠮷", 90) for _ in range(40)]
     phrases = {random_text(rng, "ab%_", 9) for _ in range(100)} | set(texts)
     for text in texts * 12:
@@ -66,7 +68,7 @@ def test_nearest_text_is_exact_among_many_near_ones(rng):
 def test_no_similar_pair_of_sets_is_overlooked(rng, threshold):
     days = range(-40, 160)
     sets = []
-    for size in (3, 8, 10, 11, 12, 23, 24, 36, 60, 140):
+    for size in (3, 8, 10, 11, 12, 17, 23, 24, 27, 30, 36, 60, 140):
         family = set(rng.sample(days, size))
         for _ in range(20):
             dropped = rng.sample(sorted(family), rng.randint(0, size // 6))
@@ -82,6 +84,16 @@ def test_no_similar_pair_of_sets_is_overlooked(rng, threshold):
     assert sorted(map(sorted, rows_of(similar_pairs(table, threshold, 10)))) == expected
 
 
+def test_unrelated_sparse_sets_cost_linear_work():
+    def joined_rows(count: int) -> int:
+        rng = random.Random(count)
+        sets = [(n, rng.sample(range(180), 12), 12) for n in range(count)]
+        table = frame("set_id bigint, members array<int>, size int", sets)
+        return signature_matches(table, Fraction(4, 5), 10).count()
+
+    assert joined_rows(20_000) < 4.1 * joined_rows(5_000)
+
+
 def test_components_follow_long_chains_and_hubs(rng):
     nodes = rng.sample(range(1000), 300)
     chain, star, ring = nodes[:200], nodes[200:290], nodes[290:]

@@ -94,6 +94,13 @@ def test_a_stream_that_lost_its_checkpoint_is_refused_not_skipped(table):
         table.append(batch, batch_id=0)
 
 
+def test_the_latest_version_is_found_whoever_wrote_it(workspace):
+    reader, schema = workspace.table("busy"), frame(SCHEMA, []).schema
+    for number in range(1, 20):
+        workspace.table("busy").clear(schema)
+        assert reader.version().number == workspace.table("busy").version().number == number
+
+
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     versions = Folder(spark, str(tmp_path))
     versions.publish_text("1.json", "first")

@@ -15,6 +15,7 @@ from crossfoot.presets import ACTORS, FEE_ARRIVALS
 from crossfoot.queries import streams_sql
 from crossfoot.sources import stored
 from crossfoot.sources.schemas import LEDGER_TABLE
+from crossfoot.sources.sorted_copy import SortedCopy
 from crossfoot.sources.tables import Tables
 from crossfoot.streaming import arrivals, failures, job, replication
 from tests.support import Stopped, assert_matches_sql, frame, rows_of
@@ -133,6 +134,24 @@ def test_the_latest_batch_wins_before_and_after_compaction(workspace, monkeypatc
         assert len(latest.table.version().folders) == folders
 
 
+def test_many_small_batches_leave_the_bulk_of_a_table_alone(spark, workspace):
+    latest = job.LatestRows(workspace.table("latest"), ["k"])
+    latest.create(spark.range(100).selectExpr("nullif(id, 0) AS k", "-1 AS n"))
+    bulk = set(latest.table.read().inputFiles())
+    for batch_id in range(40):
+        latest.upsert(frame("k bigint, n int", [(batch_id % 3 or None, batch_id)]), batch_id)
+    assert bulk < set(latest.table.read().inputFiles())
+    assert len(latest.table.version().folders) < 12
+    assert rows_of(latest.read()) == [(None, 39), (1, 37), (2, 38), *zip(range(3, 100), [-1] * 97)]
+
+
+def test_a_batch_reads_only_the_key_ranges_that_it_touches(spark):
+    copy = SortedCopy(spark.range(0, 2000, 2).repartition(5), "id", rows_per_file=100)
+    near = copy.around(frame("id bigint", [(-7,), (0,), (198,), (1001,), (None,)]))
+    assert rows_of(near) == [(key,) for key in [*range(0, 200, 2), *range(1000, 1200, 2)]]
+    assert copy.around(frame("id bigint", [])).isEmpty()
+
+
 def test_a_wrong_stream_location_raises_instead_of_waiting(spark, tmp_path):
     with pytest.raises(AnalysisException):
         Tables.in_folder(spark, str(tmp_path)).stream("actor_changes")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -67,7 +69,7 @@ def test_a_ticket_is_requested_then_stored_then_relinked(daily, workspace):
     assert daily(pages, receipts) == [("link", "KAN-1"), ("link", "KAN-2")]
     assert workspace.ledger.read().count() == 2
     assert column_of(workspace.ticket_outbox.read(), "summary") == [MISMATCHED]
-    ((key, payload),) = rows_of(workspace.comment_outbox.read())
+    ((key, payload),) = rows_of(workspace.comment_outbox.read(), "issue_key", "payload")
     quoted = json.loads(payload)["body"]["content"][2]["content"][0]["text"]
     assert key == "KAN-2" and DAILY_CHECKS[1].text in quoted
 
@@ -79,7 +81,22 @@ def test_an_answer_that_comes_days_late_reaches_its_own_cycle(daily, workspace):
     assert column_of(workspace.comment_outbox.read(), "issue_key") == ["KAN-1"]
 
 
-@pytest.mark.parametrize("write", range(1, 7))
+def test_settled_days_are_never_read_again(daily, workspace):
+    late = f"{day(1)} - {DAILY_CHECKS[0].message}"
+    receipts = [receipt(1, MISSING, "KAN-1"), receipt(2, MISMATCHED, "KAN-2")]
+    daily(receipts=receipts)
+    for outbox in (workspace.ticket_outbox, workspace.comment_outbox):
+        for file in outbox.read().inputFiles():
+            # Corrupted on purpose: a job that opened this file would fail.
+            Path(unquote(urlparse(file).path)).write_text("not Parquet")
+
+    daily(receipts=receipts, cycle=TODAY.shifted(1))
+    daily(receipts=[*receipts, receipt(3, late, "KAN-3")], cycle=TODAY.shifted(2))
+    assert column_of(workspace.ledger.read([day(1)]), "ticket") == [None, "KAN-3"]
+    assert column_of(workspace.comment_outbox.read([day(1)]), "issue_key") == ["KAN-3"]
+
+
+@pytest.mark.parametrize("write", range(1, 12))
 def test_a_restart_of_the_daily_job_doubles_nothing(daily, workspace, stop_at_write, write):
     answers = [search_page(1, ("KAN-1", MISSING, "To Do"))], [receipt(5, MISMATCHED, "KAN-2")]
     stop_at_write(write)
@@ -109,13 +126,14 @@ def test_triage_stores_links_requests_once_and_explains_skips(workspace):
     workspace.ledger.create(ledger_of(*rows))
     catalog = frame("rule_catalog", [(1, "-- Linked, New, NO RULE")])
     listed = [("KAN-1", f"{day(0)} - Linked", "Done"), ("KAN-2", f"{day(0)} - No rule", "To Do")]
-    pages = frame("search_responses", [search_page(1, *listed)])
+    pages = frame("search_responses", [search_page(1, *listed), (2, 500)])
     for _ in range(2):
         ticketing.triage_cycle(workspace, catalog, pages, day(0), TicketTemplate("OPS", "Bug"))
 
     assert rows_of(workspace.ledger.read().dropna(), "id", "ticket") == [(1, "KAN-1")]
     skipped = rows_of(workspace.table("skipped_failures").read(), "id", "reason")
     assert skipped == [(2, "skip_empty"), (5, "skip_no_rule")]
+    assert column_of(workspace.table("unreadable_pages").read(), "page_no") == [2]
     (payload,) = column_of(workspace.ticket_outbox.read(), "payload")
     fields = json.loads(payload)["fields"]
     assert (fields["project"], fields["issuetype"]) == ({"key": "OPS"}, {"name": "Bug"})
@@ -168,16 +186,71 @@ def test_a_rerun_adds_nothing_to_any_outbox(workspace, inputs):
     assert all(first) and fill() == first
 
 
-def test_a_sender_sees_only_requests_without_a_receipt(workspace):
-    workspace.ticket_outbox.add(frame("summary string", [("sent",), ("refused",), ("new",)]))
-    receipts = frame("create_receipts", [receipt(1, "sent", "K-1"), (2, "refused", 400)])
-    assert column_of(workspace.ticket_outbox.unanswered(receipts), "summary") == ["new"]
+def test_a_sender_gets_new_requests_and_those_worth_another_attempt(workspace):
+    histories = {
+        "new": [],
+        "timed out": [None],
+        "throttled": [400, 429],
+        "outage": [503, 500, 503],
+        "sent": [503, 201, 503],
+        "refused": [503, 400],
+        "listed after all": [None],
+    }
+    requests = [(summary, day(0), f"for {summary}") for summary in histories]
+    workspace.ticket_outbox.add(frame("summary string, cycle_date date, payload string", requests))
+    answers = [(summary, status) for summary, statuses in histories.items() for status in statuses]
+    receipts = frame("create_receipts", [(n, *answer) for n, answer in enumerate(answers)] * 2)
+    listed = frame("summary string", [("listed after all",)])
+    assert rows_of(workspace.ticket_outbox.unanswered(receipts, listed), "attempt", "payload") == [
+        (1, "for new"),
+        (2, "for timed out"),
+        (3, "for throttled"),
+        (4, "for outage"),
+    ]
+
+
+def test_resending_twice_offers_the_same_attempt_and_reports_refusals(workspace):
+    lost, refused = (f"{day(-2)} - {message}" for message in ("Lost", "Refused"))
+    tables = (
+        ledger_of(failure(1, "Lost", on=-2), failure(2, "Refused", on=-2), failure(3, "Unsent")),
+        frame("rule_catalog", [(1, "Lost Refused Unsent")]),
+        frame("search_responses", []),
+        frame("create_receipts", [(1, lost, 503), (2, refused, 403)]),
+    )
+    for _ in range(2):
+        offered = ticketing.resend_failed_creates(workspace, *tables)
+        assert rows_of(offered, "summary", "attempt") == [(lost, 2)]
+    assert rows_of(workspace.ticket_outbox.unanswered(tables[-1])) == rows_of(offered)
+    assert column_of(workspace.table("refused_requests").read(), "summary") == [refused]
+
+
+def test_only_a_string_in_one_valid_document_is_a_ticket_key():
+    # These bodies are made up, and most are broken on purpose.
+    bodies = {
+        '{"id":1,"id":2,"key":"K-0","key":"K-1"}': ("K-1", None),
+        '{"key":"K-1"},0] junk': (None, "unreadable_body"),
+        '{"a":1,"a":1,"key":"K-1"},0] junk': (None, "unreadable_body"),
+        '{"a":1,"a":NaN,"key":"K-1"}': (None, "unreadable_body"),
+        '{"key":[]}': (None, "no_key"),
+        '{"key":{"a":1}}': (None, "no_key"),
+        '{"a":1,"a":1,"key":[]}': (None, "no_key"),
+        '{"key":"[]"}': ("[]", None),
+    }
+    receipts = frame("create_receipts", [(n, "s", 201, body) for n, body in enumerate(bodies)])
+    found = rows_of(tracker.read_receipts(receipts), "receipt_id", "issue_key", "reason")
+    assert [row[1:] for row in found] == [*bodies.values()]
+
+
+def test_a_page_may_repeat_member_names():
+    body = '{"total":1,"total":1,"issues":[{"key":"K-1","id":1,"id":1,"fields":{"summary":"s"}}]}'
+    pages = frame("search_responses", [(1, 200, body)])
+    assert rows_of(tracker.issue_snapshot(pages)) == [(1, 0, "K-1", "s", None)]
 
 
 def test_pages_that_may_hide_tickets_are_reported_not_read(workspace):
     good = '{"issues":[7,{"key":"K-\\u00e9","fields":"?"}]}'
     # These bodies are made up, and broken on purpose.
-    trailed = [good + " x", f"{good},{good}", good + "]"]
+    trailed = [good + " x", f"{good},{good}", good + "]", good + ",0] junk"]
     broken = [good[:-1], *trailed, good.replace('"', "'"), "", None]
     answers = [(200, good), (200, '{"issues":[]}'), (200, "{}"), (206, good), (None, None)]
     answers += [(200, body) for body in broken]
