@@ -2,6 +2,8 @@
 
 The rule is from Csirik and others, "On the Sum-of-Squares Algorithm for Bin Packing", 2006. It
 keeps open sequences with gaps of many sizes, so that a later piece is likely to fill one exactly.
+Where too few small pieces follow, such spare sequences stay part empty. So the rule is also run
+without opening a sequence while any has room, and the result with fewer sequences is kept.
 
 Only lengths are packed; the token ids are stored once and move only when sequences are assembled.
 The pieces are dealt by length into groups of bounded size, which all get the same mix of lengths
@@ -75,7 +77,9 @@ def pack_documents(
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("turn")
-        sequences, offsets = sum_of_squares(group["length"].to_numpy(), capacity)
+        lengths = group["length"].to_numpy()
+        results = [sum_of_squares(lengths, capacity, frugal) for frugal in (False, True)]
+        sequences, offsets = min(results, key=lambda result: result[0].max())
         numbers = sequences * groups + group["group"].to_numpy()
         return pa.table({"piece_id": group["piece_id"], "sequence_id": numbers, "offset": offsets})
 
@@ -89,18 +93,19 @@ def pack_documents(
     return Packing(pieces, placements)
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares(
+    lengths: np.ndarray, capacity: int, frugal: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Place pieces one by one, and return each one's sequence number and its offset there.
 
     A piece goes where the sum, over all gaps, of the squared number of sequences with that gap
-    becomes least; of equal places it takes the tightest. As many sequences as the pieces need at
-    the very least may be opened freely. Beyond that, one is opened only if a piece fits nowhere.
+    becomes least; of equal places it takes the tightest. If `frugal`, a new sequence is among the
+    places only when the piece fits nowhere else.
     """
-    needed = math.ceil(lengths.sum() / capacity)
     with_gap: dict[int, list[int]] = defaultdict(list)
     # How the sum changes when a sequence leaves a gap, and when one arrives at a gap.
     leaving, arriving = np.full(capacity + 1, np.inf), np.ones(capacity + 1)
-    leaving[capacity] = arriving[0] = 0
+    leaving[capacity], arriving[0] = 4 * len(lengths) if frugal else 0, 0
     sequences, offsets = np.zeros((2, len(lengths)), np.int64)
     opened = 0
     for piece, length in enumerate(lengths.tolist()):
@@ -108,8 +113,6 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
         gap = left + length
         if gap == capacity:
             sequence, opened = opened, opened + 1
-            if opened == needed:
-                leaving[capacity] = 4 * len(lengths)
         else:
             sequence = with_gap[gap].pop()
         with_gap[left].append(sequence)
