@@ -7,12 +7,19 @@ step is an aggregate and a join, so no node's neighbours are gathered in one pla
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.operators.joins import splittable_join
 from crossfoot.sources.scratch import materialize
 
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """`node` and `component`, the least node it is connected to. Least nodes give no row."""
@@ -24,6 +31,31 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     return edges.toDF("node", "component")
 
 
+def condense(edges: DataFrame) -> DataFrame:
+    """Boil edges down to a row per node where they arise, so that a dense cluster is never stored.
+
+    `edges` has four integer columns: its two ends and their two weights. A `node` may get several
+    rows. Their `neighbour_weight` adds up to that of all its neighbours, and the links from nodes
+    to their `root` connect just what the edges connect.
+    """
+
+    def condense_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := [*islice(batches, _BATCHES_AT_ONCE)]:
+            one, other, *weights = map(np.asarray, pa.Table.from_batches(some).columns)
+            nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+            totals = np.zeros(len(nodes), np.int64)
+            np.add.at(totals, ends, np.concatenate(weights[::-1]))
+            roots, far_ends = np.arange(len(nodes)), np.roll(ends, len(one))
+            while (roots[ends] != roots[far_ends]).any():
+                np.minimum.at(roots, roots[ends], roots[far_ends])
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield pa.record_batch({"node": nodes, "root": nodes[roots], "neighbour_weight": totals})
+
+    as_longs = edges.select(*[F.col(name).cast("long") for name in edges.columns])
+    return as_longs.mapInArrow(condense_task, "node long, root long, neighbour_weight long")
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.operators.graph import connected_components
+from crossfoot.operators.graph import condense, connected_components
 from crossfoot.operators.history import dated_checks
 from crossfoot.operators.joins import lookup, splittable_join
 from crossfoot.operators.numbering import number_rows
@@ -31,14 +31,13 @@ def incident_groups(
         .agg(F.min("failure_message").alias("first_check"), F.count("*").alias("checks"))
     )
     patterns = number_rows(patterns, ["first_check"], "set_id")
-    pairs = materialize(similar_pairs(patterns, min_jaccard, min_shared_days))
+    links = materialize(condense(similar_pairs(patterns, min_jaccard, min_shared_days, ["checks"])))
 
-    both_ways = pairs.union(pairs.select("other_id", "set_id"))
-    weights = patterns.select(F.col("set_id").alias("other_id"), "checks")
-    neighbours = splittable_join(both_ways, weights, ["other_id"]).groupBy("set_id").agg(
-        F.sum("checks").alias("similar_checks")
+    neighbours = links.groupBy(F.col("node").alias("set_id")).agg(
+        F.sum("neighbour_weight").alias("similar_checks")
     )
-    components = connected_components(pairs, "set_id", "other_id").toDF("set_id", "component")
+    spanning = links.select("node", "root").distinct()
+    components = connected_components(spanning, "node", "root").toDF("set_id", "component")
     placed = (
         patterns.join(components, "set_id", "left")
         .join(neighbours, "set_id", "left")

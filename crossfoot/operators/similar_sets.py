@@ -15,6 +15,7 @@ and leaving out the right two piles makes the sets equal on that hand (Arasu, Ga
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
 from math import comb
@@ -37,14 +38,17 @@ PILES_LEFT_OUT = 2
 _GOLDEN_STEP = 0.6180339887498949
 
 
-def similar_pairs(sets: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
+def similar_pairs(
+    sets: DataFrame, min_jaccard: Fraction, min_shared: int = 1, carry: Sequence[str] = ()
+) -> DataFrame:
     """Each pair (`set_id`, `other_id`), once, whose `members` overlap that much.
 
     `members` is an array of distinct integers. Merge equal sets first: they would all be pairs.
+    The columns in `carry` follow for both sets, the second time as `other_<name>`.
     """
     shared_part, whole = min_jaccard.as_integer_ratio()
     size, other_size = F.col("size"), F.col("other_size")
-    sets = sets.select("set_id", "members", F.size("members").alias("size"))
+    sets = sets.select("set_id", "members", F.size("members").alias("size"), *carry)
     sets = sets.where(size >= min_shared)
     candidates = (
         signature_matches(sets, min_jaccard, min_shared)
@@ -53,19 +57,20 @@ def similar_pairs(sets: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -
         .select("set_id", "other_id")
         .distinct()
     )
-    others = sets.toDF("other_id", "other_members", "other_size")
+    others_carry = [f"other_{name}" for name in carry]
+    others = sets.toDF("other_id", "other_members", "other_size", *others_carry)
     shared = F.size(F.array_intersect("members", "other_members"))
     # shared / (size + other_size - shared) >= min_jaccard, solved for the least whole number.
     needed = -floor_div(-(size + other_size) * shared_part, whole + shared_part)
     return (
         splittable_join(splittable_join(candidates, sets, ["set_id"]), others, ["other_id"])
         .where(shared >= F.greatest(needed, F.lit(min_shared)))
-        .select("set_id", "other_id")
+        .select("set_id", "other_id", *carry, *others_carry)
     )
 
 
 def signature_matches(sets: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
-    """A row for each signature that a set, of a given `size`, shares with a possibly smaller one."""
+    """A row for each signature that a set shares with a possibly smaller one. Needs `size`."""
     shared_part, whole = min_jaccard.as_integer_ratio()
     size = F.col("size")
 

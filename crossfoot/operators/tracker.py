@@ -52,7 +52,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 
 def pages_for_cycle(pages: DataFrame, cycle_date: dt.date) -> tuple[DataFrame, DataFrame]:
-    """One cycle's `listed_issues`, and the `unreadable_pages`, from a single pass over the pages."""
+    """One cycle's `listed_issues`, and the `unreadable_pages`, from one pass over the pages."""
     is_unreadable = F.col("reason").isNotNull()
     lists_cycle = F.exists("issues", lambda issue: _is_about(issue.fields.summary, cycle_date))
     relevant = _judged(pages).where(is_unreadable | lists_cycle)

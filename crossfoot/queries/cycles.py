@@ -122,9 +122,8 @@ def recheck_repaired_target(spark: SparkSession, sf_dir: str) -> DataFrame:
         run_daily_job(spark, source.locations | stored, workspace.root, DAILY_CHECKS, cycle)
         sizes[cycle.date] = target.table.read().count()
 
-    target_rows = small_table(
-        spark, "cycle_date date, target_rows bigint", day=[*sizes], rows=[*sizes.values()]
-    )
+    columns = {"cycle_date": [*sizes], "target_rows": [*sizes.values()]}
+    target_rows = small_table(spark, "cycle_date date, target_rows bigint", **columns)
     requests = workspace.ticket_outbox.read().groupBy("summary").count()
     return (
         workspace.check_outcomes.read()

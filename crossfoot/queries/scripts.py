@@ -3,8 +3,8 @@
 from crossfoot.presets import COMPLETENESS_CHECK, VALUE_CHECK
 
 _RECORD = "INSERT INTO reconciliation_failures (failure_message, failure_details, cycle_date)"
-_UNCOPIED_FEES = """fee_line
-ANTI JOIN (SELECT DISTINCT production_id, line_no FROM sub_fee_line) USING (production_id, line_no)"""
+_UNCOPIED_FEES = """fee_line ANTI JOIN (SELECT DISTINCT production_id, line_no FROM sub_fee_line)
+    USING (production_id, line_no)"""
 
 
 def _three_checks(missing_message: str, differing_message: str) -> str:

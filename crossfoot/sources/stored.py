@@ -58,7 +58,9 @@ class StoredTable:
     def version(self, number: int | None = None) -> Version:
         """A version, by default the latest. Number 0 is the table before its first write."""
         number = self._latest_number() if number is None else number
-        return Version(**json.loads(self._versions.read_text(_file(number)))) if number else Version()
+        if number == 0:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(_file(number))))
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -163,13 +165,13 @@ class StoredTable:
         elif len(set(map(_write_of, base.folders))) > MAX_FOLDERS:
             by_write = self.read_folders(base, base.folders, _write_name().alias("_write"))
             large = _outweighing(dict(by_write.groupBy("_write").count().collect()))
-            kept = [folder for write in large for folder in base.folders if _write_of(folder) == write]
-            small = [folder for folder in base.folders if _write_of(folder) not in large]
+            kept = [name for write in large for name in base.folders if _write_of(name) == write]
+            small = [name for name in base.folders if _write_of(name) not in large]
             merged = tidy(self.read_folders(base, small))
             self._publish(base, merged.schema, kept + self._write(merged))
 
     def unused_folders(self) -> list[str]:
-        """Folders and files of replaced or abandoned writes, which can go once no job reads them."""
+        """What replaced or abandoned writes left, which can go once no job is using the table."""
         if not Folder(self.spark, self.path).has("data"):
             return []
         live = set(self.version().folders)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from crossfoot.presets import COMPLETENESS_CHECK, VALUE_CHECK
 from tests.support import RUN_TIME, arrow_table, at, day
 
-FITTING_NAMES = ["Ada", "ada", "Ada ", " Ada", "Ad", "Áda", "Áda", "", "Moss", "𠮷" * 45]
+FITTING_NAMES = ["Ada", "ada", "Ada ", " Ada", "Ad", "Áda", "A\u0301da", "", "Moss", "𠮷" * 45]
 NAMES = [*FITTING_NAMES, None, "x" * 46]
 KEYS = [*range(-3, 70), 255, 256, 65_535, 65_536, -257, 2**40, -(2**40)]
 STAMPS = [at(days=-300), at(days=-1), at(days=-1, seconds=1), at(days=4000)]

@@ -89,8 +89,9 @@ def test_tables_bucketed_by_key_are_compared_without_a_shuffle(spark, large_tabl
     assert "Exchange" not in plan_of(mismatched_rows(TablePair(*sides, ["id"], ["value"])))
 
 
-def test_source_keys_meet_the_filter_before_they_are_counted(spark, large_table_plans, sample_folder):
-    above, _, below = plan_of(QUERIES["approx_missing_keys"](spark, sample_folder)).partition("Join")
+def test_source_keys_are_filtered_before_they_are_counted(spark, large_table_plans, sample_folder):
+    plan = plan_of(QUERIES["approx_missing_keys"](spark, sample_folder))
+    above, _, below = plan.partition("Join")
     assert below.count("Exchange") == 2 and "Aggregate" not in below and "Filter" in above
 
 
