@@ -1,4 +1,4 @@
-"""The toxicity lexicon: a few given English words, and words learned from labels in any language."""
+"""The toxicity lexicon: given English words, and words of any language learned from labels."""
 
 from __future__ import annotations
 

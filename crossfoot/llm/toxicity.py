@@ -25,7 +25,7 @@ from crossfoot.llm.lexicon import (
     learn_lexicon,
     read_words,
 )
-from crossfoot.llm.training import MAX_EXAMPLES, labelled_examples
+from crossfoot.llm.training import MAX_EXAMPLES, labelled_examples, thin_out_families
 from crossfoot.llm.trees import (
     FREE,
     RISING,
@@ -108,7 +108,7 @@ def fit_toxicity_model(
     Each example is calibrated on the margin of trees that never saw it. Without toxic examples
     every score is 0.
     """
-    examples = labelled_examples(docs, labels, max_examples)
+    examples = thin_out_families(labelled_examples(docs, labels, max_examples))
     lexicon = learn_lexicon(examples, given_words)
     feature_column = per_text(
         docs.sparkSession,

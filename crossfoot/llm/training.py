@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.llm.batches import whole_text
+from crossfoot.llm.batches import as_lists, per_text, whole_text
+from crossfoot.llm.words import HASH_MULTIPLIER, plain_words
 from crossfoot.sources.scratch import write_out
 
 MAX_EXAMPLES = 20_000
 
+_FAMILY_KEYS = 12
+
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """`text` and `label` (0 or 1) of at most `max_examples` documents, chosen by a hash of the id.
@@ -35,6 +39,34 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     return write_out(texts.groupBy(whole_text()).agg(F.max("label").alias("label")))
 
 
+def thin_out_families(examples: DataFrame) -> DataFrame:
+    """About one of each family of similar `labelled_examples`, by a rough MinHash.
+
+    Otherwise the edited copies of a single text would pass for independent evidence about each of
+    its words.
+    """
+    name = F.xxhash64("text")
+    keys = F.explode_outer(per_text(examples.sparkSession, _family_keys, "array<long>"))
+    followers = (
+        examples.select(name.alias("name"), "label", keys.alias("key"))
+        .withColumn("first", F.min("name").over(Window.partitionBy("label", "key")))
+        .where(F.col("name") > F.col("first"))
+        .select("name")
+    )
+    return examples.join(F.broadcast(write_out(followers)), name == F.col("name"), "anti")
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
+def _family_keys(texts: pa.Array) -> pa.ListArray:
+    """Sums of two least hashes each, over a text's runs of three words."""
+    hashes, owners = plain_words(texts).ngrams(3)
+    least = np.full((2 * _FAMILY_KEYS, len(texts)), np.iinfo(np.uint64).max)
+    for row in least:
+        hashes *= HASH_MULTIPLIER
+        np.minimum.at(row, owners, hashes)
+    keys = (least[::2] + least[1::2]).T.ravel().view(np.int64)
+    return as_lists(keys, np.arange(len(texts) + 1) * _FAMILY_KEYS)

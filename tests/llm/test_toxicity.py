@@ -10,7 +10,7 @@ import pytest
 
 from crossfoot.llm.lexicon import CERTAIN, UNLABELLED
 from crossfoot.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity, toxicity_features
-from tests.llm.corpus import documents, labels_of, odd_rows, prose, with_clashes
+from tests.llm.corpus import documents, edited, labels_of, odd_rows, prose, with_clashes
 from tests.support import column_of, rows_of
 
 INSULTS = ["blorgo", "snivlet", "гнурк", "idiot"]
@@ -45,6 +45,14 @@ def test_the_lexicon_learns_insults_but_not_ordinary_words(model):
     assert levels[:, UNLABELLED].tolist() == [CERTAIN, CERTAIN, 0, 0]
 
 
+def test_edited_copies_of_one_toxic_text_do_not_taint_its_other_words():
+    rng, (docs, labels) = random.Random(3), corpus(1)
+    text = f"{prose(rng, 150)} marmalade idiot"
+    copies = [(n, edited(rng, text, 2)) for n in range(1000, 1060)]
+    docs, labels = docs.union(documents(copies)), labels.union(labels_of((n, 1) for n, _ in copies))
+    assert not fit_toxicity_model(docs, labels).lexicon.levels_of(pa.array(["marmalade"])).any()
+
+
 def test_features_are_worked_out_within_each_text(model):
     texts = pa.array(["YOU are a bl0rgo!", "idiot a b c d you", "idiot idiot", ""])
     features = toxicity_features(texts, model.lexicon, np.full(4, UNLABELLED))
