@@ -101,7 +101,7 @@ def drop_contaminated(
 def longest_matches(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """For each item suffix (`item_id`, `item_word`), its longest match in the corpus, however short.
+    """For each item suffix (`item_id`, `item_word`), its longest match, however short.
 
     Gives the match's `length` and one place where it stands (`doc_id`, `doc_word`). A suffix whose
     first word is nowhere in the corpus has no row.
@@ -216,7 +216,7 @@ def _broadcast(items: DataFrame) -> Broadcast:
 def _find_matches(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap
 ) -> tuple[DataFrame, Column, Column, list[str]]:
-    """The rows, their word counts and sorted matches, and the working columns to drop afterwards."""
+    """The rows, their word counts and sorted matches, and the working columns to drop."""
 
     def search(items: DataFrame) -> Column:
         block = _broadcast(items)
@@ -238,7 +238,8 @@ def _find_matches(
             for items in others
         ]
         stored = reduce(DataFrame.union, passes).groupBy(digest)
-        docs = lookup(docs.select("*", text), stored.agg(F.collect_list(more).alias(more)), [digest])
+        by_text = stored.agg(F.collect_list(more).alias(more))
+        docs = lookup(docs.select("*", text), by_text, [digest])
         matches = F.concat(matches, F.coalesce(more, F.array()))
     return docs, found["n_words"], F.sort_array(matches), working
 

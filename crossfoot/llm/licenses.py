@@ -72,22 +72,24 @@ def _words() -> Column:
 
 
 def _grams(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """One row per run of `words` of each size: its `place`, `size` and `hash`."""
-    words, place, size = F.col("words"), F.col("place"), F.col("size")
+    """In place of `words`, one row per run of each size: its `place`, `size` and `hash`."""
+    steps, size = range(max(sizes)), F.col("size")
+    shifted = [F.slice("words", step + 1, F.size("words")) for step in steps]
+    ahead = [F.col("ahead")[str(step)] for step in steps]
     hashes = [
-        F.when(size == count, F.xxhash64(*[F.get(words, place + step) for step in range(count)]))
+        F.when((size == count) & ahead[count - 1].isNotNull(), F.xxhash64(*ahead[:count]))
         for count in sizes
     ]
     return (
-        rows.select("*", F.posexplode_outer(words).alias("place", "word"))
+        rows.select("*", F.posexplode(F.arrays_zip(*shifted)).alias("place", "ahead"))
+        .drop("words")
         .withColumn("size", F.explode(F.lit([*sizes])))
-        .where(place + size <= F.size(words))
-        .withColumn("hash", F.coalesce(*hashes, F.lit(0)))
+        .withColumn("hash", F.coalesce(*hashes))
     )
 
 
 def _gram() -> Column:
-    return F.slice("words", F.col("place") + 1, F.col("size"))
+    return F.slice(F.array("ahead.*"), 1, F.col("size"))
 
 
 def _template_table(
@@ -115,7 +117,7 @@ def _votes(texts: DataFrame, wordings: DataFrame, sizes: Sequence[int]) -> DataF
     """Each document's `votes` per template and `diagonal`."""
     index = (
         _grams(wordings, sizes)
-        .where(F.col("size") == F.col("wording.gram_size"))
+        .where((F.col("size") == F.col("wording.gram_size")) & F.isnotnull("hash"))
         .select("hash", "wording", F.col("place").alias("template_place"), _gram().alias("gram"))
     )
     hits = _grams(texts.select("document", _words()), sizes).join(F.broadcast(index), "hash")

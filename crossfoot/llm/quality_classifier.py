@@ -2,7 +2,7 @@
 
 The updates are those of McMahan and others, "Ad Click Prediction: a View from the Trenches", 2013.
 They run on shards of the examples in parallel, and Spark averages the shards' progress after each
-round (iterative parameter mixing). The weights have a fixed size, so scoring is a plain scan.
+step (iterative parameter mixing). The weights have a fixed size, so scoring is a plain scan.
 """
 
 from __future__ import annotations

@@ -33,6 +33,7 @@ from crossfoot.sources.scratch import write_stage
 from crossfoot.sources.shipping import ship_library
 
 BLOCK_BYTES = 8 << 20
+BLOCKS_PER_TASK = 8
 
 _COUNTS = "block long, shingles array<long>, texts array<long>"
 _VECTORS = (
@@ -92,7 +93,7 @@ def shared_vectors(
     )
     texts = blocks.select(F.col("block").alias("home"), F.explode_outer("texts").alias("text"))
     together = texts.select("*", text_digest()).groupBy("home").cogroup(totals.groupBy("block"))
-    partitions = max(shuffle_partitions(spark), block_count)
+    partitions = max(shuffle_partitions(spark), block_count // BLOCKS_PER_TASK)
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         return write_stage(together.applyInArrow(weigh, _VECTORS))
 

@@ -53,7 +53,7 @@ def odd_rows() -> Rows:
         (-4, ""),
         (-3, " \t\n\x0b\x0c\r"),
         (-2, "?! 12 ... #$%"),
-        (-1, "Ünï 𠮷野家 İK é a\x00b c d\x1fe <|endoftext|> it's"),
+        (-1, "Ünï 𠮷野家 İK e\u0301 a\x00b\u00a0c\u2028d\x1fe <|endoftext|> it's"),
         (2**40, prose(rng, 220_000)),
         (-7, ordinary),
         (-7, ordinary),

@@ -59,7 +59,8 @@ def test_suffixes_are_sorted_to_the_depth_asked(symbols, depth):
 def test_measures_equal_those_of_sliding_windows(overlap):
     rng = random.Random(1)
     texts = [prose(rng, words) for words in (3, 12, 13, 14, 30, 60, 60, 100)] + ["la " * 20]
-    items = [*enumerate(texts, 5), (5, texts[0]), (99, texts[4]), (None, "ONE"), (1, None), (2, "?")]
+    items = [*enumerate(texts, 5), (5, texts[0]), (99, texts[4])]
+    items += [(None, "ONE"), (1, None), (2, "?")]
     rows = [*odd_rows(), (500, "La " * 50), (501, texts[2][:30]), (502, texts[2][30:])]
     for doc_id in range(80):
         parts = [prose(rng, rng.choice([0, 20, 400]))]

@@ -28,11 +28,11 @@ def places_of_phrases(text: str | None, templates=COMMON_NAMES) -> list[tuple[in
 def test_phrases_are_found_at_exactly_their_places():
     rng = random.Random(1)
     words = "MIT mit license LICENSE licenses apache general public MİT é".split()
-    separators = [" ", "-", ".\n", "_", " "]
+    separators = [" ", "-", ".\n", "_", "\u00a0"]
     rows = odd_rows() + [(900, "mit license " * 4), (900, "General Public License")]
     for n in range(150):
         rows.append((n, "".join(w + rng.choice(separators) for w in rng.choices(words, k=n))))
-    templates = (*COMMON_NAMES, Template("one word", "Apache"), Template("long", "mit license " * 3))
+    templates = (*COMMON_NAMES, Template("short", "Apache"), Template("long", "mit license " * 3))
     docs = with_clashes(documents(rows), "words document spans labels score place size hash")
     found = [
         (row.doc_id, row.n_words, sorted((s.start, s.stop, s.label) for s in row.spans))

@@ -106,7 +106,7 @@ def test_the_classifier_scores_odd_rows(classifier):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab#é𠮷  \n\n\t\r\x0b\x00\x1c ", max_size=60), min_size=1, max_size=6))
+@given(st.lists(st.text("ab#é𠮷  \n\n\t\r\x0b\x00\x1c\u00a0", max_size=60), min_size=1, max_size=6))
 def test_counts_equal_counting_by_hand(texts):
     counts = text_counts(pa.array(texts))
     assert [*zip(*map(counts.get, REPORTED_COUNTS))] == [*map(counted_by_hand, texts)]
