@@ -1,12 +1,14 @@
 """Token ids of whole texts, from a tokenizer file of the `tokenizers` library.
 
-Many tokenizers drop white space and encode each word on its own. With those, a worker asks the
-library only about words that it has not met yet, which gives the same ids several times faster.
+Many tokenizers ignore case and white space, and encode each word and each run of punctuation on its
+own. With those, a worker asks the library only about words that it has not met yet, which gives
+the same ids several times faster. Any other tokenizer is given the whole texts.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -15,12 +17,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crossfoot.llm.batches import as_lists, bounds_of, from_lists, text_runs
-from crossfoot.llm.words import NOT_SPACE, places_in, split_words
+from crossfoot.llm.words import NOT_SPACE, Words, places_in, split_words
 from crossfoot.sources.shipping import ship_library
 
 # About 40 bytes each. A worker that has met more words forgets them and starts again.
@@ -28,8 +31,12 @@ MAX_REMEMBERED_WORDS = 2_000_000
 
 _CHUNK_BYTES = 4 << 20
 _LIBRARY_CALL_BYTES = 1 << 16
-# Shows whether white space of any kind, or a word's neighbours, affect a tokenizer's ids.
-_PROBE = " The cat's  hat ,\t1 2\nof the\r\n\nΟΔΟΣ e ́x\x0b' s\x0c! ? 漢 字 "
+# Shows whether case, white space of any kind, or a word's neighbours affect a tokenizer's ids.
+_PROBE = (
+    " The cat's  hat ,\t1 2\nof the\r\n\nΟΔΟΣ e \u0301x\x0b' s\x0c! ? 漢 字 "
+    "END. so, no!?) a.b x#$%&*;: "
+)
+_CLOSING_MARK = "([a-z])([.,;:!?#$%&*])"
 
 Encode = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, pa.ListArray]]]
 
@@ -74,18 +81,33 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A word of only a to z needs no normalising or splitting, which is half of the cost.
+        self.model_only = Tokenizer(self.tokenizer.model)
         self.max_words = max_words
         self.known: list[tuple[pa.Array, pa.ListArray]] = []
-        whole, by_words = (self._ask(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
-        self.is_wordwise = whole.values.equals(by_words.values)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added_tokens = "|".join(re.escape(token.content) for token in added)
+        probe = pa.array([_PROBE + " ".join(token.content for token in added)])
+        self.is_wordwise = self._by_words(probe).equals(_ask(self.tokenizer, probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's."""
-        if not self.is_wordwise:
-            return from_lists(self._ask(texts))
+        lists = self._by_words(texts) if self.is_wordwise else _ask(self.tokenizer, texts)
+        return from_lists(lists)
+
+    def _by_words(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts, NOT_SPACE)
-        ids, bounds = from_lists(self._ids_of(words.vocabulary.cast(pa.string())).take(words.ids))
-        return ids, bounds[words.bounds]
+        units = split_words(self._simplified(words.vocabulary), NOT_SPACE)
+        unit_ids = self._ids_of(units.vocabulary.cast(pa.string()))
+        return _strung_together(words, _strung_together(units, unit_ids))
+
+    def _simplified(self, words: pa.Array) -> pa.Array:
+        """Lower case, with closing marks set apart, unless that could touch a special token."""
+        simple = pc.replace_substring_regex(pc.ascii_lower(words), _CLOSING_MARK, r"\1 \2")
+        if not self.added_tokens:
+            return simple
+        is_special = pc.match_substring_regex(words, self.added_tokens, ignore_case=True)
+        return pc.if_else(is_special, words, simple)
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of distinct words, recalled where possible."""
@@ -98,23 +120,35 @@ class Encoder:
         recalled = pa.chunked_array([ids for _, ids in self.known], pa.list_(pa.int32()))
         is_new = np.ones(len(vocabulary), bool)
         is_new[places[wanted]] = False
-        new_words = vocabulary.filter(is_new)
-        new_ids = self._ask(new_words)
-        if len(new_words):
-            self.known.append((new_words, new_ids))
+        is_plain = pc.ascii_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+        new_ids = pa.concat_arrays(
+            [
+                _ask(self.model_only, vocabulary.take(plain)),
+                _ask(self.tokenizer, vocabulary.take(other)),
+            ]
+        )
+        if is_new.any():
+            self.known.append((vocabulary.take(np.concatenate([plain, other])), new_ids))
         ids = pa.concat_arrays([*recalled.filter(wanted).chunks, new_ids])
-        return ids.take(np.argsort(np.concatenate([places[wanted], np.flatnonzero(is_new)])))
-
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
-        """The library's ids for each text."""
-        answers = [pa.array([], pa.list_(pa.int32()))]
-        for run in text_runs(texts, _LIBRARY_CALL_BYTES):
-            some = texts[run].to_numpy(zero_copy_only=False).tolist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(chain.from_iterable(lists), np.int32)
-            answers.append(as_lists(ids, bounds_of([*map(len, lists)])))
-        return pa.concat_arrays(answers)
+        return ids.take(np.argsort(np.concatenate([places[wanted], plain, other])))
+
+
+def _ask(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    """The library's ids for each text."""
+    answers = [pa.array([], pa.list_(pa.int32()))]
+    for run in text_runs(texts, _LIBRARY_CALL_BYTES):
+        some = texts[run].to_numpy(zero_copy_only=False).tolist()
+        lists = [each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(lists), np.int32)
+        answers.append(as_lists(ids, bounds_of([*map(len, lists)])))
+    return pa.concat_arrays(answers)
+
+
+def _strung_together(words: Words, vocabulary_ids: pa.ListArray) -> pa.ListArray:
+    """Each text's ids, from those of its words."""
+    ids, bounds = from_lists(vocabulary_ids.take(words.ids))
+    return as_lists(ids, bounds[words.bounds])
 
 
 @lru_cache(maxsize=1)
