@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.session import scoped_settings
+from crossfoot.sources.scratch import write_stage
 from crossfoot.sources.shipping import ship_library
 
 CHUNK_BYTES = 1 << 20
 
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 def whole_text() -> Column:
     """The `text` column with null as empty, and broken UTF-8 as replacement characters."""
@@ -33,11 +41,29 @@ def per_text(
     @F.arrow_udf(returns)
     def over_chunks(*columns: pa.Array) -> pa.Array:
         runs = text_runs(columns[0], chunk_bytes)
-        return pa.concat_arrays([function(*[column[run] for column in columns]) for run in runs])
+        results = [function(*[column[run] for column in columns]) for run in runs]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return over_chunks(whole_text(), *others)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for jobs over rows of many kilobytes. Spark's batch sizes assume narrow ones."""
+    return scoped_settings(spark, _SMALL_BATCHES)
+
+
+def write_wide_stage(rows: DataFrame) -> DataFrame:
+    """`write_stage` in `small_batches`."""
+    with small_batches(rows.sparkSession):
+        return write_stage(rows)
+
+
+def release_memory() -> None:
+    """Hand Arrow's freed memory back. A worker lives on, and would keep it between tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def with_fields(docs: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add fields of a struct as columns."""
     return docs.withColumns({name: struct[name] for name in names})

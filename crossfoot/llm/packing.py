@@ -22,10 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.llm.batches import as_lists, from_lists, ranges, whole_text
+from crossfoot.llm.batches import as_lists, from_lists, ranges, whole_text, write_wide_stage
 from crossfoot.llm.tokenizing import batch_encoder
 from crossfoot.operators.numbering import number_rows
-from crossfoot.sources.scratch import write_out
 
 GROUP_PIECES = 100_000
 
@@ -72,7 +71,7 @@ def pack_documents(
     table gives no pieces.
     """
     pieces = _cut_pieces(docs, tokenizer_file, end_id, capacity)
-    pieces = write_out(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
+    pieces = write_wide_stage(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
     groups = max(1, math.ceil(pieces.count() / group_pieces))
 
     def pack(group: pa.Table) -> pa.Table:

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.llm.batches import write_wide_stage
 from crossfoot.llm.decontamination import measure_contamination
 from crossfoot.llm.language import fit_language_model, identify_languages
 from crossfoot.llm.license_templates import COMMON_NAMES, TEMPLATES
@@ -88,7 +89,7 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
         metadata=[name for name in ("lang", "source") if name in docs.columns],
     )
     checksum = ids_checksum(spark, "ids").alias("ids_crc32")
-    return files.documents().select("doc_id", "start", "n_tokens", checksum)
+    return write_wide_stage(files.documents().select("doc_id", "start", "n_tokens", checksum))
 
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,7 +162,8 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents, and list each piece with its checksum, its sequence and its offset there."""
     packing = pack_documents(docs, _tokenizer_file(), end_id=0, capacity=SEQUENCE_TOKENS)
     pieces = packing.pieces.withColumn("ids_crc32", ids_checksum(docs.sparkSession, "ids"))
-    return pieces.drop("ids").join(packing.placements, "piece_id").drop("piece_id")
+    pieces = write_wide_stage(pieces.drop("ids"))
+    return pieces.join(packing.placements, "piece_id").drop("piece_id")
 
 
 def _labels(spark: SparkSession, sf_dir: str, column: str) -> DataFrame:

@@ -26,14 +26,14 @@ from crossfoot.llm.batches import (
     segment_sums,
     text_runs,
     whole_text,
+    write_wide_stage,
 )
 from crossfoot.llm.words import places_in, plain_words
 from crossfoot.session import scoped_settings, shuffle_partitions
-from crossfoot.sources.scratch import write_stage
 from crossfoot.sources.shipping import ship_library
 
-BLOCK_BYTES = 8 << 20
-BLOCKS_PER_TASK = 8
+BLOCK_BYTES = 4 << 20
+BLOCKS_PER_TASK = 16
 
 _COUNTS = "block long, shingles array<long>, texts array<long>"
 _VECTORS = (
@@ -95,7 +95,7 @@ def shared_vectors(
     together = texts.select("*", text_digest()).groupBy("home").cogroup(totals.groupBy("block"))
     partitions = max(shuffle_partitions(spark), block_count // BLOCKS_PER_TASK)
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        return write_stage(together.applyInArrow(weigh, _VECTORS))
+        return write_wide_stage(together.applyInArrow(weigh, _VECTORS))
 
 
 def _term_frequencies(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

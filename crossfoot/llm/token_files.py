@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crossfoot.llm.batches import whole_text
+from crossfoot.llm.batches import small_batches, whole_text
 from crossfoot.llm.tokenizing import batch_encoder
 
 
@@ -141,7 +141,8 @@ def write_token_files(
         "part int, part_start long, part_stop long, n_tokens long, ids array<int>"
     )
     tokens = ordered.mapInArrow(encode_part, schema)
-    tokens.write.options(**layout.options()).parquet(f"{location}/tokens")
+    with small_batches(spark):
+        tokens.write.options(**layout.options()).parquet(f"{location}/tokens")
 
     stored = spark.read.parquet(f"{location}/tokens")
     sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))

@@ -22,14 +22,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crossfoot.llm.batches import as_lists, bounds_of, from_lists, text_runs
+from crossfoot.llm.batches import as_lists, bounds_of, from_lists, release_memory, text_runs
 from crossfoot.llm.words import NOT_SPACE, Words, places_in, split_words
 from crossfoot.sources.shipping import ship_library
 
 # About 40 bytes each. A worker that has met more words forgets them and starts again.
 MAX_REMEMBERED_WORDS = 2_000_000
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 5 << 20
 _LIBRARY_CALL_BYTES = 1 << 16
 # Shows whether case, white space of any kind, or a word's neighbours affect a tokenizer's ids.
 _PROBE = (
@@ -56,6 +56,7 @@ def batch_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Enco
             for run in text_runs(batch["text"], _CHUNK_BYTES):
                 ids, bounds = encoder.encode(batch["text"][run])
                 ended = np.insert(ids, bounds[1:], end_id)
+                release_memory()
                 yield batch[run], as_lists(ended, bounds + np.arange(len(bounds)))
 
     return encode
