@@ -8,6 +8,7 @@ links' connected components are the classes. Equal texts are merged before all t
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.llm.batches import unused_name, whole_text
 from crossfoot.llm.neighbourhoods import PART_SHINGLES, verified_links
-from crossfoot.llm.shingles import BLOCK_BYTES, CorpusSize, shared_vectors, text_digest
+from crossfoot.llm.shingles import Weighting, shared_vectors, text_digest
 from crossfoot.llm.weighted_sampling import band_keys
 from crossfoot.operators.graph import connected_components
 from crossfoot.operators.joins import lookup
@@ -26,6 +27,9 @@ from crossfoot.sources.scratch import write_stage
 class Matching:
     """What counts as a near duplicate, and how it is searched for.
 
+    However common a shingle is, it keeps the share `idf_floor` of a unique one's weight. With
+    none, the more often a page were copied, the less its copies would look alike.
+
     The bands miss a pair of similarity `s` with probability at most
     `(1 - s ** band_size) ** bands`: by default 3 in a million at the threshold. `block_bytes` and
     `part_shingles` bound the memory of a task.
@@ -33,9 +37,10 @@ class Matching:
 
     threshold: float = 0.8
     shingle_words: int = 5
+    idf_floor: float = 0.5
     bands: int = 32
     band_size: int = 5
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int = 4 << 20
     part_shingles: int = PART_SHINGLES
 
 
@@ -70,11 +75,11 @@ def _classify(docs: DataFrame, matching: Matching) -> DataFrame:
         docs.select("doc_id", text_digest(), F.octet_length(whole_text()).alias("bytes"))
     )
     texts = rows.select("digest", "bytes").distinct()
-    corpus = CorpusSize(*texts.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first())
+    count, size = texts.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
 
-    vectors = shared_vectors(
-        docs, corpus, matching.shingle_words, matching.threshold, matching.block_bytes
-    )
+    weighting = Weighting(count, matching.shingle_words, matching.idf_floor)
+    blocks = max(1, math.ceil(size / matching.block_bytes))
+    vectors = shared_vectors(docs, weighting, matching.threshold, blocks)
     buckets = band_keys(matching.bands, matching.band_size)
     links = verified_links(vectors, buckets, matching.threshold, matching.part_shingles)
     components = connected_components(write_stage(links), "digest", "root").toDF("digest", "root")

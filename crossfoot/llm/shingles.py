@@ -32,7 +32,6 @@ from crossfoot.llm.words import places_in, plain_words
 from crossfoot.session import scoped_settings, shuffle_partitions
 from crossfoot.sources.shipping import ship_library
 
-BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 16
 
 _COUNTS = "block long, shingles array<long>, texts array<long>"
@@ -43,11 +42,18 @@ _VECTORS = (
 
 
 @dataclass(frozen=True)
-class CorpusSize:
-    """The number of distinct texts and their bytes."""
+class Weighting:
+    """How the shingles of a corpus with so many distinct `texts` are cut and weighed."""
 
     texts: int
-    text_bytes: int
+    shingle_words: int
+    idf_floor: float
+
+    def idf(self, holders: np.ndarray) -> np.ndarray:
+        """The smoothed inverse document frequency, at least `idf_floor` of a unique shingle's."""
+        unique = 1 + math.log((1 + self.texts) / 2)
+        idf = 1 + np.log((1 + self.texts) / (1 + holders))
+        return np.maximum(idf, self.idf_floor * unique).astype(np.float32)
 
 
 def text_digest() -> Column:
@@ -56,22 +62,16 @@ def text_digest() -> Column:
 
 
 def shared_vectors(
-    docs: DataFrame,
-    corpus: CorpusSize,
-    shingle_words: int,
-    min_shared: float,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, weighting: Weighting, min_shared: float, block_count: int
 ) -> DataFrame:
     """A stored vector for each distinct text that shares `min_shared` of its weight with others.
 
     No other text can reach that weighted Jaccard similarity with anything. A shingle weighs
-    `tf * idf`, where `idf = 1 + ln((1 + texts) / (1 + texts that hold it))` and copies of a text
-    count once. A vector lists the shingles that another text has too; the rest can match nothing,
-    and are summed up as `private_weight`.
+    `tf * idf`, and copies of a text count once. A vector lists the shingles that another text has
+    too; the rest can match nothing, and are summed up as `private_weight`.
     """
     spark = docs.sparkSession
     ship_library(spark)
-    block_count = max(1, math.ceil(corpus.text_bytes / block_bytes))
     blocks = (
         docs.select(whole_text())
         .groupBy(F.pmod(F.xxhash64("text"), F.lit(block_count)).alias("block"))
@@ -81,10 +81,10 @@ def shared_vectors(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-                yield _count_block(block, texts.values, shingle_words, block_count)
+                yield _count_block(block, texts.values, weighting.shingle_words, block_count)
 
     def weigh(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        return _weigh_block(texts, totals, shingle_words, corpus.texts, min_shared)
+        return _weigh_block(texts, totals, weighting, min_shared)
 
     totals = (
         blocks.mapInArrow(count, f"hash_range long, {_COUNTS}")
@@ -147,13 +147,14 @@ def _total_range(counts: pa.Table) -> pa.Table:
 
 
 def _weigh_block(
-    texts: pa.Table, totals: pa.Table, size: int, corpus_texts: int, min_shared: float
+    texts: pa.Table, totals: pa.Table, weighting: Weighting, min_shared: float
 ) -> pa.Table:
-    shingles, tf, bounds = _term_frequencies(texts["text"].combine_chunks(), size)
+    contents = texts["text"].combine_chunks()
+    shingles, tf, bounds = _term_frequencies(contents, weighting.shingle_words)
     places = places_in(pa.array(shingles), pa.array(from_lists(totals["shingles"])[0]))
     # The last entry stands for every shingle that has no total, and so only one holder.
     holders = np.append(from_lists(totals["texts"])[0], 1)
-    idf = (1 + np.log((1 + corpus_texts) / (1 + holders))).astype(np.float32)[places]
+    idf = weighting.idf(holders)[places]
     weights, shared = tf * idf, np.flatnonzero(places >= 0)
     shared_bounds = np.searchsorted(shared, bounds)
     total = segment_sums(weights, bounds)

@@ -17,17 +17,18 @@ from crossfoot.llm.weighted_sampling import consistent_samples
 from tests.llm.corpus import documents, edited, odd_rows, ordered, plain_words, prose, with_clashes
 from tests.support import column_of, rows_of
 
-TINY_TASKS = Matching(block_bytes=200_000, part_shingles=8 * MIN_LOAD)
+TINY_TASKS = Matching(idf_floor=0, block_bytes=200_000, part_shingles=8 * MIN_LOAD)
 
 
-def classes_of_all_pairs(rows) -> list[tuple]:
+def classes_of_all_pairs(rows, idf_floor: float = 0.5) -> list[tuple]:
     shingles = {}
     for text in {text or "" for _, text in rows}:
         words = plain_words(text)
         starts = range(max(len(words) - 4, 1) if words else 0)
         shingles[text] = Counter(" ".join(words[n : n + 5]) for n in starts)
     holders = Counter(shingle for counts in shingles.values() for shingle in counts)
-    idf = {s: 1 + math.log((1 + len(shingles)) / (1 + n)) for s, n in holders.items()}
+    least = idf_floor * (1 + math.log((1 + len(shingles)) / 2))
+    idf = {s: max(least, 1 + math.log((1 + len(shingles)) / (1 + n))) for s, n in holders.items()}
     weight = {text: sum(n * idf[s] for s, n in counts.items()) for text, counts in shingles.items()}
 
     groups = {text: {text} for text in shingles}
@@ -64,12 +65,14 @@ def test_classes_equal_those_of_all_pairs(seed, matching):
     rows = [*zip(rng.sample(range(1000), len(texts)), texts), *odd_rows()]
     docs = with_clashes(documents(rows), "digest root class_id block bytes")
     found = near_duplicate_classes(docs, matching).toArrow()
-    assert rows_of(found, "doc_id", "class_id", "class_size") == classes_of_all_pairs(rows)
+    expected = classes_of_all_pairs(rows, matching.idf_floor)
+    assert rows_of(found, "doc_id", "class_id", "class_size") == expected
     for doc_id, class_id, is_duplicate in rows_of(found, "doc_id", "class_id", "is_duplicate"):
         assert is_duplicate == (doc_id != class_id)
 
 
-def test_a_mass_of_near_copies_takes_linear_work(monkeypatch):
+@pytest.mark.parametrize(("own_words", "classes", "visits"), [(1, 1, 2), (11, 600, 8)])
+def test_near_copies_and_filled_forms_take_linear_work(monkeypatch, own_words, classes, visits):
     compared, compare = [], neighbourhoods._compare
 
     def counting(members, *settings):
@@ -78,9 +81,16 @@ def test_a_mass_of_near_copies_takes_linear_work(monkeypatch):
 
     monkeypatch.setattr(neighbourhoods, "_compare", counting)
     base = prose(random.Random(3), 400)
-    docs = documents((n, f"{base} page {n}") for n in range(600))
-    assert set(column_of(near_duplicate_classes(docs, TINY_TASKS), "class_id")) == {0}
-    assert sum(compared) < 2 * 600
+    rows = [(n, " ".join([base, *(f"{n}x{k}" for k in range(own_words))])) for n in range(600)]
+    found = near_duplicate_classes(documents(rows), TINY_TASKS)
+    assert len(set(column_of(found, "class_id"))) == classes
+    assert 600 <= sum(compared) < visits * 600
+
+
+def test_copies_are_found_even_where_they_are_most_of_the_corpus():
+    words = prose(random.Random(6), 200).split()
+    rows = [(n, " ".join([*words[:n], f"edit{n}", *words[n + 1 :]])) for n in range(200)]
+    assert set(column_of(near_duplicate_classes(documents(rows)), "class_id")) == {0}
 
 
 def test_exactly_one_row_of_each_class_stays_unchanged():
