@@ -44,8 +44,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     Finding the hot keys reads the key columns once more, so `rows` should be a scan or checkpoint.
     """
-    key_hash = _key_hash(rows, table, on)
-    hot_hashes = [] if _will_be_broadcast(table) else _hot_hashes(rows.select(*on), key_hash)
+    hot_hashes = []
+    if not _will_be_broadcast(table):
+        key_hash = _key_hash(rows, table, on)
+        hot_hashes = _hot_hashes(rows.select(*on), key_hash)
     if not hot_hashes:
         return rows.join(table, list(on), how).select(*_joined_columns(rows, table, on, how))
     shares = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)

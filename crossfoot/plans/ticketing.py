@@ -73,14 +73,13 @@ def settle_requests(workspace: Workspace, receipts: DataFrame, cycle_date: dt.da
     requests = added.union(outbox.read([cycle_date])).drop("payload")
     if unsettled.exists():
         requests = requests.unionByName(unsettled.read())
-    requests = write_out(first_per_key(requests, ["summary"], ["failure_id"]))
-
-    dates = []
-    if not requests.isEmpty():
-        answers = tracker.first_created_tickets(lookup(receipts, requests, ["summary"], "semi"))
-        created = write_out(requests.join(answers, "summary"))
-        dates = dates_in(created, "cycle_date")
-    if dates:
+    requests = first_per_key(requests, ["summary"], ["failure_id"])
+    own_receipts = lookup(receipts, requests.select("summary"), ["summary"], "semi")
+    answers = tracker.first_created_tickets(own_receipts)
+    states = write_out(requests.join(answers, "summary", "left"))
+
+    created = states.dropna(subset="issue_key")
+    if dates := dates_in(created, "cycle_date"):
         waiting = (
             workspace.ledger.read(dates)
             .where(is_open() & is_actionable() & ~has_text("ticket"))
@@ -88,9 +87,9 @@ def settle_requests(workspace: Workspace, receipts: DataFrame, cycle_date: dt.da
         )
         _store_keys(workspace, lookup(waiting, created, ["summary"], "inner"), dates)
         workspace.comment_outbox.add(triage.comment_requests(created), dates)
-        requests = requests.join(created, "summary", "anti")
     workspace.comment_outbox.create_empty(COMMENT_REQUESTS)
-    unsettled.overwrite(requests, batch_id=now.number)
+    keyless = states.where(F.isnull("issue_key")).select(*requests.columns)
+    unsettled.overwrite(keyless, batch_id=now.number)
 
 
 def resend_failed_creates(

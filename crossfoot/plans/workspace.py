@@ -73,7 +73,7 @@ class Outbox(StoredTable):
     def add(self, requests: DataFrame, dates: Dates | None = None) -> None:
         """Append those of the requests, one per key, that are new. Name their `dates` if known."""
         self.create_empty(requests.schema)
-        if self.date_column is not None and dates is None:
+        if self.date_column is not None and dates is None and self.version().folders:
             requests = write_out(requests)
             dates = dates_in(requests, self.date_column)
         if dates is None or dates:

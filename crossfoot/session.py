@@ -17,9 +17,10 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A job is many short queries: keep their generated code, and skip tracing each expression.
+    # A job is many short queries: keep their generated code, and skip tracing and describing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -11,8 +11,7 @@ class Folder:
     """A folder on the cluster's file system."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:

@@ -53,14 +53,15 @@ class StoredTable:
         self.path = path
         self.date_column = date_column
         self._versions = Folder(spark, f"{path}/versions")
-        self._last_seen = 0
+        self._last_seen = Version()
 
     def version(self, number: int | None = None) -> Version:
         """A version, by default the latest. Number 0 is the table before its first write."""
         number = self._latest_number() if number is None else number
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._versions.read_text(_file(number))))
+        if number in (0, self._last_seen.number):
+            return self._last_seen if number else Version()
+        self._last_seen = Version(**json.loads(self._versions.read_text(_file(number))))
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -185,13 +186,13 @@ class StoredTable:
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last without a listing."""
-        step = 1
+        number, step = self._last_seen.number, 1
         while step:
-            if self._versions.has(_file(self._last_seen + step)):
-                self._last_seen, step = self._last_seen + step, step * 2
+            if self._versions.has(_file(number + step)):
+                number, step = number + step, step * 2
             else:
                 step //= 2
-        return self._last_seen
+        return number
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
@@ -228,6 +229,7 @@ class StoredTable:
             batch_id=base.batch_id if batch_id is None else batch_id,
         )
         self._versions.publish_text(_file(version.number), json.dumps(asdict(version)))
+        self._last_seen = version
 
 
 def dates_in(rows: DataFrame, column: str) -> list[dt.date | None]:
