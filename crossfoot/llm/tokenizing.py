@@ -31,10 +31,13 @@ MAX_REMEMBERED_WORDS = 2_000_000
 
 _CHUNK_BYTES = 5 << 20
 _LIBRARY_CALL_BYTES = 1 << 16
+# Words of these small Latin, Greek and Cyrillic letters can go straight to the tokenizer's model,
+# which takes a quarter of the time of normalising and splitting them too.
+_PLAIN_LETTERS = "".join(re.findall("[a-zß-öø-ÿα-ωа-я]", "".join(map(chr, range(0x500)))))
 # Shows whether case, white space of any kind, or a word's neighbours affect a tokenizer's ids.
 _PROBE = (
     " The cat's  hat ,\t1 2\nof the\r\n\nΟΔΟΣ e \u0301x\x0b' s\x0c! ? 漢 字 "
-    "END. so, no!?) a.b x#$%&*;: "
+    f"END. so, no!?) a.b x#$%&*;: {_PLAIN_LETTERS} "
 )
 _CLOSING_MARK = "([a-z])([.,;:!?#$%&*])"
 
@@ -82,19 +85,17 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # A word of only a to z needs no normalising or splitting, which is half of the cost.
-        self.model_only = Tokenizer(self.tokenizer.model)
+        self.model_letters = {ord(letter): self._prepared(letter) for letter in _PLAIN_LETTERS}
         self.max_words = max_words
         self.known: list[tuple[pa.Array, pa.ListArray]] = []
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added_tokens = "|".join(re.escape(token.content) for token in added)
         probe = pa.array([_PROBE + " ".join(token.content for token in added)])
-        self.is_wordwise = self._by_words(probe).equals(_ask(self.tokenizer, probe))
+        self.is_wordwise = self._by_words(probe).equals(self._ask(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's."""
-        lists = self._by_words(texts) if self.is_wordwise else _ask(self.tokenizer, texts)
-        return from_lists(lists)
+        return from_lists(self._by_words(texts) if self.is_wordwise else self._ask(texts))
 
     def _by_words(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts, NOT_SPACE)
@@ -121,29 +122,43 @@ class Encoder:
         recalled = pa.chunked_array([ids for _, ids in self.known], pa.list_(pa.int32()))
         is_new = np.ones(len(vocabulary), bool)
         is_new[places[wanted]] = False
-        is_plain = pc.ascii_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+        is_plain = np.asarray(pc.match_substring_regex(vocabulary, f"^[{_PLAIN_LETTERS}]+$"))
         plain, other = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
-        new_ids = pa.concat_arrays(
-            [
-                _ask(self.model_only, vocabulary.take(plain)),
-                _ask(self.tokenizer, vocabulary.take(other)),
-            ]
-        )
+        answers = [self._ask_model(vocabulary.take(plain)), self._ask(vocabulary.take(other))]
+        new_ids = pa.concat_arrays(answers)
         if is_new.any():
             self.known.append((vocabulary.take(np.concatenate([plain, other])), new_ids))
         ids = pa.concat_arrays([*recalled.filter(wanted).chunks, new_ids])
         return ids.take(np.argsort(np.concatenate([places[wanted], plain, other])))
 
-
-def _ask(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """The library's ids for each text."""
-    answers = [pa.array([], pa.list_(pa.int32()))]
-    for run in text_runs(texts, _LIBRARY_CALL_BYTES):
-        some = texts[run].to_numpy(zero_copy_only=False).tolist()
-        lists = [each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), np.int32)
-        answers.append(as_lists(ids, bounds_of([*map(len, lists)])))
-    return pa.concat_arrays(answers)
+    def _ask(self, texts: pa.Array) -> pa.ListArray:
+        """The tokenizer's ids for each text."""
+        answers = [_as_id_lists([])]
+        for run in text_runs(texts, _LIBRARY_CALL_BYTES):
+            some = np.asarray(texts[run]).tolist()
+            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            answers.append(_as_id_lists([encoding.ids for encoding in encodings]))
+        return pa.concat_arrays(answers)
+
+    def _ask_model(self, words: pa.Array) -> pa.ListArray:
+        """The same for words of plain letters."""
+        prepared = (word.translate(self.model_letters) for word in np.asarray(words))
+        tokenized = map(self.tokenizer.model.tokenize, prepared)
+        return _as_id_lists([[token.id for token in tokens] for tokens in tokenized])
+
+    def _prepared(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is not None:
+            letter = normalizer.normalize_str(letter)
+        if splitter is not None:
+            letter = "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+        return letter
+
+
+def _as_id_lists(lists: list[list[int]]) -> pa.ListArray:
+    ids = np.fromiter(chain.from_iterable(lists), np.int32)
+    return as_lists(ids, bounds_of([*map(len, lists)]))
 
 
 def _strung_together(words: Words, vocabulary_ids: pa.ListArray) -> pa.ListArray:

@@ -28,7 +28,7 @@ from tests.llm.corpus import (
 from tests.support import plan_of, rows_of
 
 END = 2
-FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0\u0301'Σİ漢e1.,!)…", "'s", "The"]
+FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0\u0301'Σςİ漢eßéй1.,!)…", "'s", "The"]
 FRAGMENTS += ["<|endoftext|>", "<|EndOfText|>", "<|"]
 
 
