@@ -86,14 +86,16 @@ def shared_vectors(
     def weigh(texts: pa.Table, totals: pa.Table) -> pa.Table:
         return _weigh_block(texts, totals, weighting, min_shared)
 
+    partitions = max(shuffle_partitions(spark), block_count // BLOCKS_PER_TASK)
+    # A task gets only a few ranges, so hashing them would load the tasks unevenly.
     totals = (
-        blocks.mapInArrow(count, f"hash_range long, {_COUNTS}")
+        blocks.mapInArrow(count, f"hash_range int, {_COUNTS}")
+        .repartitionById(partitions, "hash_range")
         .groupBy("hash_range")
         .applyInArrow(_total_range, _COUNTS)
     )
     texts = blocks.select(F.col("block").alias("home"), F.explode_outer("texts").alias("text"))
     together = texts.select("*", text_digest()).groupBy("home").cogroup(totals.groupBy("block"))
-    partitions = max(shuffle_partitions(spark), block_count // BLOCKS_PER_TASK)
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         return write_wide_stage(together.applyInArrow(weigh, _VECTORS))
 
@@ -115,12 +117,12 @@ def _term_frequencies(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarra
 def _count_block(block: int, texts: pa.Array, size: int, range_count: int) -> pa.RecordBatch:
     """How many of a block's texts hold each shingle, as one row per range of hashes."""
     shingles, holders = np.unique(_term_frequencies(texts, size)[0], return_counts=True)
-    hash_ranges = (shingles >> 32) * range_count >> 32
+    hash_ranges = ((shingles >> 32) + (1 << 31)) * range_count >> 32
     firsts = np.flatnonzero(run_starts(hash_ranges))
     bounds = np.append(firsts, len(shingles))
     return pa.record_batch(
         {
-            "hash_range": hash_ranges[firsts],
+            "hash_range": hash_ranges[firsts].astype(np.int32),
             "block": np.full(len(firsts), block),
             "shingles": as_lists(shingles, bounds),
             "texts": as_lists(holders, bounds),
