@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossfoot.operators.joins import HOT_KEY_ROWS, flag_found
+from crossfoot.sources.scratch import write_out
+
 SLICES = 4096
 
 
@@ -30,7 +33,8 @@ def assign_shards(
     Row counts of shards are at most one apart. The result follows from the seed, `key` and
     `strata` alone, not from partitioning or `slices`. Null is a source like any other, and texts
     are not looked at. Rows with an equal or null key, repeated rows too, each get a slot of their
-    own, in no set order among themselves. An empty table stays empty.
+    own, in no set order among themselves. From `HOT_KEY_ROWS` such rows on, they are shuffled by
+    their place in the input instead, which does depend on partitioning. An empty table stays empty.
 
     All columns are shuffled twice, so leave out wide ones if only the assignment is wanted.
     """
@@ -44,7 +48,7 @@ def assign_shards(
         # Without a phase of their own, the rows of all small sources would meet mid-corpus.
         _uniform(seed, "phase", strata).alias("phase"),
     )
-    shuffled = _ranked(rows, ["stratum"], "draw", ["key"], slices)
+    shuffled = _ranked(_scatter_crowds(rows, seed), ["stratum"], "draw", ["key"], slices)
     fraction = (F.col("rank") + F.col("phase")) / F.col("total")
     spaced = shuffled.select("row", "stratum", fraction.alias("fraction"))
     interleaved = _ranked(spaced, [], "fraction", ["stratum"], slices)
@@ -61,7 +65,21 @@ def write_shards(assigned: DataFrame, location: str) -> None:
     ordered.write.partitionBy("shard").parquet(location)
 
 
-def _uniform(seed: int, purpose: str, columns: Sequence[str]) -> Column:
+def _scatter_crowds(rows: DataFrame, seed: int) -> DataFrame:
+    """Give each row of a much repeated key its own draw, so that no slice or shard gets them all.
+
+    Such draws could differ when a task is retried, so they are stored before anything is ranked.
+    """
+    crowds = rows.groupBy("draw").count().where(F.col("count") >= HOT_KEY_ROWS)
+    if crowds.isEmpty():
+        return rows
+    own = _uniform(seed, "repeat", [F.monotonically_increasing_id()])
+    draw = F.when(F.col("in_crowd"), own).otherwise(F.col("draw"))
+    flagged = flag_found(rows, write_out(crowds), ["draw"], "in_crowd")
+    return write_out(flagged.withColumn("draw", draw).drop("in_crowd"))
+
+
+def _uniform(seed: int, purpose: str, columns: Sequence[Column | str]) -> Column:
     """A repeatable draw from [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), *columns), 11) / 2.0**53
 

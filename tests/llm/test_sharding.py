@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.llm.sharding import assign_shards, write_shards
+from crossfoot.operators.joins import HOT_KEY_ROWS
 from tests.llm.corpus import documents, odd_rows, ordered, with_clashes
 from tests.support import rows_of
 
@@ -55,6 +56,18 @@ def test_small_sources_are_spread_over_all_shards(docs):
     assert len(sizes) == SHARDS and max(sizes.values()) < 1.5 * min(sizes.values())
 
 
+@pytest.mark.parametrize("hot_id", [None, -1])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_all_shards(spark, hot_id):
+    doc_id = F.when(F.col("id") % 3 == 0, hot_id).otherwise(F.col("id")).alias("doc_id")
+    docs = spark.range(3 * HOT_KEY_ROWS).select(doc_id, F.lit("web").alias("source"))
+    assigned = assign_shards(docs, SHARDS).toArrow()
+    assert_even_and_gapless(assigned, SHARDS)
+    assert rows_of(assigned, "doc_id") == rows_of(docs, "doc_id")
+    counts = Counter(rows_of(assigned, "shard", "doc_id"))
+    for shard in range(SHARDS):
+        assert counts[shard, hot_id] == pytest.approx(HOT_KEY_ROWS / SHARDS, rel=0.15)
+
+
 def test_odd_rows_and_clashing_columns_are_all_kept():
     docs = with_clashes(documents(odd_rows()), "shard slot row rank total slice count key")
     assigned = assign_shards(docs, 24).toArrow()
