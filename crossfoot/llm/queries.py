@@ -17,7 +17,7 @@ from crossfoot.llm.language import fit_language_model, identify_languages
 from crossfoot.llm.license_templates import COMMON_NAMES, TEMPLATES
 from crossfoot.llm.licenses import scan_licenses
 from crossfoot.llm.near_duplicates import near_duplicate_classes
-from crossfoot.llm.packing import pack_documents
+from crossfoot.llm.packing import Packing, pack_documents
 from crossfoot.llm.quality_classifier import fit_quality_classifier, score_quality
 from crossfoot.llm.quality_rules import (
     REPORTED_COUNTS,
@@ -158,9 +158,14 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     return fit_toxicity_model(read_table(spark, sf_dir, "documents"), labels)
 
 
+def training_packing(docs: DataFrame) -> Packing:
+    """The documents packed into training sequences."""
+    return pack_documents(docs, _tokenizer_file(), end_id=0, capacity=SEQUENCE_TOKENS)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents, and list each piece with its checksum, its sequence and its offset there."""
-    packing = pack_documents(docs, _tokenizer_file(), end_id=0, capacity=SEQUENCE_TOKENS)
+    packing = training_packing(docs)
     pieces = packing.pieces.withColumn("ids_crc32", ids_checksum(docs.sparkSession, "ids"))
     pieces = write_wide_stage(pieces.drop("ids"))
     return pieces.join(packing.placements, "piece_id").drop("piece_id")
