@@ -4,18 +4,26 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 `sf_dir` supplies the labelled documents that the filters learn from, and the benchmark. The first
 four stages return some of their input rows, unchanged, whatever further columns those have. Null
 and empty texts go in the first stage and repeated rows in the third; no documents give no pieces.
+
+`spark-submit corpus_pipeline.py FOLDER OUTPUT` stores the stages and the token sequences for good.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfoot.llm import queries
+from crossfoot.llm.batches import small_batches
 from crossfoot.llm.decontamination import drop_contaminated
 from crossfoot.llm.near_duplicates import drop_near_duplicates
 from crossfoot.llm.quality_rules import drop_low_quality
 from crossfoot.llm.toxicity import drop_toxic
+from crossfoot.session import build_session
 from crossfoot.sources.scratch import write_stage
+from crossfoot.sources.stored import StoredTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +66,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_stage(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_training_set(spark: SparkSession, sf_dir: str, location: str) -> dict[str, DataFrame]:
+    """Store what each filtering stage keeps, and then the packed `sequences`, under `location`.
+
+    Each is a stored table that appears whole or not at all. Run again after a stop, the job goes on
+    behind the last complete one, so give every new corpus a new location.
+    """
+    docs, stored = queries.read_table(spark, sf_dir, "documents"), {}
+    for name, stage in [*STAGES[:-1], ("sequences", _assemble)]:
+        table = StoredTable(spark, f"{location}/{name}")
+        if not table.exists():
+            with small_batches(spark):
+                table.create(stage(spark, docs, sf_dir))
+        docs = stored[name] = table.read()
+    return stored
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a training set, and print how many rows each of its tables holds."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="shared folder for the results; reuse it to resume a run")
+    options = parser.parse_args(arguments)
+    for name, rows in build_training_set(build_session(), options.folder, options.output).items():
+        print(f"{name}: {rows.count()}")
+
+
+def _assemble(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return queries.training_packing(docs).sequences()
+
+
+if __name__ == "__main__":
+    main()
