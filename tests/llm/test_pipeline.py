@@ -7,8 +7,9 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents, odd_rows, prose, with_clashes
-from tests.support import arrow_table, column_of, rows_of, write_tables
+from crossfoot.sources.stored import StoredTable
+from tests.llm.corpus import documents, library_ids, odd_rows, prose, with_clashes
+from tests.support import Stopped, arrow_table, column_of, rows_of, write_tables
 
 JUNK, TOXIC, COPIED, LEAKED, CLEAN = (range(start, 200, 5) for start in range(5))
 
@@ -37,6 +38,25 @@ def test_only_clean_documents_and_one_copy_are_packed(spark, corpus_folder):
     assert column_of(packed, "doc_id") == [COPIED[0], *CLEAN]
 
 
+def test_a_stopped_build_goes_on_and_stores_the_ids_of_the_clean_documents(
+    spark, corpus_folder, tmp_path, stop_at_write, monkeypatch, capsys
+):
+    arguments = [corpus_folder, str(tmp_path)]
+    stop_at_write(2)
+    with pytest.raises(Stopped):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "drop_low_quality", lambda *_: pytest.fail("ran twice"))
+    corpus_pipeline.main(arguments)
+    counts = "quality_rules: 160\ntoxicity: 120\nnear_duplicates: 81\ndecontamination: 41\n"
+    assert counts in capsys.readouterr().out
+
+    texts = dict(rows_of(StoredTable(spark, f"{tmp_path}/toxicity").read(), "doc_id", "text"))
+    sequences = rows_of(StoredTable(spark, f"{tmp_path}/sequences").read(), "doc_ids", "ids")
+    assert sorted(n for doc_ids, _ in sequences for n in doc_ids) == [COPIED[0], *CLEAN]
+    for doc_ids, ids in sequences:
+        assert ids == [token for n in doc_ids for token in [*library_ids(texts[n]), 0]]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, corpus_folder, name, stage):
     docs = with_clashes(documents(odd_rows()), "score kept digest n_words matches ids piece_id")
