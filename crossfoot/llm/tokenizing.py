@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -18,15 +19,23 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crossfoot.llm.batches import as_lists, bounds_of, from_lists, release_memory, text_runs
-from crossfoot.llm.words import NOT_SPACE, Words, places_in, split_words
+from crossfoot.llm.batches import (
+    as_lists,
+    bounds_of,
+    from_lists,
+    release_memory,
+    text_bytes,
+    text_runs,
+)
+from crossfoot.llm.words import NOT_SPACE, byte_set, split_words
 from crossfoot.sources.shipping import ship_library
 
-# About 40 bytes each. A worker that has met more words forgets them and starts again.
+# About 60 bytes each. A worker that has met more words forgets them and starts again.
 MAX_REMEMBERED_WORDS = 2_000_000
 
 _CHUNK_BYTES = 5 << 20
@@ -39,7 +48,8 @@ _PROBE = (
     " The cat's  hat ,\t1 2\nof the\r\n\nΟΔΟΣ e \u0301x\x0b' s\x0c! ? 漢 字 "
     f"END. so, no!?) a.b x#$%&*;: {_PLAIN_LETTERS} "
 )
-_CLOSING_MARK = "([a-z])([.,;:!?#$%&*])"
+_SMALL_LETTERS = byte_set(rb"[a-z]")
+_CLOSING_MARKS = byte_set(rb"[.,;:!?#$%&*]")
 
 Encode = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, pa.ListArray]]]
 
@@ -78,6 +88,33 @@ def ids_checksum(spark: SparkSession, ids: str) -> Column:
     return checksums(ids)
 
 
+class _Memory:
+    """The ids of words, by a 128-bit hash. A word whose slot another took is encoded again."""
+
+    def __init__(self, words: int) -> None:
+        self.slots = np.zeros(4 * words, np.int32)
+        # Empty slots point to entry 0, which is no word.
+        self.digests, self.bounds, self.ids = array("q", [0, 0]), array("i", [0, 0]), array("i")
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words. Those not remembered are encoded, and remembered."""
+        hashed = map(xxhash.xxh3_128_digest, np.asarray(words.cast(pa.large_binary())))
+        digests = np.frombuffer(b"".join(hashed), np.int64).reshape(-1, 2)
+        slots = digests[:, 0] % len(self.slots)
+        entries = self.slots[slots]
+        new = np.flatnonzero((np.reshape(self.digests, (-1, 2))[entries] != digests).any(1))
+        ids, bounds = from_lists(encode(words.take(new)))
+        entries[new] = len(self) + np.arange(len(new))
+        self.digests.frombytes(digests[new].tobytes())
+        self.bounds.frombytes((len(self.ids) + bounds[1:]).astype(np.int32).tobytes())
+        self.ids.frombytes(ids.tobytes())
+        self.slots[slots[new]] = entries[new]
+        return as_lists(np.asarray(self.ids), np.asarray(self.bounds)).take(entries)
+
+
 class Encoder:
     """A tokenizer, and the ids of the words that it has encoded so far."""
 
@@ -87,7 +124,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.model_letters = {ord(letter): self._prepared(letter) for letter in _PLAIN_LETTERS}
         self.max_words = max_words
-        self.known: list[tuple[pa.Array, pa.ListArray]] = []
+        self.memory = _Memory(max_words)
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added_tokens = "|".join(re.escape(token.content) for token in added)
         probe = pa.array([_PROBE + " ".join(token.content for token in added)])
@@ -98,38 +135,26 @@ class Encoder:
         return from_lists(self._by_words(texts) if self.is_wordwise else self._ask(texts))
 
     def _by_words(self, texts: pa.Array) -> pa.ListArray:
-        words = split_words(texts, NOT_SPACE)
-        units = split_words(self._simplified(words.vocabulary), NOT_SPACE)
-        unit_ids = self._ids_of(units.vocabulary.cast(pa.string()))
-        return _strung_together(words, _strung_together(units, unit_ids))
-
-    def _simplified(self, words: pa.Array) -> pa.Array:
+        if len(self.memory) > self.max_words:
+            self.memory = _Memory(self.max_words)
+        words = split_words(self._simplified(texts), NOT_SPACE)
+        vocabulary_ids = self.memory.ids_of(words.vocabulary, self._ask_about_words)
+        ids, bounds = from_lists(vocabulary_ids.take(words.ids))
+        return as_lists(ids, bounds[words.bounds])
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
         """Lower case, with closing marks set apart, unless that could touch a special token."""
-        simple = pc.replace_substring_regex(pc.ascii_lower(words), _CLOSING_MARK, r"\1 \2")
+        simple = _with_marks_apart(pc.ascii_lower(texts))
         if not self.added_tokens:
             return simple
-        is_special = pc.match_substring_regex(words, self.added_tokens, ignore_case=True)
-        return pc.if_else(is_special, words, simple)
-
-    def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, recalled where possible."""
-        if sum(len(words) for words, _ in self.known) > self.max_words:
-            self.known.clear()
-        # Hashing the few wanted words and probing with the many known ones takes less memory.
-        known_words = pa.chunked_array([words for words, _ in self.known], pa.string())
-        places = places_in(known_words, vocabulary)
-        wanted = places >= 0
-        recalled = pa.chunked_array([ids for _, ids in self.known], pa.list_(pa.int32()))
-        is_new = np.ones(len(vocabulary), bool)
-        is_new[places[wanted]] = False
-        is_plain = np.asarray(pc.match_substring_regex(vocabulary, f"^[{_PLAIN_LETTERS}]+$"))
-        plain, other = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
-        answers = [self._ask_model(vocabulary.take(plain)), self._ask(vocabulary.take(other))]
-        new_ids = pa.concat_arrays(answers)
-        if is_new.any():
-            self.known.append((vocabulary.take(np.concatenate([plain, other])), new_ids))
-        ids = pa.concat_arrays([*recalled.filter(wanted).chunks, new_ids])
-        return ids.take(np.argsort(np.concatenate([places[wanted], plain, other])))
+        is_special = pc.match_substring_regex(texts, self.added_tokens, ignore_case=True)
+        return pc.if_else(is_special, texts.cast(simple.type), simple)
+
+    def _ask_about_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = np.asarray(pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$"))
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = pa.concat_arrays([self._ask_model(words.take(plain)), self._ask(words.take(other))])
+        return ids.take(np.argsort(np.concatenate([plain, other])))
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
         """The tokenizer's ids for each text."""
@@ -161,10 +186,14 @@ def _as_id_lists(lists: list[list[int]]) -> pa.ListArray:
     return as_lists(ids, bounds_of([*map(len, lists)]))
 
 
-def _strung_together(words: Words, vocabulary_ids: pa.ListArray) -> pa.ListArray:
-    """Each text's ids, from those of its words."""
-    ids, bounds = from_lists(vocabulary_ids.take(words.ids))
-    return as_lists(ids, bounds[words.bounds])
+def _with_marks_apart(texts: pa.Array) -> pa.LargeStringArray:
+    """The texts with a space between each small letter and a closing mark after it."""
+    data, bounds = text_bytes(texts)
+    is_mark = np.frombuffer(data.tobytes().translate(_CLOSING_MARKS.tobytes()), bool)
+    marks = 1 + np.flatnonzero(is_mark[1:])
+    gaps = marks[_SMALL_LETTERS[data[marks - 1]]]
+    buffers = bounds + np.searchsorted(gaps, bounds), np.insert(data, gaps, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
 
 @lru_cache(maxsize=1)
