@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossfoot.llm.license_templates import TEMPLATES, Template
+from crossfoot.operators.joins import lookup
+from crossfoot.sources.scratch import write_out
 
 GRAM_WORDS = 3
 # Bounds the broadcast index, which has one row per word of the templates.
@@ -56,7 +58,7 @@ def scan_licenses(
     span = F.struct("start", "stop", "template", "label", "coverage")
     found = spans.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     counted = texts.select("document", F.regexp_count("text", F.lit(_WORD)).alias("n_words"))
-    scanned = counted.join(found, "document", "left")
+    scanned = lookup(write_out(counted), found, ["document"])
     return scanned.withColumn("spans", F.coalesce("spans", F.array())).select(
         "document.doc_id",
         F.col("n_words").cast("long"),

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from crossfoot.llm.license_templates import COMMON_NAMES, NOTICES, Template
 from crossfoot.llm.licenses import scan_licenses
+from crossfoot.session import scoped_settings
 from tests.llm.corpus import documents, odd_rows, ordered, plain_words, prose, with_clashes
-from tests.support import rows_of
+from tests.support import column_of, rows_of
 
 GRANT = plain_words(NOTICES[0].text)
 
@@ -68,6 +70,20 @@ def test_edited_notices_are_one_span_and_scraps_are_none():
     assert (scanned[2].labels, scanned[2].score) == ([], 0)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_shared_among_tasks(spark):
+    docs = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, -1, id) AS doc_id", "if(id % 3 = 0, 'MIT License', 'none') AS text"
+    )
+    large_table_plans = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(spark, large_table_plans):
+        tasks = scan_licenses(docs).groupBy(F.spark_partition_id())
+        found = column_of(tasks.agg(F.count_if(F.col("score") == 1).alias("found")), "found")
+    assert sum(found) == 30_000 and max(found) < 20_000
+
+
 def test_an_empty_table_gives_no_rows_and_empty_templates_are_refused():
     assert scan_licenses(documents([])).isEmpty()
     with pytest.raises(ValueError, match="a word each"):
