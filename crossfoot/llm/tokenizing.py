@@ -50,6 +50,8 @@ _PROBE = (
 )
 _SMALL_LETTERS = byte_set(rb"[a-z]")
 _CLOSING_MARKS = byte_set(rb"[.,;:!?#$%&*]")
+# Normalising joins some accents to a small letter but not to its capital, as in "ǰ".
+_LOOSE_ACCENT = r"(?-i:[A-Z]\pM)"
 
 Encode = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, pa.ListArray]]]
 
@@ -126,7 +128,7 @@ class Encoder:
         self.max_words = max_words
         self.memory = _Memory(max_words)
         added = self.tokenizer.get_added_tokens_decoder().values()
-        self.added_tokens = "|".join(re.escape(token.content) for token in added)
+        self.delicate = "|".join([_LOOSE_ACCENT, *(re.escape(token.content) for token in added)])
         probe = pa.array([_PROBE + " ".join(token.content for token in added)])
         self.is_wordwise = self._by_words(probe).equals(self._ask(probe))
 
@@ -143,12 +145,10 @@ class Encoder:
         return as_lists(ids, bounds[words.bounds])
 
     def _simplified(self, texts: pa.Array) -> pa.Array:
-        """Lower case, with closing marks set apart, unless that could touch a special token."""
+        """Lower case, with closing marks set apart, in the texts where that changes no id."""
         simple = _with_marks_apart(pc.ascii_lower(texts))
-        if not self.added_tokens:
-            return simple
-        is_special = pc.match_substring_regex(texts, self.added_tokens, ignore_case=True)
-        return pc.if_else(is_special, texts.cast(simple.type), simple)
+        is_delicate = pc.match_substring_regex(texts, self.delicate, ignore_case=True)
+        return pc.if_else(is_delicate, texts.cast(simple.type), simple)
 
     def _ask_about_words(self, words: pa.Array) -> pa.ListArray:
         is_plain = np.asarray(pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$"))

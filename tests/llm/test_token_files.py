@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import accumulate
 from pathlib import Path
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,14 @@ def files(spark, rows, tmp_path_factory):
         return write_token_files(docs, location, tokenizer_file(), END, metadata=["lang", "ids"])
 
 
+def test_a_capital_with_any_combining_accent_gets_the_ids_of_the_library():
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    accents = [*map(chr, range(0x300, 0x370)), "\u1dca\u030c"]
+    texts = [f"{capital}{accent}an." for capital in ascii_uppercase for accent in accents]
+    ids, bounds = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [*map(library_ids, texts)]
+
+
 @pytest.mark.parametrize(
     ("name", "is_wordwise"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
