@@ -17,6 +17,10 @@ MAX_SALTED_KEYS = 256
 
 _KEY_BIT, _SALT = "_key_bit", "_salt"
 
+_MAX_REMEMBERED_SAMPLES = 1024
+# By the application, the sample's plan and the size of the table that it was drawn from.
+_known_hot_hashes: dict[tuple[str, int, int], list[int]] = {}
+
 
 def splittable_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
@@ -43,6 +47,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     Without a hot key it is a plain join, so tables that are bucketed by the key need no shuffle.
 
     Finding the hot keys reads the key columns once more, so `rows` should be a scan or checkpoint.
+    Further joins of the same rows on the same key reuse what was found.
     """
     hot_hashes = []
     if not _will_be_broadcast(table):
@@ -92,9 +97,12 @@ def _joined_columns(rows: DataFrame, table: DataFrame, on: Sequence[str], how: s
 
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether the table passes Spark's own size check, in which case a join shuffles nothing."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(size) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
@@ -104,9 +112,17 @@ def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
 
 
 def _hot_hashes(keys: DataFrame, key_hash: Column) -> list[int]:
-    counts = keys.sample(SAMPLE_FRACTION, seed=0).groupBy(key_hash).count()
+    # PySpark ignores the seed unless the fraction is passed by name too.
+    counts = keys.sample(fraction=SAMPLE_FRACTION, seed=0).groupBy(key_hash).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row[0] for row in hot.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
+    application = keys.sparkSession.sparkContext.applicationId
+    origin = application, hot.semanticHash(), _estimated_bytes(keys)
+    if (hashes := _known_hot_hashes.get(origin)) is None:
+        hashes = [row[0] for row in hot.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
+        if len(_known_hot_hashes) >= _MAX_REMEMBERED_SAMPLES:
+            _known_hot_hashes.clear()
+        _known_hot_hashes[origin] = hashes
+    return hashes
 
 
 def _one_per_key(

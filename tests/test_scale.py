@@ -60,6 +60,20 @@ class TestHotKeys:
         figures = [F.count("*"), F.sum(F.hash(*plain.columns))]
         assert salted.agg(*figures).first() == plain.agg(*figures).first()
 
+    def test_a_table_is_sampled_once_until_it_changes(self, spark, tmp_path, monkeypatch):
+        location = str(tmp_path / "rows")
+        table = spark.range(0, ROWS, 2).selectExpr("id AS key", "id AS value")
+        spark.range(ROWS).toDF("key").write.parquet(location)
+        lookup(spark.read.parquet(location), table, ["key"])
+
+        again = spark.read.parquet(location)
+        with monkeypatch.context() as patch:
+            patch.setattr(type(again), "collect", lambda _: pytest.fail("sampled twice"))
+            assert "_salt" not in plan_of(lookup(again, table, ["key"], "anti"))
+
+        with_hot_key(spark, 4).write.mode("append").parquet(location)
+        assert "_salt" in plan_of(lookup(spark.read.parquet(location), table, ["key"]))
+
     def test_adaptive_execution_can_split_a_join_between_two_aggregates(self, spark):
         rows = spark.range(ROWS, numPartitions=8).selectExpr("if(id % 3 = 0, 4, id) key", "id")
         table = spark.range(ROWS).groupBy(F.col("id").alias("key")).count()
