@@ -20,7 +20,7 @@ from crossfoot.plans.workspace import Workspace
 from crossfoot.sources.frames import empty_table
 from crossfoot.sources.schemas import COMMENT_REQUESTS
 from crossfoot.sources.scratch import materialize, write_out
-from crossfoot.sources.stored import Dates, dates_in
+from crossfoot.sources.stored import Dates, dates_in, dates_of_folders
 
 log = logging.getLogger(__name__)
 
@@ -66,14 +66,18 @@ def settle_requests(workspace: Workspace, receipts: DataFrame, cycle_date: dt.da
     Requests without a key wait in `unsettled_requests`, so answers that come days late are picked
     up while settled days are never read again. That table notes how far it has followed the
     outbox. The given cycle's requests are always looked at, because a rerun drops its stored keys.
+    Receipts about other days are dropped by the scan, before any join.
     """
     outbox, unsettled = workspace.ticket_outbox, workspace.table("unsettled_requests")
     now, followed = outbox.version(), outbox.version(unsettled.version().batch_id or 0)
-    added = outbox.read_folders(now, sorted(set(now.folders) - set(followed.folders)))
-    requests = added.union(outbox.read([cycle_date])).drop("payload")
+    added = sorted(set(now.folders) - set(followed.folders))
+    requests = outbox.read_folders(now, added).union(outbox.read([cycle_date])).drop("payload")
+    open_days = {cycle_date, *dates_of_folders(added)}
     if unsettled.exists():
         requests = requests.unionByName(unsettled.read())
+        open_days.update(dates_in(unsettled.read(), "cycle_date"))
     requests = first_per_key(requests, ["summary"], ["failure_id"])
+    receipts = tracker.about_cycles(receipts, open_days)
     own_receipts = lookup(receipts, requests.select("summary"), ["summary"], "semi")
     answers = tracker.first_created_tickets(own_receipts)
     states = write_out(requests.join(answers, "summary", "left"))

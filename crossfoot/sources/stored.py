@@ -237,6 +237,11 @@ def dates_in(rows: DataFrame, column: str) -> list[dt.date | None]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def dates_of_folders(folders: Collection[str]) -> set[dt.date | None]:
+    """The dates that some folders of a dated table hold, found without reading them."""
+    return set(map(_date_of, folders))
+
+
 def is_among(column: str, dates: Dates) -> Column:
     """True if a date column has one of the dates, which may include None; never null."""
     known = F.col(column).isin([date for date in dates if date is not None])

@@ -24,6 +24,7 @@ from tests.support import (
     failure,
     frame,
     ledger_of,
+    plan_of,
     receipt,
     rows_of,
     search_page,
@@ -96,6 +97,21 @@ def test_settled_days_are_never_read_again(daily, workspace):
     assert column_of(workspace.comment_outbox.read([day(1)]), "issue_key") == ["KAN-3"]
 
 
+def test_receipts_about_other_days_reach_no_join(daily, monkeypatch):
+    joined, lookup = [], ticketing.lookup
+
+    def watched(rows, *arguments):
+        if "receipt_id" in rows.columns:
+            joined.append((column_of(rows, "receipt_id"), plan_of(rows)))
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(ticketing, "lookup", watched)
+    history = [receipt(n, f"{day(-n)} - Check", f"KAN-{n}") for n in range(1, 9)]
+    assert ("create", "KAN-9") in daily(receipts=[*history, receipt(9, MISSING, "KAN-9")])
+    ((ids, plan),) = joined
+    assert ids == [9] and f"GreaterThanOrEqual(summary,{day(0)})" in plan
+
+
 @pytest.mark.parametrize("write", range(1, 12))
 def test_a_restart_of_the_daily_job_doubles_nothing(daily, workspace, stop_at_write, write):
     answers = [search_page(1, ("KAN-1", MISSING, "To Do"))], [receipt(5, MISMATCHED, "KAN-2")]
