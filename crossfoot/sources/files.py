@@ -26,14 +26,18 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._child(name))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """`read_bytes` for a text file."""
+        return self.read_bytes(name).decode()
+
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file."""
         stream = self._files.create(self._child(name), False)
@@ -42,14 +46,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a small text file appear whole. Raises `FileExistsError` if the name is taken."""
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Make a small file appear whole. Raises `FileExistsError` if the name is taken."""
         draft_name = f"{uuid.uuid4().hex}.draft"
-        self.write_bytes(draft_name, text.encode())
+        self.write_bytes(draft_name, content)
         draft, final = self._child(draft_name), self._child(name)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another job")
 
+    def publish_text(self, name: str, text: str) -> None:
+        """`publish_bytes` for a text file."""
+        self.publish_bytes(name, text.encode())
+
     def new_session_folder(self) -> str:
         """Make a uniquely named subfolder that goes away when the Spark application exits."""
         child = self._child(f"crossfoot-{uuid.uuid4().hex}")
