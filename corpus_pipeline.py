@@ -11,16 +11,19 @@ and empty texts go in the first stage and repeated rows in the third; no documen
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crossfoot.llm import queries
 from crossfoot.llm.batches import small_batches
 from crossfoot.llm.decontamination import drop_contaminated
+from crossfoot.llm.model_files import ModelFolder
 from crossfoot.llm.near_duplicates import drop_near_duplicates
-from crossfoot.llm.quality_rules import drop_low_quality
-from crossfoot.llm.toxicity import drop_toxic
+from crossfoot.llm.quality_rules import QualityRules, drop_low_quality
+from crossfoot.llm.toxicity import ToxicityModel, drop_toxic
 from crossfoot.session import build_session
 from crossfoot.sources.scratch import write_stage
 from crossfoot.sources.stored import StoredTable
@@ -68,20 +71,61 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def build_training_set(spark: SparkSession, sf_dir: str, location: str) -> dict[str, DataFrame]:
-    """Store what each filtering stage keeps, and then the packed `sequences`, under `location`.
+def build_training_set(
+    spark: SparkSession, sf_dir: str, location: str, models: str | None = None
+) -> dict[str, DataFrame]:
+    """Store what each filtering stage keeps, the packed `sequences` and what was `removed`.
 
-    Each is a stored table that appears whole or not at all. Run again after a stop, the job goes on
-    behind the last complete one, so give every new corpus a new location.
+    Each is a stored table under `location` that appears whole or not at all. Run again after a
+    stop, the job goes on behind the last complete one, so give every new corpus a new location.
+
+    The filters' models are kept in the folder `models`, by default under `location`. Those that it
+    already holds are used as they are, so a later corpus needs no labels.
     """
-    docs, stored = queries.read_table(spark, sf_dir, "documents"), {}
-    for name, stage in [*STAGES[:-1], ("sequences", _assemble)]:
+    folder = ModelFolder(spark, models or f"{location}/models")
+    fit_rules = partial(queries.learned_quality_rules, spark, sf_dir)
+    fit_toxicity = partial(queries.toxicity_model, spark, sf_dir)
+    filters = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES[:-1]}
+    filters["quality_rules"] = lambda docs: drop_low_quality(
+        docs, folder.load_or_fit(QualityRules, fit_rules)
+    )
+    filters["toxicity"] = lambda docs: drop_toxic(
+        docs, folder.load_or_fit(ToxicityModel, fit_toxicity)
+    )
+
+    def store(name: str, step: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
         table = StoredTable(spark, f"{location}/{name}")
         if not table.exists():
             with small_batches(spark):
-                table.create(stage(spark, docs, sf_dir))
-        docs = stored[name] = table.read()
-    return stored
+                table.create(step(docs))
+        return table.read()
+
+    corpus = docs = queries.read_table(spark, sf_dir, "documents")
+    kept = {}
+    for name, step in filters.items():
+        docs = kept[name] = store(name, step, docs)
+    return kept | {
+        "sequences": store("sequences", _sequences, docs),
+        "removed": store("removed", partial(removed_documents, kept=kept), corpus),
+    }
+
+
+def removed_documents(docs: DataFrame, kept: Mapping[str, DataFrame]) -> DataFrame:
+    """Which `stage` removed how many `rows` of each `doc_id`, given what each in turn `kept`.
+
+    Only the ids are read. Null counts as an id, and a document that stayed has no row.
+    """
+    ids = [
+        table.select("doc_id", F.lit(done).alias("stages_done"))
+        for done, table in enumerate([docs, *kept.values()])
+    ]
+    left = [F.count_if(F.col("stages_done") == done) for done in range(len(ids))]
+    losses = [
+        F.struct(F.lit(name).alias("stage"), (before - after).alias("rows"))
+        for name, before, after in zip(kept, left, left[1:])
+    ]
+    by_id = reduce(DataFrame.union, ids).groupBy("doc_id").agg(F.array(*losses).alias("losses"))
+    return by_id.select("doc_id", F.inline("losses")).where(F.col("rows") > 0)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -89,12 +133,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("folder", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="shared folder for the results; reuse it to resume a run")
+    parser.add_argument("--models", help="an earlier run's models folder, in place of labels")
     options = parser.parse_args(arguments)
-    for name, rows in build_training_set(build_session(), options.folder, options.output).items():
+    tables = build_training_set(build_session(), options.folder, options.output, options.models)
+    for name, rows in tables.items():
         print(f"{name}: {rows.count()}")
 
 
-def _assemble(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def _sequences(docs: DataFrame) -> DataFrame:
     return queries.training_packing(docs).sequences()
 
 
