@@ -7,6 +7,8 @@ import random
 import pytest
 
 import corpus_pipeline
+from crossfoot.llm import queries
+from crossfoot.llm.model_files import ModelFolder
 from crossfoot.sources.stored import StoredTable
 from tests.llm.corpus import documents, library_ids, odd_rows, prose, with_clashes
 from tests.support import Stopped, arrow_table, column_of, rows_of, write_tables
@@ -56,6 +58,30 @@ def test_a_stopped_build_goes_on_and_stores_the_ids_of_the_clean_documents(
     for doc_ids, ids in sequences:
         assert ids == [token for n in doc_ids for token in [*library_ids(texts[n]), 0]]
 
+    causes = zip(corpus_pipeline.STAGES, [[*JUNK, 200, 201], TOXIC, COPIED[1:], LEAKED])
+    expected = sorted((n, name, 1) for (name, _), doc_ids in causes for n in doc_ids)
+    assert rows_of(StoredTable(spark, f"{tmp_path}/removed").read()) == expected
+
+
+def test_stored_models_filter_a_corpus_without_labels(spark, corpus_folder, tmp_path):
+    models = ModelFolder(spark, f"{tmp_path}/models")
+    models.save(queries.learned_quality_rules(spark, corpus_folder))
+    models.save(queries.toxicity_model(spark, corpus_folder))
+    docs = queries.read_table(spark, corpus_folder, "documents").where("doc_id >= 190")
+    benchmark = queries.read_table(spark, corpus_folder, "benchmark")
+    later = write_tables(tmp_path, {"documents": docs.toArrow(), "benchmark": benchmark.toArrow()})
+
+    corpus_pipeline.main([later, f"{tmp_path}/out", "--models", f"{tmp_path}/models"])
+    clean = StoredTable(spark, f"{tmp_path}/out/decontamination").read()
+    assert column_of(clean, "doc_id") == [192, 194, 199]
+
+
+def test_removed_rows_are_counted_for_repeated_and_null_ids():
+    ids = [[1, 1, 1, 2, None, None], [1, 1, 2, None], [1, 2]]
+    docs, first, second = (documents((n,) for n in table) for table in ids)
+    removed = corpus_pipeline.removed_documents(docs, {"a": first, "b": second})
+    assert rows_of(removed) == [(None, "a", 1), (None, "b", 1), (1, "a", 1), (1, "b", 1)]
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, corpus_folder, name, stage):
