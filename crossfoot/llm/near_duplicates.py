@@ -59,15 +59,20 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_classes`, the first by id, unchanged."""
+    """Exactly one row of each of the `near_duplicate_classes`, the first by id, unchanged.
+
+    Only the duplicates' keys are joined back. Where those pass Spark's size check for a broadcast,
+    the documents are filtered where they lie.
+    """
     key = unused_name(docs, "document")
-    firsts = _classify(docs, matching).where(~F.col("is_duplicate"))
-    return (
-        docs.withColumn(key, F.struct("doc_id", text_digest()))
-        .dropDuplicates([key])
-        .join(firsts.select(F.struct("doc_id", "digest").alias(key)).distinct(), key)
-        .drop(key)
-    )
+    copies = _classify(docs, matching).where(F.col("class_size") > 1)
+    keys = copies.groupBy(F.struct("doc_id", "digest").alias(key), "is_duplicate").count()
+    keys = write_stage(keys)
+    keyed = docs.withColumn(key, F.struct("doc_id", text_digest()))
+    # Merging rows with equal keys sorts every text twice, and most tables have none.
+    if not keys.where(F.col("count") > 1).isEmpty():
+        keyed = keyed.dropDuplicates([key])
+    return keyed.join(keys.where("is_duplicate").select(key), key, "anti").drop(key)
 
 
 def _classify(docs: DataFrame, matching: Matching) -> DataFrame:

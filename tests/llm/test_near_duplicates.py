@@ -15,7 +15,7 @@ from crossfoot.llm.near_duplicates import Matching, drop_near_duplicates, near_d
 from crossfoot.llm.neighbourhoods import MIN_LOAD
 from crossfoot.llm.weighted_sampling import consistent_samples
 from tests.llm.corpus import documents, edited, odd_rows, ordered, plain_words, prose, with_clashes
-from tests.support import column_of, rows_of
+from tests.support import column_of, plan_of, rows_of
 
 TINY_TASKS = Matching(idf_floor=0, block_bytes=200_000, part_shingles=8 * MIN_LOAD)
 
@@ -101,6 +101,14 @@ def test_exactly_one_row_of_each_class_stays_unchanged():
     assert rows_of(drop_near_duplicates(docs)) == rows_of(staying)
 
 
+def test_a_few_duplicates_are_dropped_without_shuffling_the_documents():
+    text, other = (prose(random.Random(seed), 300) for seed in (4, 5))
+    rows = [(3, text), (2, text + " more"), (None, text), (None, other), (2, None)]
+    staying = drop_near_duplicates(documents(rows))
+    assert "hashpartitioning" not in plan_of(staying)
+    assert rows_of(staying, "doc_id", "text") == ordered([rows[1], *rows[3:]])
+
+
 def test_an_empty_table_has_no_classes():
     assert near_duplicate_classes(documents([])).isEmpty()
 
