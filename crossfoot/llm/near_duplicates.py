@@ -87,8 +87,12 @@ def _classify(docs: DataFrame, matching: Matching) -> DataFrame:
     vectors = shared_vectors(docs, weighting, matching.threshold, blocks)
     buckets = band_keys(matching.bands, matching.band_size)
     links = verified_links(vectors, buckets, matching.threshold, matching.part_shingles)
-    components = connected_components(write_stage(links), "digest", "root").toDF("digest", "root")
+    components = connected_components(write_stage(links), "digest", "root")
+    return _with_classes(rows, write_stage(components.toDF("digest", "root")))
 
+
+def _with_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Each row's class, from the `root` of every `digest` that is linked to a lesser one."""
     rooted = write_stage(
         lookup(rows, components, ["digest"]).select(
             "doc_id", "digest", F.coalesce("root", "digest").alias("root")
@@ -98,10 +102,13 @@ def _classify(docs: DataFrame, matching: Matching) -> DataFrame:
     classes = rooted.groupBy("root").agg(
         F.min(seniority).alias("first"), F.count("*").alias("class_size")
     )
+    # Most documents are alone in their class, and need no row to tell them so.
+    classes = write_stage(classes.where(F.col("class_size") > 1))
+    first = F.coalesce("first", seniority)
     return lookup(rooted, classes, ["root"]).select(
         "doc_id",
-        F.col("first.doc_id").alias("class_id"),
-        "class_size",
-        (seniority != F.col("first")).alias("is_duplicate"),
+        first["doc_id"].alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (seniority != first).alias("is_duplicate"),
         "digest",
     )
