@@ -23,7 +23,9 @@ GRAM_WORDS = 3
 # Bounds the broadcast index, which has one row per word of the templates.
 MAX_TEMPLATE_WORDS = 1_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks listed characters up in one table, but would try ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def scan_licenses(
