@@ -2,8 +2,8 @@
 
 Texts become TF-IDF vectors of word shingles (`shingles`), so that boilerplate counts for less than
 what is particular to a text. Bands of consistent weighted samples propose candidates
-(`weighted_sampling`), their exact weighted Jaccard similarity decides (`neighbourhoods`), and the
-links' connected components are the classes. Equal texts are merged before all that.
+(`weighted_sampling`), their exact Jaccard similarity decides (`neighbourhoods`), and the links'
+connected components are the classes. Equal texts are merged before all that.
 """
 
 from __future__ import annotations
@@ -27,12 +27,16 @@ from crossfoot.sources.scratch import write_stage
 class Matching:
     """What counts as a near duplicate, and how it is searched for.
 
-    However common a shingle is, it keeps the share `idf_floor` of a unique one's weight. With
-    none, the more often a page were copied, the less its copies would look alike.
+    Two texts are linked if their shingles reach `threshold` by TF-IDF weight or by count. Weights
+    see through different boilerplate. But the more often a page is copied, the less its shingles
+    weigh against each copy's edits, whereas counts do not depend on the rest of the corpus.
 
-    The bands miss a pair of similarity `s` with probability at most
-    `(1 - s ** band_size) ** bands`: by default 3 in a million at the threshold. `block_bytes` and
-    `part_shingles` bound the memory of a task.
+    The bands miss a pair of weighted similarity `s` with probability at most
+    `(1 - s ** band_size) ** bands`: by default 3 in a million at the threshold. However common a
+    shingle is, it keeps the share `idf_floor` of a unique one's weight. By default a pair at the
+    threshold by count thus has an `s` of 2/3 or more, and is missed once in 90 times at worst,
+    which takes edits that a few other texts have too. `block_bytes` and `part_shingles` bound the
+    memory of a task.
     """
 
     threshold: float = 0.8

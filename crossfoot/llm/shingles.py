@@ -37,7 +37,7 @@ BLOCKS_PER_TASK = 16
 _COUNTS = "block long, shingles array<long>, texts array<long>"
 _VECTORS = (
     "digest binary, shingles array<long>, tf array<int>, idf array<float>, "
-    "private_weight double, mean_idf double"
+    "private_count long, private_weight double, mean_idf double"
 )
 
 
@@ -64,11 +64,12 @@ def text_digest() -> Column:
 def shared_vectors(
     docs: DataFrame, weighting: Weighting, min_shared: float, block_count: int
 ) -> DataFrame:
-    """A stored vector for each distinct text that shares `min_shared` of its weight with others.
+    """A stored vector for each distinct text that shares `min_shared` of its shingles with others.
 
-    No other text can reach that weighted Jaccard similarity with anything. A shingle weighs
-    `tf * idf`, and copies of a text count once. A vector lists the shingles that another text has
-    too; the rest can match nothing, and are summed up as `private_weight`.
+    No other text can reach that Jaccard similarity with anything, not by weight either, as unshared
+    shingles weigh the most. A shingle weighs `tf * idf`, and copies of a text count once. A vector
+    lists the shingles that another text has too; the rest can match nothing, and are summed up as
+    `private_count` and `private_weight`.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -161,15 +162,17 @@ def _weigh_block(
     shared_bounds = np.searchsorted(shared, bounds)
     total = segment_sums(weights, bounds)
     private = segment_sums(weights * (places < 0), bounds)
+    count, shared_count = segment_sums(tf, bounds), segment_sums(tf[shared], shared_bounds)
     vectors = {
         "digest": texts["digest"],
         "shingles": as_lists(shingles[shared], shared_bounds),
         "tf": as_lists(tf[shared], shared_bounds),
         "idf": as_lists(idf[shared], shared_bounds),
+        "private_count": (count - shared_count).astype(np.int64),
         "private_weight": private,
-        "mean_idf": total / np.maximum(segment_sums(tf, bounds), 1),
+        "mean_idf": total / np.maximum(count, 1),
     }
-    return pa.table(vectors).filter((total > 0) & reaches(total - private, total, min_shared))
+    return pa.table(vectors).filter((count > 0) & reaches(shared_count, count, min_shared))
 
 
 def reaches(part: np.ndarray, whole: np.ndarray, share: float) -> np.ndarray:

@@ -44,22 +44,26 @@ def consistent_samples(
 def band_keys(bands: int, band_size: int) -> Column:
     """For a row of `shared_vectors`, a hash of each band of samples that another row could share.
 
-    A band that sampled the text's private weight can match nothing, and is left out.
+    A band that sampled the text's private shingles can match nothing, and is left out. Those get
+    only the mean idf of its shared ones, so that edits cost a much copied text no more bands than a
+    rare one.
     """
 
     @F.arrow_udf("array<long>")
     def sample_bands(shingles: pa.Array, tf: pa.Array, idf: pa.Array, rest: pa.Array) -> pa.Array:
         hashes, bounds = from_lists(shingles)
-        all_weights = from_lists(tf)[0] * from_lists(idf)[0]
+        counts = from_lists(tf)[0]
+        all_weights = counts * from_lists(idf)[0]
         found = []
         for start, stop, private in zip(bounds, bounds[1:], rest.to_numpy()):
             keys, weights = hashes[start:stop].view(np.uint64), all_weights[start:stop]
             if private > 0:
-                keys, weights = np.append(keys, _PRIVATE), np.append(weights, private)
+                mean_idf = weights.sum() / counts[start:stop].sum()
+                keys, weights = np.append(keys, _PRIVATE), np.append(weights, private * mean_idf)
             found.append(_hash_bands(*consistent_samples(keys, weights, bands * band_size), bands))
         return as_lists(np.concatenate(found).view(np.int64), bounds_of([*map(len, found)]))
 
-    return sample_bands("shingles", "tf", "idf", "private_weight")
+    return sample_bands("shingles", "tf", "idf", "private_count")
 
 
 def _hash_bands(keys: np.ndarray, levels: np.ndarray, bands: int) -> np.ndarray:

@@ -33,8 +33,12 @@ def classes_of_all_pairs(rows, idf_floor: float = 0.5) -> list[tuple]:
 
     groups = {text: {text} for text in shingles}
     for one, other in combinations(sorted(shingles, key=len), 2):
-        common = sum(n * idf[s] for s, n in (shingles[one] & shingles[other]).items())
-        if common and common >= 0.8 * (weight[one] + weight[other] - common):
+        both = shingles[one] & shingles[other]
+        common, count = sum(n * idf[s] for s, n in both.items()), both.total()
+        if both and (
+            common >= 0.8 * (weight[one] + weight[other] - common)
+            or 5 * count >= 4 * (shingles[one].total() + shingles[other].total() - count)
+        ):
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
 
@@ -71,7 +75,7 @@ def test_classes_equal_those_of_all_pairs(seed, matching):
         assert is_duplicate == (doc_id != class_id)
 
 
-@pytest.mark.parametrize(("own_words", "classes", "visits"), [(1, 1, 2), (11, 600, 8)])
+@pytest.mark.parametrize(("own_words", "classes", "visits"), [(1, 1, 2), (11, 1, 8), (50, 600, 8)])
 def test_near_copies_and_filled_forms_take_linear_work(monkeypatch, own_words, classes, visits):
     compared, compare = [], neighbourhoods._compare
 
@@ -93,6 +97,24 @@ def test_copies_are_found_even_where_they_are_most_of_the_corpus():
     assert set(column_of(near_duplicate_classes(documents(rows)), "class_id")) == {0}
 
 
+@pytest.mark.parametrize("copies", [2, 300])
+def test_a_near_copy_is_found_however_many_others_there_are(copies):
+    rng = random.Random(7)
+    words = prose(rng, 404).split()
+
+    def copy(number: int, edits: int) -> str:
+        places = set(rng.sample(range(5, 400, 5), edits))
+        return " ".join(f"e{number}x{n}" if n in places else word for n, word in enumerate(words))
+
+    # Eight edits leave 360 of 440 shingles in common with the original, and nine 355 of 445.
+    near = [(n, copy(n, 8)) for n in range(1, copies + 1)]
+    apart = [(n, copy(n, 9)) for n in range(1000, 1005)]
+    docs = documents([(0, " ".join(words)), *near, *apart])
+    found = near_duplicate_classes(docs, Matching(part_shingles=64 * MIN_LOAD))
+    expected = [(n, 0) for n in range(copies + 1)] + [(n, n) for n, _ in apart]
+    assert rows_of(found, "doc_id", "class_id") == expected
+
+
 def test_exactly_one_row_of_each_class_stays_unchanged():
     text, other = (prose(random.Random(seed), 300) for seed in (4, 5))
     rows = [(3, text), (2, text + " more"), (2, text + " more"), (None, text), (None, other)]
