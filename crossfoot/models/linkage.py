@@ -8,8 +8,10 @@ this source value, and that an unrelated row would have it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from crossfoot.functions.text import without_marks
 from crossfoot.operators.compare import both_sides, prefixed, values_differ
 from crossfoot.operators.joins import last_per_key, lookup, splittable_join
 from crossfoot.operators.repair import TargetSpec
+from crossfoot.operators.spellings import asked_for_spellings, near_spellings
 from crossfoot.plans.workspace import Workspace
-from crossfoot.sources.scratch import materialize, write_out
+from crossfoot.sources.scratch import write_out, write_stage
 
 # A clue that more source rows share cannot single one of them out.
 CROWD = 8
@@ -43,10 +46,12 @@ def link_records(
     The learned rates are kept in the table `linkage_model`. The values must be text.
     """
     sources = _prepared(source.select(*spec.columns).distinct(), "source", spec)
-    sources = materialize(sources.withColumn("source_row", F.xxhash64(F.to_json(F.struct("*")))))
-    targets = materialize(_prepared(target, "target", spec))
-    copies = materialize(_under_own_key(sources, targets, spec))
-    model = workspace.save("linkage_model", _learn_copy_rates(copies, spec))
+    plain = _plain_forms("source", spec)
+    whole_row = F.struct(*[plain.get(name, F.col(name)).alias(name) for name in sources.columns])
+    sources = write_stage(sources.withColumn("source_row", F.xxhash64(F.to_json(whole_row))))
+    targets = write_out(_prepared(target, "target", spec))
+    copies, unsettled = _under_own_key(sources, targets, spec)
+    model = workspace.save("linkage_model", _learn_copy_rates(copies))
 
     # A row that did not keep its key is as likely to be renumbered as to have no source at all.
     source_rows, kept_key = sources.count() + 1, (copies.count() + 1) / (targets.count() + 2)
@@ -54,9 +59,9 @@ def link_records(
     same_key = F.col("source_id").eqNullSafe(F.col("target_id"))
     prior = F.when(same_key, kept_key).otherwise(no_source / source_rows)
 
-    unsettled = write_out(targets.join(copies.where("faithful"), "target_id", "anti"))
     shown = [f"source_{name}" for name in ("id", *spec.values, spec.stamp)]
-    fields = _candidates(sources, unsettled, spec).select(*_PAIR, *shown, _compared_fields(spec))
+    candidates = _candidates(sources, unsettled, spec)
+    fields = candidates.select(*_PAIR, *shown, F.inline(_compared_fields(spec)))
     shares = _value_shares(sources, spec, source_rows)
     pairs = _weigh(fields, [*_PAIR, *shown], model, shares, 1 / source_rows)
     # A target row has a few candidates per clue at most, so this window is small.
@@ -79,28 +84,58 @@ def link_records(
 
 
 def _prepared(rows: DataFrame, side: str, spec: TargetSpec) -> DataFrame:
-    """A side's values and their plain forms. Rows of ASCII have no marks, and stay in the JVM."""
+    """A side's values, and the plain forms of rows beyond ASCII, which alone leave the JVM."""
     is_ascii = F.concat_ws("", *spec.values).rlike(r"\A\p{ASCII}*\z")
+    plain = {f"plain_{name}": F.lower(F.trim(without_marks(name))) for name in spec.values}
+    accented = rows.where(~is_ascii).withColumns(plain)
+    rows = rows.where(is_ascii).unionByName(accented, allowMissingColumns=True)
+    rows = rows.withColumnRenamed(spec.key, "id")
+    return rows.select(*prefixed(side, ["id", *spec.values, *plain, spec.stamp]))
 
-    def with_plain(some: DataFrame, strip: Callable[[str], Column]) -> DataFrame:
-        plain = {f"plain_{name}": F.lower(F.trim(strip(name))) for name in spec.values}
-        some = some.withColumns(plain).withColumnRenamed(spec.key, "id")
-        return some.select(*prefixed(side, ["id", *spec.values, *plain, spec.stamp]))
 
-    accented = with_plain(rows.where(~is_ascii), without_marks)
-    return with_plain(rows.where(is_ascii), F.col).union(accented)
+def _plain_forms(side: str, spec: TargetSpec) -> dict[str, Column]:
+    """The plain forms of all rows. Those of ASCII are cheaper to derive again than to shuffle."""
+    return {
+        plain: F.coalesce(plain, F.lower(F.trim(f"{side}_{name}")))
+        for name, plain in zip(spec.values, _plain_names(side, spec))
+    }
 
 
-def _under_own_key(sources: DataFrame, targets: DataFrame, spec: TargetSpec) -> DataFrame:
-    """Each target row beside a source row of its key: one that it equals, or else the latest."""
+def _with_plain(rows: DataFrame, spec: TargetSpec, *sides: str) -> DataFrame:
+    for side in sides:
+        rows = rows.withColumns(_plain_forms(side, spec))
+    return rows
+
+
+def _under_own_key(
+    sources: DataFrame, targets: DataFrame, spec: TargetSpec
+) -> tuple[DataFrame, DataFrame]:
+    """The compared `fields` of each key on both sides, and the target rows with no faithful key.
+
+    A target row is compared with a source row of its key: one that it equals, or else the latest.
+    Both results come from one pass, so that the target is shuffled only once.
+    """
     keyed = sources.withColumn("target_id", F.col("source_id"))
-    paired = lookup(keyed, targets, ["target_id"], "inner")
+    has_key = F.col("target_id").isNotNull()
+    paired = lookup(keyed, targets.where(has_key), ["target_id"], "inner")
     paired = paired.withColumn("faithful", ~values_differ(spec.values, null_safe=True))
-    return last_per_key(paired, ["target_id"], ["faithful", f"source_{spec.stamp}", "source_row"])
+    copies = last_per_key(paired, ["target_id"], ["faithful", f"source_{spec.stamp}", "source_row"])
+    fields = F.transform(
+        _compared_fields(spec), lambda field: field.dropFields("source_value", "target_value")
+    )
+    copies = _with_plain(copies, spec, "source", "target")
+    copies = copies.select("target_id", "faithful", fields.alias("fields"))
+
+    is_first = F.row_number().over(Window.partitionBy("target_id").orderBy("target_id")) == 1
+    row, faithful = F.struct(*targets.columns), F.col("faithful").eqNullSafe(True)
+    outcome = F.when(is_first, F.col("fields")).alias("fields"), F.when(~faithful, row).alias("row")
+    judged = write_stage(targets.where(has_key).join(copies, "target_id", "left").select(*outcome))
+    unsettled = judged.select("row").dropna().select("row.*").union(targets.where(~has_key))
+    return judged.select("fields").dropna(), write_out(unsettled)
 
 
 def _compared_fields(spec: TargetSpec) -> Column:
-    """Generator: each `field` of a pair, the `likeness` of its sides, and their values' hashes."""
+    """An array: each `field` of a pair, the `likeness` of its sides, and their values' hashes."""
     likenesses = {spec.stamp: {"equal": ~values_differ([spec.stamp], null_safe=True)}}
     for name in spec.values:
         source, target = both_sides(f"plain_{name}")
@@ -123,7 +158,7 @@ def _compared_fields(spec: TargetSpec) -> Column:
         )
         for name, cases in likenesses.items()
     ]
-    return F.inline(F.array(*fields))
+    return F.array(*fields)
 
 
 def _value_hashes(side: str, spec: TargetSpec) -> dict[str, Column]:
@@ -131,9 +166,9 @@ def _value_hashes(side: str, spec: TargetSpec) -> dict[str, Column]:
     return {name: F.xxhash64(F.lit(name), f"{side}_{column}") for name, column in columns.items()}
 
 
-def _learn_copy_rates(copies: DataFrame, spec: TargetSpec) -> DataFrame:
+def _learn_copy_rates(copies: DataFrame) -> DataFrame:
     """Per field and likeness, its `copy_rate` among rows that share a key."""
-    counts = copies.select(_compared_fields(spec)).groupBy("field", "likeness").count()
+    counts = copies.select(F.inline("fields")).groupBy("field", "likeness").count()
     rate = F.col("count") / F.sum("count").over(Window.partitionBy("field"))
     return counts.select("field", "likeness", rate.alias("copy_rate"))
 
@@ -142,7 +177,7 @@ def _value_shares(sources: DataFrame, spec: TargetSpec, source_rows: int) -> Dat
     """Per hashed `value`, the `share` of source rows that have it."""
     values = F.explode(F.array(*_value_hashes("source", spec).values())).alias("value")
     share = (F.count("*") / source_rows).alias("share")
-    return sources.select(values).groupBy("value").agg(share)
+    return _with_plain(sources, spec, "source").select(values).groupBy("value").agg(share)
 
 
 def _candidates(sources: DataFrame, unsettled: DataFrame, spec: TargetSpec) -> DataFrame:
@@ -152,70 +187,115 @@ def _candidates(sources: DataFrame, unsettled: DataFrame, spec: TargetSpec) -> D
     apart by it, so they are counted, not paired: one is scored, and as `look_alikes` they all
     share its probability. That makes a target row ambiguous, never linked to the wrong one.
     """
-    wanted = write_out(unsettled.select("target_id", _clues("target", spec)))
-    offered = sources.select("source_row", _clues("source", spec))
-    asked_for = wanted.select("clue").distinct()
-    offered = materialize(splittable_join(offered, asked_for, ["clue"], "semi"))
-    sharers = F.col("sharers")
-    crowds = offered.groupBy("clue").agg(
-        F.min("source_row").alias("stand_in"), F.count("*").alias("sharers")
-    )
+    times = sources.groupBy(_time_clue("source", spec).alias("time"))
+    crowded = write_stage(times.agg((F.count("*") > CROWD).alias("refine")).where("refine"))
+
+    # A time that is not crowded pairs all its rows anyway, so refining by it would add nothing.
+    def described(rows: DataFrame, side: str) -> DataFrame:
+        rows = lookup(rows.withColumn("time", _time_clue(side, spec)), crowded, ["time"])
+        stamp = F.when(F.col("refine"), F.col(f"{side}_{spec.stamp}"))
+        return _with_plain(rows, spec, side).withColumn("refining_stamp", stamp)
+
+    asking = described(unsettled, "target")
+    offered = _thin_crowds(_offered_clues(described(sources, "source"), asking, spec))
+    sharers, of_clue = F.col("sharers"), Window.partitionBy("clue")
+    totals = {"stand_in": F.min("source_row").over(of_clue), "sharers": F.sum("rows").over(of_clue)}
     holders = (
-        lookup(offered, crowds, ["clue"])
+        offered.withColumns(totals)
         .where((sharers <= CROWD) | (F.col("source_row") == F.col("stand_in")))
         .withColumn("look_alikes", F.when(sharers > CROWD, sharers).otherwise(1))
     )
-    hits = splittable_join(wanted, holders, ["clue"], "inner")
+    hits = asking.select("target_id", _wanted_clues(spec)).join(holders, "clue")
     pairs = hits.groupBy("target_id", "source_row").agg(F.min("look_alikes").alias("look_alikes"))
-    return lookup(materialize(pairs), sources, ["source_row"]).join(unsettled, "target_id")
+    pairs = lookup(write_stage(pairs), sources, ["source_row"]).join(unsettled, "target_id")
+    return _with_plain(pairs, spec, "source", "target")
+
+
+def _offered_clues(sources: DataFrame, asking: DataFrame, spec: TargetSpec) -> DataFrame:
+    """Each `source_row` once per `clue`, without the spellings that no target row asks for."""
+    texts, asked = _plain_names("source", spec), asking.select(*_plain_names("target", spec))
+    named = sources.select("source_row", "refining_stamp", *texts)
+    spelled = asked_for_spellings(named, texts, asked)
+    refined = spelled.where(F.col("refining_stamp").isNotNull())
+    return (
+        sources.select("source_row", F.explode(_row_clues("source", spec)).alias("clue"))
+        .union(spelled.select("source_row", "spelling"))
+        .union(refined.select("source_row", F.xxhash64("spelling", "refining_stamp")))
+    )
 
 
-def _clues(side: str, spec: TargetSpec) -> Column:
-    """Generator: hashes of the parts of a row that each kind of distortion leaves intact."""
-    texts = [F.col(f"{side}_plain_{name}") for name in spec.values]
-    stamp, any_order = F.col(f"{side}_{spec.stamp}"), F.sort_array(F.array(*texts))
+def _thin_crowds(offered: DataFrame) -> DataFrame:
+    """Where a clue is crowded within one batch, its least `source_row` stands for all those `rows`.
+
+    However common a clue is, only a few rows per batch then reach the task that totals it.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([("clue", "ascending"), ("source_row", "ascending")])
+            _, firsts, sizes = np.unique(batch["clue"], return_index=True, return_counts=True)
+            rows = np.repeat(sizes <= CROWD, sizes).astype(np.int64)
+            rows[firsts] = np.where(sizes <= CROWD, 1, sizes)
+            yield batch.append_column("rows", pa.array(rows)).filter(pa.array(rows > 0))
+
+    return offered.mapInArrow(thin, "source_row long, clue long, rows long")
+
+
+def _wanted_clues(spec: TargetSpec) -> Column:
+    """Generator: hashes of the parts of a target row that each kind of distortion leaves intact."""
+    stamp, spelled = F.col("refining_stamp"), near_spellings(_plain_names("target", spec))
+    refined = F.transform(spelled, lambda spelling: F.xxhash64(spelling, stamp))
+    spelled = F.when(stamp.isNull(), spelled).otherwise(F.concat(spelled, refined))
+    return F.explode(F.concat(_row_clues("target", spec), spelled)).alias("clue")
+
+
+def _row_clues(side: str, spec: TargetSpec) -> Column:
+    """Hashes of a row's key, time and whole texts, and if it is to `refine`, of texts with time."""
+    texts, stamp = _plain_names(side, spec), F.col(f"{side}_{spec.stamp}")
+    any_order = F.sort_array(F.array(*texts))
+    # A lone text has no other order, and is among the row's spellings already.
+    has_order = F.size(F.array_compact(any_order)) != 1
+    refined = [
+        F.when(has_order, F.xxhash64(any_order, stamp)),
+        *[F.xxhash64(F.lit(name), text, stamp) for name, text in zip(spec.values, texts)],
+    ]
     clues = F.array(
         F.xxhash64(F.col(f"{side}_id").cast("long")),
-        F.xxhash64(F.lit(spec.stamp), stamp),
-        F.xxhash64(any_order),
-        F.xxhash64(any_order, stamp),
-        *[F.xxhash64(F.lit(name), text, stamp) for name, text in zip(spec.values, texts)],
+        _time_clue(side, spec),
+        F.when(has_order, F.xxhash64(any_order)),
+        *[F.when(F.col("refine"), clue) for clue in refined],
     )
-    variants = [_with_a_letter_less(texts)]
-    if side == "source":
-        variants += [_with_one_cut(texts, index) for index in range(len(texts))]
-    finer = F.transform(F.concat(*variants), lambda variant: F.xxhash64(variant))
-    finest = F.transform(F.concat(*variants), lambda variant: F.xxhash64(variant, stamp))
-    return F.explode(F.array_distinct(F.concat(clues, finer, finest))).alias("clue")
+    return F.array_distinct(F.array_compact(clues))
 
 
-def _with_a_letter_less(texts: list[Column]) -> Column:
-    """The joined texts, whole and with each one of their letters left out."""
-    joined = F.concat_ws("\t", *texts)
-    places = F.sequence(F.lit(1), F.length(joined) + 1)
-    return F.transform(places, lambda place: F.overlay(joined, F.lit(""), place, 1))
+def _time_clue(side: str, spec: TargetSpec) -> Column:
+    return _value_hashes(side, spec)[spec.stamp]
 
 
-def _with_one_cut(texts: list[Column], index: int) -> Column:
-    """The joined texts, with one of them cut to each possible length."""
-    before, text, after = texts[:index], F.coalesce(texts[index], F.lit("")), texts[index + 1 :]
-    lengths = F.sequence(F.lit(0), F.length(text))
-    return F.transform(lengths, lambda size: F.concat_ws("\t", *before, F.left(text, size), *after))
+def _plain_names(side: str, spec: TargetSpec) -> list[str]:
+    return [f"{side}_plain_{name}" for name in spec.values]
 
 
 def _weigh(
     fields: DataFrame, pair: list[str], model: DataFrame, shares: DataFrame, unseen_rate: float
 ) -> DataFrame:
     """Each pair's `evidence`, the sum of its fields' log ratios, and its `distortion`."""
-    for side in ("source", "target"):
-        side_shares = shares.select(*prefixed(side, shares.columns))
-        fields = lookup(materialize(fields), side_shares, [f"{side}_value"])
-
     likeness, copy_rate = F.col("likeness"), F.coalesce("copy_rate", F.lit(unseen_rate))
+    intact, lost = likeness.isin("equal", "reformatted"), likeness.isin("emptied", "different")
+
+    def with_share(some: DataFrame, side: str) -> DataFrame:
+        return lookup(some, shares.select(*prefixed(side, shares.columns)), [f"{side}_value"])
+
+    # A field is joined only to the shares that its evidence depends on.
+    fields = write_stage(fields)
+    distorted = write_stage(with_share(fields.where(~intact & ~lost), "source"))
+    related = distorted.unionByName(fields.where(intact), allowMissingColumns=True)
+    fields = with_share(related, "target").unionByName(fields.where(lost), allowMissingColumns=True)
+
     target_share = F.coalesce("target_share", F.lit(0))
     # An unrelated row has a distorted value either as its own, or through the same distortion.
     by_chance = (
-        F.when(likeness.isin("equal", "reformatted"), target_share)
+        F.when(intact, target_share)
         .when(likeness == "emptied", copy_rate)
         .when(likeness == "different", 1)
         .otherwise(target_share + copy_rate * F.col("source_share"))
